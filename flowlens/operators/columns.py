@@ -32,10 +32,14 @@ def _find(rows: DataFrame, columns: Iterable[str]) -> dict[str, str | None]:
     return {column: spelling.get(column.lower()) for column in columns}
 
 
+def _respelled(own: str, wanted: str) -> str:
+    return quoted(own) if own == wanted else f"{quoted(own)} AS {quoted(wanted)}"
+
+
 def select_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keeps those of the listed columns that exist, in the list's order and spelling."""
     found = _find(rows, columns)
-    return rows.selectExpr(*(f"{quoted(own)} AS {quoted(wanted)}" for wanted, own in found.items() if own))
+    return rows.selectExpr(*(_respelled(own, wanted) for wanted, own in found.items() if own))
 
 
 def select_strict(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +54,7 @@ def select_or_null(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Keeps the listed columns. An absent one becomes nulls of its listed type."""
     return rows.selectExpr(
         *(
-            f"{quoted(own) if own else f'CAST(NULL AS {types[wanted]})'} AS {quoted(wanted)}"
+            _respelled(own, wanted) if own else f"CAST(NULL AS {types[wanted]}) AS {quoted(wanted)}"
             for wanted, own in _find(rows, types).items()
         )
     )

@@ -22,7 +22,7 @@ _ODD_INFINITY = r"(?:[+-]INF|\+Infinity)"
 
 def parse_object(json: str, fields: Mapping[str, str]) -> str:
     """A struct of the given top-level fields. A value of the wrong type is null and spoils no other."""
-    return f"from_json({json}, {text(ddl({**fields, PARSE_ERROR: 'string'}))}, {_OPTIONS})"
+    return f"from_json({json}, {text(_schema(fields))}, {_OPTIONS})"
 
 
 def object_keys(json: str) -> str:
@@ -55,14 +55,25 @@ def is_one_object(json: str) -> str:
     )
 
 
-def with_strict_numbers(json: str) -> str:
-    """Rewrites an object so that a numeric field is read only if the last value of its key is a number.
+def parse_numbers_strictly(json: str, fields: Mapping[str, str]) -> str:
+    """Like ``parse_object``, but a numeric field is null unless the last value of its key is a number.
 
-    Every member gets a null of the same name in front of it, which clears what an earlier member had set.
+    Every member gets a null of the same name in front of it, which clears what an earlier member had set. That
+    also alters nested values, so only the numeric fields of the result are of use.
     """
     cleared = f"regexp_replace({json}, {text(_UP_TO_KEY)}, '$1$2:null,$2')"
     quoted_odd_infinity = text(rf':\s*+"{_ODD_INFINITY}"')
-    return f"regexp_replace({cleared}, {quoted_odd_infinity}, ':null')"
+    # A variant cannot hold repeated keys.
+    tolerant = {name: "string" if data_type == "variant" else data_type for name, data_type in fields.items()}
+    parsed = parse_object(f"regexp_replace({cleared}, {quoted_odd_infinity}, ':null')", tolerant)
+    return f"CAST({parsed} AS struct<{_schema(fields)}>)"
+
+
+def with_bare_special_number(value: str, json: str) -> str:
+    """A ``string`` field without the quotes that Spark puts around a bare NaN or infinity."""
+    sent_with_quotes = text(r'(?:\\"|\\u0022)-?(?:NaN|Infinity)')
+    was_bare = f"""{value} IN ('"NaN"', '"Infinity"', '"-Infinity"') AND NOT {json} RLIKE {sent_with_quotes}"""
+    return f"""IF({was_bare}, btrim({value}, '"'), {value})"""
 
 
 def variant_string(value: str) -> str:
@@ -70,5 +81,9 @@ def variant_string(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
+def _schema(fields: Mapping[str, str]) -> str:
+    return ddl({**fields, PARSE_ERROR: "string"})
+
+
 def _may_be_odd(json: str) -> str:
     return f"(contains({json}, 'INF') OR contains({json}, '+Inf'))"

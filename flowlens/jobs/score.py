@@ -8,7 +8,7 @@ from flowlens.models.detector import Detector
 from flowlens.operators.cleaning import fill_defaults
 from flowlens.operators.columns import select_or_null
 from flowlens.operators.sessions import FlowLimits
-from flowlens.schema import ANOMALY, FEATURES
+from flowlens.schema import ANOMALY, APPLICATION, FEATURES
 
 
 def score_flows(flows: DataFrame, detector: Detector) -> DataFrame:
@@ -23,7 +23,7 @@ def score_flows(flows: DataFrame, detector: Detector) -> DataFrame:
 
 def screen_captures(captures: DataFrame, detector: Detector, limits: FlowLimits = FlowLimits()) -> DataFrame:
     """Per capture file, unreadable ones too: its flows, its anomalies, their bytes and when the first began."""
-    flows = capture_flows(captures, limits, application=detector.categories is not None)
+    flows = capture_flows(captures, limits, application=APPLICATION in detector.categorical)
     anomalous = f"FILTER (WHERE prediction = '{ANOMALY}')"
     findings = detector.score(flows).groupBy("capture_id").agg(
         F.expr("count(*) AS flow_count"),

@@ -13,7 +13,6 @@ from flowlens.models.registry import DetectorRegistry
 from flowlens.models.tree import TreeSettings
 from flowlens.operators.cleaning import binarize_label, column_tests, finite_rows
 from flowlens.operators.columns import MissingColumnsError, select_present, select_strict
-from flowlens.operators.messages import decode_flow_messages
 from flowlens.schema import FEATURES, LABEL
 from flowlens.sources.storage import materialize
 
@@ -64,23 +63,22 @@ def train_detector(
     return Training(registry.newest(), rows)
 
 
-def with_labelled_messages(labelled: DataFrame, messages: DataFrame) -> DataFrame:
-    """Labelled flows together with the flow messages fit for training, told apart by ``table_name`` and ``row_id``."""
-    # Training takes several passes, and the JSON should be parsed in only one.
-    decoded = materialize(training_rows(decode_flow_messages(messages), ["message_id"]), "labelled-messages")
-    return (
-        select_strict(labelled, ["flow_id", *FEATURES, LABEL])
-        .selectExpr("'labelled_flows' AS table_name", "flow_id AS row_id", "* EXCEPT (flow_id)")
-        .unionByName(decoded.selectExpr("'flow_messages' AS table_name", "message_id AS row_id", "* EXCEPT (message_id)"))
+def with_labelled_messages(labelled: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Labelled flows and the decoded messages fit for training, told apart by ``table_name`` and ``row_id``."""
+    # Training takes several passes, and the messages should be parsed in only one.
+    messages = materialize(training_rows(decoded, ["message_id"]), "labelled-messages")
+    flows = select_strict(labelled, ["flow_id", *FEATURES, LABEL])
+    return flows.selectExpr("'labelled_flows' AS table_name", "flow_id AS row_id", *FEATURES, LABEL).union(
+        messages.selectExpr("'flow_messages'", "message_id", *FEATURES, LABEL)
     )
 
 
-def lines_left_out(flows: DataFrame, quarantine: DataFrame) -> DataFrame:
+def lines_left_out(flows: DataFrame, quarantine: DataFrame, file: str = "file_id") -> DataFrame:
     """Per CSV file, how many of its data lines train the detector, are incomplete, or are malformed."""
     is_fit = all_of(column_tests(flows, is_finite, [*FEATURES, LABEL]))
-    fates = flows.selectExpr("file_id", f"IF({is_fit}, 'training', 'incomplete') AS fate").unionByName(
-        quarantine.selectExpr("file_id", "'malformed' AS fate")
+    fates = flows.selectExpr(file, f"IF({is_fit}, 'training', 'incomplete') AS fate").union(
+        quarantine.selectExpr(file, "'malformed'")
     )
-    return fates.groupBy("file_id").agg(
+    return fates.groupBy(file).agg(
         *(F.expr(f"count_if(fate = '{fate}') AS {fate}_lines") for fate in ("training", "incomplete", "malformed"))
     )

@@ -1,6 +1,6 @@
 """The anomaly detector: an optional category index, a scaler and a two-class decision tree."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from flowlens.sources.tables import literal_table
 # The classes by number. The numbers are fixed, so they do not swap when anomalies are the majority.
 CLASS_NAMES = (BENIGN, ANOMALY)
 _ANOMALY_CLASS = CLASS_NAMES.index(ANOMALY)
+# More trees than this in one expression would outgrow what the JVM compiles.
+_DETECTORS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,19 @@ class Detector:
     detector_id: int | None = None
     saved_at_us: int | None = None
 
+    @property
+    def categorical(self) -> tuple[str, ...]:
+        """The text columns that it looks at."""
+        return self.categories.columns if self.categories else ()
+
+    def encode(self, flows: DataFrame) -> DataFrame:
+        """Adds the numbers of the text columns, which ``probability`` refers to."""
+        return self.categories.apply(flows, keep_unseen=True) if self.categories else flows
+
     def score(self, flows: DataFrame) -> DataFrame:
         """Adds ``anomaly_probability`` and ``prediction`` to a batch or stream without null or NaN features."""
-        if self.categories:
-            flows = self.categories.apply(flows, keep_unseen=True)
-        return flows.selectExpr("*", f"{self.probability()} AS anomaly_probability").selectExpr(
-            "*", f"{verdict('anomaly_probability')} AS prediction"
-        )
+        scored = self.encode(flows).selectExpr("*", f"{self.probability()} AS anomaly_probability")
+        return scored.selectExpr("*", f"{verdict('anomaly_probability')} AS prediction")
 
     def probability(self, replaced: Mapping[str, str] | None = None) -> str:
         """SQL for the anomaly share of a flow's leaf. ``replaced`` gives SQL to use instead of some columns."""
@@ -78,6 +86,13 @@ class Detector:
         return literal_table(spark, rows, schema)
 
 
+def in_passes(detectors: Sequence[Detector]) -> list[list[Detector]]:
+    """Groups of detectors that can score a flow in one expression, once the first of them has encoded it."""
+    plain = [detector for detector in detectors if not detector.categories]
+    shared = [plain[first : first + _DETECTORS_PER_PASS] for first in range(0, len(plain), _DETECTORS_PER_PASS)]
+    return shared + [[detector] for detector in detectors if detector.categories]
+
+
 def verdict(probability: str) -> str:
     """SQL for the class that an anomaly probability stands for; null stays null."""
     return f"CASE {probability} > 0.5D WHEN true THEN '{ANOMALY}' WHEN false THEN '{BENIGN}' END"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.models.detector import Detector, verdict
+from flowlens.models.detector import Detector, in_passes, verdict
 from flowlens.models.scaler import Moments
 from flowlens.operators.cleaning import binarize_label
 from flowlens.operators.metrics import CONFUSION_CELLS, class_scores, two_class_scores
@@ -14,16 +14,9 @@ from flowlens.operators.quantiles import finite_values
 from flowlens.schema import ANOMALY, APPLICATION, FEATURES, LABEL, STATISTIC_FEATURES
 from flowlens.sources.tables import literal_table
 
-# More trees than this in one expression would outgrow what the JVM compiles, so further ones get another pass.
-DETECTORS_PER_PASS = 16
-
 _IS_ANOMALY = f"prediction = '{ANOMALY}'"
 
 
-def in_passes(detectors: Sequence[Detector]) -> list[Sequence[Detector]]:
-    return [detectors[first : first + DETECTORS_PER_PASS] for first in range(0, len(detectors), DETECTORS_PER_PASS)]
-
-
 def accuracy_by_detector(labelled: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Confusion counts and accuracy of each detector."""
     scores = two_class_scores(_verdicts(binarize_label(labelled), detectors), ["detector_id"])
@@ -100,7 +93,7 @@ def _verdicts(labelled: DataFrame, detectors: Sequence[Detector], **variants: Ca
         return f"struct({detector.detector_id}L AS detector_id, {', '.join(named)})"
 
     passes = (
-        labelled.selectExpr(LABEL, f"inline(array({', '.join(map(verdicts_of, some))}))")
+        some[0].encode(labelled).selectExpr(LABEL, f"inline(array({', '.join(map(verdicts_of, some))}))")
         for some in in_passes(detectors)
     )
     return reduce(DataFrame.unionByName, passes)

@@ -74,6 +74,8 @@ class DetectorRegistry:
 
         A detector takes a few kilobytes, and there is one per training run, however large the data is.
         """
+        if not self._folder.exists():
+            return []
         table = self._table()
         if since_us is not None:
             in_force = table.where(f"saved_at <= {since_us}L").selectExpr("max(saved_at)").scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.missing import is_finite, is_missing
-from flowlens.functions.sql import all_of, any_of, count_true, double, quoted, text
+from flowlens.functions.sql import all_of, all_quoted, any_of, count_true, double, quoted, text
 from flowlens.schema import ANOMALY, BENIGN, FEATURE_DEFAULTS, LABEL, UNKNOWN_LABEL
 
 
@@ -27,7 +27,7 @@ def missing_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def drop_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return rows.dropna(subset=None if columns is None else [quoted(column) for column in columns])
+    return rows.dropna(subset=all_quoted(rows.columns if columns is None else columns))
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

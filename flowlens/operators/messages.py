@@ -40,20 +40,22 @@ def decode_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame
     An ordinary message is parsed once. Only one that is nested or has a fault takes the strict, slower way.
     """
     kept = all_quoted(column for column in messages.columns if column != "value")
-    strict = json_text.parse_object(json_text.with_strict_numbers("_json"), fields)
     checked = f"""CASE
         WHEN _parsed.{json_text.PARSE_ERROR} IS NULL AND {json_text.is_plain("_json")} THEN _parsed
-        WHEN {json_text.is_one_object("_json")} THEN {strict} END"""
+        WHEN {json_text.is_one_object("_json")} THEN {json_text.parse_numbers_strictly("_json", fields)} END"""
 
     def field(name: str, data_type: str) -> str:
-        if data_type in _OPEN_TYPES:
-            return f"IF(_checked IS NULL, NULL, _parsed.{quoted(name)}) AS {quoted(name)}"
-        return f"_checked.{quoted(name)}"
+        if data_type not in _OPEN_TYPES:
+            return f"_checked.{quoted(name)}"
+        value = f"_parsed.{quoted(name)}"
+        if data_type == "string":
+            value = json_text.with_bare_special_number(value, "_json")
+        return f"IF(_checked IS NULL, NULL, {value}) AS {quoted(name)}"
 
     return (
         messages.selectExpr(*kept, "try_validate_utf8(string(value)) AS _json")
         .selectExpr("*", f"{json_text.parse_object('_json', fields)} AS _parsed")
-        .selectExpr(*kept, fenced("_parsed AS _parsed", f"{checked} AS _checked"))
+        .selectExpr(*kept, "_json", fenced("_parsed AS _parsed", f"{checked} AS _checked"))
         .selectExpr(*kept, "_checked IS NULL AS is_corrupt", *(field(*item) for item in fields.items()))
     )
 

@@ -10,7 +10,12 @@ from flowlens.functions.sql import quoted
 from flowlens.sources.storage import materialize, require_replaceable
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults escape with a backslash and trim when writing.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # A file with line breaks inside quotes cannot be split among readers, so no file may grow without bound.
 _ROWS_PER_FILE = 1_000_000
 
@@ -19,7 +24,9 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Writes a folder of UTF-8 CSV files in place of an earlier export. Empty text reads back as null."""
     require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(**_DIALECT, header=header, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, lineSep="\n")
+    # Unquoted text at the very start of a file could be taken for a byte-order mark.
+    starts_with_text = not header and rows.dtypes[0][1] == "string"
+    writer.csv(path, lineSep="\n", quoteAll=starts_with_text)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions.missing import is_infinite
 from flowlens.functions.sql import any_of
 from flowlens.models.components import Projection
-from flowlens.models.detector import Detector, verdict
-from flowlens.models.evaluation import in_passes
+from flowlens.models.detector import Detector, in_passes, verdict
 from flowlens.models.registry import DetectorRegistry
 from flowlens.operators.cleaning import column_tests, fill_defaults
 from flowlens.operators.messages import decode_flow_messages, decoded_types
@@ -34,7 +33,7 @@ VERDICT_TYPES = {
 
 def model_input(messages: DataFrame, detectors: Sequence[Detector] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Decoded and filled messages, with any text fields that the detectors use and the ``carry`` flow columns."""
-    categorical = [column for detector in detectors if detector.categories for column in detector.categories.columns]
+    categorical = [column for detector in detectors for column in detector.categorical]
     return fill_defaults(decode_flow_messages(messages, extra=[*carry, *categorical]))
 
 
@@ -102,22 +101,21 @@ def score_as_of_append(messages: DataFrame, history: Sequence[Detector]) -> Data
     in_force = f"CASE {' '.join(latest_first)} END" if history else "NULL"
     assigned = messages.selectExpr("*", f"bigint({in_force}) AS detector_id")
 
-    # Detectors that need no join share a pass over the messages. The first pass also takes those without any.
-    plain = [detector for detector in history if not detector.categories]
-    passes = []
-    for number, some in enumerate(in_passes(plain) or [[]]):
-        owners = [f"detector_id = {detector.detector_id}" for detector in some]
-        cases = " ".join(f"WHEN {owner} THEN {each.probability()}" for owner, each in zip(owners, some, strict=True))
-        passes.append(
-            model_input(assigned.where(any_of(owners + ["detector_id IS NULL"] * (number == 0))))
-            .selectExpr("*", f"CASE WHEN detector_id IS NULL THEN double(NULL) {cases} END AS anomaly_probability")
+    def score_with(some: Sequence[Detector], takes_unassigned: bool) -> DataFrame:
+        cases = {f"detector_id = {detector.detector_id}": detector.probability() for detector in some}
+        if takes_unassigned:
+            cases["detector_id IS NULL"] = "double(NULL)"
+        flows = model_input(assigned.where(any_of(cases)), some)
+        probability = " ".join(f"WHEN {owner} THEN {value}" for owner, value in cases.items())
+        return (
+            (some[0].encode(flows) if some else flows)
+            .selectExpr("*", f"CASE {probability} END AS anomaly_probability")
             .selectExpr("*", f"{verdict('anomaly_probability')} AS prediction")
+            .selectExpr(*VERDICT_TYPES)
         )
-    for detector in history:
-        if detector.categories:
-            own = assigned.where(f"detector_id = {detector.detector_id}")
-            passes.append(detector.score(model_input(own, [detector])))
-    return reduce(DataFrame.union, (scored.selectExpr(*VERDICT_TYPES) for scored in passes))
+
+    passes = (score_with(some, number == 0) for number, some in enumerate(in_passes(history) or [[]]))
+    return reduce(DataFrame.union, passes)
 
 
 def project_stream(spark: SparkSession, topic: Topic, model_path: str, sink: Sink, schedule: Schedule) -> StreamingQuery:

@@ -8,6 +8,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from flowlens.models.detector import Detector
+from flowlens.models.scaler import Scaler
+from flowlens.models.tree import Node, Tree
 from flowlens.schema import FEATURE_TYPES, FLOW_TYPES, MESSAGE_TYPES, ddl
 from flowlens.sources.tables import literal_table
 
@@ -54,6 +57,12 @@ def messages_table(spark, values, first_id=0, at_us=0) -> DataFrame:
     return table_of(spark, records, MESSAGE_TYPES)
 
 
+def stump(feature: str, threshold: float, deviation: float = 1.0) -> Detector:
+    """A detector that flags the flows whose scaled feature is above a threshold."""
+    nodes = (Node((10, 10), 0, threshold, 1, 2), Node((9, 1)), Node((1, 9)))
+    return Detector(Scaler((feature,), (deviation,)), Tree(nodes))
+
+
 def records_of(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with timestamps as naive UTC."""
 

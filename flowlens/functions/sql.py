@@ -28,6 +28,15 @@ def double(value: float) -> str:
     return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def array_of_texts(values: Iterable[str]) -> str:
+    """A literal array of strings."""
+    return f"array({', '.join(map(text, values))})"
+
+
+def array_of_doubles(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(f'double({expression})' for expression in expressions)})"
+
+
 def _balanced(terms: list[str], operator: str, neutral: str) -> str:
     """Joins terms as a balanced tree, which keeps wide formulas shallow for the analyzer."""
     if len(terms) <= 1:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from flowlens.operators.applications import guess_unknown_applications, recognise_payloads
 from flowlens.operators.flows import FlowMeter
 from flowlens.operators.messages import encode_messages
-from flowlens.operators.packets import decode_frames
+from flowlens.operators.packets import read_headers, with_address_text
 from flowlens.operators.sessions import FlowLimits
 from flowlens.schema import FEATURES
 from flowlens.sources.captures import split_frames
 from flowlens.sources.csv_files import read_export, write_csv
+from flowlens.sources.storage import materialize
 from flowlens.sources.topics import Topic
 
 
@@ -23,13 +24,13 @@ def capture_flows(
 
     With ``application`` they also have ``application_name`` and ``application_is_guessed``.
     """
-    packets = decode_frames(split_frames(captures)).withColumnRenamed("frame_no", "packet_id")
-    meter = FlowMeter(limits, statistics, application, within=("capture_id",))
-    if application:
-        flows = guess_unknown_applications(meter.flows(recognise_payloads(packets)))
-    else:
-        flows = meter.flows(packets)
-    return flows.withColumnRenamed("flow_id", "first_frame_no")
+    packets = read_headers(split_frames(captures)).withColumnRenamed("frame_no", "packet_id")
+    packets = recognise_payloads(packets) if application else packets.drop("payload")
+    # Building flows reads the packets twice, and their headers are a small part of the captures.
+    packets = materialize(packets, "packets")
+    flows = FlowMeter(limits, statistics, application, within=("capture_id",)).flows(packets)
+    flows = with_address_text(flows).withColumnRenamed("flow_id", "first_frame_no")
+    return guess_unknown_applications(flows) if application else flows
 
 
 def export_csv(rows: DataFrame, path: str, header: bool = True) -> DataFrame:

@@ -53,17 +53,21 @@ class Comparison:
         kept = finite_rows(self._selected, self.features)
         return with_split(binarize_label(kept) if self.has_label else kept, "flow_id", self.train_share, self.seed)
 
+    @cached_property
+    def _moments(self) -> Moments:
+        return Moments.of(self._part(TRAIN), self.features)
+
     @cached_property
     def tree(self) -> Detector:
         if not self.has_label:
             raise MissingColumnsError([LABEL])
-        return DetectorDefinition(self.features, tree=TreeSettings(seed=self.seed)).fit(self._part(TRAIN))
+        definition = DetectorDefinition(self.features, tree=TreeSettings(seed=self.seed))
+        return definition.fit(self._part(TRAIN), self._moments)
 
     @cached_property
     def mixture(self) -> Mixture:
         # Constant features tell the components nothing and would make their covariances singular.
-        scaler = Moments.of(self._part(TRAIN), self.features).scaler
-        inputs = scaler.varying.scaled() or ["0D"]
+        inputs = self._moments.scaler.varying.scaled() or ["0D"]
         return Mixture.fit(self._part(TRAIN), inputs, MixtureSettings(seed=self.seed))
 
     def clusters(self) -> DataFrame:

@@ -31,13 +31,16 @@ class DetectorDefinition:
     scale: bool = True
     tree: TreeSettings = TreeSettings()
 
-    def fit(self, rows: DataFrame) -> "Detector":
-        """Fits rows whose numeric columns are finite and whose ``label`` is BENIGN or ANOMALY."""
+    def fit(self, rows: DataFrame, moments: Moments | None = None) -> "Detector":
+        """Fits rows whose numeric columns are finite and whose ``label`` is BENIGN or ANOMALY.
+
+        A caller that already has the ``moments`` of the inputs saves a pass by handing them in.
+        """
         categories = CategoryIndex.fit(rows, self.categorical) if self.categorical else None
         if categories:
             rows = categories.apply(rows, keep_unseen=True)
         inputs = (*map(index_column, self.categorical), *self.numeric)
-        moments = Moments.of(rows, inputs)
+        moments = moments or Moments.of(rows, inputs)
         if moments.row_count == 0:
             raise NoTrainingRowsError("no complete labelled flow is left to train the detector on")
         scaler = moments.scaler if self.scale else Scaler(inputs, (1.0,) * len(inputs))

@@ -1,33 +1,51 @@
-"""Gaussian mixtures, for finding groups of flows without labels."""
+"""Gaussian mixtures, for finding groups of flows without labels.
 
+MLlib's ``GaussianMixture`` adds a tiny constant to every density. Flow features are so heavy-tailed that many
+densities lie below it; those flows then count equally for all components and the fit does not settle. The same
+expectation-maximisation is therefore done here on logarithms: each task sums up its own points, and only the
+sums, one small matrix per component, are merged.
+"""
+
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import GaussianMixture
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.models.scaler import NoTrainingRowsError, to_vector
+from flowlens.functions.sql import array_of_doubles
+from flowlens.models.scaler import NoTrainingRowsError
 from flowlens.operators.sampling import DEFAULT_SEED
 from flowlens.schema import ddl
 from flowlens.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 # Added to every variance. Flow features are often collinear, and a component may hold only equal flows.
 _RIDGE = 1e-6
+# The mass left to a component that has lost all its points.
+_LEAST_MASS = 1e-12
+# How far from the overall mean the components start, in deviations.
+_START_SPREAD = 0.5
+# Up to this many partial sums are merged directly. More get a level of merging on the executors first.
+_DIRECT_MERGES = 256
 
 
 @dataclass(frozen=True)
 class MixtureSettings:
+    """Fitting stops when the total log-likelihood changes by less than ``tolerance``."""
+
     components: int = 2
     max_iterations: int = 100
     tolerance: float = 0.01
     seed: int = DEFAULT_SEED
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Mixture:
     """Gaussians with full covariances over SQL expressions, ``inputs``. The heaviest component comes first."""
 
@@ -38,59 +56,113 @@ class Mixture:
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], settings: MixtureSettings = MixtureSettings()) -> "Mixture":
-        points = rows.select(to_vector(inputs).alias("features"))
-        if points.isEmpty():
-            raise NoTrainingRowsError("no complete flow is left to fit the mixture on")
-        model = GaussianMixture(
-            k=settings.components, maxIter=settings.max_iterations, tol=settings.tolerance, seed=settings.seed
-        ).fit(points)
-        order = np.argsort(-np.array(model.weights), kind="stable")
-        gaussians = [model.gaussians[number] for number in order]
-        return cls(
-            tuple(inputs),
-            np.array(model.weights)[order],
-            np.array([gaussian.mean.toArray() for gaussian in gaussians]),
-            np.array([gaussian.cov.toArray() + _RIDGE * np.eye(len(inputs)) for gaussian in gaussians]),
-        )
+        """Fits finite inputs of about unit scale. The result does not depend on how the rows are partitioned."""
+        blocks = _point_blocks(rows, inputs).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            mixture, previous = cls._starting_point(blocks, tuple(inputs), settings), -math.inf
+            for _ in range(settings.max_iterations):
+                mixture, log_likelihood = mixture._improved(blocks)
+                if abs(log_likelihood - previous) < settings.tolerance:
+                    break
+                previous = log_likelihood
+            else:
+                logger.warning("the mixture was still changing after %d iterations", settings.max_iterations)
+        finally:
+            blocks.unpersist()
+        order = np.argsort(-mixture.weights, kind="stable")
+        return cls(mixture.inputs, mixture.weights[order], mixture.means[order], mixture.covariances[order])
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Adds the likeliest ``component``, its ``probability``, and the row's ``log_likelihood``."""
-        means, width = self.means, len(self.inputs)
-        factors = np.linalg.cholesky(self.covariances)
-        whitening = np.linalg.inv(factors)
-        log_determinants = np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
-        offsets = np.log(self.weights) - log_determinants - width / 2 * math.log(2 * math.pi)
+        log_densities, width = self._log_densities(), len(self.inputs)
 
         @F.arrow_udf("struct<component int, probability double, log_likelihood double>")
         def likeliest(points: pa.Array) -> pa.Array:
-            matrix = points.flatten().to_numpy().reshape(-1, width)
-            distances = [np.square((matrix - mean) @ white.T).sum(axis=1) for mean, white in zip(means, whitening)]
-            scores = offsets[:, None] - np.array(distances) / 2
+            scores = log_densities(points.flatten().to_numpy().reshape(-1, width))
             total = np.logaddexp.reduce(scores, axis=0)
             return pa.StructArray.from_arrays(
                 [scores.argmax(axis=0).astype(np.int32), np.exp(scores.max(axis=0) - total), total],
                 ["component", "probability", "log_likelihood"],
             )
 
-        point = F.expr(f"array({', '.join(f'double({value})' for value in self.inputs)})")
-        return rows.withColumn("_best", likeliest(point)).selectExpr("* EXCEPT (_best)", "_best.*")
+        assigned = rows.withColumn("_best", likeliest(F.expr(array_of_doubles(self.inputs))))
+        return assigned.selectExpr("* EXCEPT (_best)", "_best.*")
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """One row per component: weight, means, covariances, and how many of the rows are likeliest there."""
         found = self.assign(rows).groupBy("component").agg(F.count("*"), F.sum("log_likelihood")).collect()
         sizes = {component: size for component, size, _ in found}
         total = sum(sizes.values())
-        mean_log_likelihood = sum(log_likelihood for _, _, log_likelihood in found) / total if total else None
+        overall = (total, sum(log_likelihood for *_, log_likelihood in found) / total if total else None)
         upper = np.triu_indices(len(self.inputs))
-        figures = [
-            "weight",
-            *(f"mean{axis + 1}" for axis in range(len(self.inputs))),
-            *(f"cov{row + 1}{column + 1}" for row, column in zip(*upper, strict=True)),
-        ]
         components = (
-            (number, weight, *self.means[number], *self.covariances[number][upper], sizes.get(number, 0), total, mean_log_likelihood)
+            (number, weight, *self.means[number], *self.covariances[number][upper], sizes.get(number, 0), *overall)
             for number, weight in enumerate(self.weights)
         )
-        schema = {"component": "int", **dict.fromkeys(figures, "double")}
-        schema |= {"flow_count": "bigint", "total_flows": "bigint", "mean_log_likelihood": "double"}
-        return literal_table(rows.sparkSession, components, ddl(schema))
+        types = {
+            "component": "int",
+            "weight": "double",
+            **{f"mean{axis + 1}": "double" for axis in range(len(self.inputs))},
+            **{f"cov{row + 1}{column + 1}": "double" for row, column in zip(*upper, strict=True)},
+            "flow_count": "bigint",
+            "total_flows": "bigint",
+            "mean_log_likelihood": "double",
+        }
+        return literal_table(rows.sparkSession, components, ddl(types))
+
+    @classmethod
+    def _starting_point(cls, blocks: RDD, inputs: tuple[str, ...], settings: MixtureSettings) -> "Mixture":
+        """Copies of the best single Gaussian, moved apart in random directions."""
+        width, count = len(inputs), settings.components
+        single, _ = cls(inputs, np.ones(1), np.zeros((1, width)), np.eye(width)[None])._improved(blocks)
+        steps = np.random.default_rng(settings.seed).normal(scale=_START_SPREAD, size=(count, width))
+        means = single.means + (steps - steps.mean(axis=0)) @ np.linalg.cholesky(single.covariances[0]).T
+        return cls(inputs, np.full(count, 1 / count), means, single.covariances.repeat(count, axis=0))
+
+    def _improved(self, blocks: RDD) -> tuple["Mixture", float]:
+        """The mixture after one pass over the points, and their total log-likelihood before it."""
+        log_densities, means = self._log_densities(), self.means
+
+        # With a 1 in front of each point, one product gives a component's mass, first and second moments.
+        def sum_up(points):
+            scores = log_densities(points)
+            total = np.logaddexp.reduce(scores, axis=0)
+            offsets = (np.insert(points - mean, 0, 1.0, axis=1) for mean in means)
+            moments = [(offset.T * share) @ offset for offset, share in zip(offsets, np.exp(scores - total))]
+            return np.append(moments, total.sum())
+
+        depth = 1 if blocks.getNumPartitions() <= _DIRECT_MERGES else 2
+        sums = blocks.map(sum_up).treeAggregate(0.0, np.add, np.add, depth)
+        if np.ndim(sums) == 0:
+            raise NoTrainingRowsError("no complete flow is left to fit the mixture on")
+        moments = sums[:-1].reshape(len(means), len(self.inputs) + 1, -1)
+        masses = np.maximum(moments[:, 0, 0], _LEAST_MASS)
+        shifts = moments[:, 0, 1:] / masses[:, None]
+        covariances = moments[:, 1:, 1:] / masses[:, None, None] - shifts[:, :, None] * shifts[:, None, :]
+        covariances += _RIDGE * np.eye(len(self.inputs))
+        return Mixture(self.inputs, masses / masses.sum(), means + shifts, covariances), sums[-1]
+
+    def _log_densities(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from points to their weighted log density under each component. It travels by value."""
+        means, factors = self.means, np.linalg.cholesky(self.covariances)
+        whitening = np.linalg.inv(factors)
+        log_volumes = np.log(np.diagonal(factors, axis1=1, axis2=2) * math.sqrt(2 * math.pi)).sum(axis=1)
+        peaks = np.log(self.weights) - log_volumes
+
+        def log_densities(points):
+            distances = [np.square((points - mean) @ white.T).sum(axis=1) for mean, white in zip(means, whitening)]
+            return peaks[:, None] - np.array(distances) / 2
+
+        return log_densities
+
+
+def _point_blocks(rows: DataFrame, inputs: Sequence[str]) -> RDD:
+    """The points as NumPy matrices of one Arrow batch each, so that an iteration has nothing to plan or convert."""
+    width = len(inputs)
+
+    def pack(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch["point"].flatten().to_numpy().tobytes()]], ["block"])
+
+    packed = rows.selectExpr(f"{array_of_doubles(inputs)} AS point").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width))

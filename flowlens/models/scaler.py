@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.sql import all_quoted, double, quoted
+from flowlens.functions.sql import all_quoted, array_of_doubles, double, quoted
 
 
 class NoTrainingRowsError(ValueError):
@@ -17,7 +17,7 @@ class NoTrainingRowsError(ValueError):
 
 def to_vector(values: Sequence[str]) -> Column:
     """Numeric SQL expressions as a dense MLlib vector."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))
+    return array_to_vector(F.expr(array_of_doubles(values)))
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import csv_text
-from flowlens.functions.sql import fenced, quoted, text
+from flowlens.functions.sql import array_of_texts, fenced, quoted, text
 from flowlens.operators.columns import NUMERIC_TYPES
 from flowlens.operators.side_tables import SideTable
 from flowlens.schema import APPLICATION, FEATURES, LABEL
+from flowlens.sources.tables import spread
 
 FLOW_FILE_COLUMNS = {**dict.fromkeys(FEATURES, "double"), APPLICATION: "string", LABEL: "string"}
 
@@ -24,7 +25,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FLOW_FILE_COLUMNS
     Columns are found by name, in any case. One that a file lacks is null, as are empty fields, text where a number
     belongs, and all of a malformed line.
     """
-    wanted = f"array({', '.join(text(column.lower()) for column in columns)})"
+    wanted = array_of_texts(column.lower() for column in columns)
     places = f"transform({wanted}, name -> int(array_position(lower_names, name)) - 1)"
     headers = (
         _headers(lines)
@@ -33,13 +34,18 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FLOW_FILE_COLUMNS
     )
 
     def value(slot: int, data_type: str) -> str:
-        field = f"get(fields, places[{slot}])"
-        return csv_text.to_number(field) if data_type == "double" else f"nullif({field}, '')"
+        return f"get(numbers, {slot})" if data_type == "double" else f"nullif(get(fields, places[{slot}]), '')"
 
-    return _data_lines(lines, SideTable.store(headers, "headers")).selectExpr(
-        *lines.columns,
-        "fields IS NULL AS is_malformed",
-        *(f"{value(slot, kind)} AS {quoted(column)}" for slot, (column, kind) in enumerate(columns.items())),
+    # A loop over the fields, where a formula for each would generate more code than the JVM compiles.
+    numbers = f"transform(places, place -> {csv_text.to_number('get(fields, place)')})"
+    return (
+        _data_lines(lines, SideTable.store(headers, "headers"))
+        .selectExpr("*", f"{numbers} AS numbers")
+        .selectExpr(
+            *lines.columns,
+            "fields IS NULL AS is_malformed",
+            *(f"{value(slot, kind)} AS {quoted(column)}" for slot, (column, kind) in enumerate(columns.items())),
+        )
     )
 
 
@@ -84,7 +90,7 @@ def assign_roles(schemas: DataFrame) -> DataFrame:
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file, which features its header lacks and whether preprocessing and training would accept it."""
     line_counts = lines.groupBy("file_id").agg(F.expr("count_if(line_no != 1) AS other_lines"))
-    absent = f"array_except(array({', '.join(map(text, FEATURES))}), names)"
+    absent = f"array_except({array_of_texts(FEATURES)}, names)"
     return (
         line_counts.join(_headers(lines), "file_id", "left")
         .selectExpr("file_id", "other_lines", "nvl(transform(names, name -> lower(name)), array()) AS names")
@@ -114,7 +120,7 @@ def _data_lines(lines: DataFrame, headers: SideTable) -> DataFrame:
     """
     is_sound = f"size(parts) = width AND NOT {csv_text.has_open_quote('line_text')}"
     return (
-        headers.attach_to(lines, ["file_id"])
+        headers.attach_to(spread(lines), ["file_id"])
         .where("line_text != '' AND line_text != header_text")
         .selectExpr("*", fenced(f"{csv_text.split_fields('line_text')} AS parts"))
         .selectExpr("* EXCEPT (parts)", f"IF({is_sound}, parts, NULL) AS fields")

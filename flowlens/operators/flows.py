@@ -31,6 +31,26 @@ class _Measure(NamedTuple):
     of_packet: str
 
 
+class _Series(NamedTuple):
+    """The sizes or the gaps of one scope: the prefix of their measures, and SQL for their number and their sum."""
+
+    scope: str
+    unit: str
+    prefix: str
+    length: str
+    total: str
+
+
+_SCOPES = ("bidirectional", "src2dst", "dst2src")
+_SERIES = (
+    *(_Series(scope, "ps", f"{scope}_size", f"{scope}_packets", f"{scope}_bytes") for scope in _SCOPES),
+    *(
+        _Series(scope, "piat_ms", f"{scope}_gap", f"({scope}_packets - 1)", f"({scope}_last_ms - {scope}_first_ms)")
+        for scope in _SCOPES
+    ),
+)
+
+
 @dataclass(frozen=True)
 class FlowMeter:
     """Builds flows from a table of decoded packets.
@@ -115,6 +135,8 @@ class FlowMeter:
             *(f"IF(a_opened, b_{name}, a_{name}) AS dst2src_{name}" for name, _, _ in self._side_measures()),
             *(f"{_both_sides(measure)} AS bidirectional_{measure.name}" for measure in self._additive_measures()),
         )
+        if self.statistics:
+            oriented = oriented.selectExpr("*", f"{_deviations()} AS deviations")
         formulas = {"bidirectional_duration_ms": f"{LAST_MS} - {FIRST_MS}", **dict(_statistic_formulas())}
         naming = [f"nvl(named.{APPLICATION}, {text(UNKNOWN_APPLICATION)}) AS {APPLICATION}"]
         return oriented.selectExpr(
@@ -174,24 +196,24 @@ def _both_sides(measure: _Measure) -> str:
 
 
 def _statistic_formulas() -> Iterator[tuple[str, str]]:
-    """Minimum, maximum, mean and deviation of sizes and gaps in each scope; 0 where packets are too few."""
-    for scope in ("bidirectional", "src2dst", "dst2src"):
-        sizes = ("ps", f"{scope}_size", f"{scope}_packets", f"{scope}_bytes")
-        gaps = ("piat_ms", f"{scope}_gap", f"({scope}_packets - 1)", f"({scope}_last_ms - {scope}_first_ms)")
-        for unit, spread, count, total in (sizes, gaps):
-            deviation = _sample_deviation(count, total, f"{spread}_squares")
-            yield f"{scope}_min_{unit}", f"nvl({spread}_min, 0)"
-            yield f"{scope}_max_{unit}", f"nvl({spread}_max, 0)"
-            yield f"{scope}_mean_{unit}", f"IF({count} > 0, {total} / {count}, 0D)"
-            yield f"{scope}_stddev_{unit}", f"IF({spread}_min < {spread}_max, {deviation}, 0D)"
-
-
-def _sample_deviation(count: str, total: str, squares: str) -> str:
-    """The deviation of at least two integers.
-
-    ``total ** 2 / count`` is taken off the squares as a whole number and a small rest. The large part cancels
-    exactly, so nearly equal values keep their precision.
+    """Minimum, maximum, mean and deviation of each series; 0 where packets are too few."""
+    for place, (scope, unit, prefix, length, total) in enumerate(_SERIES):
+        yield f"{scope}_min_{unit}", f"nvl({prefix}_min, 0)"
+        yield f"{scope}_max_{unit}", f"nvl({prefix}_max, 0)"
+        yield f"{scope}_mean_{unit}", f"nvl(try_divide({total}, {length}), 0D)"
+        yield f"{scope}_stddev_{unit}", f"get(deviations, {place})"
+
+
+def _deviations() -> str:
+    """The sample deviation of each series, as one loop: six copies would be more code than the JVM compiles.
+
+    ``total ** 2 / n`` is taken off the squares as a whole number and a small rest. The large part cancels exactly,
+    so nearly equal values keep their precision.
     """
-    rest = f"double({total} % {count})"
-    scatter = f"{squares} - ({total} DIV {count}) * ({total} + {rest}) - {rest} * {rest} / {count}"
-    return f"sqrt(greatest({scatter}, 0D) / ({count} - 1))"
+    sums = ", ".join(
+        f"struct({length} AS n, {total} AS total, {prefix}_squares AS squares, {prefix}_min < {prefix}_max AS varies)"
+        for _, _, prefix, length, total in _SERIES
+    )
+    rest = "double(s.total % s.n)"
+    scatter = f"s.squares - (s.total DIV s.n) * (s.total + {rest}) - {rest} * {rest} / s.n"
+    return f"transform(array({sums}), s -> IF(s.varies, sqrt(greatest({scatter}, 0D) / (s.n - 1)), 0D))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.missing import is_finite, is_infinite, is_missing, is_nan
-from flowlens.functions.sql import all_of, any_of, count_true, quoted, text
+from flowlens.functions.sql import all_of, any_of, array_of_texts, count_true, quoted
 from flowlens.operators.cleaning import column_tests
 
 
@@ -66,7 +66,7 @@ def missing_by_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("count_if(fault != 'infinite' AND n_missing = 1) AS sole_cause_rows"),
         )
         .select(
-            F.expr(f"array({', '.join(map(text, columns))})[position] AS column_name"),
+            F.expr(f"{array_of_texts(columns)}[position] AS column_name"),
             rows.selectExpr("count(*)").scalar().alias("total_rows"),
             "null_rows",
             "nan_rows",

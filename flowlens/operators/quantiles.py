@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.missing import is_finite
-from flowlens.functions.sql import quoted, text
+from flowlens.functions.sql import all_quoted, array_of_doubles, array_of_texts
 from flowlens.operators.side_tables import SideTable
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -16,9 +16,8 @@ _IS_OUTLIER = "(value < q1 - 1.5D * (q3 - q1) OR value > q3 + 1.5D * (q3 - q1))"
 
 def finite_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
     """One row per finite value of the features: the kept expressions, the feature's ``slot`` and the ``value``."""
-    values = ", ".join(f"double({quoted(feature)})" for feature in features)
     return (
-        rows.selectExpr(*kept, f"array({values}) AS _values")
+        rows.selectExpr(*kept, f"{array_of_doubles(all_quoted(features))} AS _values")
         .selectExpr("* EXCEPT (_values)", "posexplode(_values) AS (slot, value)")
         .where(is_finite("value", "double"))
     )
@@ -26,7 +25,7 @@ def finite_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataF
 
 def feature_name(features: Sequence[str]) -> str:
     """The name that belongs to a ``slot`` of ``finite_values``."""
-    return f"array({', '.join(map(text, features))})[slot]"
+    return f"{array_of_texts(features)}[slot]"
 
 
 def box_stats(rows: DataFrame, features: Sequence[str], scaled: bool = False) -> DataFrame:

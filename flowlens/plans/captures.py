@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.jobs.collect import capture_flows, export_csv
 from flowlens.jobs.score import screen_captures
 from flowlens.operators.packets import PACKET_COLUMNS, decode_frames
-from flowlens.plans.scoring import saved_detectors
+from flowlens.plans.inputs import read_table, saved_detectors
 from flowlens.schema import APPLICATION, ORIGIN_COLUMNS
 from flowlens.sources.captures import split_frames
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import read_table
 
 
 def decode_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:

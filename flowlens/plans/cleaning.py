@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.jobs.preprocess import clean_flows, model_columns
 from flowlens.operators import cleaning, profiling
 from flowlens.operators.columns import select_present
+from flowlens.plans.inputs import read_table
 from flowlens.schema import FEATURES, LABEL, MODEL_COLUMNS
-from flowlens.sources.tables import read_table
 
 _TRAINING_COLUMNS = (*FEATURES, LABEL)
 

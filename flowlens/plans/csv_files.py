@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.jobs.collect import export_csv
 from flowlens.jobs.load_csv import LoadedCsv, load_csv_lines
 from flowlens.operators.csv_lines import FLOW_FILE_COLUMNS, assign_roles, check_headers, infer_schemas
+from flowlens.plans.inputs import read_table
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import read_table
 
 
 def load_flow_files(spark: SparkSession, data_dir: str) -> LoadedCsv:

@@ -9,8 +9,9 @@ from flowlens.models.scaler import Moments
 from flowlens.operators.cleaning import binarize_label, drop_missing
 from flowlens.operators.sampling import draw_sample
 from flowlens.operators.vectors import assemble
+from flowlens.plans.inputs import read_table
 from flowlens.schema import APPLICATION, FEATURES, LABEL
-from flowlens.sources.tables import literal_table, read_table
+from flowlens.sources.tables import literal_table
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:

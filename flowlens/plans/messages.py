@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.jobs.collect import publish_flows
 from flowlens.operators.flows import FlowMeter
 from flowlens.operators.messages import decode_flow_messages, decode_messages
+from flowlens.plans.inputs import read_table, stored_messages
 from flowlens.schema import APPLICATION, FEATURES, LABEL, flow_types
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import spread
 from flowlens.sources.topics import FolderTopic
 from flowlens.streaming.scoring import model_input
 
 
 def read_published(spark: SparkSession, topic: FolderTopic, fields: Sequence[str]) -> DataFrame:
     """Published flows as ``flow_id``, the message's text in ``value``, and the fields parsed back from it."""
-    messages = topic.read(spark).selectExpr("message_id", "value", "string(value) AS json")
+    messages = spread(topic.read(spark)).selectExpr("message_id", "value", "string(value) AS json")
     return decode_messages(messages, flow_types(*fields)).selectExpr("message_id AS flow_id", "json AS value", *fields)
 
 
@@ -36,11 +37,11 @@ def publish_capture_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed columns, corrupt ones marked."""
-    decoded = decode_flow_messages(read_table(spark, data_dir, "flow_messages"))
+    decoded = decode_flow_messages(stored_messages(spark, data_dir))
     return decoded.selectExpr("message_id", "is_corrupt", *FEATURES, LABEL)
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the detector sees it, with defaults in place of what it lacks."""
-    filled = model_input(read_table(spark, data_dir, "flow_messages"))
+    filled = model_input(stored_messages(spark, data_dir))
     return filled.selectExpr("message_id", "n_filled", *FEATURES, LABEL)

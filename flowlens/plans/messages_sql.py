@@ -1,7 +1,7 @@
 """The message-decoding queries in DuckDB SQL."""
 
 from flowlens.plans.cleaning_sql import ALL_FEATURES, MISSING_FEATURES
-from flowlens.schema import FEATURE_DEFAULTS, FEATURES
+from flowlens.schema import FEATURES, FEATURE_DEFAULTS
 
 
 def with_members(table: str) -> str:

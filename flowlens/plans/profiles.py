@@ -7,8 +7,8 @@ from flowlens.operators import quantiles
 from flowlens.operators.cleaning import binarize_label
 from flowlens.operators.profiling import value_counts
 from flowlens.operators.sampling import preview
+from flowlens.plans.inputs import read_table
 from flowlens.schema import APPLICATION, FEATURES, LABEL, VOLUME_FEATURES
-from flowlens.sources.tables import read_table
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.jobs import score
 from flowlens.jobs.train import training_rows
 from flowlens.models import evaluation
-from flowlens.models.registry import DetectorRegistry
+from flowlens.plans.inputs import read_table, saved_detectors, stored_messages
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import read_table, table_path, write_table
+from flowlens.sources.tables import write_table
 from flowlens.streaming.scoring import model_input
 
 
-def saved_detectors(spark: SparkSession, data_dir: str) -> DetectorRegistry:
-    return DetectorRegistry(spark, table_path(data_dir, "detectors"))
-
-
 def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest detector's verdict on every stored flow, written as a table."""
     verdicts = _scored(spark, data_dir).select("flow_id", "detector_id", "n_filled", "anomaly_probability", "prediction")
@@ -49,7 +45,7 @@ def missing_statistics_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_serve_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the filled messages has moved from the training flows."""
-    served = model_input(read_table(spark, data_dir, "flow_messages"))
+    served = model_input(stored_messages(spark, data_dir))
     return evaluation.feature_shift(_labelled(spark, data_dir), served)
 
 

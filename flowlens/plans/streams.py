@@ -13,11 +13,11 @@ from flowlens.models.components import Projection
 from flowlens.models.registry import DetectorRegistry
 from flowlens.operators.cleaning import finite_rows
 from flowlens.operators.flows import FlowMeter
+from flowlens.plans.inputs import read_table, replay_table, saved_detectors
 from flowlens.plans.messages import read_published
-from flowlens.plans.scoring import saved_detectors
 from flowlens.schema import APPLICATION, BASIC_FEATURES, FEATURES, LABEL, ORIGIN_COLUMNS, ddl, flow_types
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import append_part, read_parts, read_table, table_path
+from flowlens.sources.tables import append_part, read_parts
 from flowlens.sources.topics import LATEST, FolderTopic
 from flowlens.streaming import landing, monitoring, scoring
 from flowlens.streaming.flows import FlowOutput, FlowStream, read_packet_stream, to_table, to_topic
@@ -31,7 +31,7 @@ _VERDICT = ("anomaly_probability", "prediction")
 
 def stream_flow_features(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Each flow of the packet stream with all 42 features, emitted once it has ended."""
-    replay = _replay_packets(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "packets", deliveries)
     for is_last in replay.deliver():
         _meter_packets(spark, replay, FlowMeter(), to_table(replay.output), is_last)
     return read_parts(spark, replay.output, ddl(flow_types("flow_id", *ORIGIN_COLUMNS, *FEATURES)))
@@ -39,7 +39,7 @@ def stream_flow_features(spark: SparkSession, data_dir: str, deliveries: int = 1
 
 def stream_publish_live_flows(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """The messages of a live producer: each ended flow with its application and basic features."""
-    replay = _replay_packets(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "packets", deliveries)
     topic = FolderTopic(replay.output)
     for is_last in replay.deliver():
         _meter_packets(spark, replay, FlowMeter(statistics=False, application=True), to_topic(topic), is_last)
@@ -48,7 +48,7 @@ def stream_publish_live_flows(spark: SparkSession, data_dir: str, deliveries: in
 
 def stream_detect_from_packets(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """The whole real-time chain: one job publishes the packets' flows, and another scores the messages."""
-    replay = _replay_packets(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "packets", deliveries)
     topic, registry = FolderTopic(f"{replay.folder}/topic"), saved_detectors(spark, data_dir)
     scorer = Schedule(f"{replay.folder}/scorer-checkpoint", interval=None)
     origin = ["flow_id", *ORIGIN_COLUMNS]
@@ -60,14 +60,14 @@ def stream_detect_from_packets(spark: SparkSession, data_dir: str, deliveries: i
 
 def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """The topic of plain records, landed as JSON files."""
-    replay = Replay(spark, table_path(data_dir, "record_messages"), "appended_at", deliveries)
+    replay = replay_table(spark, data_dir, "record_messages", deliveries)
     replay.run(lambda: landing.ingest_records(spark, replay.topic, replay.output, replay.schedule))
     return landing.read_records(spark, replay.output)
 
 
 def stream_archive_flows(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Archives the flow topic by day, corrupt messages apart, and accounts for every message."""
-    replay = _replay_messages(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "flow_messages", deliveries)
     replay.run(lambda: landing.archive_flows(spark, replay.topic, replay.output, replay.schedule))
     return landing.audit_archive(landing.read_archive(spark, replay.output))
 
@@ -105,14 +105,14 @@ def stream_score_from_latest(spark: SparkSession, data_dir: str, deliveries: int
 
 def stream_score_model_rollover(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Every flow message, scored by the detector that was in force when it was appended."""
-    replay, registry = _replay_messages(spark, data_dir, deliveries), saved_detectors(spark, data_dir)
+    replay, registry = replay_table(spark, data_dir, "flow_messages", deliveries), saved_detectors(spark, data_dir)
     replay.run(lambda: scoring.score_stream_with_rollover(spark, replay.topic, registry, replay.output, replay.schedule))
     return scoring.read_rollover_verdicts(spark, replay.output).select("message_id", "detector_id", *_VERDICT)
 
 
 def stream_pca_project(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Every flow message's place in the three principal components of the labelled flows."""
-    replay = _replay_messages(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "flow_messages", deliveries)
     model_path, sink = f"{replay.folder}/projection", FileSink(replay.output)
     Projection.fit(finite_rows(read_table(spark, data_dir, "labelled_flows"), FEATURES), FEATURES).save(spark, model_path)
     replay.run(lambda: scoring.project_stream(spark, replay.topic, model_path, sink, replay.schedule))
@@ -139,14 +139,6 @@ def stream_quartiles_approx(spark: SparkSession, data_dir: str, deliveries: int
     return _monitor(spark, data_dir, monitoring.volume_quartiles(), deliveries)
 
 
-def _replay_packets(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
-    return Replay(spark, table_path(data_dir, "packets"), "received_at", deliveries)
-
-
-def _replay_messages(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
-    return Replay(spark, table_path(data_dir, "flow_messages"), "appended_at", deliveries)
-
-
 def _meter_packets(spark: SparkSession, replay: Replay, meter: FlowMeter, output: FlowOutput, is_last: bool) -> None:
     stream = FlowStream(read_packet_stream(spark, replay.source), output, replay.schedule, meter)
     if is_last:
@@ -157,13 +149,13 @@ def _meter_packets(spark: SparkSession, replay: Replay, meter: FlowMeter, output
 
 
 def _score_messages(spark: SparkSession, data_dir: str, registry: DetectorRegistry, deliveries: int) -> DataFrame:
-    replay = _replay_messages(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "flow_messages", deliveries)
     replay.run(lambda: scoring.score_stream(spark, replay.topic, registry, FileSink(replay.output), replay.schedule))
     return scoring.read_verdicts(spark, replay.output)
 
 
 def _monitor(spark: SparkSession, data_dir: str, monitor: monitoring.Monitor, deliveries: int) -> DataFrame:
-    replay = _replay_messages(spark, data_dir, deliveries)
+    replay = replay_table(spark, data_dir, "flow_messages", deliveries)
     table = SummaryTable(spark, replay.output)
     replay.run(lambda: monitor.start(spark, replay.topic, table, replay.schedule))
     return table.read()

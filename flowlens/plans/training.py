@@ -15,9 +15,10 @@ from flowlens.operators.cleaning import binarize_label, finite_rows
 from flowlens.operators.messages import decode_flow_messages
 from flowlens.operators.sampling import with_split
 from flowlens.plans.csv_files import load_flow_files
+from flowlens.plans.inputs import read_table, stored_messages
 from flowlens.schema import APPLICATION, FEATURES, LABEL
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import read_table, write_table
+from flowlens.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -93,7 +94,7 @@ def train_detector_with_application(spark: SparkSession, data_dir: str) -> DataF
 
 def retrain_with_stream_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains on the labelled flows and the labelled messages together, and scores them with the saved detector."""
-    decoded = decode_flow_messages(read_table(spark, data_dir, "flow_messages"))
+    decoded = decode_flow_messages(stored_messages(spark, data_dir))
     labelled = train.with_labelled_messages(read_table(spark, data_dir, "labelled_flows"), decoded)
     training = train.train_detector(labelled, _new_registry(spark), kept=["table_name", "row_id"])
     return training.scored().select("table_name", "row_id", *_VERDICT)

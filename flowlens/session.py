@@ -1,8 +1,24 @@
-"""The Spark session that the command line uses."""
+"""Spark settings that suit tables of many numeric columns. None of them changes a result."""
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    # Spark fuses the steps of a stage into one method. Over 42 columns that often passes the 8000 bytes beyond which
+    # HotSpot only interprets it. With this limit Spark compiles such a stage step by step instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Deriving constraints takes time exponential in the number of renamed columns that one expression mentions.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Applies those of ``DEFAULTS`` for which the session has no value of its own."""
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def create_session(app_name: str = "flowlens") -> SparkSession:
-    """A session in UTC. The master, sizing and ``spark.checkpoint.dir`` come from the cluster's settings."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """The session for a job. The master, sizing and ``spark.checkpoint.dir`` come from the cluster's settings."""
+    return apply_defaults(SparkSession.builder.appName(app_name).getOrCreate())

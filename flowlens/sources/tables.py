@@ -9,13 +9,19 @@ from pyspark.sql.types import StructType
 
 from flowlens.sources.storage import Folder, require_replaceable
 
+_WORTH_SPREADING_BYTES = 2 * 2**20
+_FILLS_A_CORE_BYTES = 32 * 2**20
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deals out rows that are costly to parse to all cores, if their source is too small to occupy them.
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+    A few well-compressed megabytes are read by one task and can hold minutes of parsing. A large source has tasks
+    enough and is never shuffled. ``source`` is the table to judge by, if not the rows themselves.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = (rows if source is None else source)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _FILLS_A_CORE_BYTES else rows
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.schema import MESSAGE_TYPES, ddl
 from flowlens.sources.storage import Folder
-from flowlens.sources.tables import append_part, read_parts, stream_parts
+from flowlens.sources.tables import append_part, read_parts, spread, stream_parts
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -44,7 +44,7 @@ class FolderTopic:
         skipped_until = Folder(spark, checkpoint).remember("backlog-end.json", end_of_backlog)
         messages = stream_parts(spark, self.path, ddl(MESSAGE_TYPES), self.files_per_batch)
         if skipped_until is None:
-            return messages
+            return spread(messages, self.read(spark))
         return messages.where(f"appended_at > timestamp_micros({skipped_until}L)")
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

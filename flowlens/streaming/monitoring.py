@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.json_text import object_keys
 from flowlens.functions.missing import is_missing
-from flowlens.functions.sql import text
+from flowlens.functions.sql import array_of_texts, text
 from flowlens.functions.times import HOUR_SECONDS, MINUTE_SECONDS, period_start, utc_date
 from flowlens.models.detector import Detector
 from flowlens.operators.cleaning import binarize_label, column_tests
@@ -73,7 +73,7 @@ def fill_counts() -> Monitor:
         flows = decode_flow_messages(messages.selectExpr("sent_at", "value", "string(value) AS json"))
         missing = f"array({', '.join(column_tests(flows, is_missing, FEATURES))})"
         # Only a message with gaps is read again, to tell absent keys from unusable values.
-        absent = f"array_except(array({', '.join(map(text, FEATURES))}), {object_keys('json')})"
+        absent = f"array_except({array_of_texts(FEATURES)}, {object_keys('json')})"
         return (
             flows.selectExpr(f"{utc_date('sent_at')} AS sent_date", "is_corrupt", "json", f"{missing} AS missing")
             .selectExpr("*", f"IF(NOT is_corrupt AND array_contains(missing, true), {absent}, array()) AS absent")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowlens.operators.side_tables import SMALL_BYTES_SETTING
+from flowlens.session import apply_defaults
 from tests.support import setting
 
 
@@ -20,7 +21,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    yield apply_defaults(session)
     session.stop()
 
 

@@ -7,9 +7,9 @@ import pytest
 from flowlens.jobs.collect import capture_flows
 from flowlens.operators.packets import decode_frames
 from flowlens.plans import captures
-from flowlens.plans.scoring import saved_detectors
+from flowlens.plans.inputs import read_table, saved_detectors
 from flowlens.sources.captures import split_frames
-from flowlens.sources.tables import literal_table, read_table
+from flowlens.sources.tables import literal_table
 from tests.support import assert_same_rows, keyed, records_of
 from tests.traffic import ethernet, expected_flows, gtp, ipv4, ipv6, pcap, tcp, udp
 

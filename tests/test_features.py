@@ -10,8 +10,9 @@ from flowlens.models.components import Projection
 from flowlens.models.scaler import Moments, to_vector
 from flowlens.operators.vectors import assemble, vector_columns
 from flowlens.plans import features, messages, streams
+from flowlens.plans.inputs import read_table
 from flowlens.schema import FEATURES
-from flowlens.sources.tables import literal_table, read_table
+from flowlens.sources.tables import literal_table
 from tests.support import NAN, assert_same_rows, keyed, records_of
 
 COMPONENTS = ("pc1", "pc2", "pc3")

@@ -23,9 +23,10 @@ from flowlens.operators.metrics import class_scores, two_class_scores
 from flowlens.plans import features, training
 from flowlens.plans.cleaning_sql import ALL_FINITE, TRAINING_FLOWS
 from flowlens.plans.csv_files_sql import CSV_SCAN_FLOWS_SQL
+from flowlens.plans.inputs import read_table
 from flowlens.plans.messages_sql import DECODED_MESSAGES
 from flowlens.schema import FEATURES
-from flowlens.sources.tables import literal_table, read_table
+from flowlens.sources.tables import literal_table
 from tests.support import INFINITY, NAN, assert_same_rows, flows_table, keyed, records_of, run_sql, stump
 
 FIT_FOR_TRAINING = f"{ALL_FINITE} AND lower(trim(label)) != 'nan'"

@@ -8,8 +8,9 @@ import pytest
 from flowlens.operators.quantiles import QUARTILES, box_stats
 from flowlens.operators.sampling import draw_sample, with_split
 from flowlens.plans import messages, profiles, streams, training
+from flowlens.plans.inputs import read_table
 from flowlens.schema import FEATURES, VOLUME_FEATURES
-from flowlens.sources.tables import literal_table, read_table
+from flowlens.sources.tables import literal_table
 from tests.support import assert_same_rows, keyed, records_of
 
 

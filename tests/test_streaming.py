@@ -9,8 +9,9 @@ from flowlens.models.registry import DetectorRegistry
 from flowlens.operators.flows import FlowMeter
 from flowlens.plans import streams
 from flowlens.plans.flows_sql import flow_records
+from flowlens.plans.inputs import read_table
 from flowlens.sources.snapshots import Snapshots
-from flowlens.sources.tables import append_part, read_parts, read_table
+from flowlens.sources.tables import append_part, read_parts
 from flowlens.sources.topics import LATEST, FolderTopic
 from flowlens.streaming import landing, monitoring, scoring
 from flowlens.streaming.flows import FlowStream, read_packet_stream, to_table

@@ -162,7 +162,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _train_mixed_csv(spark: SparkSession, args: Arguments) -> None:
     """Train the detector straight from CSV files of differing layouts."""
     loaded = load_csv_lines(read_lines(spark, args.files), f"{scratch_folder(spark, 'csv')}/flows")
-    _show({"Lines per file": train.lines_left_out(loaded.flows, loaded.quarantine, "file_name")})
+    _show({"Lines per file": train.lines_left_out(loaded.lines, "file_name")})
     _train_on(spark, args, loaded.flows)
 
 
@@ -239,7 +239,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _stream_flows(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of packets and publish each flow once it has ended."""
     output = to_table(args.topic) if args.as_table else to_topic(open_topic(args.topic))
-    stream = FlowStream(read_packet_stream(spark, args.packets), output, _schedule(args), _meter(args), args.lateness_ms)
+    packets = read_packet_stream(spark, args.packets)
+    stream = FlowStream(packets, output, _schedule(args), _meter(args), args.lateness_ms)
     if args.end:
         stream.run_to_end()
     else:
@@ -259,14 +260,16 @@ def _stream_flows(spark: SparkSession, args: Arguments) -> None:
 def _stream_score(spark: SparkSession, args: Arguments) -> None:
     """Score flow messages as they arrive, with the newest detector."""
     topic, registry = open_topic(args.topic), DetectorRegistry(spark, args.model)
-    scoring.score_stream(spark, topic, registry, _sink(args), _schedule(args), args.start, args.carry).awaitTermination()
+    query = scoring.score_stream(spark, topic, registry, _sink(args), _schedule(args), args.start, args.carry)
+    query.awaitTermination()
 
 
 @_command("stream-rollover", _TOPIC, _MODEL, _OUTPUT, *_SCHEDULE, _START)
 def _stream_rollover(spark: SparkSession, args: Arguments) -> None:
     """Score flow messages and take up newly saved detectors without a restart."""
     topic, registry = open_topic(args.topic), DetectorRegistry(spark, args.model)
-    scoring.score_stream_with_rollover(spark, topic, registry, args.output, _schedule(args), args.start).awaitTermination()
+    query = scoring.score_stream_with_rollover(spark, topic, registry, args.output, _schedule(args), args.start)
+    query.awaitTermination()
 
 
 @_command("stream-project", _TOPIC, _MODEL, _SINK, *_SCHEDULE)

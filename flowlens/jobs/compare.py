@@ -87,8 +87,9 @@ class Comparison:
         train_rows, kept_rows = (sum(row["count"] for row in part) for part in (training, counts))
         agreeing = sum(row["count"] for row in training if (row.component == 0) == (row.label == BENIGN))
         benign_component = 0 if 2 * agreeing >= train_rows else 1
+        schema = "split string, label string, tree string, component int, n bigint"
         predictions = (
-            literal_table(self.flows.sparkSession, counts, "split string, label string, tree string, component int, n bigint")
+            literal_table(self.flows.sparkSession, counts, schema)
             .where(f"split = '{TEST}'")
             .selectExpr("*", f"IF(component = {benign_component}, '{BENIGN}', '{ANOMALY}') AS gmm")
             .unpivot([LABEL, "n"], ["gmm", "tree"], "model", "prediction")

@@ -73,12 +73,15 @@ def with_labelled_messages(labelled: DataFrame, decoded: DataFrame) -> DataFrame
     )
 
 
-def lines_left_out(flows: DataFrame, quarantine: DataFrame, file: str = "file_id") -> DataFrame:
+def lines_left_out(parsed_lines: DataFrame, file: str = "file_id") -> DataFrame:
     """Per CSV file, how many of its data lines train the detector, are incomplete, or are malformed."""
-    is_fit = all_of(column_tests(flows, is_finite, [*FEATURES, LABEL]))
-    fates = flows.selectExpr(file, f"IF({is_fit}, 'training', 'incomplete') AS fate").union(
-        quarantine.selectExpr(file, "'malformed'")
-    )
-    return fates.groupBy(file).agg(
-        *(F.expr(f"count_if(fate = '{fate}') AS {fate}_lines") for fate in ("training", "incomplete", "malformed"))
+    is_fit = all_of(column_tests(parsed_lines, is_finite, [*FEATURES, LABEL]))
+    return (
+        parsed_lines.selectExpr(file, "is_malformed", f"{is_fit} AS is_fit")
+        .groupBy(file)
+        .agg(
+            F.expr("count_if(is_fit) AS training_lines"),
+            F.expr("count_if(NOT is_fit AND NOT is_malformed) AS incomplete_lines"),
+            F.expr("count_if(is_malformed) AS malformed_lines"),
+        )
     )

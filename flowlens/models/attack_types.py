@@ -34,7 +34,7 @@ class AttackClassifier:
         return cls(tuple(features), tree, dict(names))
 
     def classify(self, flows: DataFrame) -> DataFrame:
-        """Adds ``prediction``, the commonest training label of a flow's leaf, and its share there as ``probability``."""
+        """Adds ``prediction``, the commonest training label of a flow's leaf, and its share as ``probability``."""
         inputs = all_quoted(self.features)
         prediction = self.tree.leaf_value(inputs, lambda leaf: text(self.class_names[leaf.commonest_class]))
         probability = self.tree.leaf_value(inputs, lambda leaf: double(leaf.share(leaf.commonest_class)))

@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.functions.sql import double, sum_of
-from flowlens.models.scaler import Moments, Scaler, to_vector
+from flowlens.functions.sql import double, quoted, sum_of
+from flowlens.models.scaler import Moments, Scaler
+from flowlens.operators.vectors import to_vector
 from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.tables import literal_table
 
@@ -48,12 +49,14 @@ class Projection:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Adds ``pc1``, ``pc2`` and so on: the scaled, uncentred columns times each component."""
-        scaled = self.scaler.scaled()
-        products = (
-            sum_of(f"{value} * {double(loading)}" for value, loading in zip(scaled, axis, strict=True))
-            for axis in self.loadings
-        )
-        return rows.selectExpr("*", *(f"{product} AS {name}" for product, name in zip(products, self.outputs, strict=True)))
+
+        def product(axis: Sequence[float]) -> str:
+            terms = zip(self.scaler.columns, axis, self.scaler.deviations, strict=True)
+            weighted = [f"{quoted(column)} * {double(loading / unit)}" for column, loading, unit in terms if loading]
+            return sum_of(weighted or ["0D"])
+
+        named = zip(self.loadings, self.outputs, strict=True)
+        return rows.selectExpr("*", *(f"{product(axis)} AS {name}" for axis, name in named))
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per component and column with its loading; no rows if nothing varies."""

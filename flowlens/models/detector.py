@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.functions.sql import double, quoted
 from flowlens.models.categories import CategoryIndex, index_column
 from flowlens.models.scaler import Moments, NoTrainingRowsError, Scaler
-from flowlens.models.tree import Tree, TreeSettings
+from flowlens.models.tree import Node, Tree, TreeSettings
 from flowlens.schema import ANOMALY, BENIGN, FEATURES, LABEL
 from flowlens.sources.tables import literal_table
 
@@ -79,12 +79,13 @@ class Detector:
 
     def rules(self, spark: SparkSession) -> DataFrame:
         """One row per node: its path, its test in unscaled units, and the training rows that got there."""
-        rows = [
-            (path, None, None, *node.class_rows)
-            if node.is_leaf
-            else (path, self.scaler.columns[node.slot], node.threshold * self.scaler.deviations[node.slot], *node.class_rows)
-            for path, node in self.tree.paths()
-        ]
+
+        def test_of(node: Node) -> tuple[str | None, float | None]:
+            if node.is_leaf:
+                return None, None
+            return self.scaler.columns[node.slot], node.threshold * self.scaler.deviations[node.slot]
+
+        rows = [(path, *test_of(node), *node.class_rows) for path, node in self.tree.paths()]
         schema = "path string, feature string, threshold double, benign_rows bigint, anomaly_rows bigint"
         return literal_table(spark, rows, schema)
 

@@ -49,7 +49,9 @@ class DetectorRegistry:
         saved = replace(
             detector, detector_id=(last_id or 0) + 1, saved_at_us=max(time.time_ns() // 1_000, last_us or 0)
         )
-        nodes = [(node.slot, node.threshold, node.left_pos, node.right_pos, *node.class_rows) for node in saved.tree.nodes]
+        nodes = [
+            (node.slot, node.threshold, node.left_pos, node.right_pos, *node.class_rows) for node in saved.tree.nodes
+        ]
         row = (
             saved.detector_id,
             saved.saved_at_us,

@@ -3,23 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.sql import all_quoted, array_of_doubles, double, quoted
+from flowlens.functions.sql import all_quoted, double, quoted
+from flowlens.operators.vectors import to_vector
 
 
 class NoTrainingRowsError(ValueError):
     """No row is left to fit a model on."""
 
 
-def to_vector(values: Sequence[str]) -> Column:
-    """Numeric SQL expressions as a dense MLlib vector."""
-    return array_to_vector(F.expr(array_of_doubles(values)))
-
-
 @dataclass(frozen=True)
 class Scaler:
     """Divides each column by its deviation, without centring. A column whose deviation is 0 becomes 0."""

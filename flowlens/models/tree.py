@@ -8,11 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowlens.functions.sql import double
-from flowlens.models.scaler import to_vector
 from flowlens.operators.sampling import DEFAULT_SEED
+from flowlens.operators.vectors import mllib_examples
 
 
 @dataclass(frozen=True)
@@ -57,14 +56,9 @@ class Tree:
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], target: str, classes: int, settings: TreeSettings) -> "Tree":
         """Grows a tree on SQL expressions: numeric ``inputs``, and a ``target`` from 0 to ``classes - 1``."""
-        # Stating the classes spares MLlib a pass to count them, and it wants two even where only one occurs.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
-        examples = rows.select(
-            to_vector(inputs).alias("features"), F.expr(f"double({target})").alias("label", metadata=nominal)
-        )
         model = DecisionTreeClassifier(
             maxDepth=settings.max_depth, maxBins=settings.max_bins, impurity=settings.impurity, seed=settings.seed
-        ).fit(examples)
+        ).fit(mllib_examples(rows, inputs, target, classes))
         return cls.from_mllib(model)
 
     @classmethod

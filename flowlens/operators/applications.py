@@ -11,7 +11,8 @@ from flowlens.schema import APPLICATION, UNKNOWN_APPLICATION
 # pattern is matched at the start of the payload, read as one character per byte. The first match counts.
 SIGNATURES = (
     ("TLS", TCP, r"\x16\x03[\x00-\x04]..[\x01\x02]...\x03[\x00-\x04]|\x17\x03[\x01-\x03][\x00-\x48]"),
-    ("HTTP", TCP, r"(?:GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS) (?:/|https?://|\* )|CONNECT \S+:\d+ |HTTP/1\.[01] \d{3}"),
+    ("HTTP", TCP, r"(?:GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS) (?:/|https?://|\* )|CONNECT \S+:\d+ "),
+    ("HTTP", TCP, r"HTTP/1\.[01] \d{3}"),
     ("HTTP2", TCP, r"PRI \* HTTP/2\.0\r\n"),
     ("SSH", TCP, r"SSH-[12]\.\d+-"),
     ("SMTP", TCP, r"(?i:EHLO |HELO |MAIL FROM:|RCPT TO:)|220[ -][^\r\n]*SMTP"),

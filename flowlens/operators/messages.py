@@ -65,7 +65,9 @@ def decoded_types(fields: Sequence[str]) -> dict[str, str]:
     return {field: "double" if field in FEATURES else FLOW_TYPES.get(field, "string") for field in fields}
 
 
-def decode_flow_messages(messages: DataFrame, features: Sequence[str] = FEATURES, extra: Sequence[str] = ()) -> DataFrame:
+def decode_flow_messages(
+    messages: DataFrame, features: Sequence[str] = FEATURES, extra: Sequence[str] = ()
+) -> DataFrame:
     """Decodes flow messages into ``is_corrupt``, the features as doubles, ``label`` and any ``extra`` flow columns.
 
     Nothing is filled. NaN and the infinities are numbers, bare or quoted. Text is null unless it is a JSON string.

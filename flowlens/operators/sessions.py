@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.times import floor_to
+from flowlens.operators.slices import with_slices
 
 # The hash adds nothing to the key's meaning. As the leading column it settles nearly every comparison of a sort.
 CONNECTION = ("connection_hash", "protocol", "a_ip", "a_port", "b_ip", "b_port")
@@ -29,13 +29,12 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 class FlowLimits:
     """When a flow ends, and how finely the work on one connection is split.
 
-    ``slice_ms`` never changes a result. Lower it if a single connection sends more in that time than one task
-    should sort.
+    ``slice_ms`` is the longest stretch of a connection that one task sorts. It never changes a result.
     """
 
     idle_ms: int = 120_000
     active_ms: int = 1_800_000
-    slice_ms: int = 30_000
+    slice_ms: int = 120_000
 
     def __post_init__(self):
         if min(self.idle_ms, self.active_ms, self.slice_ms) <= 0:
@@ -74,7 +73,7 @@ def place_packets(
     connection's packets.
     """
     # No pause within a slice can be long enough to end a session.
-    sliced = packets.selectExpr("*", f"{floor_to('ts_ms', min(limits.slice_ms, limits.idle_ms))} AS slice_ms")
+    sliced = with_slices(packets, min(limits.slice_ms, limits.idle_ms))
     in_slice = _in_slice(key)
     ordered = sliced.selectExpr(
         "*",

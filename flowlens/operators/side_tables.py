@@ -7,7 +7,7 @@ task. Otherwise the same results come from a salted join and from ordering in ra
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import all_quoted
@@ -20,6 +20,11 @@ _SALTS = 16
 _FIELD_OVERHEAD_BYTES = 16
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """The size up to which a table may be broadcast or handled by one task."""
+    return int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+
+
 @dataclass(frozen=True)
 class SideTable:
     rows: DataFrame
@@ -32,8 +37,7 @@ class SideTable:
         overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
         size = Observation()
         stored = materialize(rows.observe(size, F.expr(f"nvl(sum({row_bytes} + {overhead}), 0) AS bytes")), purpose)
-        limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-        return cls(stored, size.get["bytes"] <= limit)
+        return cls(stored, size.get["bytes"] <= small_table_bytes(rows.sparkSession))
 
     def attach_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Joins this table to a large one in which a single key may hold a large share of the rows."""
@@ -78,5 +82,5 @@ class SideTable:
         )
 
 
-def _sum_before(weight: Column, ordered) -> Column:
+def _sum_before(weight: Column, ordered: WindowSpec) -> Column:
     return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight

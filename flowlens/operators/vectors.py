@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flowlens.functions.missing import is_missing
-from flowlens.functions.sql import quoted, text
+from flowlens.functions.sql import array_of_doubles, quoted, text
 from flowlens.operators.cleaning import column_tests
 
 
@@ -20,6 +21,19 @@ def assemble(rows: DataFrame, columns: Sequence[str], output: str = "features")
     return rows.selectExpr("*", f"array({', '.join(slots)}) AS {quoted(output)}")
 
 
+def to_vector(values: Sequence[str]) -> Column:
+    """Numeric SQL expressions as a dense MLlib vector."""
+    return array_to_vector(F.expr(array_of_doubles(values)))
+
+
+def mllib_examples(rows: DataFrame, inputs: Sequence[str], target: str, classes: int) -> DataFrame:
+    """SQL expressions as the ``features`` vector and the double ``label`` that MLlib's classifiers expect."""
+    # Stating the classes spares MLlib a pass to count them, and it wants two even where only one occurs.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
+    label = F.expr(f"double({target})").alias("label", metadata=nominal)
+    return rows.select(to_vector(inputs).alias("features"), label)
+
+
 def vector_columns(rows: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
     """Replaces an array or MLlib vector by one column for each of its leading slots."""
     if isinstance(rows.schema[vector].dataType, VectorUDT):

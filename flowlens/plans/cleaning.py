@@ -1,5 +1,7 @@
 """Queries that clean the ``flows`` and ``labelled_flows`` tables or show what cleaning removes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.preprocess import clean_flows, model_columns
@@ -34,11 +36,12 @@ def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each flow table survive each cleaning rule."""
-    flows, labelled = (
-        profiling.surviving_rows(read_table(spark, data_dir, table), columns).selectExpr(f"'{table}' AS table_name", "*")
-        for table, columns in (("flows", MODEL_COLUMNS), ("labelled_flows", _TRAINING_COLUMNS))
-    )
-    return flows.unionByName(labelled)
+
+    def counts(table: str, columns: Sequence[str]) -> DataFrame:
+        surviving = profiling.surviving_rows(read_table(spark, data_dir, table), columns)
+        return surviving.selectExpr(f"'{table}' AS table_name", "*")
+
+    return counts("flows", MODEL_COLUMNS).union(counts("labelled_flows", _TRAINING_COLUMNS))
 
 
 def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:

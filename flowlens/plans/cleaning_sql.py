@@ -26,7 +26,8 @@ def _surviving(table: str, text: str) -> str:
 
 CLEAN_FLOWS = f"(SELECT * FROM flows WHERE application_name IS NOT NULL AND {MISSING_FEATURES} = 0)"
 FINITE_FLOWS = f"(SELECT * FROM flows WHERE application_name IS NOT NULL AND {ALL_FINITE})"
-TRAINING_FLOWS = f"(SELECT * FROM labelled_flows WHERE {ALL_FINITE} AND NOT {_is_missing_text('label')})"
+FIT_FOR_TRAINING = f"({ALL_FINITE} AND NOT {_is_missing_text('label')})"
+TRAINING_FLOWS = f"(SELECT * FROM labelled_flows WHERE {FIT_FOR_TRAINING})"
 
 MISSING_ROWS_SQL = f"""
     SELECT flow_id, {", ".join(MODEL_COLUMNS)},

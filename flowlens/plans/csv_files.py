@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.collect import export_csv
 from flowlens.jobs.load_csv import LoadedCsv, load_csv_lines
-from flowlens.operators.csv_lines import FLOW_FILE_COLUMNS, assign_roles, check_headers, infer_schemas
+from flowlens.jobs.train import lines_left_out
+from flowlens.operators.csv_lines import FLOW_FILE_COLUMNS, assign_roles, check_headers, infer_schemas, parse_lines
 from flowlens.plans.inputs import read_table
 from flowlens.sources.storage import scratch_folder
 
@@ -18,6 +19,11 @@ def csv_scan_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_flow_files(spark, data_dir).lines.selectExpr("line_id", "file_id", "is_malformed", *FLOW_FILE_COLUMNS)
 
 
+def csv_lines_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many data lines of each file would train the detector, and how many are incomplete or malformed."""
+    return lines_left_out(parse_lines(read_table(spark, data_dir, "flow_csv_lines")))
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of each file, from all its lines."""
     return infer_schemas(read_table(spark, data_dir, "flow_csv_lines"))

@@ -1,6 +1,6 @@
 """The CSV queries in DuckDB SQL."""
 
-from flowlens.plans.cleaning_sql import FEATURE_NAMES
+from flowlens.plans.cleaning_sql import FEATURE_NAMES, FIT_FOR_TRAINING
 from flowlens.schema import FEATURES
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
@@ -36,6 +36,11 @@ CSV_SCAN_FLOWS_SQL = f"""{_LINES}
     SELECT line_id, file_id, is_malformed, {", ".join(f"{_number(feature)} AS {feature}" for feature in FEATURES)},
         {_text("application_name")} AS application_name, {_text("label")} AS label
     FROM data_lines"""
+CSV_LINES_LEFT_OUT_SQL = f"""
+    SELECT file_id, count(*) FILTER (WHERE {FIT_FOR_TRAINING}) AS training_lines,
+        count(*) FILTER (WHERE NOT is_malformed) - training_lines AS incomplete_lines,
+        count(*) FILTER (WHERE is_malformed) AS malformed_lines
+    FROM ({CSV_SCAN_FLOWS_SQL}) GROUP BY file_id"""
 CSV_INFER_SCHEMA_SQL = f"""{_LINES}, cells AS (
         SELECT file_id, unnest(fields) AS field, generate_subscripts(fields, 1) AS place
         FROM data_lines WHERE NOT is_malformed

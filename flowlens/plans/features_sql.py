@@ -24,7 +24,8 @@ def _encoded(table: str) -> str:
 
 
 def _scaled(value: str) -> str:
-    return f"CASE WHEN min({value}) OVER () < max({value}) OVER () THEN {value} / stddev_samp({value}) OVER () ELSE 0 END"
+    varies = f"min({value}) OVER () < max({value}) OVER ()"
+    return f"CASE WHEN {varies} THEN {value} / stddev_samp({value}) OVER () ELSE 0 END"
 
 
 STRING_INDEX_SQL = " UNION ALL ".join(

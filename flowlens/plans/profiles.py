@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.preprocess import clean_flows
+from flowlens.jobs.train import training_rows
 from flowlens.operators import quantiles
 from flowlens.operators.cleaning import binarize_label
 from flowlens.operators.profiling import value_counts
@@ -16,6 +17,11 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(read_table(spark, data_dir, "labelled_flows"), LABEL)
 
 
+def two_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benign and anomalous flows among those fit for training: the balance that the detector learns from."""
+    return value_counts(binarize_label(training_rows(read_table(spark, data_dir, "labelled_flows"))), LABEL)
+
+
 def application_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned flows per application, with each application's share."""
     return value_counts(clean_flows(read_table(spark, data_dir, "flows")), APPLICATION)

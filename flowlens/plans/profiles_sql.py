@@ -1,6 +1,6 @@
 """The exact profile queries in DuckDB SQL."""
 
-from flowlens.plans.cleaning_sql import CLEAN_FLOWS
+from flowlens.plans.cleaning_sql import CLEAN_FLOWS, TRAINING_FLOWS, TWO_CLASS_LABEL
 from flowlens.schema import VOLUME_FEATURES
 
 _VOLUMES = ", ".join(VOLUME_FEATURES)
@@ -22,6 +22,7 @@ _BOXES = f"""
     FROM placed GROUP BY ALL"""
 
 CLASS_COUNTS_SQL = f"SELECT label, {_SHARE} FROM labelled_flows GROUP BY label"
+TWO_CLASS_COUNTS_SQL = f"SELECT {TWO_CLASS_LABEL} AS label, {_SHARE} FROM {TRAINING_FLOWS} GROUP BY 1"
 APPLICATION_COUNTS_SQL = f"SELECT application_name, {_SHARE} FROM {CLEAN_FLOWS} GROUP BY application_name"
 PREVIEW_FLOWS_SQL = f"""
     SELECT (row_number() OVER (ORDER BY first_seen_ms, flow_id))::INT AS position,

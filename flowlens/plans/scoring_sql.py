@@ -48,7 +48,8 @@ _WITHOUT_STATISTICS = f"""(
 _ANOMALIES = """count(*) AS flow_count, count(*) FILTER (WHERE prediction = 'ANOMALY') AS anomaly_count,
     anomaly_count / flow_count AS anomaly_rate"""
 
-SCORE_FLOWS_SQL = f"SELECT flow_id, detector_id, n_filled, anomaly_probability, prediction FROM {scored(filled('flows'))}"
+SCORE_FLOWS_SQL = f"""
+    SELECT flow_id, detector_id, n_filled, anomaly_probability, prediction FROM {scored(filled("flows"))}"""
 ANOMALIES_BY_APPLICATION_SQL = f"""
     SELECT application_name, {_ANOMALIES},
         count(DISTINCT src_ip) FILTER (WHERE prediction = 'ANOMALY') AS anomaly_sources
@@ -85,4 +86,5 @@ TRAIN_SERVE_FEATURE_SHIFT_SQL = f"""
         FROM (SELECT unnest({FEATURE_NAMES}) AS feature, unnest({FEATURE_VALUES}) AS x FROM {FILLED_MESSAGES})
         GROUP BY feature)
     SELECT *, (served_mean - train_mean) / nullif(train_deviation, 0) AS scaled_shift
-    FROM (SELECT unnest({FEATURE_NAMES}) AS feature) LEFT JOIN trained USING (feature) LEFT JOIN served USING (feature)"""
+    FROM (SELECT unnest({FEATURE_NAMES}) AS feature)
+    LEFT JOIN trained USING (feature) LEFT JOIN served USING (feature)"""

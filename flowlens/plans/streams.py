@@ -106,7 +106,9 @@ def stream_score_from_latest(spark: SparkSession, data_dir: str, deliveries: int
 def stream_score_model_rollover(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Every flow message, scored by the detector that was in force when it was appended."""
     replay, registry = replay_table(spark, data_dir, "flow_messages", deliveries), saved_detectors(spark, data_dir)
-    replay.run(lambda: scoring.score_stream_with_rollover(spark, replay.topic, registry, replay.output, replay.schedule))
+    replay.run(
+        lambda: scoring.score_stream_with_rollover(spark, replay.topic, registry, replay.output, replay.schedule)
+    )
     return scoring.read_rollover_verdicts(spark, replay.output).select("message_id", "detector_id", *_VERDICT)
 
 
@@ -114,7 +116,8 @@ def stream_pca_project(spark: SparkSession, data_dir: str, deliveries: int = 1)
     """Every flow message's place in the three principal components of the labelled flows."""
     replay = replay_table(spark, data_dir, "flow_messages", deliveries)
     model_path, sink = f"{replay.folder}/projection", FileSink(replay.output)
-    Projection.fit(finite_rows(read_table(spark, data_dir, "labelled_flows"), FEATURES), FEATURES).save(spark, model_path)
+    labelled = finite_rows(read_table(spark, data_dir, "labelled_flows"), FEATURES)
+    Projection.fit(labelled, FEATURES).save(spark, model_path)
     replay.run(lambda: scoring.project_stream(spark, replay.topic, model_path, sink, replay.schedule))
     return spark.read.schema("message_id bigint, pc1 double, pc2 double, pc3 double").parquet(sink.path)
 

@@ -35,15 +35,18 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str, header
     return reader.csv(path, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True) -> DataFrame:
-    """Reads CSV files that share one header.
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
+) -> DataFrame:
+    """Reads CSV files that share one header. A file with another header is an error.
 
     Args:
         types: Types by lower-case column name. A value that does not fit is null, and unlisted columns stay
             text. Without it the types are inferred, which takes a further pass over the files.
         multiline: Whether quoted text may hold line breaks. Turn it off to split large files among tasks.
     """
-    rows = spark.read.options(**_DIALECT, header=True, multiLine=multiline, inferSchema=types is None).csv(path)
+    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=multiline)
+    rows = reader.csv(path, inferSchema=types is None)
     if types is None:
         return rows
     return rows.selectExpr(

@@ -42,7 +42,8 @@ class Snapshots:
         return name
 
     def read(self, names: Iterable[str], schema: StructType | str) -> DataFrame:
-        return self.folder.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self.folder.child, names))
+        reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.folder.child, names))
 
     def commit(self, note: dict, in_force: Iterable[str] = ()) -> None:
         """Makes ``note`` the latest. Folders that this object wrote go once no recent note needs them."""

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach, and the shared working folder."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -34,6 +35,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle(name)))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether every entry matches a glob pattern. Only counts leave the JVM, so it suits very large folders."""
+        if not self.exists():
+            return True
+        escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+        matching = self._files.globStatus(self._path_class(f"{escaped}/{pattern}"))
+        return len(matching or ()) == len(self._files.listStatus(self._handle("")))
+
     def create(self, name: str = "") -> None:
         if not self.exists(name):
             self._files.mkdirs(self._handle(name))
@@ -112,10 +121,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuses an output path that holds anything but an earlier output, so that a typo destroys nothing."""
-    foreign = [
-        name
-        for name in Folder(spark, path).names()
-        if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary"))
-    ]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output and is left as it is: it holds {foreign[0]}")
+    if not Folder(spark, path).holds_only("{part-*,_SUCCESS,_temporary}"):
+        raise FileExistsError(f"{path} holds something other than an earlier output and is left as it is")

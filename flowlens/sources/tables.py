@@ -13,6 +13,12 @@ _WORTH_SPREADING_BYTES = 2 * 2**20
 _FILLS_A_CORE_BYTES = 32 * 2**20
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources behind a batch, as Spark knows it without running anything."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+
+
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deals out rows that are costly to parse to all cores, if their source is too small to occupy them.
 
@@ -20,7 +26,7 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     enough and is never shuffled. ``source`` is the table to judge by, if not the rows themselves.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = (rows if source is None else source)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = source_bytes(rows if source is None else source)
     return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _FILLS_A_CORE_BYTES else rows
 
 

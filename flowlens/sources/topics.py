@@ -43,9 +43,9 @@ class FolderTopic:
 
         skipped_until = Folder(spark, checkpoint).remember("backlog-end.json", end_of_backlog)
         messages = stream_parts(spark, self.path, ddl(MESSAGE_TYPES), self.files_per_batch)
-        if skipped_until is None:
-            return spread(messages, self.read(spark))
-        return messages.where(f"appended_at > timestamp_micros({skipped_until}L)")
+        if skipped_until is not None:
+            messages = messages.where(f"appended_at > timestamp_micros({skipped_until}L)")
+        return spread(messages, self.read(spark))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         envelopes = messages.selectExpr(

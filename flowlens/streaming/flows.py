@@ -109,8 +109,9 @@ class FlowStream:
         progress = self._progress()
         if batch_id <= progress.batch_id:
             return
-        # The second test matters only if the source breaks arrival order.
-        is_late = f"unix_micros(received_at) > (ts_ms + {self._lateness_ms}) * 1000 OR ts_ms < {progress.horizon_ms}"
+        # The horizon matters here only if the source breaks arrival order.
+        received_by_ms = "unix_millis(received_at + INTERVAL 999 MICROSECONDS)"
+        is_late = f"ts_ms < greatest({received_by_ms} - {self._lateness_ms}, {progress.horizon_ms})"
         late, newest_arrival_ms, last_ms = batch.selectExpr(
             f"count_if({is_late})", "unix_millis(max(received_at))", "max(ts_ms)"
         ).first()

@@ -118,7 +118,9 @@ def score_as_of_append(messages: DataFrame, history: Sequence[Detector]) -> Data
     return reduce(DataFrame.union, passes)
 
 
-def project_stream(spark: SparkSession, topic: Topic, model_path: str, sink: Sink, schedule: Schedule) -> StreamingQuery:
+def project_stream(
+    spark: SparkSession, topic: Topic, model_path: str, sink: Sink, schedule: Schedule
+) -> StreamingQuery:
     """Loads a saved projection and appends each message's components, null if a feature is infinite."""
     projection = Projection.load(spark, model_path)
     flows = model_input(topic.subscribe(spark, schedule.checkpoint))

@@ -39,7 +39,7 @@ def table_of(spark, records, types) -> DataFrame:
 def flows_table(spark, records) -> DataFrame:
     """Flows numbered from 0, with every feature 1 unless a record says otherwise."""
     usual = {**dict.fromkeys(FEATURE_TYPES, 1), "application_name": "TLS", "label": "BENIGN", "first_seen_ms": 0}
-    return table_of(spark, [{**usual, "flow_id": number, **record} for number, record in enumerate(records)], FLOW_TYPES)
+    return table_of(spark, [{**usual, "flow_id": n, **record} for n, record in enumerate(records)], FLOW_TYPES)
 
 
 def messages_table(spark, values, first_id=0, at_us=0) -> DataFrame:
@@ -92,7 +92,8 @@ def _same(actual, expected) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, int | float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 

@@ -108,7 +108,7 @@ def test_applications_come_from_payloads_before_ports(spark):
     }
     files = captures_table(spark, [pcap(map(ethernet, packets)) for packets in cases])
     flows = keyed(capture_flows(files, statistics=False, application=True), "capture_id")
-    found = [(flows[number]["application_name"], flows[number]["application_is_guessed"]) for number in range(len(cases))]
+    found = [(flow["application_name"], flow["application_is_guessed"]) for _, flow in sorted(flows.items())]
     assert found == list(cases.values())
 
 
@@ -140,7 +140,7 @@ def test_screening_sums_up_the_verdicts_on_each_capture(spark, data_dir, collect
     scored = records_of(saved_detectors(spark, data_dir).newest().score(collected))
     flow_counts = Counter(flow["capture_id"] for flow in scored)
     expected = []
-    for capture_id, file_name in read_table(spark, data_dir, "capture_files").select("capture_id", "file_name").collect():
+    for capture_id, file_name in read_table(spark, data_dir, "capture_files").drop("content").collect():
         flagged = [flow for flow in scored if flow["capture_id"] == capture_id and flow["prediction"] == "ANOMALY"]
         expected.append(
             {

@@ -35,7 +35,8 @@ def test_missing_rows_are_those_that_are_not_complete(odd):
 
 
 def test_faults_are_counted_by_column(odd):
-    assert sorted(profiling.missing_by_column(odd, ["a.b", "t"]).collect()) == [("a.b", 7, 2, 1, 1, 2), ("t", 7, 1, 1, 0, 1)]
+    faults = profiling.missing_by_column(odd, ["a.b", "t"]).collect()
+    assert sorted(faults) == [("a.b", 7, 2, 1, 1, 2), ("t", 7, 1, 1, 0, 1)]
     assert profiling.missing_by_column(odd.where("false"), ["t"]).collect() == [("t", 0, 0, 0, 0, 0)]
 
 

@@ -48,9 +48,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     loaded = load_csv_lines(lines_table(spark, first, second, [None, "no,header"]), str(tmp_path / "flows"))
 
     flows = [flow for _, flow in sorted(keyed(loaded.flows, "line_id").items())]
-    assert [(flow["protocol"], flow["label"]) for flow in flows] == [*((n, " x") for n in numbers.values()), (None, 'a,"b"')]
+    expected = [*((number, " x") for number in numbers.values()), (None, 'a,"b"')]
+    assert [(flow["protocol"], flow["label"]) for flow in flows] == expected
     assert records_of(loaded.quarantine) == [{"line_id": 100_003, "file_id": 1, "line_no": 3, "line_text": second[2]}]
-    assert sorted(lines_left_out(loaded.flows, loaded.quarantine).collect()) == [(0, 0, len(numbers), 0), (1, 0, 1, 1)]
+    assert sorted(lines_left_out(loaded.lines).collect()) == [(0, 0, len(numbers), 0), (1, 0, 1, 1)]
 
 
 def test_types_and_roles_follow_from_all_lines(spark, either_join):
@@ -73,7 +74,8 @@ def test_types_and_roles_follow_from_all_lines(spark, either_join):
 
 def test_headers_are_checked_against_the_feature_list(spark):
     whole = ",".join(["APPLICATION_NAME", *reversed(FEATURES)])
-    files = keyed(check_headers(lines_table(spark, [whole], ['"Label",protocol,protocol, src2dst_bytes', ""], [None, "x"])), "file_id")
+    lines = lines_table(spark, [whole], ['"Label",protocol,protocol, src2dst_bytes', ""], [None, "x"])
+    files = keyed(check_headers(lines), "file_id")
     shown = ("present_features", "has_label", "strict_ok", "trainable", "other_lines")
     assert [tuple(files[number][column] for column in shown) for number in range(3)] == [
         (42, False, True, False, 0),
@@ -101,7 +103,7 @@ def test_an_export_replaces_an_earlier_export_and_nothing_else(spark, tmp_path):
     assert export_csv(later, tmp_path.as_uri(), header=False).collect() == [("later", 2)]
 
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="left as it is"):
         write_csv(later, str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
 

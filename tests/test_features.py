@@ -7,8 +7,8 @@ from pyspark.errors import SparkRuntimeException
 
 from flowlens.models.categories import CategoryIndex, index_label
 from flowlens.models.components import Projection
-from flowlens.models.scaler import Moments, to_vector
-from flowlens.operators.vectors import assemble, vector_columns
+from flowlens.models.scaler import Moments
+from flowlens.operators.vectors import assemble, to_vector, vector_columns
 from flowlens.plans import features, messages, streams
 from flowlens.plans.inputs import read_table
 from flowlens.schema import FEATURES
@@ -116,8 +116,8 @@ def test_preprocessing_matches_numpy(spark, data_dir, by_numpy):
 def test_components_match_numpy(spark, data_dir, by_numpy):
     _, axes, explained = by_numpy
     expected = [
-        {"component": n + 1, "slot": slot, "feature": name, "loading": axes[n][slot], "explained_variance": explained[n]}
-        for n in range(3)
+        {"component": n, "slot": slot, "feature": name, "loading": axis[slot], "explained_variance": share}
+        for n, (axis, share) in enumerate(zip(axes, explained, strict=True), 1)
         for slot, name in enumerate(["application_name_idx", *FEATURES])
     ]
     assert_same_rows(features.pca_components(spark, data_dir), expected)

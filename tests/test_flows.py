@@ -1,13 +1,26 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens.jobs.flow_table import FlowTable
 from flowlens.operators.flows import FlowMeter
-from flowlens.operators.sessions import FlowLimits, assign_flows, place_packets, with_connection
+from flowlens.operators.sessions import CONNECTION, FlowLimits, assign_flows, with_connection
+from flowlens.operators.side_tables import SMALL_BYTES_SETTING
+from flowlens.operators.slices import with_slices
 from flowlens.sources.snapshots import Snapshots
+from flowlens.sources.tables import write_table
 from tests.support import assert_same_rows, keyed, setting
-from tests.traffic import SERVER, SHORT_LIMITS, expected_flows, packet, packets_table, random_packets, split_into_flows
+from tests.traffic import (
+    CLIENT,
+    SERVER,
+    SHORT_LIMITS,
+    expected_flows,
+    packet,
+    packets_table,
+    random_packets,
+    split_into_flows,
+)
 
 LIMITS = [
     SHORT_LIMITS,
@@ -52,13 +65,23 @@ def test_the_deviation_of_many_nearly_equal_sizes_is_precise(spark):
     assert_same_rows(FlowMeter(application=True).flows(packets_table(spark, packets)), expected_flows(packets))
 
 
-def test_one_heavy_connection_is_spread_over_all_tasks(spark):
-    packets = packets_table(spark, [packet(number, number * 1_000) for number in range(20_000)])
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        placed = place_packets(with_connection(packets), FlowLimits())
-        sizes = [row["count"] for row in placed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    assert sum(sizes) == 20_000
-    assert max(sizes) < 20_000 / 5
+@pytest.mark.parametrize(
+    "heavy_packet",
+    [
+        pytest.param(lambda n: packet(n, n * 1_000), id="busy for hours"),
+        pytest.param(lambda n: packet(n, 5_000 + n // 50, SERVER if n % 7 else CLIENT), id="a flood of one second"),
+        pytest.param(lambda n: packet(0, 5_000), id="copies of one packet"),
+    ],
+)
+def test_a_heavy_connection_is_shared_among_tasks_and_still_exact(spark, tmp_path, heavy_packet):
+    background = [packet(-n, n * 90, src_port=n % 50) for n in range(1, 30_001)]
+    packets = background + [heavy_packet(n) for n in range(50_000)]
+    table = write_table(packets_table(spark, packets), str(tmp_path))
+    with setting(spark, SMALL_BYTES_SETTING, -1), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sliced = with_slices(with_connection(table), FlowLimits.slice_ms).repartition(*CONNECTION, "slice_ms")
+        loads = [load for _, load in sliced.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(loads) < sum(loads) / 4
+        assert_same_rows(FlowMeter(application=True).flows(table), expected_flows(packets))
 
 
 def test_no_packets_give_no_flows(spark):

@@ -15,7 +15,7 @@ from tests.support import INFINITY, NAN, assert_same_rows, flows_table, keyed, m
 SPECIAL_NUMBERS = {"NaN": NAN, "Infinity": INFINITY, "-Infinity": -INFINITY}
 
 # Deliberately odd and corrupted JSON, made up for the tests.
-KEYS = ['"protocol"', '"src2dst_bytes"', '"Label"', '"label"', '"Protocol"', '"id"', '"value"', '"proto\\u0063ol"', '":"']
+KEYS = ["protocol", "src2dst_bytes", "Label", "label", "Protocol", "id", "value", "proto\\u0063ol", ":"]
 VALUES = [
     *("6", "-0", "2.5", "6.0", "1e3", "2147483648", "-2147483648", "1" + "0" * 30, "true", "null", "[]", "[1, [2]]"),
     *("NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"', '"+INF"', '"+Infinity"', '"nan"'),
@@ -33,7 +33,8 @@ def odd_messages(count=4000) -> list[bytes | None]:
     made.append(json.dumps({"extra": {"note": '\\"' * 30_000}, "protocol": "x", "src2dst_bytes": 5}).encode())
     for _ in range(count):
         values = [draw.choice(BROKEN_VALUES if draw.random() < 0.04 else VALUES) for _ in range(draw.randrange(1, 6))]
-        text = "{" + ", ".join(draw.choice(KEYS) + draw.choice([":", " : "]) + value for value in values) + "}"
+        members = (f'"{draw.choice(KEYS)}"' + draw.choice([":", " : "]) + value for value in values)
+        text = "{" + ", ".join(members) + "}"
         if draw.random() < 0.15:
             text = draw.choice(SURROUNDINGS) % text
         made.append(text.encode()[: draw.randrange(len(text)) if draw.random() < 0.05 else None])

@@ -21,7 +21,7 @@ from flowlens.operators.cleaning import binarize_label
 from flowlens.operators.columns import MissingColumnsError
 from flowlens.operators.metrics import class_scores, two_class_scores
 from flowlens.plans import features, training
-from flowlens.plans.cleaning_sql import ALL_FINITE, TRAINING_FLOWS
+from flowlens.plans.cleaning_sql import ALL_FINITE, FIT_FOR_TRAINING, TRAINING_FLOWS
 from flowlens.plans.csv_files_sql import CSV_SCAN_FLOWS_SQL
 from flowlens.plans.inputs import read_table
 from flowlens.plans.messages_sql import DECODED_MESSAGES
@@ -29,8 +29,6 @@ from flowlens.schema import FEATURES
 from flowlens.sources.tables import literal_table
 from tests.support import INFINITY, NAN, assert_same_rows, flows_table, keyed, records_of, run_sql, stump
 
-FIT_FOR_TRAINING = f"{ALL_FINITE} AND lower(trim(label)) != 'nan'"
-
 
 def count_of(source, data_dir) -> int:
     return run_sql(f"SELECT count(*) AS n FROM {source}", data_dir)[0]["n"]
@@ -62,7 +60,8 @@ def test_scores_match_mllib_evaluators(spark):
     assert set(scores) == {0.0, 1.0, 2.0}
     assert (scores[2.0]["precision"], scores[2.0]["recall"], scores[2.0]["f1"]) == (0, 0, 0)
     for ours, theirs in (("accuracy", "accuracy"), ("weighted_f1", "f1")):
-        assert scores[0.0][ours] == pytest.approx(MulticlassClassificationEvaluator(metricName=theirs).evaluate(predictions))
+        evaluator = MulticlassClassificationEvaluator(metricName=theirs)
+        assert scores[0.0][ours] == pytest.approx(evaluator.evaluate(predictions))
 
 
 def test_two_class_scores_by_hand(spark):
@@ -159,7 +158,7 @@ def test_the_detector_with_applications_also_scores_unlabelled_flows(spark, data
     flows = records_of(training.train_detector_with_application(spark, data_dir))
     trained_on = [flow for flow in flows if flow["table_name"] == "labelled_flows"]
     assert len(flows) - len(trained_on) == count_of(f"flows WHERE {ALL_FINITE}", data_dir)
-    known = count_of(f"(SELECT DISTINCT application_name FROM {TRAINING_FLOWS}) WHERE application_name NOTNULL", data_dir)
+    known = len({flow["application_name"] for flow in run_sql(TRAINING_FLOWS, data_dir)} - {None})
     assert max(flow["application_name_idx"] for flow in flows) == known
     assert_probabilities_are_leaf_shares(trained_on)
     assert_beats_guessing(trained_on)
@@ -245,7 +244,8 @@ def test_both_models_are_scored_on_the_same_held_out_flows(spark, data_dir):
     assert set(clusters) == {flow["flow_id"] for flow in held_out}
     for row in scores.values():
         assert row["test_rows"] == row["kept_rows"] - row["train_rows"] == len(held_out)
-    assert scores["tree"]["accuracy"] == pytest.approx(np.mean([flow["label"] == flow["prediction"] for flow in held_out]))
+    hits = [flow["label"] == flow["prediction"] for flow in held_out]
+    assert scores["tree"]["accuracy"] == pytest.approx(np.mean(hits))
     agreement = np.mean([(flow["component"] == 0) == (flow["label"] == "BENIGN") for flow in clusters.values()])
     assert scores["gmm"]["accuracy"] in (pytest.approx(agreement), pytest.approx(1 - agreement))
 

@@ -32,6 +32,7 @@ BATCH_QUERIES = {
     flows.application_traffic: flows_sql.APPLICATION_TRAFFIC_SQL,
     flows.flow_table_upsert: flows_sql.FLOW_VOLUME_SQL,
     csv_files.csv_scan_flows: csv_files_sql.CSV_SCAN_FLOWS_SQL,
+    csv_files.csv_lines_left_out: csv_files_sql.CSV_LINES_LEFT_OUT_SQL,
     csv_files.csv_infer_schema: csv_files_sql.CSV_INFER_SCHEMA_SQL,
     csv_files.column_roles: csv_files_sql.COLUMN_ROLES_SQL,
     csv_files.check_required_columns: csv_files_sql.CHECK_REQUIRED_COLUMNS_SQL,
@@ -45,6 +46,7 @@ BATCH_QUERIES = {
     cleaning.cleaning_row_counts: cleaning_sql.CLEANING_ROW_COUNTS_SQL,
     cleaning.binarize_label: cleaning_sql.BINARIZE_LABEL_SQL,
     profiles.class_counts: profiles_sql.CLASS_COUNTS_SQL,
+    profiles.two_class_counts: profiles_sql.TWO_CLASS_COUNTS_SQL,
     profiles.application_counts: profiles_sql.APPLICATION_COUNTS_SQL,
     profiles.preview_flows: profiles_sql.PREVIEW_FLOWS_SQL,
     profiles.box_stats: profiles_sql.BOX_STATS_SQL,

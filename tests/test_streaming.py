@@ -166,7 +166,11 @@ def test_the_quarantine_keeps_corrupt_bytes_unchanged(spark, job):
     job.send(b"\xc3(\xff", None, NOISY)
     landing.archive_flows(spark, job.topic, job.output, job.schedule).awaitTermination()
     stored = landing.read_archive(spark, job.output).select("message_id", "output", "value", "src2dst_packets")
-    assert sorted(stored.collect()) == [(0, "quarantine", b"\xc3(\xff", None), (1, "quarantine", None, None), (2, "archive", None, 99)]
+    assert sorted(stored.collect()) == [
+        (0, "quarantine", b"\xc3(\xff", None),
+        (1, "quarantine", None, None),
+        (2, "archive", None, 99),
+    ]
 
 
 def test_a_very_late_message_updates_its_stored_window(spark, job):

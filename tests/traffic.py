@@ -137,5 +137,6 @@ def ethernet(ip, tags=0, ether_type=None) -> bytes:
 def pcap(frames, order="<", nanoseconds=False, link_type=1) -> bytes:
     """A capture whose frame n, counted from 1, is seen at n seconds and 1.999 ms and was 1000 + n bytes long."""
     magic, fraction = (0xA1B23C4D, 1_999_000) if nanoseconds else (0xA1B2C3D4, 1_999)
-    records = (struct.pack(f"{order}4I", n, fraction, len(frame), 1000 + n) + frame for n, frame in enumerate(frames, 1))
+    header = struct.Struct(f"{order}4I")
+    records = (header.pack(n, fraction, len(frame), 1000 + n) + frame for n, frame in enumerate(frames, 1))
     return struct.pack(f"{order}IHHiIII", magic, 2, 4, 0, 0, 65535, link_type) + b"".join(records)

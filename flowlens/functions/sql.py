@@ -18,8 +18,9 @@ def all_quoted(columns: Iterable[str]) -> list[str]:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Spark would take ``${...}`` in it for a variable, so that is escaped too."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def double(value: float) -> str:

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowlens.sources.storage import scratch_folder
+from flowlens.sources.storage import Folder, scratch_folder
 from flowlens.sources.tables import append_part
 from flowlens.sources.topics import FolderTopic
 from flowlens.streaming.sinks import Schedule
@@ -38,6 +38,7 @@ class Replay:
         self.topic = FolderTopic(self.source)
         self.output = f"{self.folder}/output"
         self.schedule = Schedule(f"{self.folder}/checkpoint", interval=None)
+        Folder(spark, self.output).create()
 
     def deliver(self) -> Iterator[bool]:
         """Puts each delivery in the source, and then yields whether it was the last."""

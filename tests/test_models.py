@@ -12,6 +12,7 @@ from flowlens.jobs.compare import Comparison
 from flowlens.jobs.score import score_flows
 from flowlens.jobs.train import train_detector, training_rows
 from flowlens.models import evaluation
+from flowlens.models.attack_types import AttackClassifier
 from flowlens.models.detector import DetectorDefinition
 from flowlens.models.mixture import Mixture
 from flowlens.models.mllib_import import detector_from_pipeline
@@ -181,6 +182,11 @@ def test_attack_types_are_named_on_held_out_flows(spark, data_dir):
     assert_beats_guessing([flow for flow in flows if flow["split"] == "test"])
 
 
+def test_attack_types_keep_any_spelling(spark):
+    flows = separable_flows(spark, attack="it's ${system:user.name} \\ \\% \n 測", normal="")
+    assert all(row.prediction == row.label for row in AttackClassifier.fit(flows).classify(flows).collect())
+
+
 def test_the_listed_rules_lead_the_counted_rows_to_each_node(spark, data_dir):
     nodes = keyed(training.detector_tree_nodes(spark, data_dir), "path")
     reached = Counter()

@@ -10,7 +10,7 @@ from flowlens.jobs import collect, train
 from flowlens.jobs.compare import Comparison
 from flowlens.jobs.flow_table import FlowTable
 from flowlens.jobs.load_csv import load_csv_lines
-from flowlens.jobs.preprocess import Preprocessing
+from flowlens.jobs.preprocess import Preprocessing, profile
 from flowlens.jobs.score import score_flows, screen_captures
 from flowlens.models import evaluation
 from flowlens.models.components import Projection
@@ -97,6 +97,12 @@ def _collect(spark: SparkSession, args: Arguments) -> None:
     _show({"First flows": collect.export_csv(flows, args.output)}, rows=5)
 
 
+@_command("decode", _CAPTURES, _OUTPUT)
+def _decode(spark: SparkSession, args: Arguments) -> None:
+    """Decode capture files into a new table of packets."""
+    write_table(collect.capture_packets(read_capture_files(spark, args.captures)), args.output)
+
+
 @_command("screen", _CAPTURES, _MODEL, _OUTPUT, *_LIMITS)
 def _screen(spark: SparkSession, args: Arguments) -> None:
     """Count the anomalous flows of each capture file."""
@@ -138,6 +144,12 @@ def _load_csv(spark: SparkSession, args: Arguments) -> None:
     _show({"Malformed lines": load_csv_lines(read_lines(spark, args.files), args.output).quarantine})
 
 
+@_command("profile", *_FLOWS)
+def _profile(spark: SparkSession, args: Arguments) -> None:
+    """Show the missing values of each column, the application mix, and box plots of the volume features."""
+    _show(profile(_flows(spark, args)))
+
+
 @_command("preprocess", *_FLOWS, _OUTPUT)
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Clean, encode and scale flows, and write them with their three principal components."""
@@ -226,6 +238,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     collect.publish_flows(flows, open_topic(args.topic), args.fields)
 
 
+@_command("stream-decode", _CAPTURES, _OUTPUT, *_SCHEDULE)
+def _stream_decode(spark: SparkSession, args: Arguments) -> None:
+    """Follow the folder of a sensor's rotated captures and append their packets to a table."""
+    packets = collect.capture_packets(read_capture_files(spark, args.captures, follow=True))
+    FileSink(args.output).start(packets, _schedule(args)).awaitTermination()
+
+
 @_command(
     "stream-flows",
     _PACKETS,

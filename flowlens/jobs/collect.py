@@ -10,12 +10,28 @@ from flowlens.operators.flows import FlowMeter
 from flowlens.operators.messages import encode_messages
 from flowlens.operators.packets import read_headers, with_address_text
 from flowlens.operators.sessions import FlowLimits
-from flowlens.schema import FEATURES
+from flowlens.schema import FEATURES, PACKET_TYPES
 from flowlens.sources.captures import split_frames
 from flowlens.sources.csv_files import read_export, write_csv
-from flowlens.sources.storage import materialize
+from flowlens.sources.tables import materialize
 from flowlens.sources.topics import Topic
 
+# Enough for a file of 2 GB in which every record is empty.
+_FRAME_NUMBER_BITS = 27
+
+
+def capture_packets(captures: DataFrame) -> DataFrame:
+    """A batch or stream of captures as one table of packets, in which flows run on from file to file.
+
+    A packet counts as received when it was captured. Its id is a hash of its file followed by its frame number.
+    """
+    packets = with_address_text(recognise_payloads(read_headers(split_frames(captures))))
+    return packets.selectExpr(
+        "*",
+        f"shiftleft(xxhash64(capture_id), {_FRAME_NUMBER_BITS}) | frame_no AS packet_id",
+        "timestamp_millis(ts_ms) AS received_at",
+    ).selectExpr(*PACKET_TYPES)
+
 
 def capture_flows(
     captures: DataFrame, limits: FlowLimits = FlowLimits(), statistics: bool = True, application: bool = False

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.csv_lines import FLOW_FILE_COLUMNS, parse_lines
+from flowlens.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -31,5 +32,4 @@ def load_csv_lines(lines: DataFrame, path: str) -> LoadedCsv:
     The typed flows land in the subfolder ``is_malformed=false`` and the quarantine in ``is_malformed=true``.
     """
     parsed = parse_lines(lines).withColumn("line_text", F.expr("IF(is_malformed, line_text, NULL)"))
-    parsed.write.partitionBy("is_malformed").parquet(path)
-    return LoadedCsv(lines.sparkSession.read.schema(parsed.schema).parquet(path))
+    return LoadedCsv(write_table(parsed, path, partition_by="is_malformed"))

@@ -11,8 +11,9 @@ from flowlens.models.components import Projection
 from flowlens.models.scaler import Moments
 from flowlens.operators.cleaning import drop_missing, finite_rows, missing_rows
 from flowlens.operators.columns import select_strict
-from flowlens.operators.profiling import value_counts
-from flowlens.schema import APPLICATION, FEATURES, MODEL_COLUMNS
+from flowlens.operators.profiling import missing_by_column, value_counts
+from flowlens.operators.quantiles import box_stats
+from flowlens.schema import APPLICATION, FEATURES, MODEL_COLUMNS, VOLUME_FEATURES
 
 # The slots of a flow's vector: the application's number, then the features.
 VECTOR_COLUMNS = (index_column(APPLICATION), *FEATURES)
@@ -33,6 +34,17 @@ def number_applications(flows: DataFrame) -> DataFrame:
     return CategoryIndex.fit(flows, [APPLICATION]).apply(flows)
 
 
+def profile(flows: DataFrame) -> dict[str, DataFrame]:
+    """The numbers behind the usual charts of a flow table, by title."""
+    cleaned = clean_flows(flows)
+    return {
+        "Missing values": missing_by_column(model_columns(flows), MODEL_COLUMNS),
+        "Flows per application": value_counts(cleaned, APPLICATION).orderBy(F.desc("flow_count")),
+        "Volume features": box_stats(cleaned, VOLUME_FEATURES),
+        "Volume features after scaling": box_stats(cleaned, VOLUME_FEATURES, scaled=True),
+    }
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """The stages of preprocessing one table of flows. Each is fitted when it is first needed, and only once."""

@@ -14,7 +14,7 @@ from flowlens.models.tree import TreeSettings
 from flowlens.operators.cleaning import binarize_label, column_tests, finite_rows
 from flowlens.operators.columns import MissingColumnsError, select_present, select_strict
 from flowlens.schema import FEATURES, LABEL
-from flowlens.sources.storage import materialize
+from flowlens.sources.tables import materialize
 
 
 @dataclass(frozen=True)

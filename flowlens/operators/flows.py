@@ -88,6 +88,11 @@ class FlowMeter:
             "within": list(self.within),
         }
 
+    @classmethod
+    def from_settings(cls, settings: dict) -> "FlowMeter":
+        limits = FlowLimits(settings["idle_ms"], settings["active_ms"])
+        return cls(limits, settings["statistics"], settings["application"], tuple(settings["within"]))
+
     def needed_columns(self, packets: DataFrame) -> DataFrame:
         """Packets from ``with_connection`` with only what ``summarise`` reads, for storing them."""
         optional = ["tcp_flags"] * self.statistics + [APPLICATION] * self.application

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, Wi
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import all_quoted
-from flowlens.sources.storage import materialize
+from flowlens.sources.tables import materialize
 
 SMALL_BYTES_SETTING = "spark.flowlens.smallTableBytes"
 DEFAULT_SMALL_BYTES = 32 * 1024 * 1024

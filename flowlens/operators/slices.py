@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.times import floor_to
 from flowlens.operators.side_tables import small_table_bytes
-from flowlens.sources.storage import materialize
-from flowlens.sources.tables import literal_table, source_bytes
+from flowlens.sources.tables import literal_table, materialize, source_bytes
 
 _SAMPLE_FRACTION = 0.002
+# A slice with no more sampled packets than this is light, however many tasks there are.
+_LEAST_SAMPLED = 10
 # A burst is cut into this many pieces for each task's fair share of the packets, so that hashing evens them out.
 _PIECES_PER_SHARE = 16
 
@@ -42,9 +43,10 @@ def _find_bursts(sliced: DataFrame) -> list[Row]:
     sampled = sliced.sample(_SAMPLE_FRACTION, seed=0).select("connection_hash", "slice_ms", "ts_ms", "packet_id")
     sampled = materialize(sampled, "packet-sample")
     fair_share = sampled.count() / tasks
+    least = max(fair_share / 2, _LEAST_SAMPLED)
     # The middle half of a slice's packets shows how dense the burst is, whatever trickles in around it.
     busy_ms = "2 * (quartiles[1] - quartiles[0])"
-    heavy = sampled.groupBy("connection_hash", "slice_ms").count().where(f"count > {fair_share / 2}")
+    heavy = sampled.groupBy("connection_hash", "slice_ms").count().where(f"count > {least}")
     return (
         sampled.join(F.broadcast(heavy), ["connection_hash", "slice_ms"])
         .groupBy("connection_hash", "slice_ms", "count")

@@ -14,7 +14,7 @@ from flowlens.streaming.scoring import model_input
 def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest detector's verdict on every stored flow, written as a table."""
     columns = ["flow_id", "detector_id", "n_filled", "anomaly_probability", "prediction"]
-    return write_table(_scored(spark, data_dir).select(columns), scratch_folder(spark, "verdicts"))
+    return write_table(_scored(spark, data_dir).select(columns), f"{scratch_folder(spark, 'scoring')}/verdicts")
 
 
 def anomalies_by_application(spark: SparkSession, data_dir: str) -> DataFrame:

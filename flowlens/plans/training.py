@@ -74,7 +74,7 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_detector_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same straight from the CSV files, each read by its own header."""
     loaded = load_flow_files(spark, data_dir)
-    report = scratch_folder(spark, "lines-left-out")
+    report = f"{scratch_folder(spark, 'report')}/lines-left-out"
     write_table(train.lines_left_out(loaded.lines), report)
     logger.info("the lines left out of each file are counted in %s", report)
     training = train.train_detector(loaded.flows, _new_registry(spark), kept=["line_id"])

@@ -1,5 +1,8 @@
 """Spark settings that suit tables of many numeric columns. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -10,6 +13,13 @@ DEFAULTS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
+_STARTUP_SETTINGS = {
+    # A job has the application to itself. Isolation would only have each stream compile its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column takes several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Applies those of ``DEFAULTS`` for which the session has no value of its own."""
@@ -19,6 +29,21 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def create_session(app_name: str = "flowlens") -> SparkSession:
-    """The session for a job. The master, sizing and ``spark.checkpoint.dir`` come from the cluster's settings."""
-    return apply_defaults(SparkSession.builder.appName(app_name).getOrCreate())
+@contextmanager
+def temporarily(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Changes a setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def create_session(app_name: str = "flowlens", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session for a job. The master, sizing and ``spark.checkpoint.dir`` come from the cluster or ``settings``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return apply_defaults(builder.getOrCreate())

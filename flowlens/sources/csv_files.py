@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import quoted
-from flowlens.sources.storage import materialize, require_replaceable
+from flowlens.sources.storage import Folder
+from flowlens.sources.tables import materialize
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults escape with a backslash and trim when writing.
 _DIALECT = {
@@ -18,11 +19,16 @@ _DIALECT = {
 }
 # A file with line breaks inside quotes cannot be split among readers, so no file may grow without bound.
 _ROWS_PER_FILE = 1_000_000
+_EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary}"
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
-    """Writes a folder of UTF-8 CSV files in place of an earlier export. Empty text reads back as null."""
-    require_replaceable(rows.sparkSession, path)
+    """Writes a folder of UTF-8 CSV files in place of an earlier export. Empty text reads back as null.
+
+    A path that holds anything but such an export is refused, so that a mistyped one destroys nothing.
+    """
+    if not Folder(rows.sparkSession, path).holds_only(_EXPORT_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than an earlier export and is left as it is")
     writer = rows.write.mode("overwrite").options(**_DIALECT, header=header, maxRecordsPerFile=_ROWS_PER_FILE)
     # Unquoted text at the very start of a file could be taken for a byte-order mark.
     starts_with_text = not header and rows.dtypes[0][1] == "string"

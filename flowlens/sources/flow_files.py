@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.schema import FEATURES, ORIGIN_TYPES
 from flowlens.sources.csv_files import read_csv
-from flowlens.sources.storage import materialize
+from flowlens.sources.tables import materialize
 
 FORMATS = ("csv", "parquet")
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from flowlens.sources.storage import Folder
 
 _NOTES = "notes"
+_SETTINGS = "settings.json"
 # How many snapshots stay readable, for readers that began before the latest was committed.
 _SNAPSHOTS_KEPT = 10
 
@@ -26,10 +27,15 @@ class Snapshots:
 
     def require_settings(self, settings: dict) -> None:
         """Records the settings on first use, and later refuses to go on with others."""
-        recorded = self.folder.remember("settings.json", lambda: settings)
+        recorded = self.folder.remember(_SETTINGS, lambda: settings)
         if recorded != settings:
             raise ValueError(f"{self.folder.path} was begun with {recorded} and cannot go on with {settings}")
 
+    def settings(self) -> dict:
+        if not self.folder.exists(_SETTINGS):
+            raise FileNotFoundError(f"nothing has been begun at {self.folder.path}")
+        return self.folder.read_json(_SETTINGS)
+
     def latest(self) -> dict | None:
         """The last note, or None before the first commit."""
         notes = self.folder.names(_NOTES)

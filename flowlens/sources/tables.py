@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowlens.sources.storage import Folder, require_replaceable
+from flowlens.sources.storage import Folder, scratch_folder
 
 _WORTH_SPREADING_BYTES = 2 * 2**20
 _FILLS_A_CORE_BYTES = 32 * 2**20
@@ -23,20 +23,26 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deals out rows that are costly to parse to all cores, if their source is too small to occupy them.
 
     A few well-compressed megabytes are read by one task and can hold minutes of parsing. A large source has tasks
-    enough and is never shuffled. ``source`` is the table to judge by, if not the rows themselves.
+    enough and is never shuffled. ``source`` is the batch to go by, if not the rows themselves.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = source_bytes(rows if source is None else source)
+    source = rows if source is None else source
+    if source.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(source)
     return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _FILLS_A_CORE_BYTES else rows
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Writes a Parquet table in place of an earlier one and returns the stored rows."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Writes a new Parquet table and returns the stored rows. It is an error if the path exists."""
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Computes the rows once, into the shared working folder, and returns them without their lineage."""
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
 def append_part(rows: DataFrame, path: str, part: str) -> None:
     """Adds the rows to a table as a named part, all at once. Adding the same part again does nothing."""
     folder = Folder(rows.sparkSession, path)

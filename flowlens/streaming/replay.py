@@ -29,6 +29,8 @@ class Replay:
     """
 
     def __init__(self, spark: SparkSession, table: str, arrival: str, deliveries: int = 1):
+        if not Folder(spark, table).exists():
+            raise FileNotFoundError(f"there is no table to replay at {table}")
         self._spark = spark
         self._table = table
         self._arrival = arrival

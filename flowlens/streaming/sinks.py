@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import all_quoted
+from flowlens.session import temporarily
 from flowlens.sources.snapshots import Snapshots
 
 DEFAULT_INTERVAL = "2 seconds"
+_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,10 @@ class SummaryTable:
             state["folders"] = [self._snapshots.write(changed, "rows")]
             self._snapshots.commit(state, state["folders"])
 
-        return schedule.for_each_batch(aggregates, store, mode="update")
+        # A stream keeps one state store for each shuffle partition that it starts with, and commits them all in
+        # every batch. The tasks that read the messages have already reduced them to a few rows by then.
+        with temporarily(aggregates.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return schedule.for_each_batch(aggregates, store, mode="update")
 
     def read(self) -> DataFrame:
         state = self._snapshots.latest()

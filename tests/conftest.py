@@ -2,26 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from flowlens.operators.side_tables import SMALL_BYTES_SETTING
-from flowlens.session import apply_defaults
-from tests.support import setting
+from flowlens.session import create_session, temporarily
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.driver.memory": "4g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = create_session("flowlens tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield apply_defaults(session)
+    yield session
     session.stop()
 
 
@@ -33,5 +31,5 @@ def data_dir() -> str:
 @pytest.fixture(params=["small side tables", "large side tables"])
 def either_join(request, spark):
     """Runs a test once with side tables broadcast, and once as if they were too large for that."""
-    with setting(spark, SMALL_BYTES_SETTING, -1 if request.param.startswith("large") else 2**25):
+    with temporarily(spark, SMALL_BYTES_SETTING, -1 if request.param.startswith("large") else 2**25):
         yield

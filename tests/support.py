@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -18,19 +17,6 @@ NAN = float("nan")
 INFINITY = float("inf")
 
 
-@contextmanager
-def setting(spark, key, value):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def table_of(spark, records, types) -> DataFrame:
     """A table from dictionaries; a column that a record leaves out is null."""
     return literal_table(spark, ([record.get(column) for column in types] for record in records), ddl(types))

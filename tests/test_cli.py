@@ -7,13 +7,12 @@ import pytest
 
 from flowlens.cli import main
 from flowlens.jobs.flow_table import FlowTable
-from flowlens.operators.flows import FlowMeter
 from flowlens.schema import FEATURES
 from flowlens.sources.tables import read_parts
 from flowlens.sources.topics import FolderTopic
 from flowlens.streaming.sinks import SummaryTable
-from tests.support import messages_table
-from tests.traffic import ethernet, ipv4, packet, packets_table, pcap, tcp
+from tests.support import assert_same_rows, messages_table
+from tests.traffic import ethernet, ipv4, pcap, tcp
 
 
 def run(*arguments):
@@ -56,6 +55,8 @@ def test_captures_are_collected_preprocessed_and_scored(spark, captures, model,
     assert dict(reduced.groupBy("application_name").count().collect()) == {"SSH": 3, "TLS": 3}
     assert {"pc3", "src2dst_bytes_scaled"} <= set(reduced.columns)
     assert "Flows per application" in capsys.readouterr().out
+    run("profile", tmp_path / "flows")
+    assert "src2dst_bytes_scaled" in capsys.readouterr().out
 
     run("score", tmp_path / "flows", model, tmp_path / "scored")
     assert spark.read.parquet(str(tmp_path / "scored")).where("prediction = 'ANOMALY'").count() == 3
@@ -98,16 +99,18 @@ def test_published_captures_are_scored_watched_archived_and_retrained_on(spark,
     assert spark.read.parquet(str(tmp_path / "retrained")).count() == 1
 
 
-def test_packets_are_streamed_to_a_topic_and_merged_into_a_table(spark, tmp_path):
-    packets_table(spark, [packet(1, 0), packet(2, 5), packet(3, 900_000)]).write.parquet(str(tmp_path / "packets"))
-    stream = ("stream-flows", tmp_path / "packets", tmp_path / "topic", tmp_path / "checkpoint")
-    for mode, flow_ids in (("--once", [1]), ("--end", [1, 3])):
-        run(*stream, mode)
-        messages = FolderTopic(str(tmp_path / "topic")).read(spark).collect()
-        assert sorted(json.loads(message.value)["flow_id"] for message in messages) == flow_ids
+def test_flows_run_on_across_rotated_captures(spark, captures, tmp_path):
+    packets, topic = tmp_path / "packets", tmp_path / "topic"
+    for mode in ("--once", "--end"):
+        run("stream-decode", captures, packets, tmp_path / "decode-checkpoint", "--once")
+        run("stream-flows", packets, topic, tmp_path / "flows-checkpoint", mode)
+        (captures / "next.pcap").write_bytes((captures / "office.pcap").read_bytes())
+    streamed = [json.loads(message.value) for message in FolderTopic(str(topic)).read(spark).collect()]
+    assert sorted(flow["src2dst_packets"] for flow in streamed) == [2, 4, 6, 8, 10, 12]
 
-    run("merge-packets", tmp_path / "packets", tmp_path / "table")
-    assert FlowTable(spark, tmp_path / "table", FlowMeter(statistics=False, application=True)).flows().count() == 2
+    run("decode", captures, tmp_path / "batch")
+    run("merge-packets", tmp_path / "batch", tmp_path / "table")
+    assert_same_rows(FlowTable.open(spark, tmp_path / "table").flows(), streamed)
 
 
 def test_records_are_ingested(spark, tmp_path):

@@ -8,10 +8,11 @@ from flowlens.jobs.load_csv import load_csv_lines
 from flowlens.jobs.train import lines_left_out
 from flowlens.operators.csv_lines import assign_roles, check_headers, infer_schemas, parse_lines
 from flowlens.schema import FEATURES
+from flowlens.session import temporarily
 from flowlens.sources.csv_files import read_csv, read_lines, write_csv
 from flowlens.sources.flow_files import read_flows
 from flowlens.sources.tables import literal_table
-from tests.support import INFINITY, NAN, assert_same_rows, keyed, records_of, setting
+from tests.support import INFINITY, NAN, assert_same_rows, keyed, records_of
 
 
 def lines_table(spark, *files):
@@ -119,7 +120,7 @@ def test_flows_are_read_from_csv_with_known_or_inferred_types(spark, tmp_path):
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
     for name, count in (("a.csv", 500), ("b.csv", 3)):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, count + 1)))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+    with temporarily(spark, "spark.sql.files.maxPartitionBytes", 700):
         lines = keyed(read_lines(spark, str(tmp_path)), "line_id").values()
     assert len(lines) == 503
     assert all(line["line_text"] == f"{line['file_name'][-5:]} {line['line_no']}" for line in lines)

@@ -8,9 +8,10 @@ from flowlens.operators.flows import FlowMeter
 from flowlens.operators.sessions import CONNECTION, FlowLimits, assign_flows, with_connection
 from flowlens.operators.side_tables import SMALL_BYTES_SETTING
 from flowlens.operators.slices import with_slices
+from flowlens.session import temporarily
 from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.tables import write_table
-from tests.support import assert_same_rows, keyed, setting
+from tests.support import assert_same_rows, keyed
 from tests.traffic import (
     CLIENT,
     SERVER,
@@ -76,8 +77,8 @@ def test_the_deviation_of_many_nearly_equal_sizes_is_precise(spark):
 def test_a_heavy_connection_is_shared_among_tasks_and_still_exact(spark, tmp_path, heavy_packet):
     background = [packet(-n, n * 90, src_port=n % 50) for n in range(1, 30_001)]
     packets = background + [heavy_packet(n) for n in range(50_000)]
-    table = write_table(packets_table(spark, packets), str(tmp_path))
-    with setting(spark, SMALL_BYTES_SETTING, -1), setting(spark, "spark.sql.adaptive.enabled", "false"):
+    table = write_table(packets_table(spark, packets), str(tmp_path / "packets"))
+    with temporarily(spark, SMALL_BYTES_SETTING, -1), temporarily(spark, "spark.sql.adaptive.enabled", "false"):
         sliced = with_slices(with_connection(table), FlowLimits.slice_ms).repartition(*CONNECTION, "slice_ms")
         loads = [load for _, load in sliced.groupBy(F.spark_partition_id()).count().collect()]
         assert max(loads) < sum(loads) / 4

@@ -20,7 +20,8 @@ from flowlens.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql, setting
+from flowlens.session import temporarily
+from tests.support import assert_same_rows, run_sql
 
 BATCH_QUERIES = {
     flows.flow_assign: flows_sql.FLOW_ASSIGN_SQL,
@@ -86,5 +87,5 @@ def test_batch_query_matches_sql(spark, data_dir, query):
 
 @pytest.mark.parametrize("query", STREAMING_QUERIES)
 def test_stream_matches_sql_across_restarts_in_any_time_zone(spark, data_dir, query):
-    with setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
+    with temporarily(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
         assert_same_rows(query(spark, data_dir, deliveries=3), run_sql(STREAMING_QUERIES[query], data_dir))

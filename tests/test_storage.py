@@ -3,9 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from flowlens.operators.side_tables import SMALL_BYTES_SETTING, SideTable
+from flowlens.session import temporarily
 from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.storage import Folder, scratch_folder
-from tests.support import setting
 
 
 def test_a_folder_discards_only_what_it_made(spark, tmp_path):
@@ -40,6 +40,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize(("width", "is_small"), [(10, True), (10_000, False)])
 def test_a_side_table_is_measured_in_uncompressed_bytes(spark, width, is_small):
-    with setting(spark, SMALL_BYTES_SETTING, 100_000):
+    with temporarily(spark, SMALL_BYTES_SETTING, 100_000):
         rows = spark.range(100).selectExpr("id", f"repeat('x', {width}) AS filler")
         assert SideTable.store(rows, "test").is_small == is_small

@@ -46,6 +46,14 @@ def _option(*names: str, **settings) -> Option:
     return lambda parser: parser.add_argument(*names, **settings)
 
 
+def _schedule_options(interval: str) -> tuple[Option, ...]:
+    return (
+        _option("checkpoint", help="the folder from which the job resumes after a stop"),
+        _option("--interval", default=interval, help="time between batches (default: %(default)s)"),
+        _option("--once", action="store_true", help="work off what has arrived and stop"),
+    )
+
+
 def _command(name: str, *options: Option):
     def register(run):
         _COMMANDS[name] = (run, options)
@@ -83,11 +91,7 @@ _TREE = (
     _option("--max-bins", type=int, default=TreeSettings.max_bins),
     _SEED,
 )
-_SCHEDULE = (
-    _option("checkpoint", help="the folder from which the job resumes after a stop"),
-    _option("--interval", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)"),
-    _option("--once", action="store_true", help="work off what has arrived and stop"),
-)
+_SCHEDULE = _schedule_options(DEFAULT_INTERVAL)
 
 
 @_command("collect", _CAPTURES, _OUTPUT, *_LIMITS)
@@ -249,7 +253,7 @@ def _stream_decode(spark: SparkSession, args: Arguments) -> None:
     "stream-flows",
     _PACKETS,
     _TOPIC,
-    *_SCHEDULE,
+    *_schedule_options("30 seconds"),
     *_METER,
     _option("--lateness-ms", type=int, default=DEFAULT_LATENESS_MS, help="later packets are left out"),
     _option("--as-table", action="store_true", help="write Parquet flow records to the folder instead of messages"),

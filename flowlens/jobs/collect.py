@@ -23,13 +23,14 @@ _FRAME_NUMBER_BITS = 27
 def capture_packets(captures: DataFrame) -> DataFrame:
     """A batch or stream of captures as one table of packets, in which flows run on from file to file.
 
-    A packet counts as received when it was captured. Its id is a hash of its file followed by its frame number.
+    A packet counts as received when it was captured, but never in the future: one wrong clock would make all other
+    packets late. Its id is a hash of its file followed by its frame number.
     """
     packets = with_address_text(recognise_payloads(read_headers(split_frames(captures))))
     return packets.selectExpr(
         "*",
         f"shiftleft(xxhash64(capture_id), {_FRAME_NUMBER_BITS}) | frame_no AS packet_id",
-        "timestamp_millis(ts_ms) AS received_at",
+        "least(timestamp_millis(ts_ms), current_timestamp()) AS received_at",
     ).selectExpr(*PACKET_TYPES)
 
 

@@ -17,8 +17,8 @@ def score_flows(flows: DataFrame, detector: Detector) -> DataFrame:
     Null, NaN and absent features are filled with their defaults, as they are on the stream.
     """
     others = {column: data_type for column, data_type in flows.dtypes if column.lower() not in FEATURES}
-    filled = fill_defaults(select_or_null(flows, {**others, **dict.fromkeys(FEATURES, "double")}))
-    return detector.score(filled.withColumn("detector_id", F.lit(detector.detector_id).cast("bigint")))
+    inputs = {**dict.fromkeys(detector.categorical, "string"), **dict.fromkeys(FEATURES, "double")}
+    return detector.score(fill_defaults(select_or_null(flows, others | inputs)))
 
 
 def screen_captures(captures: DataFrame, detector: Detector, limits: FlowLimits = FlowLimits()) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.functions.sql import double, quoted
 from flowlens.models.categories import CategoryIndex, index_column
@@ -68,9 +69,13 @@ class Detector:
         return self.categories.apply(flows, keep_unseen=True) if self.categories else flows
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Adds ``anomaly_probability`` and ``prediction`` to a batch or stream without null or NaN features."""
-        scored = self.encode(flows).selectExpr("*", f"{self.probability()} AS anomaly_probability")
-        return scored.selectExpr("*", f"{verdict('anomaly_probability')} AS prediction")
+        """Adds ``detector_id``, ``anomaly_probability`` and ``prediction`` to flows without null or NaN features."""
+        return (
+            self.encode(flows)
+            .withColumn("detector_id", F.lit(self.detector_id).cast("bigint"))
+            .withColumn("anomaly_probability", F.expr(self.probability()))
+            .withColumn("prediction", F.expr(verdict("anomaly_probability")))
+        )
 
     def probability(self, replaced: Mapping[str, str] | None = None) -> str:
         """SQL for the anomaly share of a flow's leaf. ``replaced`` gives SQL to use instead of some columns."""

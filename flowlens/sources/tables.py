@@ -29,7 +29,8 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     if source.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(source)
-    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _FILLS_A_CORE_BYTES else rows
+    leaves_cores_idle = size < cores * _FILLS_A_CORE_BYTES and len(source.inputFiles()) < cores
+    return rows.repartition(cores) if size > _WORTH_SPREADING_BYTES and leaves_cores_idle else rows
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ summaries of open flows to the next as Parquet folders inside the checkpoint.
 """
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -46,7 +45,10 @@ def to_topic(topic: Topic) -> FlowOutput:
 
 
 def read_packet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follows the folder in which a collector drops Parquet files of packets."""
+    """Follows the folder in which a collector drops Parquet files of packets.
+
+    With ``files_per_batch``, each file must hold later arrivals than the files written before it.
+    """
     return stream_parts(spark, path, ddl(PACKET_TYPES), files_per_batch)
 
 
@@ -82,7 +84,7 @@ class FlowStream:
         self._held_schema = self._keyed(packets).schema
         self._state = Snapshots(packets.sparkSession, f"{schedule.checkpoint}/open-flows")
         self._state.require_settings(meter.settings)
-        self._stream_id = self._state.folder.remember("id.json", lambda: uuid.uuid4().hex)
+        self._stream_id = schedule.stream_id(packets.sparkSession)
 
     @property
     def late_packets(self) -> int:

@@ -1,4 +1,4 @@
-"""Applying saved models to flow messages as they arrive. None of these jobs shuffles or keeps state."""
+"""Applying saved models to flow messages as they arrive. Each message stands alone, so there is no state."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.missing import is_infinite
-from flowlens.functions.sql import any_of
+from flowlens.functions.sql import all_quoted, any_of
 from flowlens.models.components import Projection
 from flowlens.models.detector import Detector, in_passes, verdict
 from flowlens.models.registry import DetectorRegistry
@@ -43,7 +43,7 @@ def score_messages(messages: DataFrame, detector: Detector, carry: Sequence[str]
     A corrupt message is scored on defaults alone. ``is_corrupt`` and ``n_filled`` show how far to trust a verdict.
     """
     scored = detector.score(model_input(messages, [detector], carry))
-    return scored.selectExpr("*", f"bigint({_id_of(detector)}) AS detector_id").selectExpr(*VERDICT_TYPES, *carry)
+    return scored.selectExpr(*VERDICT_TYPES, *all_quoted(carry))
 
 
 def score_stream(
@@ -79,11 +79,13 @@ def score_stream_with_rollover(
     would have got live. ``read_rollover_verdicts`` reads the output.
     """
     Folder(spark, path).create()
+    stream_id = schedule.stream_id(spark)
 
     def score_batch(messages: DataFrame, batch_id: int) -> None:
         since_us = messages.selectExpr("unix_micros(min(appended_at))").first()[0]
         if since_us is not None:
-            append_part(score_as_of_append(messages, registry.history(since_us)), path, f"batch-{batch_id:012}")
+            verdicts = score_as_of_append(messages, registry.history(since_us))
+            append_part(verdicts, path, f"verdicts-{stream_id}-{batch_id:012}")
 
     return schedule.for_each_batch(topic.subscribe(spark, schedule.checkpoint, start), score_batch)
 
@@ -128,7 +130,3 @@ def project_stream(
     projected = projection.apply(flows.selectExpr("*", f"{has_infinity} AS has_infinity"))
     components = (f"IF(has_infinity, NULL, {name}) AS {name}" for name in projection.outputs)
     return sink.start(projected.selectExpr(*_ENVELOPE_TYPES, *components), schedule)
-
-
-def _id_of(detector: Detector) -> str:
-    return "NULL" if detector.detector_id is None else str(detector.detector_id)

@@ -1,5 +1,6 @@
 """When a stream runs and where its rows go."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from flowlens.functions.sql import all_quoted
 from flowlens.session import temporarily
 from flowlens.sources.snapshots import Snapshots
+from flowlens.sources.storage import Folder
 
 DEFAULT_INTERVAL = "2 seconds"
 _STATE_PARTITIONS = 4
@@ -23,6 +25,10 @@ class Schedule:
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """An id that lasts as long as the checkpoint. It keeps apart the batches of jobs that share an output."""
+        return Folder(spark, self.checkpoint).remember("stream-id.json", lambda: uuid.uuid4().hex)
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -11,7 +11,7 @@ from flowlens.functions.sql import double, quoted, sum_of
 from flowlens.models.scaler import Moments, Scaler
 from flowlens.operators.vectors import to_vector
 from flowlens.sources.snapshots import Snapshots
-from flowlens.sources.tables import literal_table
+from flowlens.sources.tables import cached, literal_table
 
 # Loadings that differ by less than this are tied; only rounding tells them apart.
 _TIE = 1e-10
@@ -36,8 +36,8 @@ class Projection:
         loadings, explained = np.zeros((components, len(columns))), np.zeros(components)
         found = min(components, len(scaler.varying.columns))
         if found:
-            vectors = rows.select(to_vector(scaler.varying.scaled()).alias("scaled"))
-            model = PCA(k=found, inputCol="scaled", outputCol="projected").fit(vectors)
+            with cached(rows.select(to_vector(scaler.varying.scaled()).alias("scaled"))) as vectors:
+                model = PCA(k=found, inputCol="scaled", outputCol="projected").fit(vectors)
             varies = np.array(scaler.deviations) > 0
             loadings[:found, varies] = [_with_positive_peak(axis) for axis in model.pc.toArray().T]
             explained[:found] = model.explainedVariance.toArray()

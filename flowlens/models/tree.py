@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from flowlens.functions.sql import double
 from flowlens.operators.sampling import DEFAULT_SEED
 from flowlens.operators.vectors import mllib_examples
+from flowlens.sources.tables import cached
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,11 @@ class Tree:
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], target: str, classes: int, settings: TreeSettings) -> "Tree":
         """Grows a tree on SQL expressions: numeric ``inputs``, and a ``target`` from 0 to ``classes - 1``."""
-        model = DecisionTreeClassifier(
+        classifier = DecisionTreeClassifier(
             maxDepth=settings.max_depth, maxBins=settings.max_bins, impurity=settings.impurity, seed=settings.seed
-        ).fit(mllib_examples(rows, inputs, target, classes))
-        return cls.from_mllib(model)
+        )
+        with cached(mllib_examples(rows, inputs, target, classes)) as examples:
+            return cls.from_mllib(classifier.fit(examples))
 
     @classmethod
     def from_mllib(cls, model) -> "Tree":

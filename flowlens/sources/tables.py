@@ -1,6 +1,7 @@
-"""Parquet tables, and tables made from rows held in Python."""
+"""Parquet tables, intermediate results, and tables made from rows held in Python."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def source_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deals out rows that are costly to parse to all cores, if their source is too small to occupy them.
 
-    A few well-compressed megabytes are read by one task and can hold minutes of parsing. A large source has tasks
+    A few well-compressed megabytes are read by one task and can take it long to parse. A large source has tasks
     enough and is never shuffled. ``source`` is the batch to go by, if not the rows themselves.
     """
     source = rows if source is None else source
@@ -44,6 +45,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps rows in memory or on local disk for a block that reads them repeatedly. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def append_part(rows: DataFrame, path: str, part: str) -> None:
     """Adds the rows to a table as a named part, all at once. Adding the same part again does nothing."""
     folder = Folder(rows.sparkSession, path)

@@ -16,9 +16,10 @@ from flowlens.models import evaluation
 from flowlens.models.components import Projection
 from flowlens.models.mllib_import import detector_from_pipeline
 from flowlens.models.registry import DetectorRegistry
+from flowlens.models.scaler import NoTrainingRowsError
 from flowlens.models.tree import TreeSettings
 from flowlens.operators.cleaning import finite_rows
-from flowlens.operators.columns import select_strict
+from flowlens.operators.columns import MissingColumnsError, select_strict
 from flowlens.operators.csv_lines import assign_roles, check_headers, infer_schemas
 from flowlens.operators.flows import FlowMeter
 from flowlens.operators.sampling import DEFAULT_SEED
@@ -382,4 +383,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flowlens").setLevel(logging.INFO)
-    args.run(create_session(f"flowlens {args.command}"), args)
+    try:
+        args.run(create_session(f"flowlens {args.command}"), args)
+    except (FileExistsError, FileNotFoundError, MissingColumnsError, NoTrainingRowsError) as error:
+        raise SystemExit(f"flowlens {args.command}: {error}") from error

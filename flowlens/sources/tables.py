@@ -20,18 +20,21 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
 
 
-def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None, uneven: bool = False) -> DataFrame:
     """Deals out rows that are costly to parse to all cores, if their source is too small to occupy them.
 
     A few well-compressed megabytes are read by one task and can take it long to parse. A large source has tasks
-    enough and is never shuffled. ``source`` is the batch to go by, if not the rows themselves.
+    enough and is never shuffled.
+
+    Args:
+        source: The batch to go by, if not the rows themselves.
+        uneven: One file may outweigh the others, so that even a file for every core is no guarantee.
     """
     source = rows if source is None else source
-    if source.isStreaming:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if source.isStreaming or not _WORTH_SPREADING_BYTES < source_bytes(source) < cores * _FILLS_A_CORE_BYTES:
         return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(source)
-    leaves_cores_idle = size < cores * _FILLS_A_CORE_BYTES and len(source.inputFiles()) < cores
-    return rows.repartition(cores) if size > _WORTH_SPREADING_BYTES and leaves_cores_idle else rows
+    return rows.repartition(cores) if uneven or len(source.inputFiles()) < cores else rows
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 import ipaddress
+import struct
 from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 
 from flowlens.jobs.collect import capture_flows
+from flowlens.operators.applications import SIGNATURES, recognise_payloads
 from flowlens.operators.packets import decode_frames
 from flowlens.plans import captures
 from flowlens.plans.inputs import read_table, saved_detectors
@@ -112,6 +114,42 @@ def test_applications_come_from_payloads_before_ports(spark):
     assert found == list(cases.values())
 
 
+def test_every_signature_recognises_its_protocol(spark):
+    # The opening bytes of each protocol, made up for the test.
+    over_tcp = {
+        "TLS": b"\x17\x03\x03\x00\x20",
+        "HTTP": b"HTTP/1.1 200 OK\r\n",
+        "HTTP2": b"PRI * HTTP/2.0\r\n\r\nSM\r\n\r\n",
+        "SSH": b"SSH-2.0-test\r\n",
+        "SMTP": b"220 mail.example ESMTP\r\n",
+        "FTP": b"220 files.example FTP server\r\n",
+        "IMAP": b"* OK ready\r\n",
+        "POP3": b"+OK POP3 server\r\n",
+        "MQTT": b"\x10\x0c\x00\x04MQTT\x04",
+        "SMB": b"\x00\x00\x00\x66\xfeSMB",
+        "RDP": b"\x03\x00\x00\x2b\x26\xe0" + bytes(5) + b"Cookie: mstshash=test",
+        "NFS": struct.pack(">5I", 0x80000064, 10, 0, 2, 100_003),
+        "Rsync": b"@RSYNCD: 31.0\n",
+        "BitTorrent": b"\x13BitTorrent protocol",
+        None: bytes(300),
+    }
+    over_udp = {
+        "QUIC": b"\xd0\x6b\x33\x43\xcf\x08",
+        "STUN": b"\x00\x01\x00\x00\x21\x12\xa4\x42",
+        "DTLS": b"\x16\xfe\xfd\x00\x00",
+        "DHCP": b"\x01\x01\x06".ljust(236, b"\x00") + b"\x63\x82\x53\x63",
+        "SSDP": b"M-SEARCH * HTTP/1.1\r\n",
+        "SIP": b"INVITE sip:desk@example SIP/2.0\r\n",
+        "Syslog": b"<34>Oct 11 host app: started",
+        "DNS": struct.pack(">6H", 10, 0x8180, 1, 2, 0, 0) + b"\x07example\x00\x00\x1c\x00\x01",
+        None: bytes(300),
+    }
+    rows = [(name, protocol, data) for protocol, sent in ((6, over_tcp), (17, over_udp)) for name, data in sent.items()]
+    named = recognise_payloads(literal_table(spark, rows, "sent string, protocol int, payload binary")).collect()
+    assert [row.application_name for row in named] == [row.sent for row in named]
+    assert {row.sent for row in named} == {None, *(name for name, _, _ in SIGNATURES)}
+
+
 @pytest.fixture(scope="module")
 def collected(spark, data_dir):
     return captures.collect_flows(spark, data_dir)

@@ -113,6 +113,11 @@ def test_flows_run_on_across_rotated_captures(spark, captures, tmp_path):
     assert_same_rows(FlowTable.open(spark, tmp_path / "table").flows(), streamed)
 
 
+def test_a_missing_model_ends_the_job_with_a_plain_message(spark, labelled, tmp_path):
+    with pytest.raises(SystemExit, match="flowlens score: no detector has been saved"):
+        run("score", labelled, tmp_path / "nowhere", tmp_path / "scored")
+
+
 def test_records_are_ingested(spark, tmp_path):
     FolderTopic(str(tmp_path / "topic")).publish(messages_table(spark, ['{"id": 4, "value": "four"}']), "first")
     run("ingest", tmp_path / "topic", tmp_path / "records", tmp_path / "checkpoint", "--once")

@@ -19,6 +19,7 @@ def is_infinite(column: str, data_type: str) -> str:
 
 
 def is_missing(column: str, data_type: str) -> str:
+    """Null or NaN. Empty text and infinities are values."""
     return f"({quoted(column)} IS NULL OR {is_nan(column, data_type)})"
 
 

@@ -21,7 +21,7 @@ from flowlens.functions.sql import array_of_doubles
 from flowlens.models.scaler import NoTrainingRowsError
 from flowlens.operators.sampling import DEFAULT_SEED
 from flowlens.schema import ddl
-from flowlens.sources.tables import literal_table
+from flowlens.sources.tables import literal_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class Mixture:
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], settings: MixtureSettings = MixtureSettings()) -> "Mixture":
-        """Fits finite inputs of about unit scale. The result does not depend on how the rows are partitioned."""
+        """Fits finite inputs of about unit scale. Partitioning affects the result only by rounding."""
         blocks = _point_blocks(rows, inputs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             mixture, previous = cls._starting_point(blocks, tuple(inputs), settings), -math.inf
@@ -165,4 +165,4 @@ def _point_blocks(rows: DataFrame, inputs: Sequence[str]) -> RDD:
             yield pa.record_batch([[batch["point"].flatten().to_numpy().tobytes()]], ["block"])
 
     packed = rows.selectExpr(f"{array_of_doubles(inputs)} AS point").mapInArrow(pack, "block binary")
-    return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width))
+    return spread(packed, source=rows).rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width))

@@ -34,9 +34,13 @@ _COLUMNS = {
 }
 _DEFINITIONS = "_definitions"
 _CATEGORIES = "_categories"
+# A detector takes a few kilobytes, and there is one per training run, however large the data is.
+_LONGEST_HISTORY = 10_000
 
 
 class DetectorRegistry:
+    """The detectors saved at one path. There must be one writer at a time."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -66,23 +70,23 @@ class DetectorRegistry:
 
     def newest(self) -> Detector:
         """The detector with the greatest ``saved_at``, then id. It is an error if there is none."""
-        rows = self._newest_first().take(1) if self._folder.exists() else []
+        newest_first = [F.desc("saved_at"), F.desc("detector_id")]
+        rows = self._table().orderBy(newest_first).take(1) if self._folder.exists() else []
         if not rows:
             raise FileNotFoundError(f"no detector has been saved at {self._folder.path}")
         return self._detector(rows[0])
 
     def history(self, since_us: int | None = None) -> list[Detector]:
-        """The detectors from oldest to newest: all, or from the one that was in force at ``since_us``.
-
-        A detector takes a few kilobytes, and there is one per training run, however large the data is.
-        """
+        """The detectors from oldest to newest: all, or from the one that was in force at ``since_us``."""
         if not self._folder.exists():
             return []
         table = self._table()
         if since_us is not None:
             in_force = table.where(f"saved_at <= {since_us}L").selectExpr("max(saved_at)").scalar()
             table = table.where(F.col("saved_at") >= F.coalesce(in_force, F.lit(since_us)))
-        rows = sorted(table.collect(), key=lambda row: (row.saved_at, row.detector_id))
+        rows = table.orderBy("saved_at", "detector_id").take(_LONGEST_HISTORY + 1)
+        if len(rows) > _LONGEST_HISTORY:
+            raise ValueError(f"over {_LONGEST_HISTORY} detectors are saved at {self._folder.path}; ask for fewer")
         return [self._detector(row) for row in rows]
 
     def save_definition(self, definition: DetectorDefinition) -> None:
@@ -102,9 +106,6 @@ class DetectorRegistry:
         table = self._spark.read.schema(ddl(_COLUMNS)).parquet(self._folder.path)
         return table.selectExpr("* EXCEPT (saved_at)", "unix_micros(saved_at) AS saved_at")
 
-    def _newest_first(self) -> DataFrame:
-        return self._table().orderBy(F.desc("saved_at"), F.desc("detector_id"))
-
     def _save_categories(self, categories: CategoryIndex) -> tuple:
         name = self._folder.new_name(f"{_CATEGORIES}/index")
         categories.table.rows.write.parquet(self._folder.child(name))

@@ -17,6 +17,8 @@ from flowlens.sources.tables import cached
 
 @dataclass(frozen=True)
 class TreeSettings:
+    """How a tree is grown. The defaults are MLlib's, with a fixed seed."""
+
     max_depth: int = 5
     max_bins: int = 32
     impurity: str = "gini"

@@ -27,14 +27,17 @@ def missing_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def drop_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows without a null or floating-point NaN in the listed columns, or in any."""
     return rows.dropna(subset=all_quoted(rows.columns if columns is None else columns))
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows without a null, a NaN or text that spells NaN."""
     return rows.where(f"NOT {any_of(column_tests(rows, is_missing, columns))}")
 
 
 def finite_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The complete rows that have no infinity either, as fitting a model requires."""
     return rows.where(all_of(column_tests(rows, is_finite, columns)))
 
 

@@ -20,6 +20,8 @@ class MissingColumnsError(ValueError):
 
 
 class ColumnRoles(NamedTuple):
+    """The columns of a table by the part that they can play in a model."""
+
     label: str | None
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]

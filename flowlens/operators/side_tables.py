@@ -27,6 +27,8 @@ def small_table_bytes(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class SideTable:
+    """Stored rows, and whether they were measured to be small."""
+
     rows: DataFrame
     is_small: bool
 

@@ -11,6 +11,7 @@ from flowlens.sources.storage import scratch_folder
 
 
 def load_flow_files(spark: SparkSession, data_dir: str) -> LoadedCsv:
+    """Loads the files into a typed table and a quarantine in the shared working folder."""
     return load_csv_lines(read_table(spark, data_dir, "flow_csv_lines"), f"{scratch_folder(spark, 'csv')}/flows")
 
 

@@ -16,6 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow topic as a batch."""
     return spread(read_table(spark, data_dir, "flow_messages"))
 
 
@@ -24,6 +25,7 @@ def saved_detectors(spark: SparkSession, data_dir: str) -> DetectorRegistry:
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int) -> Replay:
+    """A table as the source of a streaming job."""
     return Replay(apply_defaults(spark), _path(data_dir, table), _ARRIVAL_COLUMNS[table], deliveries)
 
 

@@ -20,6 +20,8 @@ STARTING_POINTS = (EARLIEST, LATEST)
 
 
 class Topic(Protocol):
+    """What jobs need of a topic, wherever it is kept."""
+
     def subscribe(self, spark: SparkSession, checkpoint: str, start: str = EARLIEST) -> DataFrame:
         """The messages as a stream. ``start`` counts only the first time that the checkpoint is used."""
 
@@ -96,6 +98,7 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka's columns: no key, and the id in a header."""
     header = "named_struct('key', 'message_id', 'value', binary(string(message_id)))"
     return messages.selectExpr("value", f"array({header}) AS headers")
 

@@ -108,6 +108,7 @@ class FlowStream:
         return schedule.for_each_batch(self._packets, self._take_batch)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Reads the batch several times. From Parquet files that is faster than caching it."""
         progress = self._progress()
         if batch_id <= progress.batch_id:
             return

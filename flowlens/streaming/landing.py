@@ -31,6 +31,7 @@ def ingest_records(spark: SparkSession, topic: Topic, path: str, schedule: Sched
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """What ``ingest_records`` has written."""
     return spark.read.schema(ddl(_RECORD_TYPES)).json(path)
 
 

@@ -91,6 +91,7 @@ def score_stream_with_rollover(
 
 
 def read_rollover_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """What ``score_stream_with_rollover`` has written."""
     return read_parts(spark, path, ddl(VERDICT_TYPES))
 
 

@@ -41,6 +41,8 @@ class Schedule:
 
 
 class Sink(Protocol):
+    """Where the rows of an append-only stream go."""
+
     def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Starts writing the stream."""
 

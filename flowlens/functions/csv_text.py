@@ -12,6 +12,7 @@ _CLOSED_FIELD = rf'(?:{_QUOTED_PART}"|(?!"))[^,]*+'
 _NEXT_FIELD = rf',(?:{_QUOTED_PART}"?)?+([^,]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 # Column types from the narrowest to the widest, each with a bit that says a value does not fit it.
 _MISFIT_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
@@ -50,7 +51,7 @@ def misfits(field: str) -> str:
             WHEN try_cast({field} AS bigint) IS NOT NULL THEN {all_but("bigint", "double")}
             ELSE {all_but("double")} END
         WHEN {field} RLIKE {text(_NUMBER)} THEN {all_but("double")}
-        WHEN lower({field}) IN ('true', 'false') THEN {all_but("boolean")}
+        WHEN {field} RLIKE {text(_BOOLEAN)} THEN {all_but("boolean")}
         ELSE {all_but()} END"""
 
 

@@ -1,16 +1,18 @@
 """What counts as missing or unusable in a column of a given type. No condition here is ever null."""
 
-from flowlens.functions.sql import quoted
+from flowlens.functions.sql import quoted, text
 
 FLOATING_TYPES = ("float", "double")
 
+_SPELLS_NAN = r"(?i)\A *+nan *+\z"
+
 
 def is_nan(column: str, data_type: str) -> str:
     """A floating-point NaN, or text that spells it, as CSV exports of data frames do."""
     if data_type in FLOATING_TYPES:
         return f"isnan({quoted(column)})"
     if data_type == "string":
-        return f"(lower(trim({quoted(column)})) <=> 'nan')"
+        return f"(({quoted(column)} RLIKE {text(_SPELLS_NAN)}) IS TRUE)"
     return "false"
 
 

@@ -6,6 +6,7 @@ column, where ``Column`` objects cost dozens, which adds up to about a second fo
 
 import math
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 
 def quoted(column: str) -> str:
@@ -38,6 +39,11 @@ def array_of_doubles(expressions: Iterable[str]) -> str:
     return f"array({', '.join(f'double({expression})' for expression in expressions)})"
 
 
+def ascii_lower(value: str) -> str:
+    """Lower case for ASCII letters. ``lower`` would first build Unicode tables, for seconds, in every executor."""
+    return f"translate({value}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def _balanced(terms: list[str], operator: str, neutral: str) -> str:
     """Joins terms as a balanced tree, which keeps wide formulas shallow for the analyzer."""
     if len(terms) <= 1:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import csv_text
-from flowlens.functions.sql import array_of_texts, fenced, quoted, text
+from flowlens.functions.sql import array_of_texts, ascii_lower, fenced, quoted, text
 from flowlens.operators.columns import NUMERIC_TYPES
 from flowlens.operators.side_tables import SideTable
 from flowlens.schema import APPLICATION, FEATURES, LABEL
@@ -27,11 +27,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FLOW_FILE_COLUMNS
     """
     wanted = array_of_texts(column.lower() for column in columns)
     places = f"transform({wanted}, name -> int(array_position(lower_names, name)) - 1)"
-    headers = (
-        _headers(lines)
-        .selectExpr("*", "transform(names, name -> lower(name)) AS lower_names")
-        .selectExpr("file_id", "header_text", "size(names) AS width", f"{places} AS places")
-    )
+    headers = _headers(lines).selectExpr("file_id", "header_text", "width", f"{places} AS places")
 
     def value(slot: int, data_type: str) -> str:
         return f"get(numbers, {slot})" if data_type == "double" else f"nullif(get(fields, places[{slot}]), '')"
@@ -51,7 +47,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FLOW_FILE_COLUMNS
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that holds all its values, and how many values there are."""
-    headers = SideTable.store(_headers(lines).selectExpr("*", "size(names) AS width"), "headers")
+    headers = SideTable.store(_headers(lines).drop("lower_names"), "headers")
     seen = (
         _data_lines(lines, headers)
         .selectExpr("file_id", "posexplode(fields) AS (position, field)")
@@ -75,7 +71,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 def assign_roles(schemas: DataFrame) -> DataFrame:
     """Gives each column of ``infer_schemas`` its ``role`` and its ``slot`` in the file's feature vector."""
     role = f"""CASE
-        WHEN lower(column_name) = '{LABEL}' THEN 'label'
+        WHEN {ascii_lower("column_name")} = '{LABEL}' THEN 'label'
         WHEN data_type = 'string' THEN 'categorical'
         WHEN data_type IN ({", ".join(map(text, NUMERIC_TYPES))}) THEN 'numeric'
         ELSE 'unused' END"""
@@ -93,7 +89,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     absent = f"array_except({array_of_texts(FEATURES)}, names)"
     return (
         line_counts.join(_headers(lines), "file_id", "left")
-        .selectExpr("file_id", "other_lines", "nvl(transform(names, name -> lower(name)), array()) AS names")
+        .selectExpr("file_id", "other_lines", "nvl(lower_names, array()) AS names")
         .selectExpr("*", f"{absent} AS absent", f"array_contains(names, '{LABEL}') AS has_label")
         .selectExpr(
             "file_id",
@@ -108,8 +104,10 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 1").selectExpr(
-        "file_id", "line_text AS header_text", f"{csv_text.split_fields('line_text')} AS names"
+    return (
+        lines.where("line_no = 1")
+        .selectExpr("file_id", "line_text AS header_text", f"{csv_text.split_fields('line_text')} AS names")
+        .selectExpr("*", "size(names) AS width", f"transform(names, name -> {ascii_lower('name')}) AS lower_names")
     )
 
 

@@ -1,7 +1,7 @@
 """Derived tables that are usually small but have no bound: file headers, category counts, value histograms.
 
 Such a table is stored once and measured on the way. Only if it turns out small is it broadcast or ordered in one
-task. Otherwise the same results come from a salted join and from ordering in ranges.
+task. Otherwise the same results come from a join that salts its heavy keys, and from ordering in ranges.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowlens.functions.sql import all_quoted
+from flowlens.functions.rows import row_hash, unused_name
+from flowlens.functions.sql import all_quoted, quoted
+from flowlens.session import shuffle_partitions
 from flowlens.sources.tables import materialize
 
 SMALL_BYTES_SETTING = "spark.flowlens.smallTableBytes"
 DEFAULT_SMALL_BYTES = 32 * 1024 * 1024
 
-_SALTS = 16
 _FIELD_OVERHEAD_BYTES = 16
+# A task's fair share of the rows shows as twice this many in the sample from which keys are weighed.
+_SAMPLED_ROWS_PER_SALT = 100
 
 
 def small_table_bytes(spark: SparkSession) -> int:
@@ -41,13 +44,21 @@ class SideTable:
         stored = materialize(rows.observe(size, F.expr(f"nvl(sum({row_bytes} + {overhead}), 0) AS bytes")), purpose)
         return cls(stored, size.get["bytes"] <= small_table_bytes(rows.sparkSession))
 
-    def attach_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Joins this table to a large one in which a single key may hold a large share of the rows."""
+    def attach_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """Joins this table to a large one in which a single key may hold a large share of the rows.
+
+        Args:
+            hot_keys: False spares the search for heavy keys, where a key stands for a single record.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        salted_facts = facts.selectExpr("*", f"int(pmod(xxhash64(*), {_SALTS})) AS _salt")
-        salted_rows = self.rows.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-        return salted_facts.join(salted_rows.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        if hot_keys:
+            return salted_join(facts, self.rows, on, how)
+        return facts.join(self.rows.hint("merge"), list(on), how)
+
+    def renamed(self, **new_names: str) -> "SideTable":
+        """The same stored rows under other column names."""
+        return SideTable(self.rows.withColumnsRenamed(new_names), self.is_small)
 
     def with_running_total(self, group: str, order: Sequence[Column], weight: Column) -> DataFrame:
         """Adds ``weight_before``, the weight of the group's earlier rows, and ``group_weight``, that of them all.
@@ -84,5 +95,28 @@ class SideTable:
         )
 
 
+def salted_join(facts: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left-hand join in which each heavy key of ``facts`` is spread over as many tasks as its weight needs.
+
+    Only the rows of ``side`` with such a key are copied. The weights come from a sample, which steers the
+    partitioning and never the result.
+    """
+    key, salts, salt = (unused_name(name, facts, side) for name in ("_key", "_salts", "_salt"))
+    key_hash = F.xxhash64(*(F.col(quoted(name)).try_cast(facts.schema[name].dataType) for name in on))
+    sample_rows = 2 * _SAMPLED_ROWS_PER_SALT * shuffle_partitions(facts.sparkSession)
+    sample = facts.select(key_hash.alias(key)).sample(min(1.0, sample_rows / max(facts.count(), 1)), seed=0)
+    weights = sample.groupBy(key).agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SALT).alias(salts))
+    # About two rows per task at most. They are stored so that both sides of the join see the same ones.
+    heavy = F.broadcast(materialize(weights.where(F.col(salts) > 1), "heavy-keys"))
+
+    def salted(rows: DataFrame, choice: Column) -> DataFrame:
+        return rows.withColumn(key, key_hash).join(heavy, key, "left").withColumn(salt, choice).drop(key, salts)
+
+    # The number of the input partition also separates rows that are equal in every column.
+    one_salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), row_hash(facts)), salts), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
+    return salted(facts, one_salt).join(salted(side, every_salt).hint("merge"), [*on, salt], how).drop(salt)
+
+
 def _sum_before(weight: Column, ordered: WindowSpec) -> Column:
     return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight

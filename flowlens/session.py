@@ -43,6 +43,11 @@ def temporarily(spark: SparkSession, key: str, value: str | int) -> Iterator[Non
             spark.conf.set(key, before)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle is shared."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def create_session(app_name: str = "flowlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a job. The master, sizing and ``spark.checkpoint.dir`` come from the cluster or ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})

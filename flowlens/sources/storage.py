@@ -4,11 +4,15 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -26,6 +30,10 @@ class Folder:
     def _handle(self, name: str):
         return self._path_class(self.child(name))
 
+    def uri(self, name: str = "") -> str:
+        """The full address, with its scheme, for readers that do not know the cluster's default file system."""
+        return self._files.makeQualified(self._handle(name)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._handle(name))
 
@@ -54,11 +62,11 @@ class Folder:
         return name
 
     def new_temporary(self, prefix: str) -> str:
-        """The path of a new, empty subfolder that goes away when the application ends."""
+        """The name of a new, empty subfolder that goes away when it is discarded or the application ends."""
         name = self.new_name(prefix)
         self.create(name)
         self._files.deleteOnExit(self._handle(name))
-        return self.child(name)
+        return name
 
     def reveal(self, staged: str, name: str) -> None:
         """Gives a finished file or folder its final name, so that readers see all of it or nothing."""
@@ -72,17 +80,21 @@ class Folder:
         if name in self._made:
             self._made.remove(name)
             self._files.delete(self._handle(name), True)
+            self._files.cancelDeleteOnExit(self._handle(name))
 
-    def write_json(self, name: str, value: Any) -> None:
-        """Creates a small JSON file in one step. It is an error if the file exists."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Creates a small file in one step. It is an error if the file exists."""
         staged = self.new_name("_staged")
         stream = self._files.create(self._handle(staged), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.reveal(staged, name)
 
+    def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._handle(name))
         try:
@@ -97,10 +109,10 @@ class Folder:
         return self.read_json(name)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for intermediate results that every executor can reach and that outlives any of them.
+def working_folder(spark: SparkSession) -> Folder:
+    """The folder that every executor can reach and that outlives any of them: ``spark.checkpoint.dir``.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may go without that setting.
+    Only a local session may go without that setting.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -109,4 +121,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root).new_temporary(f"flowlens-{purpose}")
+    return Folder(spark, root)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new subfolder of the working folder. It lasts as long as the ``scratch_scope``, or else the application."""
+    folder = working_folder(spark)
+    name = folder.new_temporary(f"flowlens-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard, name)
+    return folder.child(name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes the scratch folders that a block makes when it ends, so that loops and streams do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -43,13 +44,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle(name)))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern. Only the number leaves the JVM, so it suits very large folders."""
+        return len(self._files.globStatus(self._path_class(f"{glob_literal(self.path)}/{pattern}")) or ())
+
     def holds_only(self, pattern: str) -> bool:
-        """Whether every entry matches a glob pattern. Only counts leave the JVM, so it suits very large folders."""
-        if not self.exists():
-            return True
-        escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
-        matching = self._files.globStatus(self._path_class(f"{escaped}/{pattern}"))
-        return len(matching or ()) == len(self._files.listStatus(self._handle("")))
+        """Whether every entry matches a glob pattern."""
+        return not self.exists() or self.count(pattern) == len(self._files.listStatus(self._handle("")))
 
     def create(self, name: str = "") -> None:
         if not self.exists(name):
@@ -82,14 +83,18 @@ class Folder:
             self._files.delete(self._handle(name), True)
             self._files.cancelDeleteOnExit(self._handle(name))
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Creates a small file in one step. It is an error if the file exists."""
-        staged = self.new_name("_staged")
-        stream = self._files.create(self._handle(staged), False)
+    def overwrite(self, name: str, content: bytes) -> None:
+        """Gives a small file this content, whether it exists or not."""
+        stream = self._files.create(self._handle(name), True)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Creates a small file in one step. It is an error if the file exists."""
+        staged = self.new_name("_staged")
+        self.overwrite(staged, content)
         self.reveal(staged, name)
 
     def write_json(self, name: str, value: Any) -> None:
@@ -109,6 +114,16 @@ class Folder:
         return self.read_json(name)
 
 
+def glob_literal(name: str) -> str:
+    """A glob pattern that matches exactly this name."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python worker reaches a ``Folder.uri``. Hadoop spells S3 differently."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def working_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach and that outlives any of them: ``spark.checkpoint.dir``.
 

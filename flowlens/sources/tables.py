@@ -4,8 +4,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flowlens.sources.storage import Folder, scratch_folder
@@ -20,7 +22,7 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
 
 
-def spread(rows: DataFrame, source: DataFrame | None = None, uneven: bool = False) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deals out rows that are costly to parse to all cores, if their source is too small to occupy them.
 
     A few well-compressed megabytes are read by one task and can take it long to parse. A large source has tasks
@@ -28,13 +30,12 @@ def spread(rows: DataFrame, source: DataFrame | None = None, uneven: bool = Fals
 
     Args:
         source: The batch to go by, if not the rows themselves.
-        uneven: One file may outweigh the others, so that even a file for every core is no guarantee.
     """
     source = rows if source is None else source
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if source.isStreaming or not _WORTH_SPREADING_BYTES < source_bytes(source) < cores * _FILLS_A_CORE_BYTES:
         return rows
-    return rows.repartition(cores) if uneven or len(source.inputFiles()) < cores else rows
+    return rows.repartition(cores) if len(source.inputFiles()) < cores else rows
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -73,16 +74,30 @@ def read_parts(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (reader.schema(schema) if schema else reader).parquet(path)
 
 
+def follow_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that are in a folder and then of those that arrive, however old they claim to be."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parts(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follows a Parquet table as a stream: first the files that are there, then those that arrive."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """Follows a Parquet table as a stream."""
+    return follow_files(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Python rows as an Arrow table with the columns of a Spark schema."""
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table from Python rows. It travels as Arrow and becomes part of the plan, so no job runs."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def parquet_bytes(table: pa.Table) -> bytes:
+    """A table of a few rows as one Parquet file, for which a Spark job would be out of proportion."""
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content)
+    return content.getvalue().to_pybytes()

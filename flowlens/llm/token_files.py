@@ -12,7 +12,6 @@ A file is little-endian throughout:
     trailer     the numbers of blocks and of documents (8 bytes each), and ``MAGIC``
 """
 
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -22,7 +21,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +30,7 @@ from flowlens.llm.pfor import BLOCK_IDS, decode_blocks, encode_blocks
 from flowlens.llm.prefix_sums import with_prefix_sum
 from flowlens.llm.tokenizing import TextTokenizer
 from flowlens.session import shuffle_partitions
-from flowlens.sources.storage import Folder, scratch_scope
+from flowlens.sources.storage import Folder, arrow_location, scratch_scope
 from flowlens.sources.tables import materialize
 
 MAGIC = b"PFORIDS1"
@@ -92,7 +90,7 @@ class TokenDataset:
         return self.spark.read.parquet(Folder(self.spark, self.path).child("manifest"))
 
     def read(self) -> DataFrame:
-        """Per document: ``doc_id``, ``start`` in the whole stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
+        """Per document: ``doc_id``, ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
         files = self.manifest().select("file", "start").repartition(shuffle_partitions(self.spark))
         read_files = partial(_read_files, Folder(self.spark, self.path).uri("data"))
         return map_batches(files, read_files, "doc_id long, start long, n_tokens long, ids binary")
@@ -158,15 +156,10 @@ class TokenFileReader:
         return decode_blocks(data, bounds[:-1] - bounds[0])[start % BLOCK_IDS :][: stop - start]
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow knows S3 by another scheme than Hadoop."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_range(
     uri: str, tokenizer: Broadcast, percentile: float, ids_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    file_system, folder = _open_folder(uri)
+    file_system, folder = arrow_location(uri)
     task, slices = TaskContext.get().partitionId(), text_slices(batches)
     for number, first_slice in enumerate(slices):
         name = f"ids-{task:06d}-{number:04d}-{uuid.uuid4().hex}.pfor"
@@ -182,7 +175,7 @@ def _write_range(
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    file_system, folder = _open_folder(uri)
+    file_system, folder = arrow_location(uri)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{folder}/{listed['file']}") as file:
             reader = TokenFileReader(file)

@@ -1,4 +1,4 @@
-"""Runs NumPy and Arrow code over the texts of a table, a few megabytes at a time."""
+"""Runs NumPy and Arrow code over the texts of a table, about a megabyte at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
@@ -15,7 +15,8 @@ from flowlens.functions.rows import unused_name
 from flowlens.functions.sql import quoted
 from flowlens.shipping import ship_package
 
-SLICE_BYTES = 4 * 2**20
+# Working arrays take some forty times the bytes of their text, so this bounds a worker's memory.
+SLICE_BYTES = 2**20
 
 # Columns by name, each an Arrow array or anything that one can be made from.
 Columns = Mapping[str, Any]
@@ -57,14 +58,16 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def slices_of(values: pa.Array) -> Iterator[slice]:
-    """Cuts texts, or lists of numbers, into runs of about ``SLICE_BYTES``, which bounds a worker's memory."""
+def slices_of(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Cuts texts, or lists of numbers, into runs of about ``slice_bytes``."""
     if pa.types.is_list(values.type):
-        return bounded_slices(8 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64), SLICE_BYTES)
-    return bounded_slices(pc.binary_length(values).fill_null(0).to_numpy(), SLICE_BYTES)
+        return bounded_slices(8 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64), slice_bytes)
+    return bounded_slices(pc.binary_length(values).fill_null(0).to_numpy(), slice_bytes)
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
+def with_computed(
+    rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Adds the columns of ``schema``, which ``compute`` derives from slices of the inputs as Arrow arrays.
 
     The first input decides the size of a slice. All other columns stay in the JVM; those with the name of a
@@ -77,7 +80,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str,
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for part in slices_of(arrays[0]):
+            for part in slices_of(arrays[0], slice_bytes):
                 yield _record_batch(compute(*(array[part] for array in arrays)), layout).to_struct_array()
 
     # Spark would repeat a deterministic function in every filter on its result.
@@ -97,10 +100,10 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_record_batch(made, layout) for made in transform(batches)), schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` column has about ``SLICE_BYTES``."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` column has about ``slice_bytes``."""
     for batch in batches:
-        for part in slices_of(batch["text"]):
+        for part in slices_of(batch["text"], slice_bytes):
             yield batch[part]
 
 

@@ -163,7 +163,7 @@ def encode_pieces(documents: DataFrame, model: UnigramModel, text_col: str = "te
         }
 
     schema = "piece_ids array<int>, n_pieces long, n_byte_pieces long, decodes_exactly boolean"
-    return with_computed(documents, compute, schema, text_of(text_col))
+    return with_computed(documents, compute, schema, text_of(text_col), slice_bytes=WordCache.SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: UnigramModel, ids_col: str = "piece_ids") -> DataFrame:

@@ -29,6 +29,7 @@ from flowlens.llm.batches import Columns, bounded_slices, column, map_batches, o
 from flowlens.llm.pfor import BLOCK_IDS, decode_blocks, encode_blocks
 from flowlens.llm.prefix_sums import with_prefix_sum
 from flowlens.llm.tokenizing import TextTokenizer
+from flowlens.llm.words import WordCache
 from flowlens.session import shuffle_partitions
 from flowlens.sources.storage import Folder, arrow_location, scratch_scope
 from flowlens.sources.tables import materialize
@@ -160,7 +161,7 @@ def _write_range(
     uri: str, tokenizer: Broadcast, percentile: float, ids_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     file_system, folder = arrow_location(uri)
-    task, slices = TaskContext.get().partitionId(), text_slices(batches)
+    task, slices = TaskContext.get().partitionId(), text_slices(batches, WordCache.SLICE_BYTES)
     for number, first_slice in enumerate(slices):
         name = f"ids-{task:06d}-{number:04d}-{uuid.uuid4().hex}.pfor"
         with file_system.open_output_stream(f"{folder}/{name}") as stream:

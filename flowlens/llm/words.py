@@ -75,6 +75,9 @@ class WordCache:
         max_bytes: The cache starts afresh when it has grown beyond this.
     """
 
+    # Every call looks through the whole cache, so it pays to hand over this much text at once.
+    SLICE_BYTES = 4 * 2**20
+
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = 64 * 2**20):
         self._encode = encode
         self._max_bytes = max_bytes

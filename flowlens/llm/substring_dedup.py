@@ -32,7 +32,7 @@ from flowlens.llm.batches import (
 )
 from flowlens.llm.windows import least_within, window_hashes, word_hashes
 from flowlens.llm.words import Words
-from flowlens.operators.side_tables import SideTable
+from flowlens.operators.side_tables import SideTable, salted_join
 from flowlens.session import temporarily
 from flowlens.sources.storage import Folder, scratch_folder, scratch_scope
 from flowlens.sources.tables import materialize, write_table
@@ -188,7 +188,8 @@ def _survivors(probes: DataFrame) -> DataFrame:
     """Per document, the ranges of candidates whose probe is ``shared`` with any other, and with an ``earlier`` one."""
     keys = ["key", "key_2"]
     holders = probes.groupBy(*keys).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    repeated = SideTable.store(holders.where("first_id < last_id").drop("last_id"), "repeated")
+    # This table grows with the corpus, so it is never a candidate for a broadcast.
+    repeated = materialize(holders.where("first_id < last_id").drop("last_id"), "repeated")
 
     def merged(condition: str) -> str:
         """Ranges never overlap, so they merge wherever one's stop is another's start."""
@@ -199,7 +200,7 @@ def _survivors(probes: DataFrame) -> DataFrame:
         )
 
     return (
-        repeated.attach_to(probes, keys)
+        salted_join(probes, repeated, keys)
         .groupBy(*_DOCUMENT)
         .agg(F.expr(f"{merged('true')} AS shared"), F.expr(f"{merged('id > first_id')} AS earlier"))
     )

@@ -5,12 +5,13 @@ highest sum of log scores. Any byte can also stand for itself, at a score below
 can be encoded and comes back exactly.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -150,7 +151,7 @@ def encode_pieces(documents: DataFrame, model: UnigramModel, text_col: str = "te
 
     A null text counts as empty and has no ids. Every row is encoded on its own, and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = _broadcast(documents, model)
 
     def compute(texts: pa.Array) -> Columns:
         ids = shared.value.encode(texts)
@@ -168,7 +169,7 @@ def encode_pieces(documents: DataFrame, model: UnigramModel, text_col: str = "te
 
 def decode_pieces(rows: DataFrame, model: UnigramModel, ids_col: str = "piece_ids") -> DataFrame:
     """Adds or replaces ``decoded_text``. A null list gives the empty text, and a null or unknown id U+FFFD."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = _broadcast(rows, model)
 
     def compute(ids: pa.Array) -> Columns:
         return {"decoded_text": shared.value.decode(ids)}
@@ -176,6 +177,11 @@ def decode_pieces(rows: DataFrame, model: UnigramModel, ids_col: str = "piece_id
     return with_computed(rows, compute, "decoded_text string", column(ids_col))
 
 
+def _broadcast(rows: DataFrame, model: UnigramModel) -> Broadcast:
+    """Sends the vocabulary, of a fixed size, without any words that this copy of the model has cached."""
+    return rows.sparkSession.sparkContext.broadcast(replace(model))
+
+
 def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, one after the other, and where each starts, followed by the end."""
     _, offsets, data = strings.buffers()

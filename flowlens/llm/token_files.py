@@ -15,7 +15,7 @@ A file is little-endian throughout:
 import struct
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
@@ -79,7 +79,8 @@ class TokenDataset:
         # The input partition lets even a mass of equal rows spread over several ranges.
         keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         ordered = keyed.repartitionByRange("id", "text_hash", "origin").sortWithinPartitions("id", "text_hash")
-        shared = self.spark.sparkContext.broadcast(tokenizer)
+        # A fresh copy leaves behind any words that this one has cached.
+        shared = self.spark.sparkContext.broadcast(replace(tokenizer))
         write_range = partial(_write_range, folder.uri("data"), shared, percentile, ids_per_file)
         with scratch_scope():
             files = materialize(map_batches(ordered.select("id", "text"), write_range, _FILES), "token-files")

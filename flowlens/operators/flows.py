@@ -111,20 +111,21 @@ class FlowMeter:
         measures = list(self._measures())
         merged = [F.expr(f"{measure.merge}({measure.name}) AS {measure.name}") for measure in measures]
         flow = [*self.key, "window_ms"]
-        naming = ["slice_ms", "slice_row", APPLICATION] if self.application else []
+        naming = ["slice_no", "slice_row", APPLICATION] if self.application else []
         parts = place_packets(packets, self.limits, self.key, earlier).selectExpr(
             *flow, *naming, *(f"{measure.of_packet} AS {measure.name}" for measure in measures)
         )
         if self.application:
             # Text in an aggregate would have Spark sort every packet again. As a grouping key it does not, and
             # the latest name is then picked among a few rows per slice.
+            last_place = f"{LAST_MS} AS ts_ms, slice_no, slice_row"
             parts = (
-                parts.groupBy(*flow, "slice_ms", APPLICATION)
+                parts.groupBy(*flow, "slice_no", APPLICATION)
                 .agg(*merged, F.expr("max(slice_row) AS slice_row"))
                 .selectExpr(
                     *flow,
                     *(measure.name for measure in measures),
-                    f"nvl2({APPLICATION}, struct({LAST_MS} AS ts_ms, slice_row, {APPLICATION}), NULL) AS named",
+                    f"nvl2({APPLICATION}, struct({last_place}, {APPLICATION}), NULL) AS named",
                 )
             )
             merged.append(F.expr("max(named) AS named"))

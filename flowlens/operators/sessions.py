@@ -65,7 +65,7 @@ def place_packets(
 ) -> DataFrame:
     """Drops repeated packets and tells each of the others where it stands in its flow.
 
-    ``packets`` come from ``with_connection``. The added columns are ``slice_ms``, ``slice_row`` (the packet's
+    ``packets`` come from ``with_connection``. The added columns are ``slice_no``, ``slice_row`` (the packet's
     rank in its slice), ``window_ms``, ``gap_ms`` (the time since the flow's previous packet, null for its first)
     and ``side_gap_ms`` (the same among the packets of one sender).
 
@@ -85,7 +85,7 @@ def place_packets(
     ).where("NOT packet_id <=> previous_id")
     kept = [*sliced.columns, "slice_row"]
     return (
-        ordered.join(_continued_slices(sliced, limits, key, earlier), [*key, "slice_ms"], "left")
+        ordered.join(_continued_slices(sliced, limits, key, earlier), [*key, "slice_no"], "left")
         .selectExpr(
             *kept,
             f"ts_ms - (ts_ms - coalesce(anchor_ms, slice_first_ms, ts_ms)) % {limits.active_ms} AS window_ms",
@@ -113,7 +113,7 @@ def assign_flows(packets: DataFrame, limits: FlowLimits = FlowLimits()) -> DataF
     in_flow = f"PARTITION BY {', '.join(CONNECTION)}, window_ms"
     # Only the first flow of a slice can have been opened before the slice, so there is one row per slice at most.
     inherited = (
-        placed.groupBy(*CONNECTION, "slice_ms", "window_ms")
+        placed.groupBy(*CONNECTION, "slice_no", "window_ms")
         .agg(F.expr("max(opener_id) AS opener_id"), F.expr("max(a_opened) AS a_opened"))
         .selectExpr(
             "*",
@@ -121,7 +121,7 @@ def assign_flows(packets: DataFrame, limits: FlowLimits = FlowLimits()) -> DataF
             f"max(a_opened) OVER ({in_flow}) AS inherited_side",
         )
         .where("opener_id IS NULL")
-        .selectExpr(*CONNECTION, "slice_ms", "inherited_id", "inherited_side")
+        .selectExpr(*CONNECTION, "slice_no", "inherited_id", "inherited_side")
     )
     so_far = f"{_in_slice(CONNECTION)} {_SO_FAR}"
     return (
@@ -130,7 +130,7 @@ def assign_flows(packets: DataFrame, limits: FlowLimits = FlowLimits()) -> DataF
             f"last(opener_id, true) OVER ({so_far}) AS own_id",
             f"last(a_opened, true) OVER ({so_far}) AS own_side",
         )
-        .join(inherited, [*CONNECTION, "slice_ms"], "left")
+        .join(inherited, [*CONNECTION, "slice_no"], "left")
         .selectExpr(
             "packet_id",
             "nvl(own_id, inherited_id) AS flow_id",
@@ -139,15 +139,35 @@ def assign_flows(packets: DataFrame, limits: FlowLimits = FlowLimits()) -> DataF
     )
 
 
+def first_per_flow(
+    packets: DataFrame, columns: Sequence[str], limits: FlowLimits = FlowLimits(), within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per flow: ``within``, ``flow_id``, and for each of the columns its first value that is not null.
+
+    ``within`` names columns that keep traffic apart.
+    """
+    key = [*CONNECTION, *within]
+    # Only a flow's first packet and those with a value have something to say.
+    telling = " OR ".join(["gap_ms IS NULL", *(f"{column} IS NOT NULL" for column in columns)])
+    firsts = (f"min(nvl2({name}, struct(ts_ms, packet_id, {name}), NULL)).{name} AS {name}" for name in columns)
+    return (
+        place_packets(with_connection(packets), limits, key)
+        .where(telling)
+        .groupBy(*key, "window_ms")
+        .agg(F.expr("max(IF(gap_ms IS NULL, packet_id, NULL)) AS flow_id"), *map(F.expr, firsts))
+        .select(*within, "flow_id", *columns)
+    )
+
+
 def _in_slice(key: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(key)}, slice_ms ORDER BY ts_ms, packet_id"
+    return f"PARTITION BY {', '.join(key)}, slice_no ORDER BY ts_ms, packet_id"
 
 
 def _continued_slices(
     sliced: DataFrame, limits: FlowLimits, key: Sequence[str], earlier: DataFrame | None
 ) -> DataFrame:
     """The slices that carry on a session, with a time at which it was cut and when each side last sent."""
-    spans = sliced.groupBy(*key, "slice_ms").agg(
+    spans = sliced.groupBy(*key, "slice_no").agg(
         F.expr("min(ts_ms) AS first_ms"),
         F.expr("max(IF(from_a, ts_ms, NULL)) AS a_last_ms"),
         F.expr("max(IF(from_a, NULL, ts_ms)) AS b_last_ms"),
@@ -157,14 +177,14 @@ def _continued_slices(
         spans = spans.unionByName(
             earlier.selectExpr(
                 *key,
-                "bigint(NULL) AS slice_ms",
+                "bigint(NULL) AS slice_no",
                 "least(a_first_ms, b_first_ms) AS first_ms",
                 "a_last_ms",
                 "b_last_ms",
                 "window_ms",
             )
         )
-    in_connection = f"PARTITION BY {', '.join(key)} ORDER BY first_ms"
+    in_connection = f"PARTITION BY {', '.join(key)} ORDER BY first_ms, slice_no"
     return (
         spans.selectExpr(
             "*",
@@ -175,6 +195,6 @@ def _continued_slices(
         .selectExpr(
             "*", f"max(nvl(window_ms, IF(continues, NULL, first_ms))) OVER ({in_connection} {_SO_FAR}) AS anchor_ms"
         )
-        .where("continues AND slice_ms IS NOT NULL")
-        .selectExpr(*key, "slice_ms", "anchor_ms", "a_before_ms", "b_before_ms")
+        .where("continues AND slice_no IS NOT NULL")
+        .selectExpr(*key, "slice_no", "anchor_ms", "a_before_ms", "b_before_ms")
     )

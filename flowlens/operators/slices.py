@@ -1,64 +1,82 @@
-"""Cutting connections into time slices, each small enough for one task to sort.
+"""Cutting connections into slices, each small enough for one task to sort.
 
 Where the cuts fall never changes a flow. It only decides how evenly the work is shared.
 """
 
-from pyspark.sql import DataFrame, Row
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import floor_to
 from flowlens.operators.side_tables import small_table_bytes
+from flowlens.session import shuffle_partitions
+from flowlens.sources.storage import scratch_scope
 from flowlens.sources.tables import literal_table, materialize, source_bytes
 
+_SLICE = ["connection_hash", "slice_no"]
 _SAMPLE_FRACTION = 0.002
 # A slice with no more sampled packets than this is light, however many tasks there are.
 _LEAST_SAMPLED = 10
 # A burst is cut into this many pieces for each task's fair share of the packets, so that hashing evens them out.
 _PIECES_PER_SHARE = 16
 
+# A place in the order of a connection's packets: a time and a packet id.
+Cut = tuple[int, int]
+
 
 def with_slices(packets: DataFrame, length_ms: int) -> DataFrame:
-    """Adds ``slice_ms``, the start of each packet's slice. No slice is longer than ``length_ms``.
+    """Adds ``slice_no``. A slice is a run of a connection's packets in order, no longer than ``length_ms``.
 
     Even slices spread a connection that is busy for long. They do not help against a flood within a few seconds or
-    a packet that is repeated without end. A large input is therefore sampled for such bursts first. They get
-    shorter slices, and where they consist of copies, those are dropped before they can meet in one task.
+    a packet that is repeated without end. A large input is therefore sampled for such bursts first. They are cut
+    further at sampled packets, so by their density and even within a millisecond. Where they consist of copies,
+    those are dropped before they can meet in one task.
+
+    Slices of time have even numbers and pieces of bursts odd ones. Of two slices that start in the same
+    millisecond, the earlier has the smaller number.
     """
-    sliced = packets.selectExpr("*", f"{floor_to('ts_ms', length_ms)} AS slice_ms")
+    sliced = packets.selectExpr("*", f"{floor_to('ts_ms', length_ms)} DIV {length_ms} * 2 AS slice_no")
     if source_bytes(packets) <= small_table_bytes(packets.sparkSession) or not (bursts := _find_bursts(sliced)):
         return sliced
-    schema = "connection_hash bigint, slice_ms bigint, piece_ms bigint, is_repetitive boolean"
-    cuts = F.broadcast(literal_table(packets.sparkSession, bursts, schema))
-    recut = sliced.join(cuts, ["connection_hash", "slice_ms"], "left").withColumn(
-        "slice_ms", F.expr("nvl(ts_ms - (ts_ms - slice_ms) % piece_ms, slice_ms)")
-    )
-    if any(burst.is_repetitive for burst in bursts):
+
+    # All cuts lie in one list. A filler after each burst's own keeps the numbers of their pieces apart.
+    all_cuts, ranges = [], []
+    for key, cuts in bursts.items():
+        ranges.append((*key, len(all_cuts), len(all_cuts) + len(cuts), len(set(cuts)) < len(cuts)))
+        all_cuts += [*cuts, cuts[-1]]
+    schema = "connection_hash bigint, slice_no bigint, first_cut int, stop_cut int, is_repetitive boolean"
+    marked = sliced.join(F.broadcast(literal_table(packets.sparkSession, ranges, schema)), _SLICE, "left")
+    piece = _cuts_passed(all_cuts, dict(packets.dtypes)["packet_id"])
+    recut = marked.withColumn("slice_no", F.expr(f"IF(first_cut IS NULL, slice_no, 2 * {piece} + 1)"))
+    if any(is_repetitive for *_, is_repetitive in ranges):
         recut = recut.where("is_repetitive").distinct().union(recut.where("is_repetitive IS NOT TRUE"))
-    return recut.drop("piece_ms", "is_repetitive")
+    return recut.drop("first_cut", "stop_cut", "is_repetitive")
+
+
+def _find_bursts(sliced: DataFrame) -> dict[tuple[int, int], list[Cut]]:
+    """The slices that hold over half a task's fair share, with their cuts: about ``_PIECES_PER_SHARE`` per task."""
+    with scratch_scope():
+        sampled = sliced.sample(_SAMPLE_FRACTION, seed=0).select(*_SLICE, "ts_ms", "packet_id")
+        sampled = materialize(sampled, "packet-sample")
+        fair_share = sampled.count() / shuffle_partitions(sliced.sparkSession)
+        heavy = sampled.groupBy(*_SLICE).count().where(f"count > {max(fair_share / 2, _LEAST_SAMPLED)}")
+        drawn = sampled.sample(_PIECES_PER_SHARE / max(fair_share, _PIECES_PER_SHARE), seed=1)
+        cuts = drawn.join(F.broadcast(heavy), _SLICE, "left_semi").collect()
+    bursts = defaultdict(list)
+    for connection_hash, slice_no, ts_ms, packet_id in sorted(cuts):
+        bursts[connection_hash, slice_no].append((ts_ms, packet_id))
+    return bursts
 
 
-def _find_bursts(sliced: DataFrame) -> list[Row]:
-    """The slices that hold over half a task's fair share, of which there cannot be more than two per task."""
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = sliced.sample(_SAMPLE_FRACTION, seed=0).select("connection_hash", "slice_ms", "ts_ms", "packet_id")
-    sampled = materialize(sampled, "packet-sample")
-    fair_share = sampled.count() / tasks
-    least = max(fair_share / 2, _LEAST_SAMPLED)
-    # The middle half of a slice's packets shows how dense the burst is, whatever trickles in around it.
-    busy_ms = "2 * (quartiles[1] - quartiles[0])"
-    heavy = sampled.groupBy("connection_hash", "slice_ms").count().where(f"count > {least}")
-    return (
-        sampled.join(F.broadcast(heavy), ["connection_hash", "slice_ms"])
-        .groupBy("connection_hash", "slice_ms", "count")
-        .agg(
-            F.expr("percentile_approx(ts_ms - slice_ms, array(0.25, 0.75), 100) AS quartiles"),
-            F.expr("approx_count_distinct(packet_id) AS different"),
-        )
-        .selectExpr(
-            "connection_hash",
-            "slice_ms",
-            f"greatest(1L, bigint({busy_ms} * {fair_share}D / (count * {_PIECES_PER_SHARE}))) AS piece_ms",
-            "different < count / 2 AS is_repetitive",
-        )
-        .collect()
+def _cuts_passed(cuts: Sequence[Cut], id_type: str) -> str:
+    """SQL for the place after the last cut at or before a packet, by binary search from ``first_cut`` to ``stop_cut``."""
+    # Spark folds each of these into one constant, however many cuts there are.
+    times, ids = (
+        f"CAST(split('{','.join(map(str, values))}', ',') AS array<{data_type}>)[place + step - 1]"
+        for values, data_type in zip(zip(*cuts), ("bigint", id_type), strict=True)
     )
+    is_passed = f"place + step <= stop_cut AND ({times} < ts_ms OR ({times} = ts_ms AND {ids} <= packet_id))"
+    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
+    return f"aggregate(array({steps}), first_cut, (place, step) -> IF({is_passed}, place + step, place))"

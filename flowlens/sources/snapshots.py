@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from flowlens.sources.storage import Folder
 
 _NOTES = "notes"
+_IN_FORCE = "_in_force"
 _SETTINGS = "settings.json"
 # How many snapshots stay readable, for readers that began before the latest was committed.
 _SNAPSHOTS_KEPT = 10
@@ -39,7 +40,25 @@ class Snapshots:
     def latest(self) -> dict | None:
         """The last note, or None before the first commit."""
         notes = self.folder.names(_NOTES)
-        return self.folder.read_json(f"{_NOTES}/{notes[-1]}") if notes else None
+        if not notes:
+            return None
+        note = self.folder.read_json(f"{_NOTES}/{notes[-1]}")
+        return {key: value for key, value in note.items() if key != _IN_FORCE}
+
+    def outdated(self) -> list[str]:
+        """The paths that earlier runs left behind and that no recent note needs: folders, and then their notes.
+
+        A job removes only what it wrote itself, so these are for its operator to remove. Folders that a running
+        job has yet to commit are in no note, and are never among them.
+        """
+        notes = [f"{_NOTES}/{name}" for name in self.folder.names(_NOTES)]
+        old, recent = notes[:-_SNAPSHOTS_KEPT], notes[-_SNAPSHOTS_KEPT:]
+
+        def named_in(some: list[str]) -> set[str]:
+            return {name for note in some for name in self.folder.read_json(note).get(_IN_FORCE, ())}
+
+        folders = (named_in(old) - named_in(recent)) & set(self.folder.names())
+        return [self.folder.child(name) for name in (*sorted(folders), *old)]
 
     def write(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> str:
         """Writes a new folder and returns its name. It means nothing until a note names it."""
@@ -57,7 +76,8 @@ class Snapshots:
         number = int(notes[-1].removesuffix(".json")) + 1 if notes else 0
         name = f"{_NOTES}/{number:012}.json"
         self.folder.create(_NOTES)
-        self.folder.write_json(name, note)
+        in_force = sorted(set(in_force))
+        self.folder.write_json(name, {**note, _IN_FORCE: in_force})
         self._committed.append({name, *in_force})
         if len(self._committed) > _SNAPSHOTS_KEPT:
             for outdated in self._committed.popleft().difference(*self._committed):

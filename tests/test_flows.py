@@ -8,7 +8,7 @@ from flowlens.operators.flows import FlowMeter
 from flowlens.operators.sessions import CONNECTION, FlowLimits, assign_flows, with_connection
 from flowlens.operators.side_tables import SMALL_BYTES_SETTING
 from flowlens.operators.slices import with_slices
-from flowlens.session import temporarily
+from flowlens.session import shuffle_partitions, temporarily
 from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.tables import write_table
 from tests.support import assert_same_rows, keyed
@@ -71,6 +71,11 @@ def test_the_deviation_of_many_nearly_equal_sizes_is_precise(spark):
     [
         pytest.param(lambda n: packet(n, n * 1_000), id="busy for hours"),
         pytest.param(lambda n: packet(n, 5_000 + n // 50, SERVER if n % 7 else CLIENT), id="a flood of one second"),
+        pytest.param(
+            lambda n: packet(n, 5_000, SERVER if n % 7 else CLIENT, application_name=f"app {n % 9}"),
+            id="a flood within one millisecond",
+        ),
+        pytest.param(lambda n: packet(n, 5_000 + n % 100 + n // 25_000 * 90_000), id="two bursts in one slice"),
         pytest.param(lambda n: packet(0, 5_000), id="copies of one packet"),
     ],
 )
@@ -79,7 +84,9 @@ def test_a_heavy_connection_is_shared_among_tasks_and_still_exact(spark, tmp_pat
     packets = background + [heavy_packet(n) for n in range(50_000)]
     table = write_table(packets_table(spark, packets), str(tmp_path / "packets"))
     with temporarily(spark, SMALL_BYTES_SETTING, -1), temporarily(spark, "spark.sql.adaptive.enabled", "false"):
-        sliced = with_slices(with_connection(table), FlowLimits.slice_ms).repartition(*CONNECTION, "slice_ms")
+        sliced = with_slices(with_connection(table), FlowLimits.slice_ms).repartition(*CONNECTION, "slice_no")
+        largest = sliced.groupBy(*CONNECTION, "slice_no").count().agg(F.max("count")).first()[0]
+        assert largest < len(packets) / shuffle_partitions(spark)
         loads = [load for _, load in sliced.groupBy(F.spark_partition_id()).count().collect()]
         assert max(loads) < sum(loads) / 4
         assert_same_rows(FlowMeter(application=True).flows(table), expected_flows(packets))
@@ -107,6 +114,19 @@ def test_the_flow_table_equals_a_full_rebuild_after_every_batch(spark, tmp_path)
         assert_same_rows(table.flows(), expected_flows(delivered, SHORT_LIMITS))
 
 
+def test_an_old_packet_rewrites_only_the_periods_of_its_session(spark, tmp_path):
+    session = [packet(1000 + n, 2_050 + 20 * n) for n in range(130)]
+    others = [packet(n, 1_000 * n + 500, src_port=1) for n in range(8)] + [packet(9, 500), packet(10, 7_500)]
+    table = FlowTable(spark, tmp_path, FlowMeter(SHORT_LIMITS, application=True), period_ms=1_000)
+    table.merge(packets_table(spark, session + others))
+    before = Snapshots(spark, tmp_path).latest()["flows"]
+    # It becomes the session's first packet, which moves every cut of the session.
+    table.merge(packets_table(spark, [old := packet(999, 2_040)]))
+    after = Snapshots(spark, tmp_path).latest()["flows"]
+    assert len(before) == 8 and sorted(start for start in before if before[start] != after[start]) == ["2000", "3000", "4000"]
+    assert_same_rows(table.flows(), expected_flows([*session, *others, old], SHORT_LIMITS))
+
+
 def test_an_interrupted_merge_leaves_the_flow_table_as_it_was(spark, tmp_path, monkeypatch):
     meter = FlowMeter(statistics=False)
     table = FlowTable(spark, tmp_path, meter)

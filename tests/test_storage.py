@@ -1,11 +1,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowlens.operators.side_tables import SMALL_BYTES_SETTING, SideTable
+from flowlens.operators.side_tables import SMALL_BYTES_SETTING, SideTable, salted_join
 from flowlens.session import temporarily
 from flowlens.sources.snapshots import Snapshots
-from flowlens.sources.storage import Folder, scratch_folder
+from flowlens.sources.storage import Folder, scratch_folder, scratch_scope
 
 
 def test_a_folder_discards_only_what_it_made(spark, tmp_path):
@@ -32,6 +33,24 @@ def test_old_snapshots_go_unless_a_recent_one_still_needs_them(spark, tmp_path):
     assert len(snapshots.folder.names("notes")) == 10
 
 
+def test_what_earlier_runs_left_behind_is_listed_but_not_removed(spark, tmp_path):
+    for name in ("outdated", "lasting", "uncommitted"):
+        (tmp_path / name).mkdir()
+    for step in range(11):
+        Snapshots(spark, str(tmp_path)).commit({}, ["lasting"] if step else ["lasting", "outdated"])
+    listed = Snapshots(spark, str(tmp_path)).outdated()
+    assert listed == [f"{tmp_path}/outdated", f"{tmp_path}/notes/{0:012}.json"] and (tmp_path / "outdated").exists()
+
+
+def test_scratch_folders_last_as_long_as_their_scope(spark):
+    with scratch_scope():
+        outer = Folder(spark, scratch_folder(spark, "outer"))
+        with scratch_scope():
+            inner = Folder(spark, scratch_folder(spark, "inner"))
+        assert outer.exists() and not inner.exists()
+    assert not outer.exists() and Folder(spark, scratch_folder(spark, "lasting")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -43,3 +62,14 @@ def test_a_side_table_is_measured_in_uncompressed_bytes(spark, width, is_small):
     with temporarily(spark, SMALL_BYTES_SETTING, 100_000):
         rows = spark.range(100).selectExpr("id", f"repeat('x', {width}) AS filler")
         assert SideTable.store(rows, "test").is_small == is_small
+
+
+def test_a_hot_key_is_spread_over_as_many_tasks_as_its_weight_needs(spark):
+    facts = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key")
+    side = spark.range(60_000).selectExpr("id AS key", "id * 2 AS doubled")
+    with temporarily(spark, "spark.sql.shuffle.partitions", 64), temporarily(spark, "spark.sql.adaptive.enabled", False):
+        joined = salted_join(facts, side, ["key"], "left")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("doubled <=> key * 2")))
+        loads = [(rows, right) for _, rows, right in tasks.collect()]
+    assert all(rows == right for rows, right in loads) and sum(rows for rows, _ in loads) == 60_000
+    assert max(loads)[0] < 4 * 60_000 / 64

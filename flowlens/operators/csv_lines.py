@@ -20,44 +20,55 @@ FLOW_FILE_COLUMNS = {**dict.fromkeys(FEATURES, "double"), APPLICATION: "string",
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FLOW_FILE_COLUMNS) -> DataFrame:
-    """The data lines with ``is_malformed`` and the wanted columns, each ``double`` or ``string``.
+    """The data lines with ``is_malformed`` and the wanted columns, given with their types.
 
-    Columns are found by name, in any case. One that a file lacks is null, as are empty fields, text where a number
-    belongs, and all of a malformed line.
+    Columns are found by name, in any case. One that a file lacks is null, as are empty fields, values that do not
+    fit their type, and all of a malformed line.
     """
+    return parse_records(lines, columns).selectExpr("* EXCEPT (record)", "record.*")
+
+
+def parse_records(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Like ``parse_lines``, but with the columns in a struct, ``record``, where their names can clash with none."""
     wanted = array_of_texts(column.lower() for column in columns)
     places = f"transform({wanted}, name -> int(array_position(lower_names, name)) - 1)"
     headers = _headers(lines).selectExpr("file_id", "header_text", "width", f"{places} AS places")
 
     def value(slot: int, data_type: str) -> str:
-        return f"get(numbers, {slot})" if data_type == "double" else f"nullif(get(fields, places[{slot}]), '')"
+        field = f"nullif(get(fields, places[{slot}]), '')"
+        return f"get(numbers, {slot})" if data_type == "double" else f"try_cast({field} AS {data_type})"
 
     # A loop over the fields, where a formula for each would generate more code than the JVM compiles.
     numbers = f"transform(places, place -> {csv_text.to_number('get(fields, place)')})"
+    record = ", ".join(f"{text(column)}, {value(slot, kind)}" for slot, (column, kind) in enumerate(columns.items()))
     return (
         _data_lines(lines, SideTable.store(headers, "headers"))
         .selectExpr("*", f"{numbers} AS numbers")
-        .selectExpr(
-            *lines.columns,
-            "fields IS NULL AS is_malformed",
-            *(f"{value(slot, kind)} AS {quoted(column)}" for slot, (column, kind) in enumerate(columns.items())),
-        )
+        .selectExpr(*lines.columns, "fields IS NULL AS is_malformed", f"named_struct({record}) AS record")
     )
 
 
+def header_names(lines: DataFrame) -> DataFrame:
+    """Per ``file_id``, the distinct ``column_names`` of its header in lower case."""
+    return _headers(lines).selectExpr("file_id", "array_distinct(lower_names) AS column_names")
+
+
+def infer_types(lines: DataFrame) -> dict[str, str]:
+    """For each lower-case column name, the narrowest type that holds its values in all files together."""
+    headers = SideTable.store(_headers(lines).drop("names"), "headers")
+    columns = headers.rows.selectExpr("*", "posexplode(lower_names) AS (position, column_name)")
+    # Of two columns of one file with the same name, the first counts.
+    firsts = columns.where("array_position(lower_names, column_name) = position + 1")
+    united = firsts.join(_misfits(lines, headers), ["file_id", "position"]).groupBy("column_name")
+    return dict(united.agg(F.expr(csv_text.narrowest_type("bit_or(misfits)"))).collect())
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that holds all its values, and how many values there are."""
     headers = SideTable.store(_headers(lines).drop("lower_names"), "headers")
-    seen = (
-        _data_lines(lines, headers)
-        .selectExpr("file_id", "posexplode(fields) AS (position, field)")
-        .where("field != ''")
-        .groupBy("file_id", "position")
-        .agg(F.expr(f"bit_or({csv_text.misfits('field')}) AS misfits"), F.expr("count(*) AS filled_values"))
-    )
     return (
         headers.rows.selectExpr("file_id", "posexplode(names) AS (position, column_name)")
-        .join(seen, ["file_id", "position"], "left")
+        .join(_misfits(lines, headers), ["file_id", "position"], "left")
         .selectExpr(
             "file_id",
             "position",
@@ -103,11 +114,23 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _misfits(lines: DataFrame, headers: SideTable) -> DataFrame:
+    """Per file and position, the types that some value does not fit, and the number of values."""
+    return (
+        _data_lines(lines, headers)
+        .selectExpr("file_id", "posexplode(fields) AS (position, field)")
+        .where("field != ''")
+        .groupBy("file_id", "position")
+        .agg(F.expr(f"bit_or({csv_text.misfits('field')}) AS misfits"), F.expr("count(*) AS filled_values"))
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
+    lower_name = f"IF(length(name) = octet_length(name), {ascii_lower('name')}, lower(name))"
     return (
         lines.where("line_no = 1")
         .selectExpr("file_id", "line_text AS header_text", f"{csv_text.split_fields('line_text')} AS names")
-        .selectExpr("*", "size(names) AS width", f"transform(names, name -> {ascii_lower('name')}) AS lower_names")
+        .selectExpr("*", "size(names) AS width", f"transform(names, name -> {lower_name}) AS lower_names")
     )
 
 

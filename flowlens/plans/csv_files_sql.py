@@ -7,7 +7,7 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity"
 _TEXT_COLUMNS = ("src_ip", "dst_ip", "application_name", "requested_server_name", "user_agent")
 
-_LINES = f"""
+CSV_LINES = f"""
     WITH split AS (
         SELECT *, [CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
             FOR f IN regexp_extract_all(',' || line_text, ',({_FIELD})', 1)] AS fields
@@ -32,7 +32,14 @@ def _all_integers(data_type: str) -> str:
     return f"bool_and(regexp_full_match(field, '[+-]?[0-9]+') AND try_cast(field AS {data_type}) IS NOT NULL)"
 
 
-CSV_SCAN_FLOWS_SQL = f"""{_LINES}
+IS_NUMBER = f"regexp_full_match(field, '{_NUMBER}')"
+FIELD_TYPE = f"""CASE
+    WHEN {_all_integers("INT")} THEN 'int'
+    WHEN {_all_integers("BIGINT")} THEN 'bigint'
+    WHEN bool_and({IS_NUMBER}) THEN 'double'
+    WHEN bool_and(lower(field) IN ('true', 'false')) THEN 'boolean' END"""
+
+CSV_SCAN_FLOWS_SQL = f"""{CSV_LINES}
     SELECT line_id, file_id, is_malformed, {", ".join(f"{_number(feature)} AS {feature}" for feature in FEATURES)},
         {_text("application_name")} AS application_name, {_text("label")} AS label
     FROM data_lines"""
@@ -41,15 +48,11 @@ CSV_LINES_LEFT_OUT_SQL = f"""
         count(*) FILTER (WHERE NOT is_malformed) - training_lines AS incomplete_lines,
         count(*) FILTER (WHERE is_malformed) AS malformed_lines
     FROM ({CSV_SCAN_FLOWS_SQL}) GROUP BY file_id"""
-CSV_INFER_SCHEMA_SQL = f"""{_LINES}, cells AS (
+CSV_INFER_SCHEMA_SQL = f"""{CSV_LINES}, cells AS (
         SELECT file_id, unnest(fields) AS field, generate_subscripts(fields, 1) AS place
         FROM data_lines WHERE NOT is_malformed
     ), seen AS (
-        SELECT file_id, place, count(*) AS filled_values, CASE
-            WHEN {_all_integers("INT")} THEN 'int'
-            WHEN {_all_integers("BIGINT")} THEN 'bigint'
-            WHEN bool_and(regexp_full_match(field, '{_NUMBER}')) THEN 'double'
-            WHEN bool_and(lower(field) IN ('true', 'false')) THEN 'boolean' END AS data_type
+        SELECT file_id, place, count(*) AS filled_values, {FIELD_TYPE} AS data_type
         FROM cells WHERE field != '' GROUP BY file_id, place)
     SELECT file_id, (place - 1)::INT AS position, column_name, coalesce(data_type, 'string') AS data_type,
         coalesce(filled_values, 0) AS filled_values
@@ -64,7 +67,7 @@ COLUMN_ROLES_SQL = f"""
     SELECT *, CASE WHEN role IN ('categorical', 'numeric') THEN row_number() OVER (
         PARTITION BY file_id, role IN ('categorical', 'numeric') ORDER BY role, "position") - 1 END::INT AS slot
     FROM roles"""
-CHECK_REQUIRED_COLUMNS_SQL = f"""{_LINES}, files AS (
+CHECK_REQUIRED_COLUMNS_SQL = f"""{CSV_LINES}, files AS (
         SELECT file_id, other_lines, coalesce(lower_names, []) AS found
         FROM (SELECT file_id, count(*) FILTER (WHERE line_no != 1) AS other_lines FROM split GROUP BY file_id)
         LEFT JOIN headers USING (file_id))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import quoted
+from flowlens.operators.side_tables import SideTable
 from flowlens.sources.storage import Folder
 from flowlens.sources.tables import materialize
 
@@ -41,20 +42,21 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str, header
     return reader.csv(path, lineSep="\n")
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
-) -> DataFrame:
-    """Reads CSV files that share one header. A file with another header is an error.
+def read_multiline_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Reads CSV files that share one header and whose quoted text may hold line breaks, each file in one task.
+
+    A quote that is cut off would swallow the lines after it, so damage of any kind is an error: unpaired or stray
+    quotes, a record of another width, or a file with another header.
 
     Args:
-        types: Types by lower-case column name. A value that does not fit is null, and unlisted columns stay
-            text. Without it the types are inferred, which takes a further pass over the files.
-        multiline: Whether quoted text may hold line breaks. Turn it off to split large files among tasks.
+        types: Types by lower-case column name. A value that does not fit is null, and unlisted columns stay text.
     """
-    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=multiline)
-    rows = reader.csv(path, inferSchema=types is None)
-    if types is None:
-        return rows
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'))))
+    by_file = spark.read.text(path).groupBy(F.col("_metadata.file_path")).agg(quotes.alias("quotes"))
+    if damaged := by_file.where("quotes % 2 = 1").first():
+        raise ValueError(f"{damaged.file_path} has a quote that is never closed")
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    rows = spark.read.options(**_DIALECT, **strict, header=True, multiLine=True).csv(path)
     return rows.selectExpr(
         *(f"try_cast({quoted(name)} AS {types.get(name.lower(), 'string')}) AS {quoted(name)}" for name in rows.columns)
     )
@@ -80,6 +82,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr("min(line_id) AS first_id"))
         .selectExpr("file_name", "block_start", f"{lines_before} + 1 - first_id AS shift")
     )
-    return lines.join(shifts, ["file_name", "block_start"]).selectExpr(
+    numbered = SideTable.store(shifts, "blocks").attach_to(lines, ["file_name", "block_start"], hot_keys=False)
+    return numbered.selectExpr(
         "line_id", "xxhash64(file_name) AS file_id", "file_name", "line_id + shift AS line_no", "line_text"
     )

@@ -1,26 +1,51 @@
 """Flow records from CSV or Parquet, as the jobs expect them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.schema import FEATURES, ORIGIN_TYPES
-from flowlens.sources.csv_files import read_csv
-from flowlens.sources.tables import materialize
+from flowlens.sources.csv_files import read_multiline_csv
+from flowlens.sources.csv_folders import CsvFolder
+from flowlens.sources.storage import scratch_folder
+from flowlens.sources.tables import materialize, write_table
+
+logger = logging.getLogger(__name__)
 
-FORMATS = ("csv", "parquet")
+FORMATS = ("csv", "multiline-csv", "parquet")
 
 # Features are read as doubles, since tools that hold gaps in a count column write it as 6.0.
 _CSV_TYPES = {**ORIGIN_TYPES, **dict.fromkeys(FEATURES, "double")}
 
 
-def read_flows(spark: SparkSession, path: str, file_format: str = "csv", multiline: bool = True) -> DataFrame:
-    """Reads flow records and gives them a ``flow_id`` if they have none.
+def read_flows(spark: SparkSession, path: str, file_format: str = "csv", quarantine: str | None = None) -> DataFrame:
+    """Reads flow records and gives a ``flow_id`` to those that have none.
 
     Fitting a model takes several passes. CSV is therefore parsed once, into the shared working folder, and so is
     any table that needs ids, which keeps them the same in every pass.
+
+    Args:
+        file_format: ``csv`` reads one record per line, each file by its own header, and leaves out and counts the
+            malformed lines. ``multiline-csv`` allows line breaks inside quotes, but fails on any damage.
+        quarantine: A new table in which to keep the malformed lines.
     """
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
-    flows = read_csv(spark, path, _CSV_TYPES, multiline) if file_format == "csv" else spark.read.parquet(path)
+    if file_format == "csv":
+        return _read_by_line(spark, path, quarantine)
+    flows = spark.read.parquet(path) if file_format == "parquet" else read_multiline_csv(spark, path, _CSV_TYPES)
     if "flow_id" not in (column.lower() for column in flows.columns):
         return materialize(flows.selectExpr("monotonically_increasing_id() AS flow_id", "*"), "flows")
-    return materialize(flows, "flows") if file_format == "csv" else flows
+    return flows if file_format == "parquet" else materialize(flows, "flows")
+
+
+def _read_by_line(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
+    loaded = CsvFolder.load(spark, path, scratch_folder(spark, "csv"), _CSV_TYPES)
+    counts = loaded.files.selectExpr("sum(kept_lines)", "sum(quarantined_lines)", "sum(skipped_lines)").first()
+    logger.log(logging.WARNING if counts[1] else logging.INFO, "%s: %d lines kept, %d malformed, %d skipped", path, *counts)
+    if quarantine:
+        write_table(loaded.quarantine, quarantine)
+    if "flow_id" not in loaded.types:
+        return loaded.kept.selectExpr("line_id AS flow_id", "record.*")
+    own_or_new = "nvl(record.flow_id, 'line-' || line_id) AS _id"
+    return loaded.kept.selectExpr(own_or_new, "record.*").drop("flow_id").withColumnRenamed("_id", "flow_id")

@@ -2,14 +2,16 @@ import csv
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from flowlens.jobs.collect import export_csv
 from flowlens.jobs.load_csv import load_csv_lines
-from flowlens.jobs.train import lines_left_out
+from flowlens.jobs.train import lines_left_out, training_rows
 from flowlens.operators.csv_lines import assign_roles, check_headers, infer_schemas, parse_lines
 from flowlens.schema import FEATURES
 from flowlens.session import temporarily
-from flowlens.sources.csv_files import read_csv, read_lines, write_csv
+from flowlens.sources.csv_files import read_lines, write_csv
+from flowlens.sources.csv_folders import CsvFolder
 from flowlens.sources.flow_files import read_flows
 from flowlens.sources.tables import literal_table
 from tests.support import INFINITY, NAN, assert_same_rows, keyed, records_of
@@ -109,12 +111,46 @@ def test_an_export_replaces_an_earlier_export_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_flows_are_read_from_csv_with_known_or_inferred_types(spark, tmp_path):
+def test_line_breaks_inside_quotes_are_an_option_that_fails_on_damage(spark, tmp_path):
     path = tmp_path / "flows.csv"
-    path.write_bytes(b'Protocol,src2dst_bytes,application_name,n\r\n6,n/a,"two\nlines",1\r\n17,6.0,DNS,2\r\n')
-    flows = sorted(read_flows(spark, str(path)).drop("flow_id").collect())
+    sound = b'Protocol,src2dst_bytes,application_name,n\r\n6,n/a,"two\nlines",1\r\n17,6.0,DNS,2\r\n'
+    path.write_bytes(sound)
+    flows = sorted(read_flows(spark, str(path), "multiline-csv").drop("flow_id").collect())
     assert flows == [(6.0, None, "two\nlines", "1"), (17.0, 6.0, "DNS", "2")]
-    assert [data_type for _, data_type in read_csv(spark, str(path)).dtypes] == ["int", "string", "string", "int"]
+    # Deliberately damaged lines, made up for the test.
+    for damage, error in ((b'6,1,TLS,"cut\r\n6,1,TLS,4\r\n', ValueError), (b"6,1,TLS,36,1,TLS,4\r\n", Py4JJavaError)):
+        path.write_bytes(sound + damage)
+        with pytest.raises(error):
+            read_flows(spark, str(path), "multiline-csv")
+
+
+def test_a_damaged_line_costs_only_itself_never_trains_and_one_file_uses_several_tasks(spark, tmp_path, caplog):
+    # Deliberately damaged lines, made up for the test.
+    damaged = ['1,"cut off', "1,BENIGN1,BENIGN"]
+    lines = ["protocol,Label", *["6,BENIGN"] * 10, *damaged, "", "protocol,Label", *['17,"BENIGN"'] * 990]
+    (tmp_path / "flows.csv").write_text("\r\n".join(lines))
+    with temporarily(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        flows = read_flows(spark, str(tmp_path / "flows.csv"), quarantine=str(tmp_path / "malformed"))
+    assert training_rows(flows).groupBy("label").count().collect() == [("BENIGN", 1000)]
+    assert len(flows.inputFiles()) > 5
+    assert sorted(spark.read.parquet(str(tmp_path / "malformed")).drop("file_name").collect()) == list(
+        enumerate(damaged, 12)
+    )
+    assert "1000 lines kept, 2 malformed, 3 skipped" in caplog.text
+
+
+def test_a_folder_of_differing_files_unites_in_one_table_of_inferred_types(spark, tmp_path):
+    files = {"a.csv": "N,line_no,n,É,\n1,true,x,n/a,\nshort\n", "b.csv": "é,n,a.b\n2.5,3000000000,NaN\n", "c.csv": "n\n"}
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_text(content, encoding="utf-8")
+    loaded = CsvFolder.load(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    types = {"": "string", "a.b": "double", "line_no": "boolean", "n": "bigint", "é": "string"}
+    assert dict(loaded.kept.select("record.*").dtypes) == types
+    totals = {(row.file_name[-5:], row.column_name): row[3:] for row in loaded.column_totals().collect()}
+    assert len(totals) == 8
+    assert [totals[name, "n"] for name in files] == [(1, 1, 1, 1, 1), (1, 3e9, 1, 0, 1), (0, None, 0, 0, 1)]
+    assert [totals[key][:2] for key in (("a.csv", "é"), ("b.csv", "é"), ("b.csv", "a.b"))] == [(1, None), (1, 2.5), (1, None)]
 
 
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):

@@ -7,7 +7,7 @@ the wrong type. The expressions here close those gaps.
 
 from collections.abc import Mapping
 
-from flowlens.functions.sql import text
+from flowlens.functions.sql import quoted, text
 from flowlens.schema import ddl
 
 # The field in which ``parse_object`` reports that the text or one of its values could not be read.
@@ -17,6 +17,8 @@ _OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{PA
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Everything up to the next key, and that key. Anchoring at the previous match keeps it in step with the quotes.
 _UP_TO_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})'
+_UP_TO_NUMBER = rf'\G((?:[^"0-9NI-]++|{_STRING})*+)(-?+(?:[0-9][0-9.eE+-]*+|Infinity)|NaN)'
+_MAY_HOLD_NUMBERS = r'\A[-0-9"\[{]'
 _ODD_INFINITY = r"(?:[+-]INF|\+Infinity)"
 
 
@@ -69,11 +71,18 @@ def parse_numbers_strictly(json: str, fields: Mapping[str, str]) -> str:
     return f"CAST({parsed} AS struct<{_schema(fields)}>)"
 
 
-def with_bare_special_number(value: str, json: str) -> str:
-    """A ``string`` field without the quotes that Spark puts around a bare NaN or infinity."""
-    sent_with_quotes = text(r'(?:\\"|\\u0022)-?(?:NaN|Infinity)')
-    was_bare = f"""{value} IN ('"NaN"', '"Infinity"', '"-Infinity"') AND NOT {json} RLIKE {sent_with_quotes}"""
-    return f"""IF({was_bare}, btrim({value}, '"'), {value})"""
+def with_numbers_as_sent(value: str, json: str, name: str) -> str:
+    """The ``string`` field ``name``, first read as ``value``, with any numbers in it spelt as they were sent.
+
+    Spark passes decimals through a double and puts quotes around NaN. Where the value may not have been a JSON
+    string, the text is therefore read again with each number wrapped in a string, between marks made of the text's
+    own digest, and the wrapping is then taken off.
+    """
+    mark = f"md5({json})"
+    wrapped = f"""regexp_replace({json}, {text(_UP_TO_NUMBER)}, '$1"<' || {mark} || '$2>' || {mark} || '"')"""
+    reread = f"{parse_object(wrapped, {name: 'string'})}.{quoted(name)}"
+    unwrapped = f"""regexp_replace({reread}, '"?<' || {mark} || '|>' || {mark} || '"?', '')"""
+    return f"IF({value} RLIKE {text(_MAY_HOLD_NUMBERS)}, {unwrapped}, {value})"
 
 
 def variant_string(value: str) -> str:

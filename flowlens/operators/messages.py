@@ -35,7 +35,7 @@ def decode_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame
 
     A value is corrupt unless it is exactly one UTF-8 JSON object; all its fields are then null. Keys match by
     case, and of a repeated key the last counts. A numeric field is null unless it holds a number of its type.
-    A string field gives any other JSON as compact text.
+    A string field gives any other JSON as compact text, with its numbers as they were sent.
 
     An ordinary message is parsed once. Only one that is nested or has a fault takes the strict, slower way.
     """
@@ -49,7 +49,7 @@ def decode_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame
             return f"_checked.{quoted(name)}"
         value = f"_parsed.{quoted(name)}"
         if data_type == "string":
-            value = json_text.with_bare_special_number(value, "_json")
+            value = json_text.with_numbers_as_sent(value, "_json", name)
         return f"IF(_checked IS NULL, NULL, {value}) AS {quoted(name)}"
 
     return (

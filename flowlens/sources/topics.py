@@ -4,12 +4,15 @@ Subscribers get the columns of ``schema.MESSAGE_TYPES`` from either kind. Publis
 ``value``.
 """
 
+from bisect import bisect
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.functions.sql import text
 from flowlens.schema import MESSAGE_TYPES, ddl
 from flowlens.sources.storage import Folder
 from flowlens.sources.tables import append_part, read_parts, spread, stream_parts
@@ -18,6 +21,10 @@ EARLIEST = "earliest"
 LATEST = "latest"
 STARTING_POINTS = (EARLIEST, LATEST)
 
+_NUMBERS = "_numbers"
+# Spark numbers the rows of a task below this.
+_OFFSETS_PER_DELIVERY = 2**33
+
 
 class Topic(Protocol):
     """What jobs need of a topic, wherever it is kept."""
@@ -31,29 +38,37 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic on a file system. A delivery appears all at once, and only once however often it is published."""
+    """A topic on a file system. A delivery appears all at once, and only once however often it is published.
+
+    Each delivery takes the next number, which leads its offsets, and each task that writes it is a partition.
+    """
 
     path: str
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: str = EARLIEST) -> DataFrame:
         _check_start(start)
-        Folder(spark, self.path).create()
-
-        def end_of_backlog() -> int | None:
-            return self.read(spark).selectExpr("unix_micros(max(appended_at))").first()[0] if start == LATEST else None
-
-        skipped_until = Folder(spark, checkpoint).remember("backlog-end.json", end_of_backlog)
+        folder = Folder(spark, self.path)
+        folder.create()
+        # The backlog is the deliveries that are complete by now, whatever their times and offsets.
+        backlog = Folder(spark, checkpoint).remember("backlog.json", folder.names if start == LATEST else list)
         messages = stream_parts(spark, self.path, ddl(MESSAGE_TYPES), self.files_per_batch)
-        if skipped_until is not None:
-            messages = messages.where(f"appended_at > timestamp_micros({skipped_until}L)")
+        if backlog:
+            depth = len(urlsplit(folder.uri()).path.rstrip("/").split("/"))
+            entry = f"get(split(parse_url(_metadata.file_path, 'PATH'), '/'), {depth})"
+            skipped = ", ".join(map(text, backlog))
+            messages = messages.where(f"url_decode(replace({entry}, '+', '%2B')) NOT IN ({skipped})")
         return spread(messages, self.read(spark))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
+        folder = Folder(messages.sparkSession, self.path)
+        if folder.exists(delivery):
+            return
+        first_offset = _take_number(folder, delivery) * _OFFSETS_PER_DELIVERY
         envelopes = messages.selectExpr(
             "message_id",
-            "0 AS partition_no",
-            "message_id AS offset_no",
+            "spark_partition_id() AS partition_no",
+            f"{first_offset}L + monotonically_increasing_id() % {_OFFSETS_PER_DELIVERY}L AS offset_no",
             "current_timestamp() AS sent_at",
             "current_timestamp() AS appended_at",
             "value",
@@ -116,17 +131,31 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:9092,host2:9092/name?option=value``, or at the address of any folder."""
+def open_topic(address: str, files_per_batch: int | None = None) -> Topic:
+    """The topic at ``kafka://host:9092,host2:9092/name?option=value``, or at the address of any folder.
+
+    Args:
+        files_per_batch: The size of a folder's batches. For Kafka put ``maxOffsetsPerTrigger`` in the address.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address, files_per_batch)
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"a Kafka address looks like kafka://host:9092/topic, not {address!r}")
     return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
+def _take_number(folder: Folder, delivery: str) -> int:
+    """Takes the first free number, by making a file of that name. Those in use have no gaps, so it can be bisected."""
+    folder.create(_NUMBERS)
+    while True:
+        number = bisect(range(2**30), False, key=lambda candidate: not folder.exists(f"{_NUMBERS}/{candidate}"))
+        with suppress(FileExistsError):
+            folder.write_json(f"{_NUMBERS}/{number}", delivery)
+            return number
+
+
 def _check_start(start: str) -> None:
     if start not in STARTING_POINTS:
         raise ValueError(f"start must be one of {STARTING_POINTS}, not {start!r}")

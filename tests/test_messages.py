@@ -20,6 +20,7 @@ VALUES = [
     *("6", "-0", "2.5", "6.0", "1e3", "2147483648", "-2147483648", "1" + "0" * 30, "true", "null", "[]", "[1, [2]]"),
     *("NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"', '"+INF"', '"+Infinity"', '"nan"'),
     *('"17"', '""', '" BENIGN"', '"}"', '"a\\"b\\\\"', '"é\\n\\u6e2c"', '", \\":"', '"INFILTRATION"'),
+    *("12345678.5", "0.0001", "3.141592653589793238462643", "[NaN, 1]", '{"a 1": [-1.50E+2, "2.50", -Infinity]}'),
     *('{"protocol": 99, "id": 5}', '{"x": {"value": "deep"}}'),
 ]
 BROKEN_VALUES = ["+INF", "-INF", "+Infinity", "01", "1.", "'x'", "nan", '"\t"', '"\\q"', "tru", "", "[1,]"]
@@ -41,9 +42,9 @@ def odd_messages(count=4000) -> list[bytes | None]:
     return made
 
 
-def members_of(value) -> dict | None:
+def members_of(value, **parsers) -> dict | None:
     try:
-        parsed = json.loads(value.decode())
+        parsed = json.loads(value.decode(), **parsers)
     except (AttributeError, ValueError):
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -77,7 +78,9 @@ def test_records_decode_as_a_strict_parser_reads_them(spark):
     expected = []
     for message_id, value in enumerate(values):
         number, text = ((members_of(value) or {}).get(key) for key in RECORD_FIELDS)
-        compact = json.dumps(text, separators=(",", ":"))
+        as_sent = dict.fromkeys(("parse_int", "parse_float", "parse_constant"), "<{}>".format)
+        marked = json.dumps((members_of(value, **as_sent) or {}).get("value"), separators=(",", ":"))
+        compact = marked.replace('"<', "").replace('>"', "")
         expected.append(
             {
                 "message_id": message_id,
@@ -128,7 +131,7 @@ def test_a_folder_topic_takes_each_delivery_once(spark, tmp_path):
     topic, batch = FolderTopic(str(tmp_path)), messages_table(spark, ["{}", "{}"])
     for delivery in ("first", "first", "second"):
         topic.publish(batch, delivery)
-    assert topic.read(spark).count() == 4
+    assert topic.read(spark).count() == topic.read(spark).select("partition_no", "offset_no").distinct().count() == 4
 
 
 def test_topic_addresses():

@@ -4,50 +4,75 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowlens.operators.applications import guess_unknown_applications, recognise_payloads
+from flowlens.operators import applications
+from flowlens.operators.application_rules import ApplicationRules
 from flowlens.operators.flows import FlowMeter
 from flowlens.operators.messages import encode_messages
 from flowlens.operators.packets import read_headers, with_address_text
-from flowlens.operators.sessions import FlowLimits
+from flowlens.operators.server_names import with_server_names
+from flowlens.operators.sessions import FlowLimits, first_per_flow
+from flowlens.operators.side_tables import SideTable
 from flowlens.schema import FEATURES, PACKET_TYPES
 from flowlens.sources.captures import split_frames
 from flowlens.sources.csv_files import read_export, write_csv
 from flowlens.sources.tables import materialize
 from flowlens.sources.topics import Topic
 
-# Enough for a file of 2 GB in which every record is empty.
-_FRAME_NUMBER_BITS = 27
-
 
 def capture_packets(captures: DataFrame) -> DataFrame:
-    """A batch or stream of captures as one table of packets, in which flows run on from file to file.
+    """A batch of captures as one table of packets, in which flows run on from file to file.
 
-    A packet counts as received when it was captured, but never in the future: one wrong clock would make all other
-    packets late. Its id is a hash of its file followed by its frame number.
+    A packet counts as received when it was captured, but no later than its file's median time and never in the
+    future: one wrong clock would make other packets late. Its id is a hash of its file plus its frame number.
     """
-    packets = with_address_text(recognise_payloads(read_headers(split_frames(captures))))
-    return packets.selectExpr(
-        "*",
-        f"shiftleft(xxhash64(capture_id), {_FRAME_NUMBER_BITS}) | frame_no AS packet_id",
-        "least(timestamp_millis(ts_ms), current_timestamp()) AS received_at",
-    ).selectExpr(*PACKET_TYPES)
+    packets = materialize(applications.recognise_payloads(read_headers(split_frames(captures))), "packets")
+    medians = packets.groupBy("capture_id").agg(F.expr("percentile_approx(ts_ms, 0.5, 100) AS median_ms"))
+    return (
+        with_address_text(SideTable.store(medians, "capture-times").attach_to(packets, ["capture_id"]))
+        .selectExpr(
+            "*",
+            "shiftright(xxhash64(capture_id), 1) + frame_no AS packet_id",
+            "least(timestamp_millis(least(ts_ms, median_ms)), current_timestamp()) AS received_at",
+        )
+        .selectExpr(*PACKET_TYPES)
+    )
 
 
 def capture_flows(
-    captures: DataFrame, limits: FlowLimits = FlowLimits(), statistics: bool = True, application: bool = False
+    captures: DataFrame,
+    limits: FlowLimits = FlowLimits(),
+    statistics: bool = True,
+    application: bool = False,
+    rules: ApplicationRules | None = None,
 ) -> DataFrame:
     """The flows of each capture file on its own, known by ``capture_id`` and ``first_frame_no``.
 
-    With ``application`` they also have ``application_name`` and ``application_is_guessed``.
+    With ``application`` they also have ``application_name`` and ``application_is_guessed``, by the given ``rules``
+    or else by the built-in ones.
     """
+    naming = rules or applications
     packets = read_headers(split_frames(captures)).withColumnRenamed("frame_no", "packet_id")
-    packets = recognise_payloads(packets) if application else packets.drop("payload")
+    packets = naming.recognise_payloads(packets) if application else packets.drop("payload")
     # Building flows reads the packets twice, and their headers are a small part of the captures.
     packets = materialize(packets, "packets")
     flows = FlowMeter(limits, statistics, application, within=("capture_id",)).flows(packets)
     flows = with_address_text(flows).withColumnRenamed("flow_id", "first_frame_no")
-    return guess_unknown_applications(flows) if application else flows
+    return naming.guess_unknown_applications(flows) if application else flows
+
+
+def capture_server_names(captures: DataFrame, limits: FlowLimits = FlowLimits()) -> DataFrame:
+    """For each flow of ``capture_flows``: the first server name that it asks for, how, and its first user agent."""
+    packets = with_server_names(read_headers(split_frames(captures))).withColumnRenamed("frame_no", "packet_id")
+    firsts = first_per_flow(materialize(packets, "packets"), ["server", "user_agent"], limits, within=["capture_id"])
+    return firsts.selectExpr(
+        "capture_id",
+        "flow_id AS first_frame_no",
+        "server.name AS requested_server_name",
+        "server.source AS name_source",
+        "user_agent",
+    )
 
 
 def export_csv(rows: DataFrame, path: str, header: bool = True) -> DataFrame:

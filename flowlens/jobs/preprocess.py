@@ -14,6 +14,8 @@ from flowlens.operators.columns import select_strict
 from flowlens.operators.profiling import missing_by_column, value_counts
 from flowlens.operators.quantiles import box_stats
 from flowlens.schema import APPLICATION, FEATURES, MODEL_COLUMNS, VOLUME_FEATURES
+from flowlens.sources.reports import write_reports
+from flowlens.sources.tables import materialize
 
 # The slots of a flow's vector: the application's number, then the features.
 VECTOR_COLUMNS = (index_column(APPLICATION), *FEATURES)
@@ -51,6 +53,11 @@ class Preprocessing:
 
     flows: DataFrame
 
+    @classmethod
+    def of_capture_export(cls, exported: DataFrame) -> "Preprocessing":
+        """For flows of captures as read from CSV. They are parsed once, and their two-part key is their ``flow_id``."""
+        return cls(materialize(exported.selectExpr("struct(capture_id, first_frame_no) AS flow_id", "*"), "flows"))
+
     @cached_property
     def kept(self) -> DataFrame:
         """The flows with an application and finite features. A single infinity would void every deviation."""
@@ -95,3 +102,7 @@ class Preprocessing:
             "Flows kept": self.kept.selectExpr("count(*) AS kept_rows"),
             "Flows per application": value_counts(self.kept, APPLICATION).orderBy(F.desc("flow_count")),
         }
+
+    def write_reports(self, path: str) -> None:
+        """Stores all of the ``reports`` under a path."""
+        write_reports(self.reports(), path)

@@ -111,7 +111,11 @@ def guess_unknown_applications(flows: DataFrame) -> DataFrame:
     services = ", ".join(f"'{protocol}/{port}', {text(name)}" for (protocol, port), name in SERVICE_PORTS.items())
     protocols = ", ".join(f"{number}, {text(name)}" for number, name in PORTLESS_PROTOCOLS.items())
     by_port = [f"try_element_at(map({services}), protocol || '/' || {port})" for port in ("dst_port", "src_port")]
-    guess = f"coalesce({', '.join(by_port)}, try_element_at(map({protocols}), protocol))"
+    return with_guesses(flows, f"coalesce({', '.join(by_port)}, try_element_at(map({protocols}), protocol))")
+
+
+def with_guesses(flows: DataFrame, guess: str) -> DataFrame:
+    """Names the flows of unknown application by an SQL expression, and adds ``application_is_guessed``."""
     return (
         flows.selectExpr("*", f"IF({APPLICATION} = {text(UNKNOWN_APPLICATION)}, {guess}, NULL) AS guess")
         .withColumns(

@@ -1,9 +1,11 @@
-"""Queries on the raw files of the ``capture_files`` table."""
+"""Queries on the raw files of the tables ``capture_files`` and ``payload_captures``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.jobs.collect import capture_flows, export_csv
+from flowlens.jobs.collect import capture_flows, capture_server_names, export_csv
+from flowlens.jobs.preprocess import Preprocessing
 from flowlens.jobs.score import screen_captures
+from flowlens.operators.application_rules import ApplicationRules
 from flowlens.operators.packets import PACKET_COLUMNS, decode_frames
 from flowlens.plans.inputs import read_table, saved_detectors
 from flowlens.schema import APPLICATION, ORIGIN_COLUMNS
@@ -32,3 +34,29 @@ def detect_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest detector finds in each capture."""
     return screen_captures(read_table(spark, data_dir, "capture_files"), saved_detectors(spark, data_dir).newest())
+
+
+def extract_server_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server that each captured flow asks for, by TLS, HTTP or DNS, and its user agent."""
+    return capture_server_names(read_table(spark, data_dir, "payload_captures"))
+
+
+def detect_applications_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application of each flow with payloads by the sensor's own rules, and whether it is only a guess."""
+    return _named_flows(spark, data_dir, statistics=False).selectExpr(
+        "capture_id", "first_frame_no", *ORIGIN_COLUMNS, "protocol", APPLICATION, "application_is_guessed"
+    )
+
+
+def preprocess_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures end to end: flows named by the sensor's rules, a CSV export, and from that three components."""
+    exported = export_csv(_named_flows(spark, data_dir, statistics=True), scratch_folder(spark, "flows"))
+    preprocessing = Preprocessing.of_capture_export(exported)
+    preprocessing.write_reports(scratch_folder(spark, "reports"))
+    return preprocessing.reduced().selectExpr("flow_id.*", "* EXCEPT (flow_id)")
+
+
+def _named_flows(spark: SparkSession, data_dir: str, statistics: bool) -> DataFrame:
+    rules = ApplicationRules.of(read_table(spark, data_dir, "application_rules"))
+    captures = read_table(spark, data_dir, "payload_captures")
+    return capture_flows(captures, statistics=statistics, application=True, rules=rules)

@@ -28,6 +28,15 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = Path(os.environ["TEST_DATA_DIR"]) / "odd"
+    if not path.is_dir():
+        pytest.skip(f"there is no {path}")
+    return str(path)
+
+
 @pytest.fixture(params=["small side tables", "large side tables"])
 def either_join(request, spark):
     """Runs a test once with side tables broadcast, and once as if they were too large for that."""

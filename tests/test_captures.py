@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens.jobs.collect import capture_flows
 from flowlens.operators.applications import SIGNATURES, recognise_payloads
 from flowlens.operators.packets import decode_frames
 from flowlens.plans import captures
 from flowlens.plans.inputs import read_table, saved_detectors
-from flowlens.sources.captures import split_frames
+from flowlens.sources.captures import read_capture_files, split_frames
 from flowlens.sources.tables import literal_table
 from tests.support import assert_same_rows, keyed, records_of
 from tests.traffic import ethernet, expected_flows, gtp, ipv4, ipv6, pcap, tcp, udp
@@ -42,6 +43,33 @@ def test_files_are_read_in_any_byte_order_and_up_to_the_damage(spark):
     assert found == [*whole, (4, 1, 1001, 1001), (5, 1, 1001, 1001)]
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_dominant_capture_is_decoded_in_blocks_by_several_tasks(spark, tmp_path, from_files):
+    frames = [ethernet(WEB) + bytes(5000 if n == 70 else n % 40) for n in range(400)]
+    contents = [pcap(frames, ">"), pcap(frames)[:-3], pcap(frames[:2]), bytes(3000)]
+    captures = captures_table(spark, contents)
+    expected = sorted(split_frames(captures).collect())
+    if from_files:
+        (tmp_path / "a sensor").mkdir()
+        for number, content in enumerate(contents):
+            (tmp_path / "a sensor" / f"{number}.pcap").write_bytes(content)
+        captures = read_capture_files(spark, str(tmp_path), numbered=True, block_bytes=1000)
+    found = split_frames(captures, block_bytes=1000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in found) == expected and len(expected) == 400 + 399 + 2
+    assert len({row.task for row in found if row.capture_id == 0}) > 4
+
+
+def test_a_capture_of_over_two_gigabytes_is_read(spark, tmp_path):
+    with (tmp_path / "large.pcap").open("wb") as sparse:
+        sparse.write(pcap([]))
+        for second in range(260):
+            sparse.write(struct.pack("<4I", second, 0, 2**23, 2**23))
+            sparse.seek(2**23, 1)
+        sparse.write(pcap([ethernet(WEB)])[24:])
+    frames = split_frames(read_capture_files(spark, str(tmp_path)))
+    assert frames.where("length(frame) < 100").select("frame_no", "frame").collect() == [(261, ethernet(WEB))]
+
+
 def test_headers_are_decoded_through_tags_options_fragments_and_tunnels(spark):
     web = ("10.0.0.9", 6, 50000, 443, 0xC2, False)
     inner_web = (*web[:-1], True)

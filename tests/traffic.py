@@ -134,9 +134,12 @@ def ethernet(ip, tags=0, ether_type=None) -> bytes:
     return bytes(12) + b"\x81\x00\x00\x05" * tags + ether_type + ip
 
 
-def pcap(frames, order="<", nanoseconds=False, link_type=1) -> bytes:
-    """A capture whose frame n, counted from 1, is seen at n seconds and 1.999 ms and was 1000 + n bytes long."""
+def pcap(frames, order="<", nanoseconds=False, link_type=1, seconds=None) -> bytes:
+    """A capture whose frame n, from 1, was 1000 + n bytes long and is seen 1.999 ms after its second, by default n."""
     magic, fraction = (0xA1B23C4D, 1_999_000) if nanoseconds else (0xA1B2C3D4, 1_999)
     header = struct.Struct(f"{order}4I")
-    records = (header.pack(n, fraction, len(frame), 1000 + n) + frame for n, frame in enumerate(frames, 1))
+    records = (
+        header.pack(seconds[n - 1] if seconds else n, fraction, len(frame), 1000 + n) + frame
+        for n, frame in enumerate(frames, 1)
+    )
     return struct.pack(f"{order}IHHiIII", magic, 2, 4, 0, 0, 65535, link_type) + b"".join(records)

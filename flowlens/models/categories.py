@@ -4,17 +4,18 @@ MLlib's ``StringIndexer`` keeps all values in one process, which server names an
 is a table: it is ranked by Spark and applied with a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted, text
 from flowlens.operators.columns import roles_of
 from flowlens.operators.side_tables import SideTable
 from flowlens.schema import LABEL
+from flowlens.sources.tables import literal_table, materialize
 
 
 def index_column(column: str) -> str:
@@ -41,7 +42,19 @@ class CategoryIndex:
         )
         ranked = counts.with_running_total("column_name", [F.desc("flow_count"), F.asc("category")], F.lit(1))
         numbered = ranked.selectExpr("column_name", "category", "flow_count", "int(weight_before) AS idx")
-        return cls(tuple(columns), replace(counts, rows=numbered))
+        return cls(tuple(columns), replace(counts, rows=materialize(numbered, "category-index")))
+
+    @classmethod
+    def from_lists(cls, spark: SparkSession, values: Mapping[str, Sequence[str]]) -> "CategoryIndex":
+        """An index that was learnt elsewhere, from each column's values in order. Their counts are unknown."""
+        rows = ((column, value, None, idx) for column in values for idx, value in enumerate(values[column]))
+        table = literal_table(spark, rows, "column_name string, category string, flow_count bigint, idx int")
+        return cls(tuple(values), SideTable.store(table, "category-index"))
+
+    def values(self, column: str) -> list[str]:
+        """A column's values in order, for formats that hold them in one list."""
+        own = self.table.rows.where(f"column_name = {text(column)}")
+        return [row.category for row in own.orderBy("idx").toLocalIterator()]
 
     @cached_property
     def sizes(self) -> dict[str, int]:

@@ -1,32 +1,70 @@
 """Taking over a detector that was trained and saved as an MLlib ``PipelineModel``."""
 
+from collections import defaultdict
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.feature import StandardScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.sql import SparkSession
 
+from flowlens.models.categories import CategoryIndex, index_column
 from flowlens.models.detector import Detector
 from flowlens.models.scaler import Scaler
 from flowlens.models.tree import Tree
 from flowlens.schema import BENIGN
 
-_STAGES = (StringIndexerModel, VectorAssembler, StandardScalerModel, DecisionTreeClassificationModel)
+_SUPPORTED = (StringIndexerModel, VectorAssembler, StandardScalerModel, DecisionTreeClassificationModel, IndexToString)
 
 
-def detector_from_pipeline(path: str) -> Detector:
-    """Loads a model of a label indexer, an assembler, a scaler without centring and a tree, in that order.
+def detector_from_pipeline(spark: SparkSession, path: str) -> Detector:
+    """Loads a model of string indexers, an assembler, an optional standard scaler and a decision tree.
 
-    Every class but BENIGN becomes ANOMALY, whichever numbers the indexer gave them.
+    Every class but BENIGN becomes ANOMALY, whichever numbers the label's indexer gave them. MLlib scales by
+    multiplying and a detector by dividing, which can differ in the last bit and send a flow on a threshold the other
+    way. The scaling is therefore worked into the thresholds, exactly.
     """
-    stages = PipelineModel.load(path).stages
-    if tuple(map(type, stages)) != _STAGES or stages[2].getWithMean():
-        found = ", ".join(type(stage).__name__ for stage in stages)
-        raise ValueError(f"expected a label indexer, an assembler, an uncentred scaler and a tree, not {found}")
-    labels, assembler, scaler, classifier = stages
-    benign = list(labels.labelsArray[0]).index(BENIGN)
-    nodes = tuple(
-        replace(node, class_rows=(node.class_rows[benign], sum(node.class_rows) - node.class_rows[benign]))
-        for node in Tree.from_mllib(classifier).nodes
-    )
-    return Detector(Scaler(tuple(assembler.getInputCols()), tuple(scaler.std.toArray().tolist())), Tree(nodes))
+    stages = defaultdict(list)
+    for stage in PipelineModel.load(path).stages:
+        stages[type(stage)].append(stage)
+    indexers, assemblers, scalers, classifiers, namers = (stages.pop(kind, []) for kind in _SUPPORTED)
+    if stages or len(assemblers) != 1 or len(scalers) > 1 or len(classifiers) != 1:
+        raise ValueError(f"{path} is not a pipeline of string indexers, an assembler, a scaler and a decision tree")
+
+    indexes = {output: index for indexer in indexers for output, index in _indexes_of(indexer).items()}
+    _, classes = indexes.get(classifiers[0].getLabelCol(), (None, namers and namers[0].getLabels()))
+    if not classes:
+        raise ValueError(f"{path} does not name its classes")
+    assembled = assemblers[0].getInputCols()
+    categories = dict(indexes[column] for column in assembled if column in indexes)
+    inputs = tuple(index_column(indexes[column][0]) if column in indexes else column for column in assembled)
+
+    tree = _with_two_classes(Tree.from_mllib(classifiers[0]), classes)
+    if scalers and scalers[0].getOutputCol() == classifiers[0].getFeaturesCol():
+        tree = _before_scaling(tree, scalers[0])
+    index = CategoryIndex.from_lists(spark, categories) if categories else None
+    return Detector(Scaler(inputs, (1.0,) * len(inputs)), tree, index)
+
+
+def _indexes_of(indexer: StringIndexerModel) -> dict[str, tuple[str, list[str]]]:
+    """For each output column, the column that it numbers and the values in order."""
+    if indexer.isSet("inputCols"):
+        columns, outputs = indexer.getInputCols(), indexer.getOutputCols()
+    else:
+        columns, outputs = [indexer.getInputCol()], [indexer.getOutputCol()]
+    return dict(zip(outputs, zip(columns, map(list, indexer.labelsArray), strict=True), strict=True))
+
+
+def _with_two_classes(tree: Tree, classes: list[str]) -> Tree:
+    def merged(class_rows: tuple[int, ...]) -> tuple[int, int]:
+        benign = class_rows[classes.index(BENIGN)] if BENIGN in classes else 0
+        return benign, sum(class_rows) - benign
+
+    return Tree(tuple(replace(node, class_rows=merged(node.class_rows)) for node in tree.nodes))
+
+
+def _before_scaling(tree: Tree, scaler: StandardScalerModel) -> Tree:
+    means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
+    shifts = means if scaler.getWithMean() else [0.0] * len(means)
+    factors = [unit and 1 / unit for unit in deviations] if scaler.getWithStd() else [1.0] * len(means)
+    return tree.unscaled(lambda slot, value: factors[slot] and (value - shifts[slot]) * factors[slot])

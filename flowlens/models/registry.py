@@ -19,7 +19,7 @@ from flowlens.operators.side_tables import SideTable
 from flowlens.schema import FEATURES, ddl
 from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.storage import Folder
-from flowlens.sources.tables import literal_table
+from flowlens.sources.tables import arrow_table, parquet_bytes
 
 # The last three columns may be absent or null. The inputs are then the 42 features.
 _COLUMNS = {
@@ -34,8 +34,8 @@ _COLUMNS = {
 }
 _DEFINITIONS = "_definitions"
 _CATEGORIES = "_categories"
-# A detector takes a few kilobytes, and there is one per training run, however large the data is.
-_LONGEST_HISTORY = 10_000
+# How long after it is saved a detector comes into force. It also covers small differences between clocks.
+DEFAULT_NOTICE_SECONDS = 5.0
 
 
 class DetectorRegistry:
@@ -45,28 +45,30 @@ class DetectorRegistry:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def save(self, detector: Detector) -> Detector:
-        """Makes the detector the newest, and returns it with its id and time."""
+    def save(self, detector: Detector, notice_seconds: float = DEFAULT_NOTICE_SECONDS) -> Detector:
+        """Makes the detector the newest, and returns it with its id and the time from which it is in force.
+
+        That time lies ahead of the moment at which the detector becomes visible. A scorer thus knows every detector
+        that a message can call for, and picks the same one live as on a replay.
+        """
         last_id, last_us = None, None
         if self._folder.exists():
             last_id, last_us = self._table().selectExpr("max(detector_id)", "max(saved_at)").first()
-        saved = replace(
-            detector, detector_id=(last_id or 0) + 1, saved_at_us=max(time.time_ns() // 1_000, last_us or 0)
-        )
+        detector_id = (last_id or 0) + 1
         nodes = [
-            (node.slot, node.threshold, node.left_pos, node.right_pos, *node.class_rows) for node in saved.tree.nodes
+            (node.slot, node.threshold, node.left_pos, node.right_pos, *node.class_rows) for node in detector.tree.nodes
         ]
-        row = (
-            saved.detector_id,
-            saved.saved_at_us,
-            saved.scaler.deviations,
-            nodes,
-            saved.scaler.columns,
-            CLASS_NAMES,
-            saved.categories and self._save_categories(saved.categories),
-        )
-        literal_table(self._spark, [row], ddl(_COLUMNS)).write.mode("append").parquet(self._folder.path)
-        return saved
+        categories = detector.categories and self._save_categories(detector.categories)
+        model = (detector.scaler.deviations, nodes, detector.scaler.columns, CLASS_NAMES, categories)
+        staged, notice_us = self._folder.new_name("_staged"), max(round(notice_seconds * 1e6), 1)
+        while True:
+            saved_at_us = max(_now_us() + notice_us, last_us or 0)
+            row = arrow_table([(detector_id, saved_at_us, *model)], ddl(_COLUMNS))
+            self._folder.overwrite(staged, parquet_bytes(row))
+            if _now_us() <= saved_at_us - notice_us // 2:
+                self._folder.reveal(staged, f"detector-{detector_id}.parquet")
+                return replace(detector, detector_id=detector_id, saved_at_us=saved_at_us)
+            notice_us *= 2
 
     def newest(self) -> Detector:
         """The detector with the greatest ``saved_at``, then id. It is an error if there is none."""
@@ -84,10 +86,9 @@ class DetectorRegistry:
         if since_us is not None:
             in_force = table.where(f"saved_at <= {since_us}L").selectExpr("max(saved_at)").scalar()
             table = table.where(F.col("saved_at") >= F.coalesce(in_force, F.lit(since_us)))
-        rows = table.orderBy("saved_at", "detector_id").take(_LONGEST_HISTORY + 1)
-        if len(rows) > _LONGEST_HISTORY:
-            raise ValueError(f"over {_LONGEST_HISTORY} detectors are saved at {self._folder.path}; ask for fewer")
-        return [self._detector(row) for row in rows]
+        # A detector takes a few kilobytes, and there is one per training run, however large the data is.
+        detectors = map(self._detector, table.toLocalIterator())
+        return sorted(detectors, key=lambda detector: (detector.saved_at_us, detector.detector_id))
 
     def save_definition(self, definition: DetectorDefinition) -> None:
         Snapshots(self._spark, self._folder.child(_DEFINITIONS)).commit(asdict(definition))
@@ -122,3 +123,7 @@ class DetectorRegistry:
             categories = CategoryIndex(tuple(row.categories.columns), SideTable(index, row.categories.is_small))
         scaler = Scaler(tuple(row.inputs or FEATURES), tuple(row.deviations))
         return Detector(scaler, Tree(nodes), categories, row.detector_id, row.saved_at)
+
+
+def _now_us() -> int:
+    return time.time_ns() // 1_000

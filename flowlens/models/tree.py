@@ -3,8 +3,11 @@
 As an expression a tree runs in generated code, reads only the columns that it tests, and needs no vector per row.
 """
 
+import math
+import struct
+import sys
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
@@ -82,6 +85,14 @@ class Tree:
             waiting += [node.leftChild(), node.rightChild()]
         return cls(tuple(nodes))
 
+    def unscaled(self, scale: Callable[[int, float], float]) -> "Tree":
+        """The tree that sends every finite value where this one sends ``scale(slot, value)``, which must not fall."""
+
+        def threshold(node: Node) -> float:
+            return _greatest_double(lambda value: scale(node.slot, value) <= node.threshold)
+
+        return Tree(tuple(node if node.is_leaf else replace(node, threshold=threshold(node)) for node in self.nodes))
+
     def leaf_value(self, inputs: Sequence[str], value: Callable[[Node], str], position: int = 0) -> str:
         """SQL that leads a row to its leaf and gives ``value(leaf)``."""
         node = self.nodes[position]
@@ -97,3 +108,18 @@ class Tree:
         if not node.is_leaf:
             yield from self.paths(node.left_pos, path + "L")
             yield from self.paths(node.right_pos, path + "R")
+
+
+def _greatest_double(passes: Callable[[float], bool]) -> float:
+    """The greatest finite double that passes a test which holds up to some point; minus infinity if none does."""
+
+    def value_at(rank: int) -> float:
+        """Positive doubles are in the order of their bits."""
+        return math.copysign(struct.unpack("<d", struct.pack("<q", abs(rank)))[0], rank)
+
+    (high,) = struct.unpack("<q", struct.pack("<d", sys.float_info.max))
+    low = -high - 1
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if passes(value_at(middle)) else (low, middle - 1)
+    return value_at(low)

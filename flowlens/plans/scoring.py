@@ -1,13 +1,17 @@
 """Queries that apply and evaluate the saved models of the ``detectors`` table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.jobs import score
+from flowlens.jobs import exchange, score
 from flowlens.jobs.train import training_rows
 from flowlens.models import evaluation
+from flowlens.operators.cleaning import finite_rows
 from flowlens.plans.inputs import read_table, saved_detectors, stored_messages
+from flowlens.schema import FEATURES
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import write_table
+from flowlens.sources.tables import literal_table, write_table
 from flowlens.streaming.scoring import model_input
 
 
@@ -17,6 +21,18 @@ def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_scored(spark, data_dir).select(columns), f"{scratch_folder(spark, 'scoring')}/verdicts")
 
 
+def export_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports every detector as an MLlib pipeline, and scores the flows with finite features by each export."""
+    flows = finite_rows(read_table(spark, data_dir, "flows"), FEATURES)
+    exports = exchange.export_all(spark, saved_detectors(spark, data_dir), scratch_folder(spark, "exports"))
+    verdicts = (
+        exchange.score_with_export(flows, path).selectExpr(f"{number}L", "flow_id", "anomaly_probability", "prediction")
+        for number, path in exports.items()
+    )
+    schema = "detector_id bigint, flow_id bigint, anomaly_probability double, prediction string"
+    return reduce(DataFrame.union, verdicts, literal_table(spark, [], schema))
+
+
 def anomalies_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications in which the newest detector finds anomalies, and from how many sources."""
     return evaluation.anomalies_by_application(_scored(spark, data_dir))

@@ -1,6 +1,6 @@
 """The scoring queries in DuckDB SQL, which walks each detector's stored nodes level by level."""
 
-from flowlens.plans.cleaning_sql import FEATURE_NAMES, FEATURE_VALUES, TRAINING_FLOWS, TWO_CLASS_LABEL
+from flowlens.plans.cleaning_sql import ALL_FINITE, FEATURE_NAMES, FEATURE_VALUES, TRAINING_FLOWS, TWO_CLASS_LABEL
 from flowlens.plans.messages_sql import FILLED_MESSAGES, filled
 from flowlens.schema import STATISTIC_FEATURES
 
@@ -50,6 +50,9 @@ _ANOMALIES = """count(*) AS flow_count, count(*) FILTER (WHERE prediction = 'ANO
 
 SCORE_FLOWS_SQL = f"""
     SELECT flow_id, detector_id, n_filled, anomaly_probability, prediction FROM {scored(filled("flows"))}"""
+EXPORT_DETECTORS_SQL = f"""
+    SELECT detector_id, flow_id, anomaly_probability, prediction
+    FROM {scored(f"(FROM flows WHERE {ALL_FINITE})", _EVERY_DETECTOR)}"""
 ANOMALIES_BY_APPLICATION_SQL = f"""
     SELECT application_name, {_ANOMALIES},
         count(DISTINCT src_ip) FILTER (WHERE prediction = 'ANOMALY') AS anomaly_sources

@@ -68,7 +68,7 @@ class Comparison:
     def mixture(self) -> Mixture:
         # Constant features tell the components nothing and would make their covariances singular.
         inputs = self._moments.scaler.varying.scaled() or ["0D"]
-        return Mixture.fit(self._part(TRAIN), inputs, MixtureSettings(seed=self.seed))
+        return Mixture.fit(self._part(TRAIN), inputs, MixtureSettings(seed=self.seed, per_point=True))
 
     def clusters(self) -> DataFrame:
         """The test flows, each with its ``component``, that component's ``probability`` and its ``log_likelihood``."""
@@ -78,7 +78,8 @@ class Comparison:
         """Confusion counts, accuracy and weighted F1 of both models on the test flows.
 
         A mixture's components have no names. They are called BENIGN and ANOMALY whichever way suits the training
-        labels better.
+        labels better; ``unnamed_accuracy`` is the mixture's if its heavier component is simply taken for BENIGN.
+        Without test flows the counts are 0 and the scores null.
         """
         outcome = ["split", LABEL, "prediction", "component"]
         # Four two-valued columns make at most sixteen rows.
@@ -89,7 +90,7 @@ class Comparison:
         benign_component = 0 if 2 * agreeing >= train_rows else 1
         schema = "split string, label string, tree string, component int, n bigint"
         predictions = (
-            literal_table(self.flows.sparkSession, counts, schema)
+            literal_table(self.flows.sparkSession, [*counts, (TEST, BENIGN, BENIGN, 0, 0)], schema)
             .where(f"split = '{TEST}'")
             .selectExpr("*", f"IF(component = {benign_component}, '{BENIGN}', '{ANOMALY}') AS gmm")
             .unpivot([LABEL, "n"], ["gmm", "tree"], "model", "prediction")
@@ -102,18 +103,22 @@ class Comparison:
             *CONFUSION_CELLS,
             "accuracy",
             "weighted_f1",
+            f"IF(model = 'gmm', {'1 - accuracy' if benign_component else 'accuracy'}, NULL) AS unnamed_accuracy",
         )
 
-    def reports(self) -> dict[str, DataFrame]:
-        """The findings by title: class counts and scores, or without a label only the sizes of the clusters."""
-        if not self.has_label:
-            return {"Test flows per cluster": value_counts(self.clusters(), "component")}
+    def class_counts(self) -> dict[str, DataFrame]:
+        """Reports on all flows, before any cleaning, by title."""
         return {
             "Flows per class": value_counts(self._selected, LABEL).orderBy(F.desc("flow_count")),
             "Flows per class after relabelling": value_counts(binarize_label(self._selected), LABEL),
-            "Scores on the test flows": self.scores(),
         }
 
+    def reports(self) -> dict[str, DataFrame]:
+        """The findings by title: class counts and scores, or without a label only the sizes of the clusters."""
+        if not self.has_label:
+            return {"Test flows per cluster": value_counts(self.clusters(), "component")}
+        return {**self.class_counts(), "Scores on the test flows": self.scores()}
+
     def _part(self, split: str) -> DataFrame:
         return self.rows.where(f"split = '{split}'")
 

@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.functions.sql import double, quoted, sum_of
-from flowlens.models.scaler import Moments, Scaler
-from flowlens.operators.vectors import to_vector
+from flowlens.models.covariance import sample_covariance
+from flowlens.models.scaler import Scaler
 from flowlens.sources.snapshots import Snapshots
-from flowlens.sources.tables import cached, literal_table
+from flowlens.sources.tables import literal_table
 
 # Loadings that differ by less than this are tied; only rounding tells them apart.
 _TIE = 1e-10
@@ -27,20 +26,20 @@ class Projection:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], components: int = 3) -> "Projection":
-        """Fits rows without missing or infinite values.
+        """Fits rows without missing or infinite values. One covariance matrix gives deviations and components.
 
         Constant columns stay out of the fit and get the loading 0. Each component's largest loading is made
         positive, so that every run gives the same signs. Components beyond the number of varying columns are 0.
         """
-        scaler = Moments.of(rows, columns).scaler
+        covariance = sample_covariance(rows, columns)
+        deviations = np.sqrt(np.maximum(np.diagonal(covariance), 0))
+        varies = deviations > 0
+        variances, axes = np.linalg.eigh(covariance[varies][:, varies] / np.outer(*[deviations[varies]] * 2))
         loadings, explained = np.zeros((components, len(columns))), np.zeros(components)
-        found = min(components, len(scaler.varying.columns))
-        if found:
-            with cached(rows.select(to_vector(scaler.varying.scaled()).alias("scaled"))) as vectors:
-                model = PCA(k=found, inputCol="scaled", outputCol="projected").fit(vectors)
-            varies = np.array(scaler.deviations) > 0
-            loadings[:found, varies] = [_with_positive_peak(axis) for axis in model.pc.toArray().T]
-            explained[:found] = model.explainedVariance.toArray()
+        for number, place in enumerate(np.argsort(-variances)[:components]):
+            loadings[number, varies] = _with_positive_peak(axes[:, place])
+            explained[number] = max(variances[place], 0) / variances.sum()
+        scaler = Scaler(tuple(columns), tuple(deviations.tolist()))
         return cls(scaler, tuple(map(tuple, loadings.tolist())), tuple(explained.tolist()))
 
     @property

@@ -37,12 +37,16 @@ _DIRECT_MERGES = 256
 
 @dataclass(frozen=True)
 class MixtureSettings:
-    """Fitting stops when the total log-likelihood changes by less than ``tolerance``."""
+    """Fitting stops when the log-likelihood changes by less than ``tolerance``.
+
+    That is the total over all points, or with ``per_point`` their mean, which takes as many passes at any size.
+    """
 
     components: int = 2
     max_iterations: int = 100
     tolerance: float = 0.01
     seed: int = DEFAULT_SEED
+    per_point: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,8 +65,8 @@ class Mixture:
         try:
             mixture, previous = cls._starting_point(blocks, tuple(inputs), settings), -math.inf
             for _ in range(settings.max_iterations):
-                mixture, log_likelihood = mixture._improved(blocks)
-                if abs(log_likelihood - previous) < settings.tolerance:
+                mixture, log_likelihood, points = mixture._improved(blocks)
+                if abs(log_likelihood - previous) < settings.tolerance * (points if settings.per_point else 1):
                     break
                 previous = log_likelihood
             else:
@@ -114,13 +118,13 @@ class Mixture:
     def _starting_point(cls, blocks: RDD, inputs: tuple[str, ...], settings: MixtureSettings) -> "Mixture":
         """Copies of the best single Gaussian, moved apart in random directions."""
         width, count = len(inputs), settings.components
-        single, _ = cls(inputs, np.ones(1), np.zeros((1, width)), np.eye(width)[None])._improved(blocks)
+        single, *_ = cls(inputs, np.ones(1), np.zeros((1, width)), np.eye(width)[None])._improved(blocks)
         steps = np.random.default_rng(settings.seed).normal(scale=_START_SPREAD, size=(count, width))
         means = single.means + (steps - steps.mean(axis=0)) @ np.linalg.cholesky(single.covariances[0]).T
         return cls(inputs, np.full(count, 1 / count), means, single.covariances.repeat(count, axis=0))
 
-    def _improved(self, blocks: RDD) -> tuple["Mixture", float]:
-        """The mixture after one pass over the points, and their total log-likelihood before it."""
+    def _improved(self, blocks: RDD) -> tuple["Mixture", float, float]:
+        """The mixture after one pass over the points, their total log-likelihood before it, and their number."""
         log_densities, means = self._log_densities(), self.means
 
         # With a 1 in front of each point, one product gives a component's mass, first and second moments.
@@ -140,7 +144,7 @@ class Mixture:
         shifts = moments[:, 0, 1:] / masses[:, None]
         covariances = moments[:, 1:, 1:] / masses[:, None, None] - shifts[:, :, None] * shifts[:, None, :]
         covariances += _RIDGE * np.eye(len(self.inputs))
-        return Mixture(self.inputs, masses / masses.sum(), means + shifts, covariances), sums[-1]
+        return Mixture(self.inputs, masses / masses.sum(), means + shifts, covariances), sums[-1], masses.sum()
 
     def _log_densities(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from points to their weighted log density under each component. It travels by value."""

@@ -11,6 +11,7 @@ from flowlens.operators.sampling import draw_sample
 from flowlens.operators.vectors import assemble
 from flowlens.plans.inputs import read_table
 from flowlens.schema import APPLICATION, FEATURES, LABEL
+from flowlens.sources.storage import scratch_folder
 from flowlens.sources.tables import literal_table
 
 
@@ -58,8 +59,10 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flow fit for it, reduced to three principal components."""
-    return Preprocessing(read_table(spark, data_dir, "flows")).reduced()
+    """Each flow fit for it, reduced to three principal components. The reports go to the shared working folder."""
+    preprocessing = Preprocessing(read_table(spark, data_dir, "flows"))
+    preprocessing.write_reports(scratch_folder(spark, "reports"))
+    return preprocessing.reduced()
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +77,5 @@ def pca_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_sample(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
     """A repeatable random sample of flows for the scatter chart, with components fitted on all of them."""
-    return draw_sample(preprocess_flows(spark, data_dir).drop(index_column(APPLICATION)), size, "flow_id")
+    reduced = Preprocessing(read_table(spark, data_dir, "flows")).reduced()
+    return draw_sample(reduced.drop(index_column(APPLICATION)), size, "flow_id")

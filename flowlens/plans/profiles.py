@@ -17,6 +17,11 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(read_table(spark, data_dir, "labelled_flows"), LABEL)
 
 
+def relabelled_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benign and anomalous flows before any cleaning, so that a missing label counts as an anomaly."""
+    return value_counts(binarize_label(read_table(spark, data_dir, "labelled_flows")), LABEL)
+
+
 def two_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benign and anomalous flows among those fit for training: the balance that the detector learns from."""
     return value_counts(binarize_label(training_rows(read_table(spark, data_dir, "labelled_flows"))), LABEL)

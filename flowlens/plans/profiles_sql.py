@@ -22,6 +22,7 @@ _BOXES = f"""
     FROM placed GROUP BY ALL"""
 
 CLASS_COUNTS_SQL = f"SELECT label, {_SHARE} FROM labelled_flows GROUP BY label"
+RELABELLED_CLASS_COUNTS_SQL = f"SELECT {TWO_CLASS_LABEL} AS label, {_SHARE} FROM labelled_flows GROUP BY 1"
 TWO_CLASS_COUNTS_SQL = f"SELECT {TWO_CLASS_LABEL} AS label, {_SHARE} FROM {TRAINING_FLOWS} GROUP BY 1"
 APPLICATION_COUNTS_SQL = f"SELECT application_name, {_SHARE} FROM {CLEAN_FLOWS} GROUP BY application_name"
 PREVIEW_FLOWS_SQL = f"""

@@ -1,7 +1,5 @@
 """Queries that fit models on the tables and return what the models say."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs import train
@@ -17,10 +15,8 @@ from flowlens.operators.sampling import with_split
 from flowlens.plans.csv_files import load_flow_files
 from flowlens.plans.inputs import read_table, stored_messages
 from flowlens.schema import APPLICATION, FEATURES, LABEL
+from flowlens.sources.reports import write_reports
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import write_table
-
-logger = logging.getLogger(__name__)
 
 _VERDICT = (LABEL, "anomaly_probability", "prediction")
 
@@ -31,8 +27,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and F1 of a Gaussian mixture and of a decision tree on the same held-out flows."""
-    return Comparison(read_table(spark, data_dir, "labelled_flows")).scores()
+    """Accuracy and F1 of a Gaussian mixture and of a decision tree on the same held-out flows.
+
+    The class counts before and after relabelling go to the shared working folder.
+    """
+    comparison = Comparison(read_table(spark, data_dir, "labelled_flows"))
+    write_reports(comparison.class_counts(), scratch_folder(spark, "reports"))
+    return comparison.scores().drop("unnamed_accuracy")
 
 
 def gmm_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,7 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_detector_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same straight from the CSV files, each read by its own header."""
     loaded = load_flow_files(spark, data_dir)
-    report = f"{scratch_folder(spark, 'report')}/lines-left-out"
-    write_table(train.lines_left_out(loaded.lines), report)
-    logger.info("the lines left out of each file are counted in %s", report)
+    write_reports({"Lines per file": train.lines_left_out(loaded.lines)}, scratch_folder(spark, "reports"))
     training = train.train_detector(loaded.flows, _new_registry(spark), kept=["line_id"])
     return training.scored().select("line_id", *_VERDICT)
 

@@ -1,3 +1,5 @@
+import math
+import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -9,13 +11,14 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
 from flowlens.jobs.compare import Comparison
+from flowlens.jobs.exchange import import_pipeline, score_with_export
 from flowlens.jobs.score import score_flows
 from flowlens.jobs.train import train_detector, training_rows
 from flowlens.models import evaluation
 from flowlens.models.attack_types import AttackClassifier
 from flowlens.models.detector import DetectorDefinition
 from flowlens.models.mixture import Mixture
-from flowlens.models.mllib_import import detector_from_pipeline
+from flowlens.models.mllib_export import export_detector
 from flowlens.models.registry import DetectorRegistry
 from flowlens.models.scaler import NoTrainingRowsError
 from flowlens.operators.cleaning import binarize_label
@@ -27,6 +30,7 @@ from flowlens.plans.csv_files_sql import CSV_SCAN_FLOWS_SQL
 from flowlens.plans.inputs import read_table
 from flowlens.plans.messages_sql import DECODED_MESSAGES
 from flowlens.schema import FEATURES
+from flowlens.sources.storage import Folder
 from flowlens.sources.tables import literal_table
 from tests.support import INFINITY, NAN, assert_same_rows, flows_table, keyed, records_of, run_sql, stump
 
@@ -122,22 +126,57 @@ def test_a_long_history_of_detectors_is_evaluated_whole(spark):
     assert_same_rows(found, [{"detector_id": n, "accuracy": 1 - abs(n - 9) / 40} for n in range(40)])
 
 
-def test_an_imported_mllib_pipeline_scores_as_mllib_does(spark, data_dir, tmp_path):
-    rows = binarize_label(training_rows(read_table(spark, data_dir, "labelled_flows"), ["flow_id"]))
+@pytest.mark.parametrize("centred", [False, True])
+def test_an_imported_mllib_pipeline_scores_as_mllib_does(spark, data_dir, tmp_path, centred):
+    labelled = read_table(spark, data_dir, "labelled_flows")
+    rows = binarize_label(training_rows(labelled, ["flow_id", "application_name"]))
     stages = [
+        StringIndexer(inputCols=["application_name"], outputCols=["application"], handleInvalid="keep"),
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc", handleInvalid="keep"),
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
+        VectorAssembler(inputCols=["application", *FEATURES[: 3 if centred else None]], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=centred),
         DecisionTreeClassifier(labelCol="target"),
     ]
-    model = Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=stages).fit(rows.where("flow_id % 2 = 0"))
     model.save(str(tmp_path / "model"))
     expected = [
-        {"flow_id": row.flow_id, "anomaly_probability": row.probability[0]}
-        for row in model.transform(rows).select("flow_id", "probability").collect()
+        {"flow_id": row.flow_id, "application_name_idx": int(row.application), "anomaly_probability": row.probability[0]}
+        for row in model.transform(rows).select("flow_id", "application", "probability").collect()
     ]
-    scored = detector_from_pipeline(str(tmp_path / "model")).score(rows)
-    assert_same_rows(scored.select("flow_id", "anomaly_probability"), expected)
+    detector = import_pipeline(spark, str(tmp_path / "model"), DetectorRegistry(spark, str(tmp_path / "detectors")))
+    assert_same_rows(detector.score(rows).select(list(expected[0])), expected)
+
+
+def test_an_export_gives_the_same_verdicts_even_on_a_threshold_and_replaces_only_an_export(spark, tmp_path):
+    near = [0.3 + step * math.ulp(0.3) for step in range(-4, 5)]
+    flows = flows_table(spark, [{"src2dst_mean_ps": value} for value in [*near, -1e308, 1e308]])
+    verdicts = ["flow_id", "anomaly_probability", "prediction"]
+    for threshold, deviation in ((0.1, 3), (0, 0), (-1, 0)):
+        detector = stump("src2dst_mean_ps", threshold, deviation)
+        export_detector(spark, detector, str(tmp_path / "export"))
+        scored = score_with_export(flows, str(tmp_path / "export"))
+        assert scored.select(verdicts).collect() == detector.score(flows).select(verdicts).collect()
+    with pytest.raises(FileExistsError, match="left as it is"):
+        export_detector(spark, detector, str(tmp_path))
+
+
+def test_a_detector_with_an_application_index_survives_export_and_import(spark, tmp_path):
+    labelled = flows_table(spark, [{}] * 5 + [{"application_name": "IRC", "label": "Beacon"}] * 3)
+    registry = DetectorRegistry(spark, str(tmp_path / "detectors"))
+    export_detector(spark, train_detector(labelled, registry, ["application_name"]).detector, str(tmp_path / "export"))
+    new_flows = flows_table(spark, [{"application_name": name} for name in ("TLS", "IRC", "new", None)])
+    imported = import_pipeline(spark, str(tmp_path / "export"), registry)
+    for scored in (score_with_export(new_flows, str(tmp_path / "export")), imported.score(new_flows)):
+        assert [row.prediction[0] for row in scored.orderBy("flow_id").collect()] == list("BAAA")
+
+
+def test_a_detector_is_visible_before_it_comes_into_force_however_slowly_it_is_written(spark, tmp_path, monkeypatch):
+    write = Folder.overwrite
+    monkeypatch.setattr(Folder, "overwrite", lambda *arguments: (time.sleep(0.3), write(*arguments)))
+    registry = DetectorRegistry(spark, str(tmp_path))
+    saved = registry.save(stump("protocol", 6), notice_seconds=0.2)
+    assert time.time_ns() // 1000 < saved.saved_at_us
+    assert registry.history() == [saved]
 
 
 @pytest.mark.parametrize(
@@ -252,8 +291,22 @@ def test_both_models_are_scored_on_the_same_held_out_flows(spark, data_dir):
         assert row["test_rows"] == row["kept_rows"] - row["train_rows"] == len(held_out)
     hits = [flow["label"] == flow["prediction"] for flow in held_out]
     assert scores["tree"]["accuracy"] == pytest.approx(np.mean(hits))
-    agreement = np.mean([(flow["component"] == 0) == (flow["label"] == "BENIGN") for flow in clusters.values()])
-    assert scores["gmm"]["accuracy"] in (pytest.approx(agreement), pytest.approx(1 - agreement))
+    comparison = Comparison(read_table(spark, data_dir, "labelled_flows"))
+    trained_on = records_of(comparison.mixture.assign(comparison.rows.where("split = 'train'")))
+
+    def agreement(flows, benign_component):
+        return np.mean([(flow["component"] == benign_component) == (flow["label"] == "BENIGN") for flow in flows])
+
+    named = max((0, 1), key=lambda component: agreement(trained_on, component))
+    assert scores["gmm"]["accuracy"] == pytest.approx(agreement(clusters.values(), named))
+    reported = keyed(comparison.scores(), "model")["gmm"]
+    assert reported["unnamed_accuracy"] == pytest.approx(agreement(clusters.values(), 0))
+
+
+def test_both_models_have_a_row_even_without_test_flows(spark):
+    scores = Comparison(separable_flows(spark), train_share=0.9999).scores()
+    found = scores.select("model", "test_rows", "benign_as_benign", "accuracy").collect()
+    assert sorted(found) == [("gmm", 0, 0, None), ("tree", 0, 0, None)]
 
 
 def test_clusters_are_named_after_the_training_labels(spark):

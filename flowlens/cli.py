@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.jobs import collect, train
+from flowlens.jobs import collect, exchange, train
 from flowlens.jobs.compare import Comparison
 from flowlens.jobs.flow_table import FlowTable
 from flowlens.jobs.load_csv import load_csv_lines
@@ -14,10 +14,10 @@ from flowlens.jobs.preprocess import Preprocessing, profile
 from flowlens.jobs.score import score_flows, screen_captures
 from flowlens.models import evaluation
 from flowlens.models.components import Projection
-from flowlens.models.mllib_import import detector_from_pipeline
 from flowlens.models.registry import DetectorRegistry
 from flowlens.models.scaler import NoTrainingRowsError
 from flowlens.models.tree import TreeSettings
+from flowlens.operators.application_rules import ApplicationRules
 from flowlens.operators.cleaning import finite_rows
 from flowlens.operators.columns import MissingColumnsError, select_strict
 from flowlens.operators.csv_lines import assign_roles, check_headers, infer_schemas
@@ -28,11 +28,15 @@ from flowlens.schema import FEATURES
 from flowlens.session import create_session
 from flowlens.sources.captures import read_capture_files
 from flowlens.sources.csv_files import read_lines, write_csv
+from flowlens.sources.csv_folders import CsvFolder
 from flowlens.sources.flow_files import FORMATS, read_flows
+from flowlens.sources.reports import print_preview, print_rows, write_reports
+from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.storage import scratch_folder
-from flowlens.sources.tables import write_table
-from flowlens.sources.topics import LATEST, STARTING_POINTS, open_topic
+from flowlens.sources.tables import read_parts, write_table
+from flowlens.sources.topics import LATEST, STARTING_POINTS, Topic, open_topic
 from flowlens.streaming import landing, monitoring, scoring
+from flowlens.streaming.captures import CaptureCollector, decode_captures
 from flowlens.streaming.flows import DEFAULT_LATENESS_MS, FlowStream, read_packet_stream, to_table, to_topic
 from flowlens.streaming.sinks import DEFAULT_INTERVAL, ConsoleSink, FileSink, Schedule, Sink, SummaryTable
 
@@ -40,7 +44,6 @@ Arguments = argparse.Namespace
 Option = Callable[[argparse.ArgumentParser], object]
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[Option]]] = {}
-_REPORT_ROWS = 100
 
 
 def _option(*names: str, **settings) -> Option:
@@ -52,6 +55,7 @@ def _schedule_options(interval: str) -> tuple[Option, ...]:
         _option("checkpoint", help="the folder from which the job resumes after a stop"),
         _option("--interval", default=interval, help="time between batches (default: %(default)s)"),
         _option("--once", action="store_true", help="work off what has arrived and stop"),
+        _option("--files-per-batch", type=int, help="work off a folder's backlog in batches of this many files"),
     )
 
 
@@ -69,13 +73,17 @@ _PACKETS = _option("packets", help="Parquet files of decoded packets")
 _OUTPUT = _option("output", help="the folder to write")
 _MODEL = _option("model", help="the folder of saved models")
 _TOPIC = _option("topic", help="kafka://host:9092/name, or a folder that stands for a topic")
-_SINK = _option("sink", help="a folder for Parquet files, or 'console'")
+_SINK = (
+    _option("sink", help="a folder for Parquet files, or 'console', which prints every row"),
+    _option("--keep-at", metavar="FOLDER", help="with 'console': store every row here and print each batch's first"),
+)
+_REPORTS = _option("--reports", metavar="FOLDER", help="write the reports here as tables instead of printing them whole")
 _START = _option("--start", choices=STARTING_POINTS, default=LATEST, help="where the very first run begins")
 _SEED = _option("--seed", type=int, default=DEFAULT_SEED)
 _FLOWS = (
-    _option("flows", help="flow records: CSV files that share one header, or a Parquet table"),
-    _option("--format", choices=FORMATS, default="csv"),
-    _option("--single-line", action="store_true", help="no CSV field holds a line break, so files may be split"),
+    _option("flows", help="flow records: CSV files, each with a header, or a Parquet table"),
+    _option("--format", choices=FORMATS, default="csv", help="csv has one record per line (default: %(default)s)"),
+    _option("--quarantine", metavar="FOLDER", help="keep the malformed CSV lines here; they are always counted"),
 )
 _LIMITS = (
     _option("--idle-ms", type=int, default=FlowLimits.idle_ms, help="a longer pause ends a flow"),
@@ -95,11 +103,22 @@ _TREE = (
 _SCHEDULE = _schedule_options(DEFAULT_INTERVAL)
 
 
-@_command("collect", _CAPTURES, _OUTPUT, *_LIMITS)
+@_command(
+    "collect",
+    _CAPTURES,
+    _OUTPUT,
+    *_LIMITS,
+    _option("--rules", metavar="TABLE", help="a Parquet table of application rules instead of the built-in ones"),
+    _option("--server-names", action="store_true", help="add each flow's requested server name and user agent"),
+)
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Turn capture files into flow records and export them as CSV."""
-    flows = collect.capture_flows(read_capture_files(spark, args.captures), _limits(args), application=True)
-    _show({"First flows": collect.export_csv(flows, args.output)}, rows=5)
+    captures = read_capture_files(spark, args.captures)
+    rules = ApplicationRules.of(spark.read.parquet(args.rules)) if args.rules else None
+    flows = collect.capture_flows(captures, _limits(args), application=True, rules=rules)
+    if args.server_names:
+        flows = flows.join(collect.capture_server_names(captures, _limits(args)), ["capture_id", "first_frame_no"])
+    print_rows(f"The first flows of {args.output}", collect.export_csv(flows, args.output).limit(5))
 
 
 @_command("decode", _CAPTURES, _OUTPUT)
@@ -118,7 +137,14 @@ def _screen(spark: SparkSession, args: Arguments) -> None:
 @_command("merge-packets", _PACKETS, _option("table", help="the folder of the flow table"), *_METER)
 def _merge_packets(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of packets, however late, into a stored flow table."""
-    FlowTable(spark, args.table, _meter(args)).merge(spark.read.parquet(args.packets))
+    FlowTable(spark, args.table, _meter(args)).merge(read_parts(spark, args.packets))
+
+
+@_command("outdated", _option("table", help="a flow table, a monitor's table, or open-flows in a checkpoint"))
+def _outdated(spark: SparkSession, args: Arguments) -> None:
+    """List, one per line, what earlier runs left behind and is safe to remove."""
+    for path in Snapshots(spark, args.table).outdated():
+        print(path)
 
 
 @_command(
@@ -139,34 +165,36 @@ def _inspect_csv(spark: SparkSession, args: Arguments) -> None:
     """Check each CSV file's header, and infer the type and role of its columns."""
     lines = read_lines(spark, args.files)
     names = lines.select("file_id", "file_name").distinct()
-    _show({"Headers": write_table(names.join(check_headers(lines), "file_id"), f"{args.output}/files")})
-    write_table(names.join(assign_roles(infer_schemas(lines)), "file_id"), f"{args.output}/columns")
+    findings = {"Files": check_headers(lines), "Columns": assign_roles(infer_schemas(lines))}
+    _report({title: names.join(rows, "file_id") for title, rows in findings.items()}, args.output)
 
 
 @_command("load-csv", _CSV_FILES, _OUTPUT)
 def _load_csv(spark: SparkSession, args: Arguments) -> None:
-    """Load CSV files of differing layouts into a new typed table, with malformed lines set apart."""
-    _show({"Malformed lines": load_csv_lines(read_lines(spark, args.files), args.output).quarantine})
+    """Load CSV files of differing layouts into a new table of inferred types, accounting for every line."""
+    loaded = CsvFolder.load(spark, args.files, scratch_folder(spark, "csv"))
+    write_table(loaded.kept.select("record.*"), args.output)
+    _report({"Lines per file": loaded.files, "Malformed lines": loaded.quarantine}, f"{args.output}/_reports")
 
 
-@_command("profile", *_FLOWS)
+@_command("profile", *_FLOWS, _REPORTS)
 def _profile(spark: SparkSession, args: Arguments) -> None:
     """Show the missing values of each column, the application mix, and box plots of the volume features."""
-    _show(profile(_flows(spark, args)))
+    _report(profile(_flows(spark, args)), args.reports)
 
 
 @_command("preprocess", *_FLOWS, _OUTPUT)
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
-    """Clean, encode and scale flows, and write them with their three principal components."""
+    """Clean, encode and scale flows, and write them with their three principal components and their reports."""
     preprocessing = Preprocessing(_flows(spark, args))
-    _show(preprocessing.reports(), rows=20)
     write_table(preprocessing.reduced(with_scaled=True), args.output)
+    _report(preprocessing.reports(), f"{args.output}/_reports")
 
 
-@_command("compare", *_FLOWS, _SEED)
+@_command("compare", *_FLOWS, _SEED, _REPORTS)
 def _compare(spark: SparkSession, args: Arguments) -> None:
     """Compare a Gaussian mixture and a decision tree on held-out flows."""
-    _show(Comparison(_flows(spark, args), seed=args.seed).reports())
+    _report(Comparison(_flows(spark, args), seed=args.seed).reports(), args.reports)
 
 
 @_command("train", *_FLOWS, _MODEL, *_TREE)
@@ -175,11 +203,11 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     _train_on(spark, args, _flows(spark, args))
 
 
-@_command("train-mixed-csv", _CSV_FILES, _MODEL, *_TREE)
+@_command("train-mixed-csv", _CSV_FILES, _MODEL, *_TREE, _REPORTS)
 def _train_mixed_csv(spark: SparkSession, args: Arguments) -> None:
     """Train the detector straight from CSV files of differing layouts."""
     loaded = load_csv_lines(read_lines(spark, args.files), f"{scratch_folder(spark, 'csv')}/flows")
-    _show({"Lines per file": train.lines_left_out(loaded.lines, "file_name")})
+    _report({"Lines per file": train.lines_left_out(loaded.lines, "file_name")}, args.reports)
     _train_on(spark, args, loaded.flows)
 
 
@@ -191,9 +219,16 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
 
 @_command("import-model", _option("pipeline", help="a saved MLlib PipelineModel"), _MODEL)
 def _import_model(spark: SparkSession, args: Arguments) -> None:
-    """Save a fitted MLlib assembler, scaler and decision tree as the newest detector."""
-    detector = DetectorRegistry(spark, args.model).save(detector_from_pipeline(args.pipeline))
-    _show({f"Detector {detector.detector_id}": detector.rules(spark)})
+    """Save a fitted MLlib pipeline of indexers, assembler, scaler and decision tree as the newest detector."""
+    detector = exchange.import_pipeline(spark, args.pipeline, DetectorRegistry(spark, args.model))
+    print_rows(f"Detector {detector.detector_id}", detector.rules(spark))
+
+
+@_command("export-models", _MODEL, _OUTPUT)
+def _export_models(spark: SparkSession, args: Arguments) -> None:
+    """Export every saved detector as an MLlib PipelineModel, in place of earlier exports."""
+    for path in exchange.export_all(spark, DetectorRegistry(spark, args.model), args.output).values():
+        print(path)
 
 
 @_command("fit-projection", *_FLOWS, _MODEL)
@@ -209,19 +244,18 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     write_table(score_flows(_flows(spark, args), detector), args.output)
 
 
-@_command("evaluate", *_FLOWS, _MODEL)
+@_command("evaluate", *_FLOWS, _MODEL, _REPORTS)
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Measure every saved detector on labelled flows."""
     detectors = DetectorRegistry(spark, args.model).history()
     labelled = train.training_rows(_flows(spark, args), [name for each in detectors for name in each.categorical])
-    _show(
-        {
-            "Accuracy": evaluation.accuracy_by_detector(labelled, detectors),
-            "Precision, recall and F1": evaluation.f1_by_detector(labelled, detectors),
-            "Detection by label": evaluation.detection_by_label(labelled, detectors),
-            "Without statistics": evaluation.impact_of_missing_statistics(labelled, detectors),
-        }
-    )
+    reports = {
+        "Accuracy": evaluation.accuracy_by_detector(labelled, detectors),
+        "Precision, recall and F1": evaluation.f1_by_detector(labelled, detectors),
+        "Detection by label": evaluation.detection_by_label(labelled, detectors),
+        "Without statistics": evaluation.impact_of_missing_statistics(labelled, detectors),
+    }
+    _report(reports, args.reports)
 
 
 @_command(
@@ -246,8 +280,21 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-decode", _CAPTURES, _OUTPUT, *_SCHEDULE)
 def _stream_decode(spark: SparkSession, args: Arguments) -> None:
     """Follow the folder of a sensor's rotated captures and append their packets to a table."""
-    packets = collect.capture_packets(read_capture_files(spark, args.captures, follow=True))
-    FileSink(args.output).start(packets, _schedule(args)).awaitTermination()
+    decode_captures(spark, args.captures, args.output, _schedule(args), args.files_per_batch).awaitTermination()
+
+
+@_command(
+    "stream-collect",
+    _CAPTURES,
+    _option("table", help="the folder of the flow table"),
+    *_schedule_options("30 seconds"),
+    *_LIMITS,
+    _option("--numbered", action="store_true", help="files called NUMBER.pcap have that number as their id"),
+)
+def _stream_collect(spark: SparkSession, args: Arguments) -> None:
+    """Follow a folder of rotated captures from any sensors and keep a table of their flows, losing no packet."""
+    collector = CaptureCollector(spark, args.table, _limits(args))
+    collector.start(args.captures, _schedule(args), args.files_per_batch, args.numbered).awaitTermination()
 
 
 @_command(
@@ -256,34 +303,35 @@ def _stream_decode(spark: SparkSession, args: Arguments) -> None:
     _TOPIC,
     *_schedule_options("30 seconds"),
     *_METER,
-    _option("--lateness-ms", type=int, default=DEFAULT_LATENESS_MS, help="later packets are left out"),
+    _option("--lateness-ms", type=int, default=DEFAULT_LATENESS_MS, help="later packets are set aside"),
+    _option("--late-packets", metavar="FOLDER", help="where they go, for merge-packets (default: in the checkpoint)"),
     _option("--as-table", action="store_true", help="write Parquet flow records to the folder instead of messages"),
     _option("--end", action="store_true", help="the source has ended: work it off and close all open flows"),
 )
 def _stream_flows(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of packets and publish each flow once it has ended."""
     output = to_table(args.topic) if args.as_table else to_topic(open_topic(args.topic))
-    packets = read_packet_stream(spark, args.packets)
-    stream = FlowStream(packets, output, _schedule(args), _meter(args), args.lateness_ms)
+    packets = read_packet_stream(spark, args.packets, args.files_per_batch)
+    stream = FlowStream(packets, output, _schedule(args), _meter(args), args.lateness_ms, args.late_packets)
     if args.end:
         stream.run_to_end()
     else:
         stream.start().awaitTermination()
-    print(f"Late packets so far: {stream.late_packets}")
+    print(f"Late packets so far: {stream.late_packets}, in {stream.late_path}")
 
 
 @_command(
     "stream-score",
     _TOPIC,
     _MODEL,
-    _SINK,
+    *_SINK,
     *_SCHEDULE,
     _START,
     _option("--carry", nargs="*", default=[], metavar="FIELD", help="message fields to put beside the verdicts"),
 )
 def _stream_score(spark: SparkSession, args: Arguments) -> None:
     """Score flow messages as they arrive, with the newest detector."""
-    topic, registry = open_topic(args.topic), DetectorRegistry(spark, args.model)
+    topic, registry = _subscribed(args), DetectorRegistry(spark, args.model)
     query = scoring.score_stream(spark, topic, registry, _sink(args), _schedule(args), args.start, args.carry)
     query.awaitTermination()
 
@@ -291,27 +339,27 @@ def _stream_score(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-rollover", _TOPIC, _MODEL, _OUTPUT, *_SCHEDULE, _START)
 def _stream_rollover(spark: SparkSession, args: Arguments) -> None:
     """Score flow messages and take up newly saved detectors without a restart."""
-    topic, registry = open_topic(args.topic), DetectorRegistry(spark, args.model)
+    topic, registry = _subscribed(args), DetectorRegistry(spark, args.model)
     query = scoring.score_stream_with_rollover(spark, topic, registry, args.output, _schedule(args), args.start)
     query.awaitTermination()
 
 
-@_command("stream-project", _TOPIC, _MODEL, _SINK, *_SCHEDULE)
+@_command("stream-project", _TOPIC, _MODEL, *_SINK, *_SCHEDULE)
 def _stream_project(spark: SparkSession, args: Arguments) -> None:
     """Place flow messages in saved principal components."""
-    scoring.project_stream(spark, open_topic(args.topic), args.model, _sink(args), _schedule(args)).awaitTermination()
+    scoring.project_stream(spark, _subscribed(args), args.model, _sink(args), _schedule(args)).awaitTermination()
 
 
 @_command("ingest", _TOPIC, _OUTPUT, *_SCHEDULE)
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land a topic of id and value records as JSON files."""
-    landing.ingest_records(spark, open_topic(args.topic), args.output, _schedule(args)).awaitTermination()
+    landing.ingest_records(spark, _subscribed(args), args.output, _schedule(args)).awaitTermination()
 
 
 @_command("archive", _TOPIC, _OUTPUT, *_SCHEDULE)
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Land the flow topic as typed files by day, with corrupt messages set apart."""
-    landing.archive_flows(spark, open_topic(args.topic), args.output, _schedule(args)).awaitTermination()
+    landing.archive_flows(spark, _subscribed(args), args.output, _schedule(args)).awaitTermination()
 
 
 @_command(
@@ -321,6 +369,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     _OUTPUT,
     *_SCHEDULE,
     _option("--model", help="the folder of saved detectors; verdicts and metrics need it"),
+    _option("--state-partitions", type=int, default=4, help="the number of state stores, fixed at the first start"),
 )
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of figures on the flow stream up to date."""
@@ -331,13 +380,17 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
         monitor = with_detector[args.figures](DetectorRegistry(spark, args.model).newest())
     else:
         raise SystemExit(f"monitor {args.figures} needs --model")
-    table = SummaryTable(spark, args.output)
-    monitor.start(spark, open_topic(args.topic), table, _schedule(args)).awaitTermination()
-    _show({"Latest figures": table.read().orderBy(list(monitor.key), ascending=False)})
+    table = SummaryTable(spark, args.output, args.state_partitions)
+    monitor.start(spark, _subscribed(args), table, _schedule(args)).awaitTermination()
+    print_preview("Latest figures", table.read().orderBy(list(monitor.key), ascending=False), args.output)
 
 
 def _flows(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_flows(spark, args.flows, args.format, multiline=not args.single_line)
+    return read_flows(spark, args.flows, args.format, args.quarantine)
+
+
+def _subscribed(args: Arguments) -> Topic:
+    return open_topic(args.topic, args.files_per_batch)
 
 
 def _limits(args: Arguments) -> FlowLimits:
@@ -359,13 +412,17 @@ def _sink(args: Arguments) -> Sink:
 def _train_on(spark: SparkSession, args: Arguments, labelled: DataFrame) -> None:
     tree = TreeSettings(args.max_depth, args.max_bins, seed=args.seed)
     detector = train.train_detector(labelled, DetectorRegistry(spark, args.model), args.categorical, tree=tree).detector
-    _show({f"Detector {detector.detector_id}": detector.rules(spark)})
+    print_rows(f"Detector {detector.detector_id}", detector.rules(spark))
 
 
-def _show(reports: Mapping[str, DataFrame], rows: int = _REPORT_ROWS) -> None:
-    for title, report in reports.items():
-        print(title)
-        report.show(rows, truncate=False)
+def _report(reports: Mapping[str, DataFrame], path: str | None) -> None:
+    """Prints the reports whole, or stores them whole and prints their beginnings."""
+    if path is None:
+        for title, report in reports.items():
+            print_rows(title, report)
+    else:
+        for title, stored in write_reports(reports, path).items():
+            print_preview(title, stored, path)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -22,7 +22,7 @@ from flowlens.sources.topics import LATEST, FolderTopic
 from flowlens.streaming import landing, monitoring, scoring
 from flowlens.streaming.flows import FlowOutput, FlowStream, read_packet_stream, to_table, to_topic
 from flowlens.streaming.replay import Replay, by_arrival
-from flowlens.streaming.sinks import FileSink, Schedule, SummaryTable
+from flowlens.streaming.sinks import ConsoleSink, FileSink, Schedule, SummaryTable
 
 logger = logging.getLogger(__name__)
 
@@ -78,6 +78,14 @@ def stream_score(spark: SparkSession, data_dir: str, deliveries: int = 1) -> Dat
     return verdicts.select("message_id", "is_corrupt", "n_filled", LABEL, *_VERDICT)
 
 
+def stream_score_to_console(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+    """The same verdicts from a job that is watched on the console: it prints each batch's first and keeps them all."""
+    replay, registry = replay_table(spark, data_dir, "flow_messages", deliveries), saved_detectors(spark, data_dir)
+    replay.run(lambda: scoring.score_stream(spark, replay.topic, registry, ConsoleSink(replay.output), replay.schedule))
+    verdicts = read_parts(spark, replay.output, ddl(scoring.VERDICT_TYPES))
+    return verdicts.select("message_id", "is_corrupt", "n_filled", LABEL, *_VERDICT)
+
+
 def train_then_stream_score(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Trains and saves a detector. A separate job, which knows only the path, scores the flow messages with it."""
     model_path = scratch_folder(spark, "detectors")
@@ -146,7 +154,7 @@ def _meter_packets(spark: SparkSession, replay: Replay, meter: FlowMeter, output
     stream = FlowStream(read_packet_stream(spark, replay.source), output, replay.schedule, meter)
     if is_last:
         stream.run_to_end()
-        logger.info("the packet stream has ended; %d late packets were left out", stream.late_packets)
+        logger.info("the packet stream has ended; %d late packets are in %s", stream.late_packets, stream.late_path)
     else:
         stream.start().awaitTermination()
 

@@ -3,6 +3,7 @@
 A packet is *late* if it was received more than the allowed lateness after its capture. Since packets arrive in
 ``received_at`` order, no packet that still counts can be older than the newest arrival minus that lateness: the
 *horizon*. Packets before the horizon are folded into flow summaries. The others are held until it passes them.
+Late packets, and any that arrive out of order behind the horizon, are set aside in a table for ``FlowTable``.
 
 Spark's keyed state would send all packets of a connection through one task, and through Python. Here each
 micro-batch runs the batch operator, which splits heavy connections, and carries the held packets and the
@@ -13,7 +14,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -66,7 +68,11 @@ class _Progress:
 
 
 class FlowStream:
-    """One stream of packets on its way to flows. A new object on the same checkpoint goes on where it stopped."""
+    """One stream of packets on its way to flows. A new object on the same checkpoint goes on where it stopped.
+
+    Args:
+        late_path: The table, for ``tables.read_parts``, that takes the late packets; by default in the checkpoint.
+    """
 
     def __init__(
         self,
@@ -75,7 +81,9 @@ class FlowStream:
         schedule: Schedule,
         meter: FlowMeter = FlowMeter(),
         lateness_ms: int = DEFAULT_LATENESS_MS,
+        late_path: str | None = None,
     ):
+        self.late_path = late_path or f"{schedule.checkpoint}/late-packets"
         self._packets = packets
         self._output = output
         self._schedule = schedule
@@ -88,7 +96,7 @@ class FlowStream:
 
     @property
     def late_packets(self) -> int:
-        """How many packet rows have been left out as late since the stream first started."""
+        """How many packet rows have been set aside as late since the stream first started."""
         return self._progress().late_packets
 
     def start(self) -> StreamingQuery:
@@ -108,33 +116,45 @@ class FlowStream:
         return schedule.for_each_batch(self._packets, self._take_batch)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Reads the batch several times. From Parquet files that is faster than caching it."""
+        """Reads the batch once, into a narrow table, and a second time only to set late packets aside."""
         progress = self._progress()
         if batch_id <= progress.batch_id:
             return
         # The horizon matters here only if the source breaks arrival order.
         received_by_ms = "unix_millis(received_at + INTERVAL 999 MICROSECONDS)"
         is_late = f"ts_ms < greatest({received_by_ms} - {self._lateness_ms}, {progress.horizon_ms})"
-        late, newest_arrival_ms, last_ms = batch.selectExpr(
-            f"count_if({is_late})", "unix_millis(max(received_at))", "max(ts_ms)"
-        ).first()
+        # A packet that arrives in the future, or long before its capture, shows a wrong clock and moves no horizon.
+        is_credible = f"received_at <= current_timestamp() AND ts_ms <= {received_by_ms} + {self._lateness_ms}"
+        figures = Observation()
+        observed = batch.observe(
+            figures,
+            F.expr(f"count_if({is_late}) AS late"),
+            F.expr(f"unix_millis(max(IF({is_credible}, received_at, NULL))) AS newest_arrival_ms"),
+            F.expr("max(ts_ms) AS last_ms"),
+        )
+        arrived = self._state.write(self._keyed(observed.where(f"NOT ({is_late})")), "arrived")
+        late, newest_arrival_ms, last_ms = (figures.get[name] for name in ("late", "newest_arrival_ms", "last_ms"))
+        if late:
+            append_part(batch.where(is_late), self.late_path, f"late-{self._stream_id}-{batch_id:012}")
         progress.batch_id = batch_id
         progress.late_packets += late
-        if last_ms is not None:
-            horizon_ms = max(progress.horizon_ms, newest_arrival_ms - self._lateness_ms)
-            arrived = self._keyed(batch.where(f"NOT ({is_late})"))
-            settled = arrived.unionByName(self._held(progress)).where(f"ts_ms < {horizon_ms}")
+        if last_ms is None:
+            self._state.folder.discard(arrived)
+        else:
+            progress.held[arrived] = last_ms
+            horizon_ms = progress.horizon_ms
+            if newest_arrival_ms is not None:
+                horizon_ms = max(horizon_ms, newest_arrival_ms - self._lateness_ms)
+            settled = self._held(progress).where(f"ts_ms < {horizon_ms}")
             summaries = self._meter.summarise(settled, self._open_flows(progress))
 
             progress.horizon_ms = horizon_ms
             progress.summaries = self._state.write(summaries, "summaries")
             progress.summary_schema = summaries.schema.jsonValue()
             progress.held = {name: until_ms for name, until_ms in progress.held.items() if until_ms >= horizon_ms}
-            if last_ms >= horizon_ms:
-                progress.held[self._state.write(arrived.where(f"ts_ms >= {horizon_ms}"), "held")] = last_ms
             self._emit(self._summaries(progress).where(f"NOT {self._is_open(progress)}"), f"{batch_id:012}")
         self._commit(progress)
-        logger.info("batch %d: %d late packets left out, %d so far", batch_id, late, progress.late_packets)
+        logger.info("batch %d: %d late packets set aside, %d so far", batch_id, late, progress.late_packets)
 
     def _close(self, progress: _Progress) -> None:
         if progress.summaries:

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import all_quoted
 from flowlens.session import temporarily
+from flowlens.sources.reports import print_preview, print_rows
 from flowlens.sources.snapshots import Snapshots
-from flowlens.sources.storage import Folder
+from flowlens.sources.storage import Folder, scratch_scope
+from flowlens.sources.tables import append_part, read_parts
 
 DEFAULT_INTERVAL = "2 seconds"
-_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,11 @@ class Schedule:
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Starts a stream whose batches go to ``handle``, which after a stop may get the last one again."""
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        """Starts a stream whose batches go to ``handle``, which after a stop may get the last one again.
+
+        Intermediate tables that ``handle`` makes are removed after each batch.
+        """
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle)))
 
 
 class Sink(Protocol):
@@ -62,24 +66,38 @@ class FileSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the first rows of each batch, untruncated. It is for watching a job and keeps nothing."""
+    """Prints every row, untruncated, without ever gathering a whole batch as Spark's console format does.
+
+    With ``keep_at`` every row is stored there instead, for ``tables.read_parts``, and each batch's first are printed.
+    """
 
-    rows: int = 20
+    keep_at: str | None = None
 
     def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
-        # Spark's console format gathers the whole batch in one process to print these few rows.
+        stream_id = schedule.stream_id(stream.sparkSession)
+
         def show(batch: DataFrame, batch_id: int) -> None:
-            print(f"Batch {batch_id}")
-            batch.show(self.rows, truncate=False)
+            if self.keep_at is None:
+                print_rows(f"Batch {batch_id}", batch)
+            else:
+                part = f"rows-{stream_id}-{batch_id:012}"
+                append_part(batch, self.keep_at, part)
+                print_preview(f"Batch {batch_id}", read_parts(batch.sparkSession, f"{self.keep_at}/{part}"), self.keep_at)
 
         return schedule.for_each_batch(stream, show)
 
 
 class SummaryTable:
-    """A stored table of streaming aggregates, one row per time bucket or so, whose rows are updated in place."""
+    """A stored table of streaming aggregates, one row per time bucket or so, whose rows are updated in place.
+
+    Args:
+        state_partitions: The number of state stores, each of which is committed in every batch. The tasks that read
+            the messages have already reduced them to a few rows, so few are needed. It is fixed at the first start.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int = 4):
         self._snapshots = Snapshots(spark, path)
+        self._state_partitions = state_partitions
 
     def start(self, aggregates: DataFrame, key: Sequence[str], schedule: Schedule) -> StreamingQuery:
         """Follows an aggregation. Changed rows carry whole totals, so storing a batch twice does no harm."""
@@ -95,9 +113,7 @@ class SummaryTable:
             state["folders"] = [self._snapshots.write(changed, "rows")]
             self._snapshots.commit(state, state["folders"])
 
-        # A stream keeps one state store for each shuffle partition that it starts with, and commits them all in
-        # every batch. The tasks that read the messages have already reduced them to a few rows by then.
-        with temporarily(aggregates.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        with temporarily(aggregates.sparkSession, "spark.sql.shuffle.partitions", self._state_partitions):
             return schedule.for_each_batch(aggregates, store, mode="update")
 
     def read(self) -> DataFrame:

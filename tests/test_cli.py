@@ -10,8 +10,9 @@ from flowlens.jobs.flow_table import FlowTable
 from flowlens.schema import FEATURES
 from flowlens.sources.tables import read_parts
 from flowlens.sources.topics import FolderTopic
+from flowlens.streaming.captures import CaptureCollector
 from flowlens.streaming.sinks import SummaryTable
-from tests.support import assert_same_rows, messages_table
+from tests.support import assert_same_rows, flows_table, messages_table, records_of
 from tests.traffic import ethernet, ipv4, pcap, tcp
 
 
@@ -49,7 +50,7 @@ def model(spark, labelled, tmp_path_factory):
 
 
 def test_captures_are_collected_preprocessed_and_scored(spark, captures, model, tmp_path, capsys):
-    run("collect", captures, tmp_path / "flows")
+    run("collect", captures, tmp_path / "flows", "--server-names")
     run("preprocess", tmp_path / "flows", tmp_path / "reduced")
     reduced = spark.read.parquet(str(tmp_path / "reduced"))
     assert dict(reduced.groupBy("application_name").count().collect()) == {"SSH": 3, "TLS": 3}
@@ -113,6 +114,48 @@ def test_flows_run_on_across_rotated_captures(spark, captures, tmp_path):
     assert_same_rows(FlowTable.open(spark, tmp_path / "table").flows(), streamed)
 
 
+def test_two_sensors_with_wrong_clocks_give_the_same_flows_in_one_batch_or_several(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    frame, a_year = ethernet(ipv4(6, tcp(50_000, 443))), 365 * 86_400
+    deliveries = {7: [5000, 5100, 5000 + a_year], -3: [4800, 5000], 9: [4900, 10]}
+    for number, seconds in deliveries.items():
+        (tmp_path / "in" / f"{number}.pcap").write_bytes(pcap([frame] * len(seconds), seconds=seconds))
+        if number != -3:
+            options = ["--once", "--numbered", "--files-per-batch", 1]
+            run("stream-collect", tmp_path / "in", tmp_path / "several", tmp_path / "first-checkpoint", *options)
+    run("stream-collect", tmp_path / "in", tmp_path / "one", tmp_path / "second-checkpoint", "--once", "--numbered")
+    several, one = (CaptureCollector(spark, str(tmp_path / name)).flows() for name in ("several", "one"))
+    assert sorted(one.select("capture_id", "first_frame_no", "src2dst_packets").collect()) == [(-3, 1, 5), (7, 3, 1), (9, 2, 1)]
+    assert_same_rows(several, records_of(one))
+
+
+def test_a_frame_from_the_future_makes_no_packet_of_the_next_capture_late(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    frame = ethernet(ipv4(6, tcp(50_000, 443)))
+    for mode, seconds in (("--once", [1000, 2**31, 1001]), ("--end", range(1002, 1052))):
+        (tmp_path / "in" / f"{mode[2:]}.pcap").write_bytes(pcap([frame] * len(seconds), seconds=seconds))
+        run("stream-decode", tmp_path / "in", tmp_path / "packets", tmp_path / "decode-checkpoint", "--once")
+        run("stream-flows", tmp_path / "packets", tmp_path / "flows", tmp_path / "flows-checkpoint", mode, "--as-table")
+    assert sorted(flow.src2dst_packets for flow in read_parts(spark, str(tmp_path / "flows")).collect()) == [1, 52]
+    assert capsys.readouterr().out.count("Late packets so far: 0") == 2
+
+
+def test_reports_are_written_and_printed_whole(spark, tmp_path, capsys):
+    flows = flows_table(spark, [{"application_name": f"app-{n}", "src2dst_bytes": n} for n in range(150)])
+    flows.write.parquet(str(tmp_path / "flows"))
+    run("preprocess", tmp_path / "flows", tmp_path / "reduced", "--format", "parquet")
+    assert spark.read.parquet(str(tmp_path / "reduced" / "_reports" / "flows-per-application")).count() == 150
+    assert "20 of 150 rows" in capsys.readouterr().out
+    run("profile", tmp_path / "flows", "--format", "parquet")
+    assert capsys.readouterr().out.count("|app-") == 150
+
+
+def test_models_go_out_to_mllib_and_come_back(spark, model, tmp_path, capsys):
+    run("export-models", model, tmp_path / "exports")
+    run("import-model", tmp_path / "exports" / "detector-1", tmp_path / "imported")
+    assert "|T|src2dst_packets|3." in capsys.readouterr().out
+
+
 def test_a_missing_model_ends_the_job_with_a_plain_message(spark, labelled, tmp_path):
     with pytest.raises(SystemExit, match="flowlens score: no detector has been saved"):
         run("score", labelled, tmp_path / "nowhere", tmp_path / "scored")

@@ -47,6 +47,7 @@ BATCH_QUERIES = {
     cleaning.cleaning_row_counts: cleaning_sql.CLEANING_ROW_COUNTS_SQL,
     cleaning.binarize_label: cleaning_sql.BINARIZE_LABEL_SQL,
     profiles.class_counts: profiles_sql.CLASS_COUNTS_SQL,
+    profiles.relabelled_class_counts: profiles_sql.RELABELLED_CLASS_COUNTS_SQL,
     profiles.two_class_counts: profiles_sql.TWO_CLASS_COUNTS_SQL,
     profiles.application_counts: profiles_sql.APPLICATION_COUNTS_SQL,
     profiles.preview_flows: profiles_sql.PREVIEW_FLOWS_SQL,
@@ -59,6 +60,7 @@ BATCH_QUERIES = {
     features.scaler_statistics: features_sql.SCALER_STATISTICS_SQL,
     features.standard_scale: features_sql.STANDARD_SCALE_SQL,
     scoring.score_flows: scoring_sql.SCORE_FLOWS_SQL,
+    scoring.export_detectors: scoring_sql.EXPORT_DETECTORS_SQL,
     scoring.anomalies_by_application: scoring_sql.ANOMALIES_BY_APPLICATION_SQL,
     scoring.detector_accuracy: scoring_sql.DETECTOR_ACCURACY_SQL,
     scoring.detector_weighted_f1: scoring_sql.DETECTOR_WEIGHTED_F1_SQL,
@@ -72,6 +74,7 @@ STREAMING_QUERIES = {
     streams.stream_ingest: streams_sql.STREAM_INGEST_SQL,
     streams.stream_archive_flows: streams_sql.STREAM_ARCHIVE_FLOWS_SQL,
     streams.stream_score: streams_sql.STREAM_SCORE_SQL,
+    streams.stream_score_to_console: streams_sql.STREAM_SCORE_SQL,
     streams.stream_score_from_latest: streams_sql.STREAM_SCORE_FROM_LATEST_SQL,
     streams.stream_score_model_rollover: streams_sql.STREAM_SCORE_MODEL_ROLLOVER_SQL,
     streams.stream_verdict_counts: streams_sql.STREAM_VERDICT_COUNTS_SQL,
@@ -85,6 +88,11 @@ def test_batch_query_matches_sql(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(BATCH_QUERIES[query], data_dir))
 
 
+@pytest.mark.parametrize("query", BATCH_QUERIES | STREAMING_QUERIES)
+def test_query_matches_sql_on_tables_with_nulls_and_repeats(spark, odd_dir, query):
+    assert_same_rows(query(spark, odd_dir), run_sql((BATCH_QUERIES | STREAMING_QUERIES)[query], odd_dir))
+
+
 @pytest.mark.parametrize("query", STREAMING_QUERIES)
 def test_stream_matches_sql_across_restarts_in_any_time_zone(spark, data_dir, query):
     with temporarily(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):

@@ -1,16 +1,19 @@
 import json
-import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowlens.jobs.flow_table import FlowTable
 from flowlens.models.registry import DetectorRegistry
 from flowlens.operators.flows import FlowMeter
+from flowlens.operators.side_tables import SMALL_BYTES_SETTING
 from flowlens.plans import streams
 from flowlens.plans.flows_sql import flow_records
 from flowlens.plans.inputs import read_table
+from flowlens.session import temporarily
 from flowlens.sources.snapshots import Snapshots
+from flowlens.sources.storage import working_folder
 from flowlens.sources.tables import append_part, read_parts
 from flowlens.sources.topics import LATEST, FolderTopic
 from flowlens.streaming import landing, monitoring, scoring
@@ -39,11 +42,12 @@ class Job:
         self._sent += len(values)
 
     def capture(self, packets):
-        append_part(packets_table(self.spark, packets), self.source, f"from-{self._sent}")
+        append_part(packets_table(self.spark, packets).coalesce(1), self.source, f"from-{self._sent}")
         self._sent += len(packets)
 
-    def flow_stream(self):
-        packets, meter = read_packet_stream(self.spark, self.source), FlowMeter(SHORT_LIMITS, application=True)
+    def flow_stream(self, files_per_batch=None):
+        packets = read_packet_stream(self.spark, self.source, files_per_batch)
+        meter = FlowMeter(SHORT_LIMITS, application=True)
         return FlowStream(packets, to_table(self.output), self.schedule, meter, LATENESS_MS)
 
     def score(self, sink=None, **options):
@@ -71,6 +75,32 @@ def test_streamed_flows_equal_brute_force_and_appear_while_the_stream_runs(spark
     assert job.flow_stream().late_packets == len(packets) - len(timely)
 
 
+def test_a_backlog_in_several_batches_gives_the_same_flows_and_leaves_no_scratch_folders(spark, job):
+    packets = sorted(random_packets(seed=6, count=600), key=lambda one: one["received_at"])
+    for first in range(0, len(packets), 250):
+        job.capture(packets[first : first + 250])
+    before = working_folder(spark).count("*")
+    with temporarily(spark, SMALL_BYTES_SETTING, -1):
+        job.flow_stream(files_per_batch=1).run_to_end()
+    timely = [one for one in packets if one["received_at"] <= (one["ts_ms"] + LATENESS_MS) * 1000]
+    assert_same_rows(read_parts(spark, job.output), expected_flows(timely, SHORT_LIMITS))
+    assert len({name.rsplit("/", 2)[1] for name in read_parts(spark, job.output).inputFiles()}) == 4
+    assert working_folder(spark).count("*") == before
+
+
+def test_a_wrong_clock_makes_no_packet_late_and_late_packets_reach_the_flow_table(spark, job, tmp_path):
+    wrong_clocks = [packet(1, 10**9, received_at=0), packet(2, 2**42, src_port=2)]
+    timely, straggler = [packet(3, 0), packet(4, 10), packet(5, 900)], packet(6, 500)
+    for delivery in ([*wrong_clocks, timely[0]], timely[1:], [straggler]):
+        job.capture(delivery)
+    stream = job.flow_stream(files_per_batch=1)
+    stream.run_to_end()
+    assert_same_rows(read_parts(spark, job.output), expected_flows(wrong_clocks + timely, SHORT_LIMITS))
+    table = FlowTable(spark, tmp_path / "table", FlowMeter(application=True))
+    table.merge(read_parts(spark, stream.late_path))
+    assert_same_rows(table.flows(), expected_flows([straggler]))
+
+
 def test_a_crash_between_emitting_and_committing_repeats_no_flow(spark, job, monkeypatch):
     packets = [packet(1, 0), packet(2, 500), packet(3, 510)]
     job.capture(packets)
@@ -128,13 +158,24 @@ def test_only_the_first_start_skips_the_backlog(spark, job):
     assert sorted(keyed(scoring.read_verdicts(spark, job.output), "message_id")) == [1, 2]
 
 
-def test_the_console_shows_verdicts_untruncated(job, capsys):
+@pytest.mark.parametrize("name", ["plain", "with space+plus%25"])
+def test_messages_sent_after_subscribing_count_whatever_their_stamps(spark, tmp_path, name):
+    job = Job(spark, tmp_path)
+    job.registry.save(stump("src2dst_packets", threshold=10))
+    append_part(messages_table(spark, [NOISY], first_id=-1, at_us=5), job.source, name)
+    job.score(start=LATEST).awaitTermination()
+    for at_us in (5, 4):
+        job.send(NOISY, at_us=at_us)
+        job.score(start=LATEST).awaitTermination()
+    assert sorted(keyed(scoring.read_verdicts(spark, job.output), "message_id")) == [0, 1]
+
+
+def test_the_console_shows_every_verdict_untruncated(job, capsys):
     job.registry.save(stump("src2dst_packets", threshold=10))
-    job.send(json.dumps({"src2dst_packets": 99, "Label": "long " * 30}))
+    job.send(*[json.dumps({"src2dst_packets": 99, "Label": "long " * 30})] * 52)
     job.score(ConsoleSink()).awaitTermination()
     shown = capsys.readouterr().out
-    assert "long " * 30 in shown
-    assert "ANOMALY" in shown
+    assert shown.count("long " * 30) == shown.count("ANOMALY") == 52
 
 
 def test_a_running_scorer_takes_up_newly_saved_detectors(spark, job):
@@ -142,9 +183,8 @@ def test_a_running_scorer_takes_up_newly_saved_detectors(spark, job):
     query = scoring.score_stream_with_rollover(spark, job.topic, job.registry, job.output, schedule)
     try:
         for threshold in (None, 10, 1000):
-            if threshold:
-                job.registry.save(stump("src2dst_packets", threshold))
-            job.send(NOISY, at_us=time.time_ns() // 1000)
+            in_force_us = job.registry.save(stump("src2dst_packets", threshold)).saved_at_us if threshold else 0
+            job.send(NOISY, at_us=in_force_us)
             query.processAllAvailable()
     finally:
         query.stop()

@@ -1,4 +1,4 @@
-"""Finds and redacts secrets: three fixed patterns, and any other token that the randomness battery vouches for.
+"""Finds and redacts secrets: three fixed patterns, and any token that the randomness battery vouches for.
 
 A corpus holds millions of long tokens, so some look random by chance. The Benjamini-Hochberg procedure therefore
 sets the bar, over all candidates of the corpus, separately for each encoding and class of lengths. Where short
@@ -75,8 +75,8 @@ class SecretScanner:
     def scan(self, documents: DataFrame) -> DataFrame:
         """Adds or replaces ``secrets``, a list of ``Secret`` by start and then in the order of ``KINDS``.
 
-        The fixed kinds are matched independently, each leftmost and without overlap, so they may overlap each other.
-        A ``random`` token is left out if another finding covers it.
+        The kinds are found independently, so they may overlap each other. Each fixed kind is matched leftmost and
+        without overlap. Of nested ``random`` tokens only the outer one is listed.
         """
         find = partial(self._find, self.pass_marks(documents))
         return with_computed(documents, lambda texts: {"secrets": find(texts)}, _SPANS, text_of(self.text_col))
@@ -133,10 +133,12 @@ class SecretScanner:
             for row, match in _matches(texts, pattern):
                 if len(match["value"]) >= min_length:
                     found[row].append(Secret(kind, *match.span(), match.start("value")))
+        listed_to = [0] * len(texts)
         for row, (start, end), stratum, grade in self._candidates(texts):
-            if grade >= marks.get(stratum, math.inf):
+            if grade >= marks.get(stratum, math.inf) and end > listed_to[row]:
                 found[row].append(Secret("random", start, end, start))
-        return list(map(_without_covered_tokens, found))
+                listed_to[row] = end
+        return [sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind))) for secrets in found]
 
 
 def grade_of(p_value: float) -> int:
@@ -162,15 +164,6 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _without_covered_tokens(secrets: list[Secret]) -> list[Secret]:
-    kept, covered_to = [], 0
-    for secret in sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), -secret.end)):
-        if secret.kind != "random" or secret.end > covered_to:
-            kept.append(secret)
-            covered_to = max(covered_to, secret.end)
-    return kept
-
-
 def _blank_out(text: str, secrets: list[Secret], placeholder: str) -> str:
     parts, done = [], 0
     for start, end in sorted((secret.value_start, secret.end) for secret in secrets):

@@ -88,6 +88,6 @@ def test_prefix_sums_run_on_across_ranges_in_hot_and_null_groups_and_through_tie
     with temporarily(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         summed = with_prefix_sum(table, "before", F.col("_within"), [F.col("place")], "the.group").collect()
     for group in ("hot", "cold", None):
-        own = sorted((row for row in summed if row[0] == group), key=lambda row: (row.place is not None, row[1], row[3]))
+        own = sorted((row for row in summed if row[0] == group), key=lambda row: (row[1] is not None, row[1], row[3]))
         assert len(own) == sum(row[0] == group for row in rows)
         assert [row.before for row in own] == [0, *accumulate(row[2] for row in own)][:-1]

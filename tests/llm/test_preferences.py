@@ -44,7 +44,8 @@ def test_pairs_match_brute_force_with_nulls_repeats_and_long_texts(spark):
     draw = random.Random(1)
     long_answer = [("user", "?"), ("assistant", "so " * 10**6)]
     pairs = [random_pair(draw, 4) for _ in range(300)] * 2 + [(None, None), (None, long_answer), (long_answer, [])]
-    table = literal_table(spark, pairs, f"chosen {TURN}, rejected {TURN}").selectExpr("*", "1 AS prompt", "2 AS _chosen")
+    table = literal_table(spark, pairs, f"chosen {TURN}, rejected {TURN}")
+    table = table.selectExpr("*", "1 AS prompt", "2 AS _chosen")
     for row, (chosen, rejected) in zip(records_of(format_pairs(table)), pairs, strict=True):
         assert_formatted([row], chosen, rejected)
         assert row["trainable"] == bool(row["chosen_mask"] and row["rejected_mask"]) and row["_chosen"] == 2
@@ -53,7 +54,8 @@ def test_pairs_match_brute_force_with_nulls_repeats_and_long_texts(spark):
 def test_long_conversations_come_in_parts_that_join_up(spark, either_join):
     draw = random.Random(2)
     same = [("assistant", "fine")] * 9
-    pairs = [random_pair(draw, 12) for _ in range(60)] + [([("user", "a"), *same], [("user", "b"), *same]), (same, same)]
+    pairs = [random_pair(draw, 12) for _ in range(60)]
+    pairs += [([("user", "a"), *same], [("user", "b"), *same]), (same, same)]
     rows = [
         (number, side, place, *turn)
         for number, pair in enumerate(pairs)

@@ -50,7 +50,8 @@ def fixed_spans(text) -> list[str]:
 
 def test_fixed_kinds_match_brute_force_on_the_corpus_and_on_scrambled_fragments(spark, data_dir, tmp_path):
     draw = random.Random(1)
-    fragments = ["ToKen", "api_key", "paſſword", "toKen", "=", ": ", " ", '"', "\n", "😀", "AKIA", "0123456789ab", "Z9Z9"]
+    fragments = ["ToKen", "api_key", "paſſword", "toKen", "=", ": ", " ", '"', "\n", "😀"]
+    fragments += ["AKIA", "0123456789ab", "Z9Z9"]
     texts = ["".join(draw.choices(fragments, k=30)) for _ in range(1500)] + ["AKIA" + "1" * n for n in (15, 16, 24)]
     texts += [*ODD_TEXTS, *(row["text"] for row in records_of(queries.read_documents(spark, data_dir)))]
     documents_table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

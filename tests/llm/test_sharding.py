@@ -53,7 +53,8 @@ def test_only_the_necessary_rows_move(spark):
 
 def test_null_and_repeated_keys_get_slots_of_their_own_and_clashing_columns_give_way(spark):
     keys = [None] * 300 + [7] * 5 + list(range(50))
-    table = documents_table(spark, [(key, None) for key in keys]).selectExpr("*", "'x' AS shard", "1 AS slot", "2 AS _piece")
+    table = documents_table(spark, [(key, None) for key in keys])
+    table = table.selectExpr("*", "'x' AS shard", "1 AS slot", "2 AS _piece")
     placed = ShardLayout.even(3).assign(table).collect()
     assert by_repr((row.doc_id, row.shard, row["_piece"]) for row in placed) == by_repr(
         (key, expected_shard(key, [1] * 3), 2) for key in keys

@@ -1,13 +1,17 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm import queries
 from flowlens.llm.sentence_pieces import UnigramModel, encode_pieces
+from flowlens.session import create_session
 from flowlens.sources.tables import materialize
 
 
@@ -56,6 +60,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and encode a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new Parquet table of piece ids")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, beside the whole ``row``, in which its results cannot replace any."""
     return docs.select(*needed, F.struct("*").alias("row"))
@@ -69,3 +81,7 @@ def _unwrapped(rows: DataFrame, new_text: Column) -> DataFrame:
         edited = edited.withField("n_chars", F.length(new_text).cast(fields["n_chars"].dataType))
     row = F.when(new_text != F.col("row.text"), edited).otherwise(F.col("row"))
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -77,7 +77,7 @@ _SINK = (
     _option("sink", help="a folder for Parquet files, or 'console', which prints every row"),
     _option("--keep-at", metavar="FOLDER", help="with 'console': store every row here and print each batch's first"),
 )
-_REPORTS = _option("--reports", metavar="FOLDER", help="write the reports here as tables instead of printing them whole")
+_REPORTS = _option("--reports", metavar="FOLDER", help="write the reports here as tables instead of printing them")
 _START = _option("--start", choices=STARTING_POINTS, default=LATEST, help="where the very first run begins")
 _SEED = _option("--seed", type=int, default=DEFAULT_SEED)
 _FLOWS = (

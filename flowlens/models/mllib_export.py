@@ -83,7 +83,8 @@ def _stages(detector: Detector) -> Iterator[_Saved]:
         _node_table(tree),
         {"numFeatures": len(inputs), "numClasses": len(CLASS_NAMES)},
     )
-    yield _Saved("feature.IndexToString", {"inputCol": "class_number", "outputCol": "prediction", "labels": CLASS_NAMES})
+    naming = {"inputCol": "class_number", "outputCol": "prediction", "labels": CLASS_NAMES}
+    yield _Saved("feature.IndexToString", naming)
 
 
 def _node_table(tree: Tree) -> pa.Table:

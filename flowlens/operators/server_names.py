@@ -73,11 +73,11 @@ def _tls_name() -> str:
     length = unsigned("payload", "place + 7", 2)
     end = f"least(length(payload), 5 + {unsigned('payload', 3, 2)}, list + 2 + {unsigned('payload', 'list', 2)})"
     is_whole = f"{is_server_name} AND {bytes_at('payload', 'place + 6', 1)} = X'00' AND place + 9 + {length} <= {end}"
-    name_in_list = f"""aggregate(
+    find_name = f"""aggregate(
         sequence(0, length(payload) DIV 4), list + 2,
         (place, step) -> IF(place IS NULL OR {is_server_name}, place, {skip_extension}),
         place -> IF({is_whole}, {bytes_at("payload", "place + 9", length)}, NULL))"""
-    return f"aggregate(array(1, 2, 1), {_TLS_SESSION_ID_OFFSET}, (place, width) -> {skip_field}, list -> {name_in_list})"
+    return f"aggregate(array(1, 2, 1), {_TLS_SESSION_ID_OFFSET}, (place, width) -> {skip_field}, list -> {find_name})"
 
 
 def _dns_name() -> str:

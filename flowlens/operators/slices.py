@@ -71,7 +71,7 @@ def _find_bursts(sliced: DataFrame) -> dict[tuple[int, int], list[Cut]]:
 
 
 def _cuts_passed(cuts: Sequence[Cut], id_type: str) -> str:
-    """SQL for the place after the last cut at or before a packet, by binary search from ``first_cut`` to ``stop_cut``."""
+    """SQL for the place after the last cut at or before a packet, by binary search among its burst's cuts."""
     # Spark folds each of these into one constant, however many cuts there are.
     times, ids = (
         f"CAST(split('{','.join(map(str, values))}', ',') AS array<{data_type}>)[place + step - 1]"

@@ -53,7 +53,8 @@ class CsvFolder:
             parsed = parse_records(lines, types).withColumn("line_text", F.expr("IF(is_malformed, line_text, NULL)"))
             records = write_table(parsed.drop("file_id"), f"{output}/records", partition_by="is_malformed")
             counted = records.groupBy("file_name").agg(
-                F.expr("count_if(NOT is_malformed) AS kept_lines"), F.expr("count_if(is_malformed) AS quarantined_lines")
+                F.expr("count_if(NOT is_malformed) AS kept_lines"),
+                F.expr("count_if(is_malformed) AS quarantined_lines"),
             )
             files = (
                 lines.groupBy("file_id", "file_name")

@@ -42,7 +42,8 @@ def read_flows(spark: SparkSession, path: str, file_format: str = "csv", quarant
 def _read_by_line(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
     loaded = CsvFolder.load(spark, path, scratch_folder(spark, "csv"), _CSV_TYPES)
     counts = loaded.files.selectExpr("sum(kept_lines)", "sum(quarantined_lines)", "sum(skipped_lines)").first()
-    logger.log(logging.WARNING if counts[1] else logging.INFO, "%s: %d lines kept, %d malformed, %d skipped", path, *counts)
+    level = logging.WARNING if counts[1] else logging.INFO
+    logger.log(level, "%s: %d lines kept, %d malformed, %d skipped", path, *counts)
     if quarantine:
         write_table(loaded.quarantine, quarantine)
     if "flow_id" not in loaded.types:

@@ -82,7 +82,8 @@ class ConsoleSink:
             else:
                 part = f"rows-{stream_id}-{batch_id:012}"
                 append_part(batch, self.keep_at, part)
-                print_preview(f"Batch {batch_id}", read_parts(batch.sparkSession, f"{self.keep_at}/{part}"), self.keep_at)
+                stored = read_parts(batch.sparkSession, f"{self.keep_at}/{part}")
+                print_preview(f"Batch {batch_id}", stored, self.keep_at)
 
         return schedule.for_each_batch(stream, show)
 

@@ -14,16 +14,11 @@ from flowlens.plans.inputs import read_table, saved_detectors
 from flowlens.sources.captures import read_capture_files, split_frames
 from flowlens.sources.tables import literal_table
 from tests.support import assert_same_rows, keyed, records_of
-from tests.traffic import ethernet, expected_flows, gtp, ipv4, ipv6, pcap, tcp, udp
+from tests.traffic import captures_table, ethernet, expected_flows, gtp, ipv4, ipv6, pcap, tcp, udp
 
 WEB = ipv4(6, tcp(50000, 443, flags=0xC2))
 
 
-def captures_table(spark, contents):
-    rows = [(number, f"{number}.pcap", content) for number, content in enumerate(contents)]
-    return literal_table(spark, rows, "capture_id bigint, file_name string, content binary")
-
-
 def decode(spark, frames, **options) -> list[tuple | None]:
     """For each frame its source address, protocol, ports, flags and tunnel mark, or None if it gives no row."""
     packets = keyed(decode_frames(split_frames(captures_table(spark, [pcap(frames)])), **options), "frame_no")

@@ -125,7 +125,8 @@ def test_two_sensors_with_wrong_clocks_give_the_same_flows_in_one_batch_or_sever
             run("stream-collect", tmp_path / "in", tmp_path / "several", tmp_path / "first-checkpoint", *options)
     run("stream-collect", tmp_path / "in", tmp_path / "one", tmp_path / "second-checkpoint", "--once", "--numbered")
     several, one = (CaptureCollector(spark, str(tmp_path / name)).flows() for name in ("several", "one"))
-    assert sorted(one.select("capture_id", "first_frame_no", "src2dst_packets").collect()) == [(-3, 1, 5), (7, 3, 1), (9, 2, 1)]
+    found = one.select("capture_id", "first_frame_no", "src2dst_packets").collect()
+    assert sorted(found) == [(-3, 1, 5), (7, 3, 1), (9, 2, 1)]
     assert_same_rows(several, records_of(one))
 
 

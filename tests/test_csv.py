@@ -140,7 +140,7 @@ def test_a_damaged_line_costs_only_itself_never_trains_and_one_file_uses_several
 
 
 def test_a_folder_of_differing_files_unites_in_one_table_of_inferred_types(spark, tmp_path):
-    files = {"a.csv": "N,line_no,n,É,\n1,true,x,n/a,\nshort\n", "b.csv": "é,n,a.b\n2.5,3000000000,NaN\n", "c.csv": "n\n"}
+    files = {"a.csv": "N,line_no,n,É,\n1,true,x,n/a,\nshort\n", "b.csv": "é,n,a.b\n2.5,3000000000,NaN\n", "c.csv": "n"}
     (tmp_path / "in").mkdir()
     for name, content in files.items():
         (tmp_path / "in" / name).write_text(content, encoding="utf-8")
@@ -150,7 +150,8 @@ def test_a_folder_of_differing_files_unites_in_one_table_of_inferred_types(spark
     totals = {(row.file_name[-5:], row.column_name): row[3:] for row in loaded.column_totals().collect()}
     assert len(totals) == 8
     assert [totals[name, "n"] for name in files] == [(1, 1, 1, 1, 1), (1, 3e9, 1, 0, 1), (0, None, 0, 0, 1)]
-    assert [totals[key][:2] for key in (("a.csv", "é"), ("b.csv", "é"), ("b.csv", "a.b"))] == [(1, None), (1, 2.5), (1, None)]
+    not_all_numbers = [("a.csv", "é"), ("b.csv", "é"), ("b.csv", "a.b")]
+    assert [totals[key][:2] for key in not_all_numbers] == [(1, None), (1, 2.5), (1, None)]
 
 
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):

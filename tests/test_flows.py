@@ -123,7 +123,8 @@ def test_an_old_packet_rewrites_only_the_periods_of_its_session(spark, tmp_path)
     # It becomes the session's first packet, which moves every cut of the session.
     table.merge(packets_table(spark, [old := packet(999, 2_040)]))
     after = Snapshots(spark, tmp_path).latest()["flows"]
-    assert len(before) == 8 and sorted(start for start in before if before[start] != after[start]) == ["2000", "3000", "4000"]
+    assert len(before) == 8
+    assert sorted(start for start in before if before[start] != after[start]) == ["2000", "3000", "4000"]
     assert_same_rows(table.flows(), expected_flows([*session, *others, old], SHORT_LIMITS))
 
 

@@ -131,17 +131,17 @@ def test_an_imported_mllib_pipeline_scores_as_mllib_does(spark, data_dir, tmp_pa
     labelled = read_table(spark, data_dir, "labelled_flows")
     rows = binarize_label(training_rows(labelled, ["flow_id", "application_name"]))
     stages = [
-        StringIndexer(inputCols=["application_name"], outputCols=["application"], handleInvalid="keep"),
+        StringIndexer(inputCols=["application_name"], outputCols=["app"], handleInvalid="keep"),
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc", handleInvalid="keep"),
-        VectorAssembler(inputCols=["application", *FEATURES[: 3 if centred else None]], outputCol="raw"),
+        VectorAssembler(inputCols=["app", *FEATURES[: 3 if centred else None]], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=centred),
         DecisionTreeClassifier(labelCol="target"),
     ]
     model = Pipeline(stages=stages).fit(rows.where("flow_id % 2 = 0"))
     model.save(str(tmp_path / "model"))
     expected = [
-        {"flow_id": row.flow_id, "application_name_idx": int(row.application), "anomaly_probability": row.probability[0]}
-        for row in model.transform(rows).select("flow_id", "application", "probability").collect()
+        {"flow_id": row.flow_id, "application_name_idx": int(row.app), "anomaly_probability": row.probability[0]}
+        for row in model.transform(rows).select("flow_id", "app", "probability").collect()
     ]
     detector = import_pipeline(spark, str(tmp_path / "model"), DetectorRegistry(spark, str(tmp_path / "detectors")))
     assert_same_rows(detector.score(rows).select(list(expected[0])), expected)

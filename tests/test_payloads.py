@@ -11,8 +11,7 @@ from flowlens.operators.application_rules import ApplicationRules
 from flowlens.plans import captures
 from flowlens.sources.tables import literal_table
 from tests.support import keyed, records_of
-from tests.test_captures import captures_table
-from tests.traffic import ethernet, gtp, ipv4, ipv6, pcap, tcp, udp
+from tests.traffic import captures_table, ethernet, gtp, ipv4, ipv6, pcap, tcp, udp
 
 NOTHING = (None, None, None)
 RULES = (
@@ -52,6 +51,7 @@ def names_in(spark, files) -> list[tuple]:
 
 def test_each_kind_of_payload_gives_its_name(spark):
     request = b"GET / HTTP/1.1\r\n"
+    mixed_headers = b"user-AGENT:\t Tool/1 \r\nX-Host: no\r\nhOsT: Site:8080 \r\nHost: b\r\n"
     short_offset = bytearray(over_tcp(request + b"Host: a\r\n"))
     short_offset[46] = 0x40
     cases = {
@@ -59,7 +59,7 @@ def test_each_kind_of_payload_gives_its_name(spark):
         ethernet(gtp(ipv6(6, tcp(1, 2, payload=client_hello(b"inner"))))): ("inner", "TLS", None),
         **{over_tcp(client_hello(name)): NOTHING for name in (None, b"", b"\xff")},
         over_udp(client_hello(b"not.tcp"), 443): NOTHING,
-        over_tcp(request + b"user-AGENT:\t Tool/1 \r\nX-Host: no\r\nhOsT: Site:8080 \r\nHost: b\r\n"): ("site", "HTTP", "Tool/1"),
+        over_tcp(request + mixed_headers): ("site", "HTTP", "Tool/1"),
         over_tcp(request + b"Host: [::1]:80\r\nUser-Agent: \r\nUser-Agent: \xc3\xa9\r\n\r\n"): ("[::1]", "HTTP", "é"),
         over_tcp(request + b"Host: \xff\r\nUser-Agent: cut"): NOTHING,
         over_tcp(request + b"\r\nHost: body\r\nUser-Agent: body\r\n"): NOTHING,
@@ -113,7 +113,7 @@ def test_rules_recognise_payloads_before_they_guess_and_the_smallest_id_wins(spa
         over_tcp(b"\x80", 82): ("Unknown", False),
     }
     files = captures_table(spark, [pcap([frame]) for frame in cases])
-    named = capture_flows(files, statistics=False, application=True, rules=ApplicationRules.of(literal_table(spark, rules, RULES)))
+    named = capture_flows(files, application=True, rules=ApplicationRules.of(literal_table(spark, rules, RULES)))
     found = named.orderBy("capture_id").select("application_name", "application_is_guessed").collect()
     assert found == list(cases.values())
 
@@ -121,9 +121,10 @@ def test_rules_recognise_payloads_before_they_guess_and_the_smallest_id_wins(spa
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_the_queries_on_captures_with_payloads_agree_with_each_other(spark, request, tables):
     folder = request.getfixturevalue(tables)
+    queries = captures.detect_applications_by_rules, captures.extract_server_names, captures.preprocess_capture_files
     named, servers, reduced = (
         {(row["capture_id"], row["first_frame_no"]): row for row in records_of(query(spark, folder))}
-        for query in (captures.detect_applications_by_rules, captures.extract_server_names, captures.preprocess_capture_files)
+        for query in queries
     )
     assert named.keys() == servers.keys() == reduced.keys()
     assert {flow["name_source"] for flow in servers.values()} == {"TLS", "HTTP", "DNS", None}

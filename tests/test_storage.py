@@ -67,7 +67,8 @@ def test_a_side_table_is_measured_in_uncompressed_bytes(spark, width, is_small):
 def test_a_hot_key_is_spread_over_as_many_tasks_as_its_weight_needs(spark):
     facts = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key")
     side = spark.range(60_000).selectExpr("id AS key", "id * 2 AS doubled")
-    with temporarily(spark, "spark.sql.shuffle.partitions", 64), temporarily(spark, "spark.sql.adaptive.enabled", False):
+    many_tasks = temporarily(spark, "spark.sql.shuffle.partitions", 64)
+    with many_tasks, temporarily(spark, "spark.sql.adaptive.enabled", "false"):
         joined = salted_join(facts, side, ["key"], "left")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("doubled <=> key * 2")))
         loads = [(rows, right) for _, rows, right in tasks.collect()]

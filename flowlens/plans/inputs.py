@@ -1,9 +1,8 @@
-"""The tables of a data folder, each stored as ``<name>.parquet``. Opening one applies ``session.DEFAULTS``."""
+"""The tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.models.registry import DetectorRegistry
-from flowlens.session import apply_defaults
 from flowlens.sources.tables import spread
 from flowlens.streaming.replay import Replay
 
@@ -12,7 +11,7 @@ _ARRIVAL_COLUMNS = {"packets": "received_at", "flow_messages": "appended_at", "r
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return apply_defaults(spark).read.parquet(_path(data_dir, table))
+    return spark.read.parquet(_path(data_dir, table))
 
 
 def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +20,12 @@ def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_detectors(spark: SparkSession, data_dir: str) -> DetectorRegistry:
-    return DetectorRegistry(apply_defaults(spark), _path(data_dir, "detectors"))
+    return DetectorRegistry(spark, _path(data_dir, "detectors"))
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int) -> Replay:
     """A table as the source of a streaming job."""
-    return Replay(apply_defaults(spark), _path(data_dir, table), _ARRIVAL_COLUMNS[table], deliveries)
+    return Replay(spark, _path(data_dir, table), _ARRIVAL_COLUMNS[table], deliveries)
 
 
 def _path(data_dir: str, table: str) -> str:

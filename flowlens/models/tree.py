@@ -3,6 +3,7 @@
 As an expression a tree runs in generated code, reads only the columns that it tests, and needs no vector per row.
 """
 
+import json
 import math
 import struct
 import sys
@@ -10,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.functions.sql import double
 from flowlens.operators.sampling import DEFAULT_SEED
@@ -70,11 +71,15 @@ class Tree:
 
     @classmethod
     def from_mllib(cls, model) -> "Tree":
-        """The tree of a ``DecisionTreeClassificationModel`` whose splits are all on continuous features."""
+        """The tree of a ``DecisionTreeClassificationModel`` whose splits are all on continuous features.
+
+        PySpark does not show a tree's nodes, so they are read from the JVM's model, each one's counts in one call.
+        """
+        as_json = SparkSession.active()._jvm.java.util.Arrays.toString
         waiting, nodes = [model._java_obj.rootNode()], []
         while len(nodes) < len(waiting):
             node = waiting[len(nodes)]
-            class_rows = tuple(int(count) for count in node.impurityStats().stats())
+            class_rows = tuple(map(int, json.loads(as_json(node.impurityStats().stats()))))
             if node.numDescendants() == 0:
                 nodes.append(Node(class_rows))
                 continue

@@ -141,8 +141,18 @@ def _data_lines(lines: DataFrame, headers: SideTable) -> DataFrame:
     """
     is_sound = f"size(parts) = width AND NOT {csv_text.has_open_quote('line_text')}"
     return (
-        headers.attach_to(spread(lines), ["file_id"])
+        _with_headers(spread(lines), headers)
         .where("line_text != '' AND line_text != header_text")
         .selectExpr("*", fenced(f"{csv_text.split_fields('line_text')} AS parts"))
         .selectExpr("* EXCEPT (parts)", f"IF({is_sound}, parts, NULL) AS fields")
     )
+
+
+def _with_headers(lines: DataFrame, headers: SideTable) -> DataFrame:
+    """Where files are too many to broadcast a header for each, they are mapped to their few distinct layouts first."""
+    if headers.is_small:
+        return headers.attach_to(lines, ["file_id"])
+    keyed = headers.rows.withColumn("layout", F.expr("unhex(md5(header_text))"))
+    files = SideTable.store(keyed.select("file_id", "layout"), "file-layouts")
+    layouts = SideTable.store(keyed.drop("file_id").distinct(), "layouts")
+    return layouts.attach_to(files.attach_to(lines, ["file_id"]), ["layout"]).drop("layout")

@@ -32,6 +32,8 @@ from flowlens.sources.tables import materialize
 _RESULT = f"{BASE_MEASURES}, base_failed boolean, class_distance double, word_distance double, kept boolean"
 _TALLIES = "lang string, word string, class int, permille int, n long"
 _UNLABELLED = ""
+# Characters of one class come in runs, such as numbers, so about a word's worth counts as one independent draw.
+_CHARS_PER_DRAW = 6
 # Numbers, symbols and overlong words are never a language's common words, and are counted under the empty word.
 _COULD_BE_COMMON = r"^[\pL\pM']{1,24}$"
 # A repeated text with more than this share of all rows would shape its language's profile, and is left out of it.
@@ -58,8 +60,9 @@ class QualityRules:
     """Decides which documents are fit for training.
 
     A null or blank text has no words and fails. Texts of any length are measured whole, and every row is judged on
-    its own, repeated or not. A row with a null or empty language is held against the nearest profile. One whose
-    language has no profile cannot be compared, and passes if its counts do. An empty table gives an empty result.
+    its own, repeated or not. A row with a null or empty language is held against the nearest profile, and so
+    is one that its own rejects, since it may only be mislabelled. A row whose language has no profile cannot be
+    compared, and passes if its counts do. An empty table gives an empty result.
 
     Attributes:
         min_words: A shorter text fails.
@@ -185,13 +188,23 @@ class QualityRules:
     def _judge(self, profiles: Broadcast, texts: pa.Array, languages: pa.Array) -> Columns:
         words, classes = Words.of(texts), class_histograms(texts)
         measures = base_measures(texts, words)
-        class_distance, word_distance = _nearest_distances(profiles.value, languages, classes, words)
-        class_distance[classes.sum(axis=1) < max(self.min_chars_compared, 1)] = np.nan
-        word_distance[words.counts < max(self.min_words_compared, 1)] = np.nan
-        class_limit = _limit(self.max_class_distance, len(CHARACTER_CLASSES), classes.sum(axis=1))
-        word_limit = _limit(self.max_word_distance, self.common_words + 1, words.counts)
-        divergent = np.hypot(*np.nan_to_num([class_distance / class_limit, word_distance / word_limit])) > 1
         base_failed = self._base_failed(measures)
+        sizes = np.array([classes.sum(axis=1), words.counts])
+        too_short = sizes < np.maximum([[self.min_chars_compared], [self.min_words_compared]], 1)
+        limits = [
+            _limit(self.max_class_distance, len(CHARACTER_CLASSES), sizes[0] / _CHARS_PER_DRAW),
+            _limit(self.max_word_distance, self.common_words + 1, sizes[1]),
+        ]
+
+        def compare(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            distances = np.where(too_short, np.nan, _nearest_distances(profiles.value, labels, classes, words))
+            return distances, np.hypot(*np.nan_to_num(distances / limits)) > 1
+
+        distances, divergent = compare(languages.to_numpy(zero_copy_only=False))
+        if divergent.any():
+            nearest, still_divergent = compare(np.where(divergent, _UNLABELLED, None))
+            distances, divergent = np.fmin(distances, nearest), still_divergent
+        class_distance, word_distance = distances
         return {
             **measures,
             "base_failed": base_failed,
@@ -202,10 +215,9 @@ class QualityRules:
 
 
 def _nearest_distances(
-    profiles: Mapping[str, LanguageProfile], languages: pa.Array, classes: np.ndarray, words: Words
+    profiles: Mapping[str, LanguageProfile], labels: np.ndarray, classes: np.ndarray, words: Words
 ) -> np.ndarray:
     """Each text's two distances from its language's profile, or the least from any if it has no label; else NaN."""
-    labels = languages.to_numpy(zero_copy_only=False)
     forms, owners = plain_forms(words.distinct), words.owners
     distances = np.full((2, len(labels)), np.nan)
     for lang in profiles.keys() if _UNLABELLED in labels else profiles.keys() & set(labels):

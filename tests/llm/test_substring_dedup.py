@@ -38,7 +38,7 @@ def assert_matches_brute_force(rows: list[dict], window: int) -> None:
         assert (row["n_words"], row["n_removed"], row["longest_repeat"]) == (len(words), len(gone), reached)
 
 
-def test_texts_of_few_distinct_words_match_brute_force(spark, either_join):
+def test_texts_of_few_distinct_words_match_brute_force(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices(["a ", "b\n", "A  "], k=draw.randrange(28))) for _ in range(150)]
     rows = [(draw.choice([None, *range(-5, 120)]), text) for text in [*texts, *texts[:30], *ODD_TEXTS, "a " * 25]]

@@ -32,7 +32,7 @@ from flowlens.llm.batches import (
 )
 from flowlens.llm.windows import least_within, window_hashes, word_hashes
 from flowlens.llm.words import Words
-from flowlens.operators.side_tables import SideTable, salted_join
+from flowlens.operators.side_tables import salted_join
 from flowlens.session import temporarily
 from flowlens.sources.storage import Folder, scratch_folder, scratch_scope
 from flowlens.sources.tables import materialize, write_table
@@ -88,9 +88,7 @@ class SubstringDedup:
         with temporarily(documents.sparkSession, _FREE_SHUFFLE_FILES, "true"):
             repeats = self._repeats(texts)
         findings = repeats.select(F.struct(*_DOCUMENT).alias(document), F.struct("windows", "longest").alias(found))
-        marked = SideTable.store(findings, "repeats").attach_to(
-            documents.withColumn(document, F.struct(*identity)), [document], "left", hot_keys=False
-        )
+        marked = documents.withColumn(document, F.struct(*identity)).join(findings, document, "left")
         return with_computed(marked, self._cut, _RESULT, text, F.col(found)).drop(document, found)
 
     def level_lengths(self) -> Iterator[int]:
@@ -101,7 +99,7 @@ class SubstringDedup:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """For each document that loses words: the starts of those ``windows``, and the ``longest`` level reached."""
         copies = _later_copies(texts)
-        findings = [copies.rows.selectExpr(*_DOCUMENT, f"{_EVERYWHERE} AS earlier", "2147483647 AS length")]
+        findings = [copies.selectExpr(*_DOCUMENT, f"{_EVERYWHERE} AS earlier", "2147483647 AS length")]
         for length, survivors in self._levels(texts, copies):
             if length >= self.window_words:
                 findings.append(survivors.selectExpr(*_DOCUMENT, "earlier", f"{length} AS length"))
@@ -112,7 +110,7 @@ class SubstringDedup:
             .agg(F.min_by("earlier", "length").alias("windows"), F.max("length").alias("longest"))
         )
 
-    def _levels(self, texts: DataFrame, copies: SideTable) -> Iterator[tuple[int, DataFrame]]:
+    def _levels(self, texts: DataFrame, copies: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         """Each level's length and its ``_survivors``, for as long as there are candidates."""
         shelf = Folder(texts.sparkSession, scratch_folder(texts.sparkSession, "levels"))
         candidates, stored_as = texts.selectExpr("*", f"{_EVERYWHERE} AS candidates"), None
@@ -121,13 +119,12 @@ class SubstringDedup:
             with scratch_scope():
                 probes = map_batches(candidates, partial(_probe, length=length, span=span), _PROBES)
                 if stored_as is None:
-                    probes = copies.attach_to(probes, _DOCUMENT, "left_anti", hot_keys=False)
+                    probes = probes.join(copies, _DOCUMENT, "left_anti")
                 survivors = write_table(_survivors(materialize(probes, "probes")), shelf.child(f"level-{length}"))
-                extended = SideTable.store(_extended(survivors, next_span - span), "candidates")
-                remaining = extended.attach_to(candidates.drop("candidates"), _DOCUMENT, hot_keys=False)
-                outdated, stored_as = stored_as, shelf.new_name("texts")
-                candidates = write_table(remaining, shelf.child(stored_as))
-                shelf.discard(outdated)
+            remaining = candidates.drop("candidates").join(_extended(survivors, next_span - span), _DOCUMENT)
+            outdated, stored_as = stored_as, shelf.new_name("texts")
+            candidates = write_table(remaining, shelf.child(stored_as))
+            shelf.discard(outdated)
             yield length, survivors
             if candidates.isEmpty():
                 return
@@ -149,13 +146,13 @@ class SubstringDedup:
         }
 
 
-def _later_copies(texts: DataFrame) -> SideTable:
+def _later_copies(texts: DataFrame) -> DataFrame:
     """The documents whose whole text an earlier one has. All their windows repeat, so they skip the search."""
     digests = materialize(texts.selectExpr(*_DOCUMENT, "unhex(sha2(text, 256)) AS digest"), "digests")
     groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    copied = SideTable.store(groups.where("first_id < last_id").drop("last_id"), "copied")
-    later = copied.attach_to(digests, ["digest"]).where("id > first_id")
-    return SideTable.store(later.select(*_DOCUMENT).distinct(), "copies")
+    copied = materialize(groups.where("first_id < last_id").drop("last_id"), "copied")
+    later = salted_join(digests, copied, ["digest"]).where("id > first_id")
+    return materialize(later.select(*_DOCUMENT).distinct(), "copies")
 
 
 def _probe(batches: Iterator[pa.RecordBatch], length: int, span: int) -> Iterator[Columns]:

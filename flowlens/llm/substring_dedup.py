@@ -40,7 +40,7 @@ from flowlens.sources.tables import materialize, write_table
 # A hash of the text tells apart rows that share an id.
 _DOCUMENT = ["id", "variant"]
 _EVERYWHERE = "array(named_struct('start', 0, 'stop', 2147483647))"
-_PROBES = "id long, variant int, key long, key_2 long, start int, stop int"
+_PROBES = "id long, variant int, key long, key_2 int, start int, run int"
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start: int, stop: int>>, kept_text string, longest_repeat long"
 )
@@ -51,7 +51,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class SubstringDedup:
     """Removes each word that is covered by a window which also occurs in a document with a smaller id.
 
-    Windows are judged on the input, and compared by 128-bit hashes. A null text has no words, and a text shorter
+    Windows are judged on the input, and compared by 96-bit hashes. A null text has no words, and a text shorter
     than the window stays whole; texts of any length are searched whole. Repeats within one document, or among rows
     that share an id, remove nothing. A row without an id has no place in the order: it neither loses words nor
     costs others any. An empty table gives an empty result.
@@ -156,7 +156,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 
 def _probe(batches: Iterator[pa.RecordBatch], length: int, span: int) -> Iterator[Columns]:
-    """The windows of ``length`` words to look up, each with the range of candidates that stand or fall with it.
+    """The windows of ``length`` words to look up, each with the run of candidates that stand or fall with it.
 
     Candidates are windows of ``span`` words. While they are longer than the probes, a chance match of hashes only
     costs work at the next level, and 64 bits are enough.
@@ -175,9 +175,9 @@ def _probe(batches: Iterator[pa.RecordBatch], length: int, span: int) -> Iterato
             "id": batch["id"].take(owners),
             "variant": batch["variant"].take(owners),
             "key": hashes[0, chosen[firsts]].view(np.int64),
-            "key_2": hashes[1, chosen[firsts]].view(np.int64) if length == span else np.zeros_like(start),
+            "key_2": hashes[1, chosen[firsts]].astype(np.int32) if length == span else np.zeros_like(start),
             "start": start,
-            "stop": start + np.diff(firsts, append=len(starts)),
+            "run": np.diff(firsts, append=len(starts)),
         }
 
 
@@ -190,7 +190,7 @@ def _survivors(probes: DataFrame) -> DataFrame:
 
     def merged(condition: str) -> str:
         """Ranges never overlap, so they merge wherever one's stop is another's start."""
-        starts, stops = (f"collect_set({end}) FILTER (WHERE {condition})" for end in ("start", "stop"))
+        starts, stops = (f"collect_set({end}) FILTER (WHERE {condition})" for end in ("start", "start + run"))
         return (
             f"zip_with(sort_array(array_except({starts}, {stops})), sort_array(array_except({stops}, {starts})), "
             "(a, b) -> named_struct('start', a, 'stop', b))"

@@ -10,7 +10,7 @@ from flowlens.jobs.train import training_rows
 from flowlens.models.attack_types import AttackClassifier
 from flowlens.models.detector import Detector, DetectorDefinition
 from flowlens.models.mixture import Mixture, MixtureSettings
-from flowlens.models.scaler import Moments
+from flowlens.models.scaler import Moments, NoTrainingRowsError
 from flowlens.models.tree import TreeSettings
 from flowlens.operators.cleaning import binarize_label, finite_rows
 from flowlens.operators.columns import MissingColumnsError, select_present
@@ -18,6 +18,7 @@ from flowlens.operators.metrics import CONFUSION_CELLS, two_class_scores
 from flowlens.operators.profiling import value_counts
 from flowlens.operators.sampling import DEFAULT_SEED, TEST, TRAIN, with_split
 from flowlens.schema import ANOMALY, BENIGN, FEATURES, LABEL
+from flowlens.session import side_by_side
 from flowlens.sources.tables import literal_table
 
 
@@ -81,9 +82,12 @@ class Comparison:
         labels better; ``unnamed_accuracy`` is the mixture's if its heavier component is simply taken for BENIGN.
         Without test flows the counts are 0 and the scores null.
         """
+        if not self._moments.row_count:
+            raise NoTrainingRowsError("no complete flow is left to fit the models on")
+        tree, mixture = side_by_side(self.flows.sparkSession, lambda: self.tree, lambda: self.mixture)
         outcome = ["split", LABEL, "prediction", "component"]
         # Four two-valued columns make at most sixteen rows.
-        counts = self.mixture.assign(self.tree.score(self.rows)).groupBy(*outcome).count().collect()
+        counts = mixture.assign(tree.score(self.rows)).groupBy(*outcome).count().collect()
         training = [row for row in counts if row.split == TRAIN]
         train_rows, kept_rows = (sum(row["count"] for row in part) for part in (training, counts))
         agreeing = sum(row["count"] for row in training if (row.component == 0) == (row.label == BENIGN))

@@ -1,7 +1,7 @@
 """Cleaning, encoding and scaling flows, and reducing them to three principal components."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from flowlens.operators.columns import select_strict
 from flowlens.operators.profiling import missing_by_column, value_counts
 from flowlens.operators.quantiles import box_stats
 from flowlens.schema import APPLICATION, FEATURES, MODEL_COLUMNS, VOLUME_FEATURES
+from flowlens.session import side_by_side
 from flowlens.sources.reports import write_reports
 from flowlens.sources.tables import materialize
 
@@ -103,6 +104,7 @@ class Preprocessing:
             "Flows per application": value_counts(self.kept, APPLICATION).orderBy(F.desc("flow_count")),
         }
 
-    def write_reports(self, path: str) -> None:
-        """Stores all of the ``reports`` under a path."""
-        write_reports(self.reports(), path)
+    def run(self, reports_path: str) -> DataFrame:
+        """The ``reduced`` flows. While they are fitted, all of the ``reports`` are stored under a path."""
+        report = partial(write_reports, self.reports(), reports_path)
+        return side_by_side(self.flows.sparkSession, self.reduced, report)[0]

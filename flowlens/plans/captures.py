@@ -51,9 +51,8 @@ def detect_applications_by_rules(spark: SparkSession, data_dir: str) -> DataFram
 def preprocess_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures end to end: flows named by the sensor's rules, a CSV export, and from that three components."""
     exported = export_csv(_named_flows(spark, data_dir, statistics=True), scratch_folder(spark, "flows"))
-    preprocessing = Preprocessing.of_capture_export(exported)
-    preprocessing.write_reports(scratch_folder(spark, "reports"))
-    return preprocessing.reduced().selectExpr("flow_id.*", "* EXCEPT (flow_id)")
+    reduced = Preprocessing.of_capture_export(exported).run(scratch_folder(spark, "reports"))
+    return reduced.selectExpr("flow_id.*", "* EXCEPT (flow_id)")
 
 
 def _named_flows(spark: SparkSession, data_dir: str, statistics: bool) -> DataFrame:

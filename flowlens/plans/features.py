@@ -60,9 +60,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow fit for it, reduced to three principal components. The reports go to the shared working folder."""
-    preprocessing = Preprocessing(read_table(spark, data_dir, "flows"))
-    preprocessing.write_reports(scratch_folder(spark, "reports"))
-    return preprocessing.reduced()
+    return Preprocessing(read_table(spark, data_dir, "flows")).run(scratch_folder(spark, "reports"))
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that fit models on the tables and return what the models say."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs import train
@@ -15,6 +17,7 @@ from flowlens.operators.sampling import with_split
 from flowlens.plans.csv_files import load_flow_files
 from flowlens.plans.inputs import read_table, stored_messages
 from flowlens.schema import APPLICATION, FEATURES, LABEL
+from flowlens.session import side_by_side
 from flowlens.sources.reports import write_reports
 from flowlens.sources.storage import scratch_folder
 
@@ -32,8 +35,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     The class counts before and after relabelling go to the shared working folder.
     """
     comparison = Comparison(read_table(spark, data_dir, "labelled_flows"))
-    write_reports(comparison.class_counts(), scratch_folder(spark, "reports"))
-    return comparison.scores().drop("unnamed_accuracy")
+    report = partial(write_reports, comparison.class_counts(), scratch_folder(spark, "reports"))
+    scores, _ = side_by_side(spark, comparison.scores, report)
+    return scores.drop("unnamed_accuracy")
 
 
 def gmm_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

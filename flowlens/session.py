@@ -1,8 +1,11 @@
 """Spark settings that suit tables of many numeric columns. None of them changes a result."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -11,6 +14,8 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Deriving constraints takes time exponential in the number of renamed columns that one expression mentions.
     "spark.sql.constraintPropagation.enabled": "false",
+    # The extra hash map that Spark generates for each aggregate helps with few keys, and flows have very many.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 _STARTUP_SETTINGS = {
@@ -18,6 +23,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column takes several calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after each of its stages, and the long form of a wide plan is slow to build.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -48,6 +55,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Runs independent steps at once, so that each one's jobs use the cores that the others leave idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def create_session(app_name: str = "flowlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a job. The master, sizing and ``spark.checkpoint.dir`` come from the cluster or ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})

@@ -3,10 +3,11 @@
 import logging
 import re
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from flowlens.session import side_by_side
 from flowlens.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -14,12 +15,11 @@ logger = logging.getLogger(__name__)
 
 def write_reports(reports: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
     """Writes each report as a new Parquet table named after its title, side by side, and returns them as stored."""
-
-    def write(title: str) -> DataFrame:
-        return write_table(reports[title], f"{path}/{re.sub('[^a-z0-9]+', '-', title.lower())}")
-
-    with ThreadPoolExecutor() as pool:
-        stored = dict(zip(reports, pool.map(write, reports), strict=True))
+    writes = [
+        partial(write_table, rows, f"{path}/{re.sub('[^a-z0-9]+', '-', title.lower())}")
+        for title, rows in reports.items()
+    ]
+    stored = dict(zip(reports, side_by_side(next(iter(reports.values())).sparkSession, *writes), strict=True))
     logger.info("the reports are in %s", path)
     return stored
 

@@ -19,6 +19,7 @@ from flowlens.llm.batches import Columns, column, list_parts, offsets_of, spread
 from flowlens.llm.components import spanning_links, with_component_ids, with_roots
 from flowlens.llm.tiles import TILE, with_tiles
 from flowlens.operators.side_tables import SideTable
+from flowlens.session import shuffle_partitions
 from flowlens.sources.tables import materialize
 
 # NaN is greater than infinity in Spark, so this also rules out NaN.
@@ -30,6 +31,7 @@ _CELL = ["label", "dimensions", "cell"]
 _PRODUCTS_AT_ONCE = 2**20
 _ROUNDING_ALLOWANCE = 1e-7
 _KMEANS_STEPS = 15
+_LEAST_BLOCK_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class EmbeddingDedup:
         min_cosine: The threshold.
         sample_rows: The centroids are fitted on at most this many distinct vectors, chosen by hash.
         max_cells: The most centroids. Below that their number is the square root of the largest label's size.
-        block_rows: A cell with more vectors is split among tasks.
+        block_rows: A cell with more vectors than this, or than half a task's fair share, is split among tasks.
         reach: The share of the exact border zone from which vectors visit a neighbouring cell. Less than 1 shuffles
             fewer copies and may miss links; none of the other three settings changes the result.
         label_col: None compares all vectors with each other.
@@ -53,7 +55,7 @@ class EmbeddingDedup:
     min_cosine: float = 0.98
     sample_rows: int = 32_768
     max_cells: int = 4096
-    block_rows: int = 512
+    block_rows: int = 16_384
     reach: float = 1.0
     id_col: str = "vec_id"
     vector_col: str = "embedding"
@@ -103,7 +105,9 @@ class EmbeddingDedup:
         def compare(tile: pa.Table) -> pa.Table:
             return _compare_tile(tile, self.min_cosine)
 
-        tiles = with_tiles(members, _CELL, self.block_rows).groupBy(*_CELL, *TILE)
+        fair_share = members.count() // shuffle_partitions(nodes.sparkSession)
+        block_rows = min(self.block_rows, max(fair_share // 2, _LEAST_BLOCK_ROWS))
+        tiles = with_tiles(members, _CELL, block_rows, leads="cell = home").groupBy(*_CELL, *TILE)
         return tiles.applyInArrow(compare, "node long, neighbours long, other long")
 
     def _fit_centroids(self, nodes: DataFrame) -> np.ndarray:
@@ -160,30 +164,36 @@ def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
-def _row_blocks(points: np.ndarray, cells: int) -> list[np.ndarray]:
-    return np.array_split(points, math.ceil(len(points) * cells / _PRODUCTS_AT_ONCE))
+def _row_blocks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
+    """The rows in blocks, each of which gives a product of bounded size with that many columns."""
+    return np.array_split(rows, len(rows) * columns // _PRODUCTS_AT_ONCE + 1)
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Multiplies the cell's residents with all vectors of the tile, and counts each link in one tile only."""
+    """Multiplies the residents of the low block with the vectors of the high one. Each link counts in one tile only."""
     nodes, homes, blocks, copies = (tile[name].to_numpy() for name in ("node", "home", "block", "copies"))
     cell, dimensions, low_block, high_block = (tile[name][0].as_py() for name in ("cell", "dimensions", *TILE))
     points = unit_rows(tile["vector"].combine_chunks(), dimensions)
-    residents = np.flatnonzero(homes == cell)
-    left, right = np.nonzero(points[residents] @ points.T >= min_cosine)
-    left = residents[left]
-
-    # Two vectors that visit each other's homes meet twice. The lower cell counts them.
     visited, counts = list_parts(tile["cells"].combine_chunks())
-    meet_again = np.isin(left << 32 | homes[right], np.repeat(np.arange(len(nodes)), counts) << 32 | visited)
-    counts_here = np.where(homes[right] == cell, nodes[left] < nodes[right], ~meet_again | (cell < homes[right]))
-    counts_here &= (low_block == high_block) | (blocks[left] != blocks[right])
-    left, right = left[counts_here], right[counts_here]
-
-    neighbours = np.zeros(len(nodes), np.int64)
-    np.add.at(neighbours, left, copies[right])
-    np.add.at(neighbours, right, copies[left])
-    others = dict(zip(*spanning_links(nodes[left], nodes[right])))
+    visits = np.sort(np.repeat(np.arange(len(nodes)), counts) << 32 | visited)
+    columns = np.flatnonzero(blocks == high_block)
+    column_points = points[columns].T
+    neighbours, stars = np.zeros(len(nodes), np.int64), np.empty((2, 0), np.int64)
+
+    for rows in _row_blocks(np.flatnonzero((blocks == low_block) & (homes == cell)), len(columns)):
+        left, right = np.nonzero(points[rows] @ column_points >= min_cosine)
+        left, right = rows[left], columns[right]
+        # Two vectors that visit each other's homes meet twice, and the lower cell counts them.
+        return_visit = left << 32 | homes[right]
+        meet_again = visits.take(np.searchsorted(visits, return_visit), mode="clip") == return_visit
+        among_residents = (low_block < high_block) | (left < right)
+        counts_here = np.where(homes[right] == cell, among_residents, ~meet_again | (cell < homes[right]))
+        left, right = left[counts_here], right[counts_here]
+        np.add.at(neighbours, left, copies[right])
+        np.add.at(neighbours, right, copies[left])
+        stars = spanning_links(*np.hstack([stars, (nodes[left], nodes[right])]))
+
+    others = dict(zip(*stars))
     linked = nodes[neighbours > 0]
     return pa.table(
         {

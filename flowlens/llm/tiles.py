@@ -3,25 +3,36 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowlens.operators.side_tables import SideTable
 
 TILE = ("low_block", "high_block")
 
 
-def with_tiles(members: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
+def with_tiles(members: DataFrame, group: Sequence[str], block_rows: int, leads: str = "true") -> DataFrame:
     """Adds each member's ``block`` and repeats the member for every tile, named by ``TILE``, that needs it.
 
     A group is dealt into blocks of about ``block_rows`` by a hash of ``node``, which must be unique in the group.
     A tile is a pair of blocks, so two members are compared in exactly one tile: that of their two blocks. An
     ordinary group is a single tile.
+
+    Args:
+        leads: An SQL condition. Two members that both fail it need not be compared. In a split group they get the
+            higher blocks to themselves, which are not paired with each other.
     """
-    sizes = members.groupBy(*group).count().where(f"count > {block_rows}")
-    crowded = SideTable.store(sizes.selectExpr(*group, f"int(ceil(count / {block_rows})) AS blocks"), "crowded")
+    sizes = members.groupBy(*group).agg(F.expr("count(*) AS size"), F.expr(f"count_if({leads}) AS leaders"))
+    splits = (
+        sizes.where(f"size > {block_rows}")
+        .selectExpr("*", f"int(ceil(leaders / {block_rows})) AS lead_blocks")
+        .selectExpr(*group, "lead_blocks", f"int(ceil((size - leaders) / {block_rows})) AS other_blocks")
+    )
+    block = f"IF({leads}, pmod(xxhash64(node), lead_blocks), lead_blocks + pmod(xxhash64(node), other_blocks))"
+    partners = f"nvl(lead_blocks + IF({leads}, other_blocks, 0), 1)"
     return (
-        crowded.attach_to(members, group, "left")
-        .selectExpr("*", "int(pmod(xxhash64(node), nvl(blocks, 1))) AS block")
-        .selectExpr("*", "explode(sequence(0, nvl(blocks, 1) - 1)) AS partner")
+        SideTable.store(splits, "crowded")
+        .attach_to(members, group, "left")
+        .selectExpr("*", f"int(nvl({block}, 0)) AS block", f"posexplode(array_repeat(0, {partners})) AS (partner, _)")
         .selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
-        .drop("blocks", "partner")
+        .select(*members.columns, "block", *TILE)
     )

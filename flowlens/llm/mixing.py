@@ -66,7 +66,8 @@ class SourceMix:
     def apply(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """The mix by words: each document once for every ``epoch``, from 0, that takes it, with all its columns.
 
-        The one document of a source in which the budget runs out is cut off after the last word taken.
+        The one document of a source in which the budget runs out is cut off after the last word taken; all others
+        stay whole, however long. A column called ``epoch`` is replaced.
         """
         size, cut, taken = (unused_name(wish, documents) for wish in ("_size", "_cut", "_taken"))
         planned = self._with_cut(documents.withColumn(size, word_count(text_col)), F.col(size), cut)

@@ -36,7 +36,8 @@ _UNLABELLED = ""
 _CHARS_PER_DRAW = 6
 # Numbers, symbols and overlong words are never a language's common words, and are counted under the empty word.
 _COULD_BE_COMMON = r"^[\pL\pM']{1,24}$"
-# A repeated text with more than this share of all rows would shape its language's profile, and is left out of it.
+# A repeated text with more than this share of all rows would shape its language's profile, and counts only once.
+# There cannot be more than a thousand such texts.
 _MASS_COPY_SHARE = 0.001
 
 
@@ -121,9 +122,11 @@ class QualityRules:
         )
         with scratch_scope():
             too_many = max(1, _MASS_COPY_SHARE * texts.count())
-            mass_copies = materialize(texts.groupBy("text_hash").count().where(F.col("count") > too_many), "copies")
-            ordinary = texts.join(F.broadcast(mass_copies), "text_hash", "left_anti").drop("text_hash")
-            tallies = map_batches(ordinary, self._tally, _TALLIES).groupBy("lang", "word", "class", "permille")
+            copies = texts.groupBy("text_hash").count().where(F.col("count") > too_many)
+            mass_copies = F.broadcast(materialize(copies, "copies"))
+            once = texts.join(mass_copies, "text_hash", "left_semi").distinct()
+            counted = texts.join(mass_copies, "text_hash", "left_anti").union(once).drop("text_hash")
+            tallies = map_batches(counted, self._tally, _TALLIES).groupBy("lang", "word", "class", "permille")
             return self._profiles(materialize(tallies.agg(F.sum("n").alias("n")), "tallies"))
 
     def _base_failed(self, measures: Columns) -> np.ndarray:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.rows import unused_name
 from flowlens.llm.batches import column
 from flowlens.llm.prefix_sums import with_prefix_sum
 
@@ -24,8 +25,8 @@ class ShardLayout:
     """Shards numbered from 0, each with a weight.
 
     A record's shard depends on its key alone, taken as text so that the key's type does not matter. Its other
-    columns may hold anything. Rows that repeat a key share a shard, and so do all rows whose key is null. An empty
-    table gives an empty result.
+    columns may hold anything, such as null, empty or very long texts. Rows that repeat a key share a shard, and so do
+    all rows whose key is null. An empty table gives an empty result.
     """
 
     weights: Sequence[float]
@@ -69,6 +70,8 @@ class ShardLayout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Writes a new Parquet table with a folder per shard. A large shard is written by many tasks, in key ranges."""
-        order = [F.col("shard"), column(self.key_col)]
-        ranged = rows.withColumn("shard", self.shard()).repartitionByRange(*order).sortWithinPartitions(*order)
+        order, origin = [F.col("shard"), column(self.key_col)], unused_name("_origin", rows)
+        # The input partition lets even a mass of rows with one key spread over several ranges.
+        placed = rows.withColumns({"shard": self.shard(), origin: F.spark_partition_id()})
+        ranged = placed.repartitionByRange(*order, origin).drop(origin).sortWithinPartitions(*order)
         ranged.write.partitionBy("shard").parquet(path)

@@ -1,6 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, whatever
+further ones there are and whatever those are called. Any column may hold nulls, rows may repeat, texts of any length
+are processed whole, and an empty table stays empty.
+
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import csv_text
-from flowlens.functions.sql import array_of_texts, ascii_lower, fenced, quoted, text
+from flowlens.functions.sql import array_of_texts, ascii_lower, fenced, text
 from flowlens.operators.columns import NUMERIC_TYPES
 from flowlens.operators.side_tables import SideTable
 from flowlens.schema import APPLICATION, FEATURES, LABEL

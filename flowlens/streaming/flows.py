@@ -11,7 +11,8 @@ summaries of open flows to the next as Parquet folders inside the checkpoint.
 """
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_LATENESS_MS = 600_000
 
+_AHEAD = "ahead"
+
 # Takes ended flows and a name for them. After a stop it may get the same flows under the same name again.
 FlowOutput = Callable[[DataFrame, str], None]
 
@@ -116,45 +119,59 @@ class FlowStream:
         return schedule.for_each_batch(self._packets, self._take_batch)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Reads the batch once, into a narrow table, and a second time only to set late packets aside."""
         progress = self._progress()
         if batch_id <= progress.batch_id:
             return
+        progress.batch_id = batch_id
+        # A batch that is repeated after a stop must reach the same horizon, so it keeps the time of its first try.
+        clock = f"clock-{batch_id:012}.json"
+        now_ms = self._state.folder.remember(clock, lambda: time.time_ns() // 1_000_000)
+        horizon_ms = self._hold(batch, progress, now_ms)
+        settled = self._held(progress).where(f"ts_ms < {horizon_ms}")
+        summaries = self._meter.summarise(settled, self._open_flows(progress))
+
+        progress.horizon_ms = horizon_ms
+        progress.summaries = self._state.write(summaries, "summaries")
+        progress.summary_schema = summaries.schema.jsonValue()
+        passed = [name for name, until_ms in progress.held.items() if until_ms < horizon_ms]
+        progress.held = {name: until_ms for name, until_ms in progress.held.items() if name not in passed}
+        self._emit(self._summaries(progress).where(f"NOT {self._is_open(progress)}"), f"{batch_id:012}")
+        self._commit(progress, passed)
+        self._state.folder.discard(clock)
+
+    def _hold(self, batch: DataFrame, progress: _Progress, now_ms: int) -> int:
+        """Adds the batch to the held packets, or to the late ones, and returns the new horizon.
+
+        The batch is read once, and again only if it has late packets or wrong clocks.
+        """
         # The horizon matters here only if the source breaks arrival order.
         received_by_ms = "unix_millis(received_at + INTERVAL 999 MICROSECONDS)"
-        is_late = f"ts_ms < greatest({received_by_ms} - {self._lateness_ms}, {progress.horizon_ms})"
-        # A packet that arrives in the future, or long before its capture, shows a wrong clock and moves no horizon.
-        is_credible = f"received_at <= current_timestamp() AND ts_ms <= {received_by_ms} + {self._lateness_ms}"
-        figures = Observation()
+        is_late = f"(ts_ms < greatest({received_by_ms} - {self._lateness_ms}, {progress.horizon_ms}))"
+        is_ahead = f"(ts_ms > least({received_by_ms}, {now_ms}) + {self._lateness_ms} AND NOT {is_late})"
+        moves_horizon = f"NOT {is_ahead} AND {received_by_ms} <= {now_ms + self._lateness_ms}"
+        observation = Observation()
         observed = batch.observe(
-            figures,
-            F.expr(f"count_if({is_late}) AS late"),
-            F.expr(f"unix_millis(max(IF({is_credible}, received_at, NULL))) AS newest_arrival_ms"),
-            F.expr("max(ts_ms) AS last_ms"),
+            observation,
+            F.expr(f"count_if{is_late} AS late"),
+            F.expr(f"max(IF({is_ahead}, NULL, ts_ms)) AS last_ms"),
+            F.expr(f"max(IF({is_ahead}, ts_ms, NULL)) AS last_ahead_ms"),
+            F.expr(f"max(IF({moves_horizon}, unix_millis(received_at), NULL)) - {self._lateness_ms} AS horizon_ms"),
         )
-        arrived = self._state.write(self._keyed(observed.where(f"NOT ({is_late})")), "arrived")
-        late, newest_arrival_ms, last_ms = (figures.get[name] for name in ("late", "newest_arrival_ms", "last_ms"))
-        if late:
-            append_part(batch.where(is_late), self.late_path, f"late-{self._stream_id}-{batch_id:012}")
-        progress.batch_id = batch_id
-        progress.late_packets += late
-        if last_ms is None:
-            self._state.folder.discard(arrived)
-        else:
-            progress.held[arrived] = last_ms
-            horizon_ms = progress.horizon_ms
-            if newest_arrival_ms is not None:
-                horizon_ms = max(horizon_ms, newest_arrival_ms - self._lateness_ms)
-            settled = self._held(progress).where(f"ts_ms < {horizon_ms}")
-            summaries = self._meter.summarise(settled, self._open_flows(progress))
-
-            progress.horizon_ms = horizon_ms
-            progress.summaries = self._state.write(summaries, "summaries")
-            progress.summary_schema = summaries.schema.jsonValue()
-            progress.held = {name: until_ms for name, until_ms in progress.held.items() if until_ms >= horizon_ms}
-            self._emit(self._summaries(progress).where(f"NOT {self._is_open(progress)}"), f"{batch_id:012}")
-        self._commit(progress)
-        logger.info("batch %d: %d late packets set aside, %d so far", batch_id, late, progress.late_packets)
+        arrived = self._state.write(self._keyed(observed.where(f"NOT {is_late} AND NOT {is_ahead}")), "arrived")
+        figures = {name: value for name, value in observation.get.items() if value is not None}
+        progress.held[arrived] = figures.get("last_ms", progress.horizon_ms - 1)
+
+        if figures["late"]:
+            append_part(batch.where(is_late), self.late_path, f"late-{self._stream_id}-{progress.batch_id:012}")
+            progress.late_packets += figures["late"]
+            logger.info("%d late packets set aside, %d so far", figures["late"], progress.late_packets)
+        if "last_ahead_ms" in figures:
+            # Packets from the future may wait for years. They share one folder and keep no batch from being dropped.
+            earlier = {name: progress.held.pop(name) for name in list(progress.held) if name.startswith(_AHEAD)}
+            waiting = self._state.read(earlier, self._held_schema).where(f"ts_ms >= {progress.horizon_ms}")
+            name = self._state.write(waiting.unionByName(self._keyed(batch.where(is_ahead))), _AHEAD)
+            progress.held[name] = max([figures["last_ahead_ms"], *earlier.values()])
+        return max(progress.horizon_ms, figures.get("horizon_ms", progress.horizon_ms))
 
     def _close(self, progress: _Progress) -> None:
         if progress.summaries:
@@ -184,5 +201,6 @@ class FlowStream:
     def _progress(self) -> _Progress:
         return _Progress(**(self._state.latest() or {}))
 
-    def _commit(self, progress: _Progress) -> None:
-        self._state.commit(asdict(progress), filter(None, [progress.summaries, *progress.held]))
+    def _commit(self, progress: _Progress, passed: Sequence[str] = ()) -> None:
+        """Folders that the horizon has just passed are named too, so that they go together with this snapshot."""
+        self._state.commit(asdict(progress), filter(None, [progress.summaries, *progress.held, *passed]))

@@ -91,9 +91,12 @@ def test_a_backlog_in_several_batches_gives_the_same_flows_and_leaves_no_scratch
 def test_a_wrong_clock_makes_no_packet_late_and_late_packets_reach_the_flow_table(spark, job, tmp_path):
     wrong_clocks = [packet(1, 10**9, received_at=0), packet(2, 2**42, src_port=2)]
     timely, straggler = [packet(3, 0), packet(4, 10), packet(5, 900)], packet(6, 500)
-    for delivery in ([*wrong_clocks, timely[0]], timely[1:], [straggler]):
+    for delivery in ([wrong_clocks[0], timely[0]], [wrong_clocks[1], timely[1]], timely[2:], [straggler]):
         job.capture(delivery)
     stream = job.flow_stream(files_per_batch=1)
+    stream.start().awaitTermination()
+    held = Snapshots(spark, f"{job.schedule.checkpoint}/open-flows").latest()["held"]
+    assert sorted(held.values()) == [900, 2**42]
     stream.run_to_end()
     assert_same_rows(read_parts(spark, job.output), expected_flows(wrong_clocks + timely, SHORT_LIMITS))
     table = FlowTable(spark, tmp_path / "table", FlowMeter(application=True))

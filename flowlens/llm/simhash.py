@@ -32,7 +32,6 @@ from flowlens.llm.batches import (
 )
 from flowlens.llm.components import spanning_links, with_component_ids, with_roots
 from flowlens.llm.tiles import TILE, with_tiles
-from flowlens.operators.side_tables import SideTable
 from flowlens.sources.tables import materialize
 
 _POSITIONS = 8
@@ -79,10 +78,11 @@ class SimHashDedup:
         identity = F.struct(column(self.id_col).alias("id"), F.xxhash64(column(self.text_col)).alias("text_hash"))
         first = F.min(F.struct(F.isnull("id"), "id", "text_hash")).alias("first")
         firsts = self._rooted(documents).groupBy("root").agg(first)
-        keepers = SideTable.store(firsts.select(F.struct("first.id", "first.text_hash").alias(key)), "keepers")
-        kept = keepers.attach_to(documents.withColumn(key, identity), [key], "left_semi", hot_keys=False)
+        keepers = firsts.select(F.struct("first.id", "first.text_hash").alias(key))
+        # Spark drops repeated rows in each task before it shuffles, and the join reuses that shuffle.
         among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(documents)))
-        return kept.withColumn(place, among_repeats).where(F.col(place) == 1).drop(key, place)
+        once = documents.withColumn(key, identity).withColumn(place, among_repeats).where(F.col(place) == 1)
+        return once.join(keepers, key, "left_semi").drop(key, place)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs of ``node`` and ``other`` that connect all close fingerprints, given as a column ``node``."""

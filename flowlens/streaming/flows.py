@@ -14,6 +14,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from flowlens.operators.flows import LAST_MS, FlowMeter
 from flowlens.operators.messages import encode_messages
 from flowlens.operators.sessions import with_connection
 from flowlens.schema import PACKET_TYPES, ddl
+from flowlens.session import side_by_side
 from flowlens.sources.snapshots import Snapshots
 from flowlens.sources.tables import append_part, stream_parts
 from flowlens.sources.topics import Topic
@@ -126,12 +128,15 @@ class FlowStream:
         # A batch that is repeated after a stop must reach the same horizon, so it keeps the time of its first try.
         clock = f"clock-{batch_id:012}.json"
         now_ms = self._state.folder.remember(clock, lambda: time.time_ns() // 1_000_000)
-        horizon_ms = self._hold(batch, progress, now_ms)
+        horizon_ms, late = self._hold(batch, progress, now_ms)
         settled = self._held(progress).where(f"ts_ms < {horizon_ms}")
         summaries = self._meter.summarise(settled, self._open_flows(progress))
+        writes = [partial(self._state.write, summaries, "summaries")]
+        if late is not None:
+            writes.append(partial(append_part, late, self.late_path, f"late-{self._stream_id}-{batch_id:012}"))
 
         progress.horizon_ms = horizon_ms
-        progress.summaries = self._state.write(summaries, "summaries")
+        progress.summaries, *_ = side_by_side(batch.sparkSession, *writes)
         progress.summary_schema = summaries.schema.jsonValue()
         passed = [name for name, until_ms in progress.held.items() if until_ms < horizon_ms]
         progress.held = {name: until_ms for name, until_ms in progress.held.items() if name not in passed}
@@ -139,8 +144,8 @@ class FlowStream:
         self._commit(progress, passed)
         self._state.folder.discard(clock)
 
-    def _hold(self, batch: DataFrame, progress: _Progress, now_ms: int) -> int:
-        """Adds the batch to the held packets, or to the late ones, and returns the new horizon.
+    def _hold(self, batch: DataFrame, progress: _Progress, now_ms: int) -> tuple[int, DataFrame | None]:
+        """Adds the batch to the held packets, and returns the new horizon and the late packets, if there are any.
 
         The batch is read once, and again only if it has late packets or wrong clocks.
         """
@@ -162,7 +167,6 @@ class FlowStream:
         progress.held[arrived] = figures.get("last_ms", progress.horizon_ms - 1)
 
         if figures["late"]:
-            append_part(batch.where(is_late), self.late_path, f"late-{self._stream_id}-{progress.batch_id:012}")
             progress.late_packets += figures["late"]
             logger.info("%d late packets set aside, %d so far", figures["late"], progress.late_packets)
         if "last_ahead_ms" in figures:
@@ -171,7 +175,8 @@ class FlowStream:
             waiting = self._state.read(earlier, self._held_schema).where(f"ts_ms >= {progress.horizon_ms}")
             name = self._state.write(waiting.unionByName(self._keyed(batch.where(is_ahead))), _AHEAD)
             progress.held[name] = max([figures["last_ahead_ms"], *earlier.values()])
-        return max(progress.horizon_ms, figures.get("horizon_ms", progress.horizon_ms))
+        horizon_ms = max(progress.horizon_ms, figures.get("horizon_ms", progress.horizon_ms))
+        return horizon_ms, batch.where(is_late) if figures["late"] else None
 
     def _close(self, progress: _Progress) -> None:
         if progress.summaries:

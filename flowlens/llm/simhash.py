@@ -75,10 +75,10 @@ class SimHashDedup:
     def drop_duplicates(self, documents: DataFrame) -> DataFrame:
         """Exactly one row of each group, with all its columns: that with the smallest id, a null id coming last."""
         key, place = unused_name("_key", documents), unused_name("_place", documents)
-        identity = F.struct(column(self.id_col).alias("id"), F.xxhash64(column(self.text_col)).alias("text_hash"))
+        identity = F.concat_ws(":", column(self.id_col), F.xxhash64(column(self.text_col)))
         first = F.min(F.struct(F.isnull("id"), "id", "text_hash")).alias("first")
         firsts = self._rooted(documents).groupBy("root").agg(first)
-        keepers = firsts.select(F.struct("first.id", "first.text_hash").alias(key))
+        keepers = firsts.select(F.concat_ws(":", "first.id", "first.text_hash").alias(key))
         # Spark drops repeated rows in each task before it shuffles, and the join reuses that shuffle.
         among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(documents)))
         once = documents.withColumn(key, identity).withColumn(place, among_repeats).where(F.col(place) == 1)

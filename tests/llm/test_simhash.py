@@ -6,6 +6,7 @@ import xxhash
 
 from flowlens.llm import queries
 from flowlens.llm.simhash import SimHashDedup, anchor_masks
+from flowlens.session import temporarily
 from flowlens.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, by_repr, components, documents_table, prose, words_of
 from tests.support import records_of
@@ -68,6 +69,14 @@ def test_exactly_one_row_of_each_group_stays(spark, either_join):
     assert by_repr(kept.select("doc_id", "text").collect()) == by_repr(expected)
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, capsys):
+    with temporarily(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        SimHashDedup().drop_duplicates(documents_table(spark, ["a", "b"])).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line and "_key" in line]
+    # One is of the documents and one of the keepers.
+    assert len(shuffles) == 2
+
+
 def test_groups_take_the_smallest_id_that_is_not_null(spark):
     rows = [(None, "a b c"), (3, "a b c"), (3, "a b c"), (None, "quite another text")]
     groups = SimHashDedup().groups(documents_table(spark, rows).selectExpr("*", "0 AS component_id"))

@@ -65,9 +65,7 @@ def slices_of(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(values).fill_null(0).to_numpy(), slice_bytes)
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
     """Adds the columns of ``schema``, which ``compute`` derives from slices of the inputs as Arrow arrays.
 
     The first input decides the size of a slice. All other columns stay in the JVM; those with the name of a
@@ -80,7 +78,7 @@ def with_computed(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for part in slices_of(arrays[0], slice_bytes):
+            for part in slices_of(arrays[0], SLICE_BYTES):
                 yield _record_batch(compute(*(array[part] for array in arrays)), layout).to_struct_array()
 
     # Spark would repeat a deterministic function in every filter on its result.

@@ -23,6 +23,7 @@ WHITESPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _BYTE_PENALTY = 10.0
 _BYTES_AT_ONCE = 2**17
+_CACHE_BYTES = 24 * 2**20
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -104,7 +105,7 @@ class UnigramModel:
             parts = bounded_slices(pc.binary_length(words).to_numpy(), _BYTES_AT_ONCE)
             return pa.concat_arrays([self._viterbi(*_bytes_of(words[part])) for part in parts])
 
-        return WordCache(encode_words)
+        return WordCache(encode_words, _CACHE_BYTES)
 
     def _viterbi(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The best path through each word. Of paths that tie, that with the shorter last piece wins."""
@@ -164,7 +165,7 @@ def encode_pieces(documents: DataFrame, model: UnigramModel, text_col: str = "te
         }
 
     schema = "piece_ids array<int>, n_pieces long, n_byte_pieces long, decodes_exactly boolean"
-    return with_computed(documents, compute, schema, text_of(text_col), slice_bytes=WordCache.SLICE_BYTES)
+    return with_computed(documents, compute, schema, text_of(text_col))
 
 
 def decode_pieces(rows: DataFrame, model: UnigramModel, ids_col: str = "piece_ids") -> DataFrame:

@@ -76,7 +76,7 @@ class SideTable:
         # Range bounds come from a sample, so the ranges are stored before two plans rely on them.
         ranged = self.rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
         ranged = materialize(ranged, "ranges")
-        # At most one row per range and one more per group, whatever the size of the table.
+        # At most one row per range and one more per group.
         offsets = (
             ranged.groupBy(group, "_range")
             .agg(F.sum(weight).alias("_weight"))
@@ -89,7 +89,8 @@ class SideTable:
         )
         in_range = Window.partitionBy(group, "_range").orderBy(*order)
         return (
-            ranged.join(F.broadcast(offsets), [group, "_range"])
+            SideTable.store(offsets, "range-totals")
+            .attach_to(ranged, [group, "_range"], hot_keys=False)
             .withColumn("weight_before", F.col("_offset") + _sum_before(weight, in_range))
             .drop("_range", "_offset")
         )

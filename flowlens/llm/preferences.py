@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.rows import unused_name
 from flowlens.llm.batches import column
 from flowlens.operators.side_tables import SideTable
+from flowlens.sources.tables import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -89,30 +90,39 @@ def format_turns(
     """Formats pairs that are given as one row per turn: the pair's id, ``side``, ``turn``, ``role`` and ``text``.
 
     The result has the id, ``part`` and the columns of ``format_pairs``. An ordinary pair is a single row, part 0. So
-    that an endless conversation is never gathered in one task, each further ``turns_per_part`` turn numbers make
-    another part; the prompts of a pair's parts, joined in order, are its whole prompt, and likewise its completions.
+    that an endless conversation is never gathered in one task, each further ``turns_per_part`` turns make another
+    part; the prompts of a pair's parts, joined in order, are its whole prompt, and likewise its completions.
 
-    Turns are ordered by number, null first, and then by role and text; gaps in the numbers do not matter within a
-    part. A row that is repeated counts once. Rows without an id, or whose side is not one of ``SIDES``, belong to no
-    pair and are left out. Other columns are ignored.
+    Turns are ordered by number, null first, and then by role and text; gaps and ties in the numbers do not matter.
+    A row that is repeated counts once. Rows without an id, or whose side is not one of ``SIDES``, belong to no pair
+    and are left out. Other columns are ignored, and an empty table gives an empty result.
     """
-    numbered = turns.select(
-        column(pair_col).alias("pair"),
-        F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part"),
-        "side",
-        F.struct("turn", "role", "text").alias("turn"),
-    ).where(F.col("pair").isNotNull() & F.col("side").isin(*SIDES))
+    rows = turns.select(column(pair_col).alias("pair"), "side", F.struct("turn", "role", "text").alias("turn"))
+    rows = rows.where(F.col("pair").isNotNull() & F.col("side").isin(*SIDES))
     sides = [F.col(side) for side in SIDES]
 
-    # After the part in which a long pair's sides first differ, nothing is prompt any more.
-    long_pairs = SideTable.store(numbered.where("part > 0").select("pair").distinct(), "long-pairs")
-    long_parts = _gather(long_pairs.attach_to(numbered, ["pair"], "left_semi"))
-    differing = long_parts.where(_completed(template, sides[0]) != _completed(template, sides[1]))
-    forks = SideTable.store(differing.groupBy("pair").agg(F.min("part").alias("fork")), "forks")
-
-    parts = forks.attach_to(_gather(numbered), ["pair"], "left")
-    formatted = _format(parts, template, sides, may_share=F.expr("fork IS NULL OR part <= fork"))
-    return formatted.drop("fork", *SIDES).withColumnRenamed("pair", pair_col)
+    longer_side = F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES))
+    lengths = rows.groupBy("pair").agg(longer_side.alias("turns"))
+    long_pairs = SideTable.store(lengths.where(F.col("turns") > turns_per_part).select("pair"), "long-pairs")
+    whole = _gather(long_pairs.attach_to(rows, ["pair"], "left_anti").selectExpr("*", "0L AS part"))
+    parts = whole.withColumn("may_share", F.lit(True))
+    if not long_pairs.rows.isEmpty():
+        long_turns = long_pairs.attach_to(rows, ["pair"], "left_semi")
+        parts = parts.unionByName(_in_parts(long_turns, template, turns_per_part))
+    formatted = _format(parts, template, sides, F.col("may_share"))
+    return formatted.drop("may_share", *SIDES).withColumnRenamed("pair", pair_col)
+
+
+def _in_parts(rows: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """Gathers long pairs by the rank of their turns. A part ``may_share`` a prompt if all before it agree in full."""
+    distinct = SideTable.store(rows.distinct().withColumn("conversation", F.struct("pair", "side")), "long-turns")
+    ranked = distinct.with_running_total("conversation", [F.col("turn")], F.lit(1))
+    parts = materialize(_gather(ranked.selectExpr("*", f"weight_before div {turns_per_part} AS part")), "parts")
+
+    chosen, rejected = (_completed(template, F.col(side)) for side in SIDES)
+    forks = SideTable.store(parts.where(chosen != rejected).groupBy("pair").agg(F.min("part").alias("fork")), "forks")
+    marked = forks.attach_to(parts, ["pair"], "left")
+    return marked.selectExpr(*parts.columns, "fork IS NULL OR part <= fork AS may_share")
 
 
 def _gather(numbered: DataFrame) -> DataFrame:

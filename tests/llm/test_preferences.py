@@ -69,6 +69,24 @@ def test_long_conversations_come_in_parts_that_join_up(spark, either_join):
         assert_formatted([part for part in parts if part["conv_id"] == number], *pair)
 
 
+def test_a_hot_conversation_is_split_however_its_turns_are_numbered(spark, either_join):
+    chosen = [("assistant", f"answer {number:03}") for number in range(100)]
+    rejected = [*chosen[:70], ("assistant", "answer 070, but worse"), *chosen[71:]]
+    numberings = [([7] * 100, [7] * 100), ([None] * 100, range(-100, 0)), (range(100), range(5, 1005, 10))]
+    rows = [
+        (conv_id, side, number, *turn)
+        for conv_id, numbering in enumerate(numberings)
+        for side, turns, numbers in zip(("chosen", "rejected"), (chosen, rejected), numbering)
+        for number, turn in zip(numbers, turns)
+    ]
+    formatted = format_turns(literal_table(spark, rows, TURN_ROWS), turns_per_part=8)
+    parts = sorted(records_of(formatted), key=lambda part: part["part"])
+    for conv_id in range(len(numberings)):
+        own = [part for part in parts if part["conv_id"] == conv_id]
+        assert [part["part"] for part in own] == list(range(13))
+        assert_formatted(own, chosen, rejected)
+
+
 def test_null_and_tied_turn_numbers_have_an_order_and_stray_rows_are_left_out(spark):
     chosen = [(None, "system", "s"), (3, "user", "a"), (3, "user", "b"), (9, "assistant", "good")]
     rejected = [(-1, "system", "s"), (0, "user", "a"), (1, "user", "b"), (2, "assistant", "bad")]

@@ -3,6 +3,9 @@
 A vector lives in the cell of its nearest centroid. Two linked vectors can live in different cells only if one of
 them is within half the linking distance of the border between the two, so a vector also visits the cells whose
 border is that near. This finds every link, wherever the centroids happen to lie.
+
+Most visits meet nobody, so they are first made by a sketch of one byte per component. The vector itself follows
+only where its sketch came close enough to another for a link to be possible.
 """
 
 import math
@@ -28,8 +31,10 @@ _IS_COMPARABLE = (
 )
 _CONTENT = ["content", "content_2"]
 _CELL = ["label", "dimensions", "cell"]
+_ROUTE = "dimensions int, home int, cells array<int>, sketch binary"
 _PRODUCTS_AT_ONCE = 2**20
 _ROUNDING_ALLOWANCE = 1e-7
+_SKETCH_STEPS = 127
 _KMEANS_STEPS = 15
 _LEAST_BLOCK_ROWS = 128
 
@@ -99,16 +104,26 @@ class EmbeddingDedup:
         """Rows of a ``node``, the number of ``neighbours`` that one tile found for it, and a linked ``other`` node."""
         centroids = nodes.sparkSession.sparkContext.broadcast(self._fit_centroids(nodes))
         route = partial(self._route, centroids)
-        routed = materialize(with_computed(nodes, route, "home int, cells array<int>", F.col("vector")), "cells")
-        members = routed.drop(*_CONTENT).selectExpr("*", "size(vector) AS dimensions", "explode(cells) AS cell")
+        routed = materialize(with_computed(nodes.drop(*_CONTENT), route, _ROUTE, F.col("vector")), "cells")
 
         def compare(tile: pa.Table) -> pa.Table:
             return _compare_tile(tile, self.min_cosine)
 
-        fair_share = members.count() // shuffle_partitions(nodes.sparkSession)
+        suspects = SideTable.store(self._suspects(routed), "suspects")
+        tiles = suspects.attach_to(routed.drop("sketch"), ["node"], hot_keys=False).groupBy(*_CELL, *TILE)
+        return tiles.applyInArrow(compare, "node long, neighbours long, other long")
+
+    def _suspects(self, routed: DataFrame) -> DataFrame:
+        """Each ``node`` with its ``block``, once for every cell and tile in which its sketch leaves a link possible."""
+
+        def screen(tile: pa.Table) -> pa.Table:
+            return tile.select(["node", "cell", "block", *TILE]).filter(_may_link(tile, self.min_cosine))
+
+        members = routed.selectExpr("node", "label", "dimensions", "home", "sketch", "explode(cells) AS cell")
+        fair_share = members.count() // shuffle_partitions(routed.sparkSession)
         block_rows = min(self.block_rows, max(fair_share // 2, _LEAST_BLOCK_ROWS))
         tiles = with_tiles(members, _CELL, block_rows, leads="cell = home").groupBy(*_CELL, *TILE)
-        return tiles.applyInArrow(compare, "node long, neighbours long, other long")
+        return tiles.applyInArrow(screen, "node long, cell int, block int, low_block int, high_block int")
 
     def _fit_centroids(self, nodes: DataFrame) -> np.ndarray:
         total, largest = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
@@ -135,17 +150,19 @@ class EmbeddingDedup:
             homes.append(home)
             cells.append(np.nonzero(visits)[1])
             counts.append(visits.sum(axis=1))
-        lists = pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(cells))
-        return {"home": np.concatenate(homes), "cells": lists}
+        return {
+            "dimensions": vectors.value_lengths(),
+            "home": np.concatenate(homes),
+            "cells": pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(cells)),
+            "sketch": _sketches(vectors),
+        }
 
 
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Non-zero vectors scaled to length 1, then cut or padded to ``dimensions``, which brings none further apart."""
-    values, lengths = list_parts(vectors)
-    starts = offsets_of(lengths)[:-1]
     # Dividing by the largest component first keeps the squares from overflowing or vanishing.
-    values = values.astype(np.float64)
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values, lengths = _relative_to_largest(vectors)
+    starts = offsets_of(lengths)[:-1]
     values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
     rows = np.zeros((len(lengths), dimensions))
     rows[np.arange(dimensions) < lengths[:, None]] = values[spread_ranges(starts, np.minimum(lengths, dimensions))]
@@ -169,6 +186,43 @@ def _row_blocks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
     return np.array_split(rows, len(rows) * columns // _PRODUCTS_AT_ONCE + 1)
 
 
+def _relative_to_largest(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The components of non-zero vectors, each divided by the largest of its vector, and the vectors' lengths."""
+    values, lengths = list_parts(vectors)
+    values = values.astype(np.float64)
+    return values / np.repeat(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]), lengths), lengths
+
+
+def _sketches(vectors: pa.Array) -> pa.Array:
+    """Each vector's direction, rounded to one signed byte per component."""
+    values, lengths = _relative_to_largest(vectors)
+    steps = np.rint(values * _SKETCH_STEPS).astype(np.int8)
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(steps)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def _may_link(tile: pa.Table, min_cosine: float) -> np.ndarray:
+    """For each member, whether its sketch is so close to one that the tile compares it with that the two may link."""
+    homes, blocks = (tile[name].to_numpy() for name in ("home", "block"))
+    cell, dimensions, low_block, high_block = (tile[name][0].as_py() for name in ("cell", "dimensions", *TILE))
+    points = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.int8).reshape(-1, dimensions).astype(np.float32)
+    norms = np.linalg.norm(points, axis=1, keepdims=True)
+    points /= norms
+    # Rounding moved each component by half a step at most, which bounds the angle between a vector and its sketch.
+    blur = math.asin(min(math.sqrt(dimensions) / 2 / norms.min(), 1))
+    widest = min(math.acos(np.clip(min_cosine, -1, 1)) + 2 * blur, math.pi)
+    least_cosine = math.cos(widest) - 4 * dimensions * np.finfo(np.float32).eps
+    columns = np.flatnonzero(blocks == high_block)
+    column_points = points[columns].T
+
+    suspect = np.zeros(len(tile), bool)
+    for rows in _row_blocks(np.flatnonzero((blocks == low_block) & (homes == cell)), len(columns)):
+        close = (points[rows] @ column_points >= least_cosine) & (rows[:, None] != columns)
+        suspect[rows] |= close.any(axis=1)
+        suspect[columns] |= close.any(axis=0)
+    return suspect
+
+
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Multiplies the residents of the low block with the vectors of the high one. Each link counts in one tile only."""
     nodes, homes, blocks, copies = (tile[name].to_numpy() for name in ("node", "home", "block", "copies"))

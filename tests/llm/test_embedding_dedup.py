@@ -53,6 +53,19 @@ def test_half_the_border_zone_still_finds_nine_links_in_ten(spark):
     assert 0.9 <= found / sum(links for _, links, _, _ in expected_groups(rows)) <= 1
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 1024])
+def test_pairs_a_hair_from_the_threshold_are_decided_by_their_vectors_and_not_their_sketches(spark, dimensions):
+    draw, rows = np.random.default_rng(dimensions), []
+    for pair in range(200):
+        # Heavy tails give vectors with one dominant component, which a sketch rounds worst.
+        first, aside = np.linalg.qr(draw.standard_t(1 + pair % 5, size=(dimensions, 2)))[0].T
+        cosine = 0.98 + (1e-9 if pair % 2 else -1e-9)
+        second = cosine * first + np.sqrt(1 - cosine**2) * aside
+        rows += [(2 * pair, first.tolist(), pair), (2 * pair + 1, second.tolist(), pair)]
+    groups = sorted(EmbeddingDedup().groups(literal_table(spark, rows, SCHEMA)).collect())
+    assert [row.n_links for row in groups] == [0, 0, 1, 1] * 100
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     rows = sorted(spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect())
     assert sorted(queries.embedding_groups(spark, data_dir).collect()) == expected_groups(rows)

@@ -1,6 +1,7 @@
 """CSV files that keep awkward text and special numbers, and text files as a table of numbered lines."""
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,38 @@ _DIALECT = {
 }
 # A file with line breaks inside quotes cannot be split among readers, so no file may grow without bound.
 _ROWS_PER_FILE = 1_000_000
-_EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary}"
+_EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary,_staged-*,_replaced}"
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Writes a folder of UTF-8 CSV files in place of an earlier export. Empty text reads back as null.
 
-    A path that holds anything but such an export is refused, so that a mistyped one destroys nothing.
+    The earlier export stays until the new one is written in full. It is then kept, for you to remove, in the
+    subfolder ``_replaced``, which Spark does not read. A path that holds anything but an export is refused.
     """
-    if not Folder(rows.sparkSession, path).holds_only(_EXPORT_ENTRIES):
+    folder = Folder(rows.sparkSession, path)
+    if not folder.holds_only(_EXPORT_ENTRIES):
         raise FileExistsError(f"{path} holds something other than an earlier export and is left as it is")
-    writer = rows.write.mode("overwrite").options(**_DIALECT, header=header, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, header=header, maxRecordsPerFile=_ROWS_PER_FILE)
     # Unquoted text at the very start of a file could be taken for a byte-order mark.
     starts_with_text = not header and rows.dtypes[0][1] == "string"
-    writer.csv(path, lineSep="\n", quoteAll=starts_with_text)
+    staged = folder.new_name("_staged")
+    try:
+        writer.csv(folder.child(staged), lineSep="\n", quoteAll=starts_with_text)
+        _swap_in(folder, staged)
+    finally:
+        folder.discard(staged)
+
+
+def _swap_in(folder: Folder, staged: str) -> None:
+    """Makes the staged files the export. ``_SUCCESS`` leaves first and arrives last, so it marks only a whole one."""
+    if earlier := [name for name in folder.names() if name.startswith(("_SUCCESS", "part-"))]:
+        aside = f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        folder.create(aside)
+        for name in earlier:
+            folder.move(name, f"{aside}/{name}")
+    for name in reversed(folder.names(staged)):
+        folder.move(f"{staged}/{name}", name)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:

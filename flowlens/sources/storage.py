@@ -69,10 +69,14 @@ class Folder:
         self._files.deleteOnExit(self._handle(name))
         return name
 
+    def move(self, name: str, new_name: str) -> None:
+        """Renames an entry. It is an error if the new name is taken."""
+        if self.exists(new_name) or not self._files.rename(self._handle(name), self._handle(new_name)):
+            raise FileExistsError(f"cannot create {self.child(new_name)}; is another job writing there?")
+
     def reveal(self, staged: str, name: str) -> None:
         """Gives a finished file or folder its final name, so that readers see all of it or nothing."""
-        if self.exists(name) or not self._files.rename(self._handle(staged), self._handle(name)):
-            raise FileExistsError(f"cannot create {self.child(name)}; is another job writing there?")
+        self.move(staged, name)
         self._made.discard(staged)
         self._made.add(name)
 

@@ -161,3 +161,19 @@ def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
         lines = keyed(read_lines(spark, str(tmp_path)), "line_id").values()
     assert len(lines) == 503
     assert all(line["line_text"] == f"{line['file_name'][-5:]} {line['line_no']}" for line in lines)
+
+
+def test_a_failed_export_changes_nothing_and_a_replaced_one_is_kept_out_of_sight(spark, tmp_path):
+    def lines_in(folder) -> list[str]:
+        return sorted(line for part in folder.glob("part-*.csv") for line in part.read_text().splitlines())
+
+    write_csv(spark.range(3), str(tmp_path), header=False)
+    before = sorted(tmp_path.iterdir())
+    with pytest.raises(Exception, match="the job fails"):
+        write_csv(spark.range(9).selectExpr("IF(id = 8, raise_error('the job fails'), id) AS id"), str(tmp_path))
+    assert sorted(tmp_path.iterdir()) == before
+
+    write_csv(spark.read.csv(str(tmp_path), "id long").selectExpr("id + 5"), str(tmp_path), header=False)
+    assert sorted(row.line_text for row in read_lines(spark, str(tmp_path)).collect()) == ["5", "6", "7"]
+    assert lines_in(tmp_path) == ["5", "6", "7"] and (tmp_path / "_SUCCESS").exists()
+    assert [lines_in(earlier) for earlier in (tmp_path / "_replaced").iterdir()] == [["0", "1", "2"]]

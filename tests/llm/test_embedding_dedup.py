@@ -41,7 +41,7 @@ def crowded_sphere() -> list[tuple]:
 
 
 @pytest.mark.parametrize("settings", [{}, {"block_rows": 40, "sample_rows": 50}], ids=["default", "split cells"])
-def test_every_link_is_found_and_counted_once(spark, settings):
+def test_every_link_is_found_and_counted_once(spark, settings, either_join):
     rows = crowded_sphere()
     groups = EmbeddingDedup(**settings).groups(literal_table(spark, rows, SCHEMA))
     assert sorted(groups.collect()) == expected_groups(rows)

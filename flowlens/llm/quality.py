@@ -5,18 +5,29 @@ and number dumps. That of the language's most common words, with one more bin fo
 and gibberish, which lack the small words that hold sentences together.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextvars import copy_context
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.batches import Columns, column, map_batches, text_of, text_slices, with_computed
+from flowlens.llm.batches import (
+    Columns,
+    column,
+    list_parts,
+    map_batches,
+    spread_ranges,
+    text_of,
+    text_slices,
+    with_computed,
+)
 from flowlens.llm.text_measures import (
     BASE_MEASURES,
     CHARACTER_CLASSES,
@@ -26,11 +37,13 @@ from flowlens.llm.text_measures import (
     plain_forms,
 )
 from flowlens.llm.words import Words
-from flowlens.sources.storage import scratch_scope
-from flowlens.sources.tables import materialize
+from flowlens.operators.side_tables import SideTable
+from flowlens.sources.storage import arrow_location, scratch_scope
+from flowlens.sources.tables import arrow_table, materialize
 
 _RESULT = f"{BASE_MEASURES}, base_failed boolean, class_distance double, word_distance double, kept boolean"
 _TALLIES = "lang string, word string, class int, permille int, n long"
+_PROFILES = "lang string, class_shares array<double>, common_words array<string>, word_counts array<long>"
 _UNLABELLED = ""
 # Characters of one class come in runs, such as numbers, so about a word's worth counts as one independent draw.
 _CHARS_PER_DRAW = 6
@@ -39,6 +52,8 @@ _COULD_BE_COMMON = r"^[\pL\pM']{1,24}$"
 # A repeated text with more than this share of all rows would shape its language's profile, and counts only once.
 # There cannot be more than a thousand such texts.
 _MASS_COPY_SHARE = 0.001
+# So many pairs of a text and a profile are compared at a time, which bounds a worker's memory.
+_PAIRS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -56,14 +71,31 @@ class LanguageProfile:
     word_counts: tuple[int, ...]
 
 
+@dataclass(frozen=True)
+class StoredProfiles:
+    """Profiles too many to broadcast: Parquet files in the shared working folder, which workers read in blocks."""
+
+    files: tuple[str, ...]
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        for uri in self.files:
+            file_system, path = arrow_location(uri)
+            with file_system.open_input_file(path) as file:
+                yield from pq.ParquetFile(file).iter_batches(_PAIRS_AT_ONCE, use_threads=False)
+
+
+Profiles = Mapping[str, LanguageProfile] | StoredProfiles
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """Decides which documents are fit for training.
 
     A null or blank text has no words and fails. Texts of any length are measured whole, and every row is judged on
     its own, repeated or not. A row with a null or empty language is held against the nearest profile, and so
-    is one that its own rejects, since it may only be mislabelled. A row whose language has no profile cannot be
-    compared, and passes if its counts do. An empty table gives an empty result.
+    is one that its own rejects, since it may only be mislabelled. A row whose language has no profile is held
+    against the nearest in character classes, whatever its script; its common words are unknown. Only if there is no
+    profile at all do the counts alone decide. An empty table gives an empty result.
 
     Attributes:
         min_words: A shorter text fails.
@@ -76,7 +108,6 @@ class QualityRules:
         min_words_compared: The same for common words.
         common_words: The number of words in a profile.
         min_profile_documents: A language with fewer fit documents gets no profile.
-        min_profile_share: Nor does one with a smaller share of them, which bounds the size of all profiles together.
     """
 
     min_words: int = 10
@@ -87,11 +118,10 @@ class QualityRules:
     min_words_compared: int = 50
     common_words: int = 24
     min_profile_documents: int = 10
-    min_profile_share: float = 0.0001
     text_col: str = "text"
     lang_col: str = "lang"
 
-    def apply(self, documents: DataFrame, profiles: Mapping[str, LanguageProfile] | None = None) -> DataFrame:
+    def apply(self, documents: DataFrame, profiles: Profiles | None = None) -> DataFrame:
         """The documents with their measures and verdict added, in place of any columns of the same name.
 
         - ``n_words``, ``word_chars``: words, and the code points in them.
@@ -106,20 +136,21 @@ class QualityRules:
             profiles: By language, from ``fit``. By default they are fitted on the documents themselves.
         """
         profiles = self.fit(documents) if profiles is None else profiles
-        judge = partial(self._judge, documents.sparkSession.sparkContext.broadcast(dict(profiles)))
+        judge = partial(self._judge, documents.sparkSession.sparkContext.broadcast(_in_blocks(profiles)))
         return with_computed(documents, judge, _RESULT, text_of(self.text_col), text_of(self.lang_col))
 
-    def fit(self, documents: DataFrame) -> dict[str, LanguageProfile]:
+    def fit(self, documents: DataFrame) -> Profiles:
         """Profiles each language from all its documents that pass the counts.
 
         Medians keep junk from shaping a profile as long as it is a minority of the language. If it may not be, fit
-        on documents that you trust.
+        on documents that you trust. The profiles are collected only if they are measured to be small.
         """
         texts = documents.select(
             text_of(self.text_col).alias("text"),
             text_of(self.lang_col).alias("lang"),
             F.xxhash64(column(self.text_col)).alias("text_hash"),
         )
+        outer_scope = copy_context()
         with scratch_scope():
             too_many = max(1, _MASS_COPY_SHARE * texts.count())
             copies = texts.groupBy("text_hash").count().where(F.col("count") > too_many)
@@ -127,7 +158,12 @@ class QualityRules:
             once = texts.join(mass_copies, "text_hash", "left_semi").distinct()
             counted = texts.join(mass_copies, "text_hash", "left_anti").union(once).drop("text_hash")
             tallies = map_batches(counted, self._tally, _TALLIES).groupBy("lang", "word", "class", "permille")
-            return self._profiles(materialize(tallies.agg(F.sum("n").alias("n")), "tallies"))
+            tallies = materialize(tallies.agg(F.sum("n").alias("n")), "tallies")
+            profiles = SideTable.store(self._profiles(tallies), "profiles")
+            if profiles.is_small:
+                return {lang: LanguageProfile(*map(tuple, parts)) for lang, *parts in profiles.rows.collect()}
+            # These files must outlast the tallies.
+            return StoredProfiles(tuple(outer_scope.run(materialize, profiles.rows, "profiles").inputFiles()))
 
     def _base_failed(self, measures: Columns) -> np.ndarray:
         too_repetitive = 100 * measures["n_repeat_words"] > self.max_repeat_percent * measures["n_words"]
@@ -162,31 +198,34 @@ class QualityRules:
                 "n": np.ones(classes.size, np.int64),
             }
 
-    def _profiles(self, tallies: DataFrame) -> dict[str, LanguageProfile]:
+    def _profiles(self, tallies: DataFrame) -> DataFrame:
+        """A row of ``_PROFILES`` for each language with enough documents."""
         classes, words = tallies.where("word IS NULL"), tallies.where("word IS NOT NULL")
-        sizes = classes.where("class = 0").groupBy("lang").agg(F.sum("n").alias("documents"))
-        all_documents = sizes.agg(F.sum("documents")).first()[0] or 0
-        enough = max(self.min_profile_documents, self.min_profile_share * all_documents)
-        profiled = F.broadcast(materialize(sizes.where(F.col("documents") >= enough).select("lang"), "languages"))
-
         # Shares are whole permilles, so a median is taken over 1,001 values at most.
-        medians = classes.join(profiled, "lang").groupBy("lang", "class").agg(F.expr("percentile(permille, 0.5, n)"))
-        shares = {(lang, number): median / 1000 for lang, number, median in medians.collect()}
-        totals = dict(words.join(profiled, "lang").groupBy("lang").agg(F.sum("n")).collect())
+        shares = (
+            classes.groupBy("lang", "class")
+            .agg(F.expr("percentile(permille, 0.5, n) / 1000 AS share"), F.sum("n").alias("documents"))
+            .where(F.col("documents") >= self.min_profile_documents)
+            .groupBy("lang")
+            .agg(F.expr("sort_array(collect_list(struct(class, share))).share AS class_shares"))
+        )
+        totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
         # Spark cuts each task's words down to the top ones before it brings a language together.
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-        ranked = words.where("word != ''").join(profiled, "lang").select("lang", "word", "n", rank.alias("rank"))
-        common = {lang: {} for lang in totals}
-        for row in sorted(ranked.where(F.col("rank") <= self.common_words).collect(), key=lambda row: row.rank):
-            common[row.lang][row.word] = row.n
-        return {
-            lang: LanguageProfile(
-                tuple(shares[lang, number] for number in range(len(CHARACTER_CLASSES))),
-                tuple(counts),
-                (*counts.values(), totals[lang] - sum(counts.values())),
-            )
-            for lang, counts in common.items()
-        }
+        common = (
+            words.where("word != ''")
+            .select("lang", "word", "n", rank.alias("rank"))
+            .where(F.col("rank") <= self.common_words)
+            .groupBy("lang")
+            .agg(F.expr("sort_array(collect_list(struct(rank, word, n))) AS common"), F.sum("n").alias("covered"))
+        )
+        profiles = shares.join(totals, "lang").join(common, "lang", "left")
+        return profiles.selectExpr(
+            "lang",
+            "class_shares",
+            "nvl(common.word, array()) AS common_words",
+            "array_append(nvl(common.n, array()), total - nvl(covered, 0)) AS word_counts",
+        )
 
     def _judge(self, profiles: Broadcast, texts: pa.Array, languages: pa.Array) -> Columns:
         words, classes = Words.of(texts), class_histograms(texts)
@@ -194,19 +233,41 @@ class QualityRules:
         base_failed = self._base_failed(measures)
         sizes = np.array([classes.sum(axis=1), words.counts])
         too_short = sizes < np.maximum([[self.min_chars_compared], [self.min_words_compared]], 1)
-        limits = [
-            _limit(self.max_class_distance, len(CHARACTER_CLASSES), sizes[0] / _CHARS_PER_DRAW),
-            _limit(self.max_word_distance, self.common_words + 1, sizes[1]),
-        ]
-
-        def compare(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            distances = np.where(too_short, np.nan, _nearest_distances(profiles.value, labels, classes, words))
-            return distances, np.hypot(*np.nan_to_num(distances / limits)) > 1
-
-        distances, divergent = compare(languages.to_numpy(zero_copy_only=False))
-        if divergent.any():
-            nearest, still_divergent = compare(np.where(divergent, _UNLABELLED, None))
-            distances, divergent = np.fmin(distances, nearest), still_divergent
+        class_limit = _limit(self.max_class_distance, len(CHARACTER_CLASSES), sizes[0] / _CHARS_PER_DRAW)
+        word_limit = _limit(self.max_word_distance, self.common_words + 1, sizes[1])
+        limits, forms = np.array([class_limit, word_limit]), plain_forms(words.distinct)
+        distances = np.full(sizes.shape, np.nan)
+
+        def compare(rows: np.ndarray, block: pa.RecordBatch, classes_only: bool = False) -> None:
+            """Lowers the distances of some texts to those from the nearest of these profiles."""
+            if not len(rows):
+                return
+            step = max(1, _PAIRS_AT_ONCE // len(rows))
+            for start in range(0, len(block), step):
+                part = block.slice(start, step)
+                measured = np.full((2, len(rows), len(part)), np.nan)
+                measured[0] = _class_distances(classes[rows], part, any_script=classes_only)
+                if not classes_only:
+                    measured[1] = _word_distances(words, forms, rows, part)
+                measured[too_short[:, rows]] = np.nan
+                distances[:, rows] = np.fmin(distances[:, rows], measured.min(axis=2))
+
+        labels, has_profile = languages.to_numpy(zero_copy_only=False), np.zeros(len(texts), bool)
+        for block in profiles.value:
+            present = block.filter(pc.is_in(block["lang"], value_set=languages.cast(block["lang"].type)))
+            for place, lang in enumerate(present["lang"].to_pylist()):
+                theirs = np.flatnonzero(labels == lang)
+                has_profile[theirs] = True
+                compare(theirs, present.slice(place, 1))
+
+        unlabelled, comparable = labels == _UNLABELLED, ~too_short.all(axis=0)
+        doubtful = np.flatnonzero(comparable & (unlabelled | (_excess(distances, limits) > 1)))
+        unprofiled = np.flatnonzero(comparable & ~unlabelled & ~has_profile)
+        if len(doubtful) or len(unprofiled):
+            for block in profiles.value:
+                compare(doubtful, block)
+                compare(unprofiled, block, classes_only=True)
+        divergent = _excess(distances, limits) > 1
         class_distance, word_distance = distances
         return {
             **measures,
@@ -217,24 +278,50 @@ class QualityRules:
         }
 
 
-def _nearest_distances(
-    profiles: Mapping[str, LanguageProfile], labels: np.ndarray, classes: np.ndarray, words: Words
-) -> np.ndarray:
-    """Each text's two distances from its language's profile, or the least from any if it has no label; else NaN."""
-    forms, owners = plain_forms(words.distinct), words.owners
-    distances = np.full((2, len(labels)), np.nan)
-    for lang in profiles.keys() if _UNLABELLED in labels else profiles.keys() & set(labels):
-        profile, chosen = profiles[lang], (labels == lang) | (labels == _UNLABELLED)
-        bins = len(profile.word_counts)
-        bin_of = pc.index_in(forms, value_set=pa.array(profile.common_words, forms.type)).fill_null(bins - 1).to_numpy()
-        theirs = chosen[owners]
-        counts = np.bincount(owners[theirs] * bins + bin_of[words.codes[theirs]], minlength=len(labels) * bins)
-        measured = [
-            jensen_shannon_distance(classes[chosen], np.array(profile.class_shares)),
-            jensen_shannon_distance(counts.reshape(-1, bins)[chosen], np.array(profile.word_counts)),
-        ]
-        distances[:, chosen] = np.fmin(distances[:, chosen], measured)
-    return distances
+def _in_blocks(profiles: Profiles) -> Iterable[pa.RecordBatch]:
+    """The profiles as batches of ``_PROFILES`` that can be gone through more than once."""
+    if isinstance(profiles, StoredProfiles):
+        return profiles
+    return arrow_table(((lang, *astuple(profile)) for lang, profile in profiles.items()), _PROFILES).to_batches()
+
+
+def _class_distances(classes: np.ndarray, profiles: pa.RecordBatch, any_script: bool) -> np.ndarray:
+    """A row per text and a column per profile. With ``any_script``, all letters but capitals are one class."""
+    shares = list_parts(profiles["class_shares"])[0].reshape(len(profiles), -1)
+    if any_script:
+        classes, shares = _letters_merged(classes), _letters_merged(shares)
+    return jensen_shannon_distance(classes[:, None], shares)
+
+
+def _letters_merged(histograms: np.ndarray) -> np.ndarray:
+    letters = np.isin(CHARACTER_CLASSES, ("lower", "other_letter"))
+    return np.column_stack((histograms[:, letters].sum(axis=1), histograms[:, ~letters]))
+
+
+def _word_distances(words: Words, forms: pa.Array, rows: np.ndarray, profiles: pa.RecordBatch) -> np.ndarray:
+    """A row for each of the texts in ``rows`` and a column per profile."""
+    common, lengths = profiles["common_words"].flatten().dictionary_encode(), words.counts[rows]
+    width = len(common.dictionary) + 1
+    places = pc.index_in(forms, value_set=common.dictionary.cast(forms.type)).fill_null(-1).to_numpy()
+    places = places[words.codes[spread_ranges(words.offsets[rows], lengths)]]
+    cells = np.repeat(np.arange(len(rows)), lengths) * width + places
+    occurrences = np.bincount(cells[places >= 0], minlength=len(rows) * width).reshape(-1, width)
+
+    # A profile with fewer words is padded with empty bins, which read the last column of ``occurrences``, all zeros.
+    values, bins = list_parts(profiles["word_counts"])
+    numbers = np.arange(bins.max())
+    expected = np.zeros((len(profiles), len(numbers)))
+    expected[numbers < bins[:, None]] = values
+    columns = np.full(expected.shape, width - 1)
+    columns[numbers < bins[:, None] - 1] = common.indices.to_numpy()
+    counts = occurrences[:, columns]
+    counts[:, np.arange(len(profiles)), bins - 1] = lengths[:, None] - counts.sum(axis=2)
+    return jensen_shannon_distance(counts, expected)
+
+
+def _excess(distances: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Both distances as one, which is 1 on the ellipse of their limits. One that was not compared adds nothing."""
+    return np.hypot(*np.nan_to_num(distances / limits))
 
 
 def _limit(distance: float, bins: int, observations: np.ndarray) -> np.ndarray:

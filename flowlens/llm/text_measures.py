@@ -50,9 +50,12 @@ def plain_forms(words: pa.Array) -> pa.Array:
 
 
 def jensen_shannon_distance(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The distance of each row of counts from one histogram: 0 if their shares are equal, 1 if they share no bin."""
+    """The distance of each row of counts from a histogram: 0 if their shares are equal, 1 if they share no bin.
+
+    Bins lie along the last axis. The other axes broadcast, so several histograms can be given at once.
+    """
     shares = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
-    expected = expected / expected.sum()
+    expected = expected / expected.sum(axis=-1, keepdims=True)
 
     def entropy(distribution: np.ndarray) -> np.ndarray:
         return -(distribution * np.log2(np.where(distribution > 0, distribution, 1))).sum(axis=-1)

@@ -74,8 +74,8 @@ _OUTPUT = _option("output", help="the folder to write")
 _MODEL = _option("model", help="the folder of saved models")
 _TOPIC = _option("topic", help="kafka://host:9092/name, or a folder that stands for a topic")
 _SINK = (
-    _option("sink", help="a folder for Parquet files, or 'console', which prints every row"),
-    _option("--keep-at", metavar="FOLDER", help="with 'console': store every row here and print each batch's first"),
+    _option("sink", help="a folder for Parquet files, or 'console', which stores all rows and prints a preview"),
+    _option("--keep-at", metavar="FOLDER", help="with 'console': where rows are stored (default: CHECKPOINT/console)"),
 )
 _REPORTS = _option("--reports", metavar="FOLDER", help="write the reports here as tables instead of printing them")
 _START = _option("--start", choices=STARTING_POINTS, default=LATEST, help="where the very first run begins")
@@ -406,7 +406,9 @@ def _schedule(args: Arguments) -> Schedule:
 
 
 def _sink(args: Arguments) -> Sink:
-    return ConsoleSink() if args.sink == "console" else FileSink(args.sink)
+    if args.sink == "console":
+        return ConsoleSink(args.keep_at or f"{args.checkpoint.rstrip('/')}/console")
+    return FileSink(args.sink)
 
 
 def _train_on(spark: SparkSession, args: Arguments, labelled: DataFrame) -> None:

@@ -8,7 +8,7 @@ import pytest
 from flowlens.cli import main
 from flowlens.jobs.flow_table import FlowTable
 from flowlens.schema import FEATURES
-from flowlens.sources.tables import read_parts
+from flowlens.sources.tables import append_part, read_parts
 from flowlens.sources.topics import FolderTopic
 from flowlens.streaming.captures import CaptureCollector
 from flowlens.streaming.sinks import SummaryTable
@@ -100,6 +100,17 @@ def test_published_captures_are_scored_watched_archived_and_retrained_on(spark,
     assert spark.read.parquet(str(tmp_path / "retrained")).count() == 1
 
 
+@pytest.mark.parametrize("keep_at", [None, "elsewhere"])
+def test_the_console_stores_every_verdict_and_prints_a_preview(spark, model, tmp_path, capsys, keep_at):
+    topic, kept = tmp_path / "topic", tmp_path / (keep_at or "checkpoint/console")
+    append_part(messages_table(spark, ['{"src2dst_packets": 99}'] * 52), str(topic), "backlog")
+    options = ["--start", "earliest", "--once", *(["--keep-at", kept] if keep_at else [])]
+    run("stream-score", topic, model, "console", tmp_path / "checkpoint", *options)
+    shown = capsys.readouterr().out
+    assert f"20 of 52 rows; all are in {kept}" in shown and shown.count("ANOMALY") == 20
+    assert sorted(row.message_id for row in read_parts(spark, str(kept)).collect()) == list(range(52))
+
+
 def test_flows_run_on_across_rotated_captures(spark, captures, tmp_path):
     packets, topic = tmp_path / "packets", tmp_path / "topic"
     for mode in ("--once", "--end"):

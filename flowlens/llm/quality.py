@@ -93,9 +93,10 @@ class QualityRules:
 
     A null or blank text has no words and fails. Texts of any length are measured whole, and every row is judged on
     its own, repeated or not. A row with a null or empty language is held against the nearest profile, and so
-    is one that its own rejects, since it may only be mislabelled. A row whose language has no profile is held
-    against the nearest in character classes, whatever its script; its common words are unknown. Only if there is no
-    profile at all do the counts alone decide. An empty table gives an empty result.
+    is one that its own rejects, since it may only be mislabelled. Both distances always come from one profile. A row
+    whose language has no profile is held against the nearest in character classes, whatever its script; its common
+    words are unknown. Only if there is no profile at all do the counts alone decide. An empty table gives an empty
+    result.
 
     Attributes:
         min_words: A shorter text fails.
@@ -144,6 +145,9 @@ class QualityRules:
 
         Medians keep junk from shaping a profile as long as it is a minority of the language. If it may not be, fit
         on documents that you trust. The profiles are collected only if they are measured to be small.
+
+        Rows without a language get no profile, since a blend of languages would let junk pass in all of them. But if
+        no language has documents enough, all rows together form the only profile, under the empty name.
         """
         texts = documents.select(
             text_of(self.text_col).alias("text"),
@@ -159,7 +163,10 @@ class QualityRules:
             counted = texts.join(mass_copies, "text_hash", "left_anti").union(once).drop("text_hash")
             tallies = map_batches(counted, self._tally, _TALLIES).groupBy("lang", "word", "class", "permille")
             tallies = materialize(tallies.agg(F.sum("n").alias("n")), "tallies")
-            profiles = SideTable.store(self._profiles(tallies), "profiles")
+            profiles = SideTable.store(self._profiles(tallies.where(F.col("lang") != _UNLABELLED)), "profiles")
+            if profiles.rows.isEmpty():
+                pooled = tallies.groupBy("word", "class", "permille").agg(F.sum("n").alias("n"))
+                profiles = SideTable.store(self._profiles(pooled.withColumn("lang", F.lit(_UNLABELLED))), "profiles")
             if profiles.is_small:
                 return {lang: LanguageProfile(*map(tuple, parts)) for lang, *parts in profiles.rows.collect()}
             # These files must outlast the tallies.
@@ -236,10 +243,10 @@ class QualityRules:
         class_limit = _limit(self.max_class_distance, len(CHARACTER_CLASSES), sizes[0] / _CHARS_PER_DRAW)
         word_limit = _limit(self.max_word_distance, self.common_words + 1, sizes[1])
         limits, forms = np.array([class_limit, word_limit]), plain_forms(words.distinct)
-        distances = np.full(sizes.shape, np.nan)
+        distances, excess = np.full(sizes.shape, np.nan), np.full(len(texts), np.nan)
 
         def compare(rows: np.ndarray, block: pa.RecordBatch, classes_only: bool = False) -> None:
-            """Lowers the distances of some texts to those from the nearest of these profiles."""
+            """Gives some texts their distances from the nearest of these profiles, unless an earlier was as near."""
             if not len(rows):
                 return
             step = max(1, _PAIRS_AT_ONCE // len(rows))
@@ -250,7 +257,10 @@ class QualityRules:
                 if not classes_only:
                     measured[1] = _word_distances(words, forms, rows, part)
                 measured[too_short[:, rows]] = np.nan
-                distances[:, rows] = np.fmin(distances[:, rows], measured.min(axis=2))
+                joint = _excess(measured, limits[:, rows, None])
+                nearer = np.flatnonzero(np.isnan(excess[rows]) | (joint.min(axis=1) < excess[rows]))
+                nearest = joint[nearer].argmin(axis=1)
+                distances[:, rows[nearer]], excess[rows[nearer]] = measured[:, nearer, nearest], joint[nearer, nearest]
 
         labels, has_profile = languages.to_numpy(zero_copy_only=False), np.zeros(len(texts), bool)
         for block in profiles.value:
@@ -261,13 +271,13 @@ class QualityRules:
                 compare(theirs, present.slice(place, 1))
 
         unlabelled, comparable = labels == _UNLABELLED, ~too_short.all(axis=0)
-        doubtful = np.flatnonzero(comparable & (unlabelled | (_excess(distances, limits) > 1)))
+        doubtful = np.flatnonzero(comparable & (unlabelled | (excess > 1)))
         unprofiled = np.flatnonzero(comparable & ~unlabelled & ~has_profile)
         if len(doubtful) or len(unprofiled):
             for block in profiles.value:
                 compare(doubtful, block)
                 compare(unprofiled, block, classes_only=True)
-        divergent = _excess(distances, limits) > 1
+        divergent = excess > 1
         class_distance, word_distance = distances
         return {
             **measures,

@@ -130,7 +130,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where("line_no = 1")
         .selectExpr("file_id", "line_text AS header_text", f"{csv_text.split_fields('line_text')} AS names")
-        .selectExpr("*", "size(names) AS width", f"transform(names, name -> {lower_name}) AS lower_names")
+        .selectExpr("*", "size(names) AS width", fenced(f"transform(names, name -> {lower_name}) AS lower_names"))
     )
 
 

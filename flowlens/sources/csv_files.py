@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from flowlens.functions.sql import quoted
 from flowlens.operators.side_tables import SideTable
 from flowlens.sources.storage import Folder
-from flowlens.sources.tables import materialize
+from flowlens.sources.tables import deal_out, materialize, source_bytes
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults escape with a backslash and trim when writing.
 _DIALECT = {
@@ -22,6 +22,8 @@ _DIALECT = {
 # A file with line breaks inside quotes cannot be split among readers, so no file may grow without bound.
 _ROWS_PER_FILE = 1_000_000
 _EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary,_staged-*,_replaced}"
+_TEXT_BYTES_PER_TASK = 16 * 2**20
+_LINES_PER_RUN = 128
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
@@ -86,6 +88,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in blocks by many tasks. Lines are numbered within a block, and each block is shifted by
     the line counts of the blocks before it.
+
+    Spark packs the largest of many small files into the same task, which would then do much of the parsing alone.
+    The lines are therefore dealt out evenly, in short runs that keep neighbours together.
     """
     text_files = spark.read.option("recursiveFileLookup", True).text(path)
     lines = text_files.selectExpr(
@@ -102,6 +107,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("file_name", "block_start", f"{lines_before} + 1 - first_id AS shift")
     )
     numbered = SideTable.store(shifts, "blocks").attach_to(lines, ["file_name", "block_start"], hot_keys=False)
-    return numbered.selectExpr(
+    numbered = numbered.selectExpr(
         "line_id", "xxhash64(file_name) AS file_id", "file_name", "line_id + shift AS line_no", "line_text"
     )
+    return deal_out(numbered, F.expr(f"line_id DIV {_LINES_PER_RUN}"), source_bytes(text_files), _TEXT_BYTES_PER_TASK)

@@ -79,20 +79,24 @@ class CsvFolder:
     def column_totals(self) -> DataFrame:
         """Figures to check a load by: per file and column its type, its values, and the sum of the finite numbers."""
 
-        def cell(name: str, data_type: str) -> str:
+        def cell(slot: int, name: str) -> tuple[str, str]:
             value = f"record.{quoted(name)}"
-            number = {"string": csv_text.to_number(value), "boolean": "NULL"}.get(data_type, value)
-            return f"struct({value} IS NOT NULL AS is_filled, double({number}) AS number)"
+            number = {"string": csv_text.to_number(value), "boolean": "NULL"}.get(self.types[name], value)
+            return f"{value} IS NOT NULL AS is_filled_{slot}", f"double({number}) AS number_{slot}"
+
+        def total(slot: int) -> str:
+            finite = f"IF(abs(number_{slot}) < double('inf'), number_{slot}, NULL)"
+            return f"struct(count_if(is_filled_{slot}) AS filled_values, sum({finite}) AS value_sum)"
 
         names = array_of_texts(self.types)
-        cells = f"array({', '.join(cell(*column) for column in self.types.items())})"
+        cells = (part for column in enumerate(self.types) for part in cell(*column))
+        # The columns become rows only after summing: once per file, and not once per line.
         totals = (
-            self.kept.selectExpr("file_name", f"posexplode({cells}) AS (slot, cell)")
-            .groupBy("file_name", "slot")
-            .agg(
-                F.expr("count_if(cell.is_filled) AS filled_values"),
-                F.expr("sum(cell.number) FILTER (WHERE abs(cell.number) < double('inf')) AS value_sum"),
-            )
+            self.kept.selectExpr("file_name", *cells)
+            .groupBy("file_name")
+            .agg(F.expr(f"array({', '.join(map(total, range(len(self.types))))}) AS totals"))
+            .selectExpr("file_name", "posexplode(totals) AS (slot, total)")
+            .selectExpr("file_name", "slot", "total.*")
         )
         return (
             self.files.selectExpr("*", "explode(column_names) AS column_name")

@@ -3,6 +3,7 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from flowlens.jobs.collect import export_csv
 from flowlens.jobs.load_csv import load_csv_lines
@@ -163,6 +164,21 @@ def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
     assert all(line["line_text"] == f"{line['file_name'][-5:]} {line['line_no']}" for line in lines)
 
 
+def test_the_largest_of_many_files_are_not_all_parsed_by_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    line_counts = [200 * cores] * 30 + [1] * 32 * cores
+    (tmp_path / "in").mkdir()
+    for number, count in enumerate(line_counts):
+        lines = ["n,note", *(f"{n},{'x' * 200}" for n in range(count))]
+        (tmp_path / "in" / f"{number}.csv").write_text("\n".join(lines))
+    loaded = CsvFolder.load(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    by_task = [count for _, count in loaded.kept.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == sum(line_counts)
+    assert max(by_task) < 1.75 * sum(line_counts) / cores
+    totals = loaded.column_totals().where("column_name = 'n'").select("filled_values", "value_sum").collect()
+    assert sorted(totals) == sorted((count, sum(range(count))) for count in line_counts)
+
+
 def test_a_failed_export_changes_nothing_and_a_replaced_one_is_kept_out_of_sight(spark, tmp_path):
     def lines_in(folder) -> list[str]:
         return sorted(line for part in folder.glob("part-*.csv") for line in part.read_text().splitlines())

@@ -11,8 +11,11 @@ from flowlens.operators.applications import SIGNATURES, recognise_payloads
 from flowlens.operators.packets import decode_frames
 from flowlens.plans import captures
 from flowlens.plans.inputs import read_table, saved_detectors
+from flowlens.session import temporarily
 from flowlens.sources.captures import read_capture_files, split_frames
 from flowlens.sources.tables import literal_table
+from flowlens.streaming.captures import CaptureCollector
+from flowlens.streaming.sinks import Schedule
 from tests.support import assert_same_rows, keyed, records_of
 from tests.traffic import captures_table, ethernet, expected_flows, gtp, ipv4, ipv6, pcap, tcp, udp
 
@@ -65,6 +68,31 @@ def test_a_capture_of_over_two_gigabytes_is_read(spark, tmp_path):
     assert frames.where("length(frame) < 100").select("frame_no", "frame").collect() == [(261, ethernet(WEB))]
 
 
+def test_a_backlog_of_small_captures_takes_far_fewer_tasks_than_files(spark, tmp_path):
+    file_count = 150 * max(spark.sparkContext.defaultParallelism, 8)
+    (tmp_path / "in").mkdir()
+    for number in range(file_count):
+        (tmp_path / "in" / f"{number}.pcap").write_bytes(pcap([ethernet(WEB)]))
+    collector = CaptureCollector(spark, str(tmp_path / "flows"))
+    query = collector.start(str(tmp_path / "in"), Schedule(str(tmp_path / "checkpoint"), None), numbered=True)
+    assert query.id in {active.id for active in spark.streams.active}
+    query.awaitTermination()
+    assert collector.flows().select("capture_id", "src2dst_packets").collect() == [(0, file_count)]
+    status = spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(query.runId) for stage in status.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(status.getStageInfo, stages) if stage) < file_count / 10
+
+
+def test_reading_captures_heeds_the_settings_of_the_session_and_changes_none(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"{number}.pcap").write_bytes(pcap([ethernet(WEB)]))
+    with temporarily(spark, "spark.sql.files.maxPartitionBytes", 1):
+        settings = spark.conf.getAll
+        files = read_capture_files(spark, str(tmp_path))
+        assert spark.conf.getAll == settings
+        assert files.select(F.spark_partition_id()).distinct().count() == 100
+
+
 def test_headers_are_decoded_through_tags_options_fragments_and_tunnels(spark):
     web = ("10.0.0.9", 6, 50000, 443, 0xC2, False)
     inner_web = (*web[:-1], True)
